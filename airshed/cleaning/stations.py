@@ -141,9 +141,8 @@ def stack_unclipped(sheets: DataFrame) -> DataFrame:
             "site",
             "station",
             "measured_at",
-            *[_own_cell(name).alias(name) for name in STATION_LIMITS],
+            *[parse_number(_own_cell(name)).alias(name) for name in STATION_LIMITS],
         )
-        .withColumns({name: parse_number(name) for name in STATION_LIMITS})
     )
 
 

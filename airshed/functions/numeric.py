@@ -15,9 +15,13 @@ UNLIMITED: Limits = (-math.inf, math.inf)
 
 
 def finite(value: ColumnOrName) -> Column:
-    """The value, or null for NaN and the infinities."""
+    """The value, or null for NaN and the infinities, whose difference from themselves is NaN.
+
+    Unlike a ``when``, this lets Spark compute a costly value once, in a small generated method of
+    its own. A wide row of parsed cells otherwise outgrows what the JVM will compile.
+    """
     value = as_column(value)
-    return F.when(F.abs(value) < math.inf, value)
+    return F.nanvl(value + (value - value), F.lit(None))
 
 
 def blank_outside(value: ColumnOrName, limits: Limits) -> Column:

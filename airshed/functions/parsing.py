@@ -7,12 +7,11 @@ error and never NaN.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from airshed.functions import ColumnOrName, as_column
+from airshed.functions.numeric import finite
 
 TIME_TEXT = r"\A(?!0000)\d{4}-\d\d-\d\d[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?\z"
 NUMBER_TEXT = r"\A *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)? *+\z"
@@ -27,8 +26,7 @@ def parse_time(text: ColumnOrName) -> Column:
 def parse_number(text: ColumnOrName) -> Column:
     """Read a finite decimal number, with optional sign, exponent and surrounding spaces."""
     text = as_column(text).cast("string")
-    number = text.try_cast("double")
-    return F.when(text.rlike(NUMBER_TEXT) & (F.abs(number) < math.inf), number)
+    return finite(F.when(text.rlike(NUMBER_TEXT), text.try_cast("double")))
 
 
 def parse_quantity(text: ColumnOrName, unit: str) -> Column:

@@ -37,7 +37,7 @@ class Boosting:
     depth: int = 6
     learning_rate: float = 0.05
     seed: int = SEED
-    bins: int = 128
+    bins: int = 256
 
 
 STANDARD = Boosting()

@@ -73,6 +73,12 @@ def fill_axis(
     )
 
 
+def use_all_cores(rows: DataFrame, key: str) -> DataFrame:
+    """Spread a scan of few, heavy rows by ``key``, unless it has a split for every core anyway."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, key)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame for several actions. Its lineage stays, so a lost executor costs only time."""

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from airshed.cleaning import accounting, sensors, stations
 from airshed.feeds import SENSOR, STATION
+from airshed.operators.frames import use_all_cores
 from airshed.queries.inputs import clean_hours, clean_readings, light_hours, light_readings
 from airshed.sources import sensor_files, sheet_files
 from airshed.sources.tables import LANDED_FILES, SENSOR_READINGS, STATION_SHEETS
 
 
 def _files(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
-    return LANDED_FILES.read(spark, data_dir).where(F.col("feed") == feed)
+    return use_all_cores(LANDED_FILES.read(spark, data_dir).where(F.col("feed") == feed), "file_id")
 
 
 def sensor_file_column_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from airshed.functions import ColumnOrName
 
-LINE_END = r"\r?\n"
+
+def file_lines(limit: int = -1) -> Column:
+    """The lines of ``file_text``, which end in LF or CRLF; at most ``limit`` pieces if given."""
+    return F.split(F.replace("file_text", F.lit("\r\n"), F.lit("\n")), "\n", limit)
 
 
 def data_lines(files: DataFrame, header_line: int) -> DataFrame:
     """Replace ``file_text`` by each non-empty ``line`` after the header, with its ``line_no``."""
     return (
-        files.select("*", F.posexplode(F.split("file_text", LINE_END)).alias("line_no", "line"))
+        files.select("*", F.posexplode(file_lines()).alias("line_no", "line"))
         .drop("file_text")
         .withColumn("line_no", F.col("line_no") + 1)
         .where((F.col("line_no") > header_line) & (F.col("line") != ""))
@@ -22,7 +25,7 @@ def data_lines(files: DataFrame, header_line: int) -> DataFrame:
 
 def count_data_lines(header_line: int) -> Column:
     """How many rows ``data_lines`` gives for a file."""
-    lines = F.split("file_text", LINE_END)
+    lines = file_lines()
     after_header = F.slice(lines, header_line + 1, F.size(lines))
     return F.size(F.array_remove(after_header, "")).cast("bigint")
 

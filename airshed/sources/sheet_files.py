@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from airshed.feeds import STATION_MEASURES, STATUS_INVALID, STATUS_OK
 from airshed.functions.numeric import holds
 from airshed.functions.parsing import evaluated_once, parse_number, parse_time
-from airshed.sources.lines import LINE_END, cell_at, data_lines, position_of
+from airshed.sources.lines import cell_at, data_lines, file_lines, position_of
 from airshed.sources.tables import SHEET_CELLS
 
 HEADER_LINE = 3
@@ -43,8 +43,7 @@ SECOND_RADIATION_TITLE = "Radiação"
 
 
 def _titles() -> Column:
-    line = F.get(F.split("file_text", LINE_END, HEADER_LINE + 1), HEADER_LINE - 1)
-    return F.split(line, ";")
+    return F.split(F.get(file_lines(HEADER_LINE + 1), HEADER_LINE - 1), ";")
 
 
 def has_time_column() -> Column:
@@ -63,7 +62,7 @@ def _number_repeats(names: Column) -> Column:
 
 
 def _is_status(title: Column) -> Column:
-    return holds(F.lower(title).contains("status"))
+    return holds(title.rlike("(?i)status"))
 
 
 def _status_position(position: Column) -> Column:
@@ -99,11 +98,13 @@ def read_cells(files: DataFrame) -> DataFrame:
         columns, lambda column: (column["title"] != TIME_TITLE) & ~_is_status(column["title"])
     )
     is_void = holds(F.col("status").isin(*STATUS_INVALID))
+    # From a plain inline, Catalyst infers a filter that works the layout out again for each title.
     return (
         _split_lines(_with_titles(files).withColumn("layout", value_columns))
         .withColumn("measured_at", evaluated_once(parse_time("sheet_time")))
         .where(F.col("measured_at").isNotNull())
-        .select("file_id", "line_no", "site", "measured_at", "cells", F.inline("layout"))
+        .select("file_id", "line_no", "site", "measured_at", "cells", F.inline_outer("layout"))
+        .where(F.col("title").isNotNull())
         .withColumns({"status": cell_at("cells", "status_at"), "text": F.get("cells", "value_at")})
         .withColumn("value", F.when(~is_void, parse_number("text")))
         .select("file_id", "line_no", "title", "site", "measured_at", "status", "value")
@@ -148,11 +149,13 @@ def read_sheet_rows(files: DataFrame) -> DataFrame:
         .withColumn("main_status_at", position_of("titles", MAIN_STATUS_TITLE))
     )
 
-    cells = {name: cell_at("cells", F.get("layout", at)) for at, name in enumerate(SHEET_CELLS)}
+    in_order = F.transform("layout", lambda position: cell_at("cells", position))
+    cells = {name: F.get("in_order", index) for index, name in enumerate(SHEET_CELLS)}
     cells["a_pm25_status"] = F.when(F.col("main_status_at") < 0, STATUS_OK).otherwise(
         cell_at("cells", "main_status_at")
     )
-    return _split_lines(laid_out).select(
+    lines = _split_lines(laid_out).withColumn("in_order", in_order)
+    return lines.select(
         *files.drop("file_text").columns,
         "line_no",
         "sheet_time",
