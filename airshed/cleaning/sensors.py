@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from airshed.cleaning.layout import with_calendar
 from airshed.feeds import CATEGORY_NOT_FOUND, SENSOR_LIMITS, SENSOR_SERIES, SENSOR_UNITS
 from airshed.functions.numeric import blank_outside, finite
-from airshed.functions.parsing import evaluated_once, parse_quantity, parse_time
+from airshed.functions.parsing import evaluated_once, parse_number, parse_time, without_unit
 from airshed.functions.rolling import FROZEN_ROWS, is_frozen, trend_columns
 from airshed.operators.joins import later_copies
 from airshed.operators.ranking import first_per_key
@@ -32,17 +32,16 @@ def lookup_failed() -> Column:
     return F.col("aqi_category").eqNullSafe(CATEGORY_NOT_FOUND)
 
 
-def _typed_measures() -> dict[str, Column]:
-    return {
-        name: parse_quantity(name, SENSOR_UNITS[name]) if name in SENSOR_UNITS else finite(name)
-        for name in SENSOR_LIMITS
-    }
+def _type_measures(polls: DataFrame) -> DataFrame:
+    bare = {name: without_unit(name, unit) for name, unit in SENSOR_UNITS.items()}
+    numbers = {name: parse_number(name) if name in bare else finite(name) for name in SENSOR_LIMITS}
+    return polls.withColumns(bare).withColumns(numbers)
 
 
 def type_polls(polls: DataFrame) -> DataFrame:
     """The light load for exploration: times and numbers are typed, and no row is dropped."""
-    typed = {"created_at": parse_time("created_at"), **_typed_measures()}
-    return polls.select(READING_COLUMNS).withColumns(typed)
+    timed = polls.select(READING_COLUMNS).withColumn("created_at", parse_time("created_at"))
+    return _type_measures(timed)
 
 
 def screen_polls(polls: DataFrame) -> DataFrame:
@@ -55,7 +54,7 @@ def screen_polls(polls: DataFrame) -> DataFrame:
         .where(F.col("sensor_location").isNotNull() & ~lookup_failed())
         .withColumn("created_at", evaluated_once(parse_time("created_at")))
         .where(F.col("created_at").isNotNull())
-        .withColumns(_typed_measures())
+        .transform(_type_measures)
         .withColumns({name: blank_outside(name, limits) for name, limits in SENSOR_LIMITS.items()})
     )
 

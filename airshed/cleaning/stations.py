@@ -23,7 +23,7 @@ from airshed.feeds import (
     STATUS_OK,
 )
 from airshed.functions.calendar import season
-from airshed.functions.numeric import UNLIMITED, Limits, clip, holds
+from airshed.functions.numeric import UNLIMITED, Limits, clip
 from airshed.functions.parsing import evaluated_once, parse_number, parse_time
 from airshed.functions.rolling import FROZEN_ROWS, change, is_frozen, last_rows, trend_columns
 from airshed.operators.ranking import first_per_key
@@ -60,9 +60,9 @@ def _timed_rows(sheets: DataFrame) -> DataFrame:
 
 
 def _clipped(rows: DataFrame, limits: Mapping[str, Limits]) -> DataFrame:
-    return rows.withColumns(
-        {name: clip(name, limits[name]) for name in rows.columns if name in limits}
-    )
+    # A column aliased to itself would keep Spark from reusing the shuffles that follow.
+    limited = [name for name in rows.columns if limits.get(name, UNLIMITED) != UNLIMITED]
+    return rows.withColumns({name: clip(name, limits[name]) for name in limited})
 
 
 def screen_main_station(sheets: DataFrame) -> DataFrame:
@@ -113,17 +113,13 @@ def add_station_features(hours: DataFrame) -> DataFrame:
 
 def _own_cell(measure: str) -> Column:
     """The text of a measure at the row's station, unless its status voids it."""
-    return F.coalesce(
-        *[
-            F.when(
-                (F.col("station") == station)
-                & ~holds(F.col(f"{station}_{measure}_status").isin(*STATUS_INVALID)),
-                F.col(f"{station}_{measure}"),
-            )
-            for station, measures in STATION_MEASURES.items()
-            if measure in measures
-        ]
-    )
+    cases = [
+        f"WHEN '{station}' THEN "
+        f"if({station}_{measure}_status IN {STATUS_INVALID}, NULL, {station}_{measure})"
+        for station, measures in STATION_MEASURES.items()
+        if measure in measures
+    ]
+    return F.expr(f"CASE station {' '.join(cases)} END")
 
 
 def stack_unclipped(sheets: DataFrame) -> DataFrame:
@@ -141,8 +137,9 @@ def stack_unclipped(sheets: DataFrame) -> DataFrame:
             "site",
             "station",
             "measured_at",
-            *[parse_number(_own_cell(name)).alias(name) for name in STATION_LIMITS],
+            *[_own_cell(name).alias(name) for name in STATION_LIMITS],
         )
+        .withColumns({name: parse_number(name) for name in STATION_LIMITS})
     )
 
 
@@ -164,11 +161,23 @@ def flag_stacked_rows(stacked: DataFrame) -> DataFrame:
 
 
 def clean_station_pair(sheets: DataFrame) -> DataFrame:
-    """Both stations' hours without repeats, with all sixteen measures and their features."""
+    """Both stations' hours without repeats, with all sixteen measures and their features.
+
+    The frozen flag counts repeated hours as rows, so it is worked out beside the deduplication,
+    on fine particles alone. The few flagged hours then join the wide rows where these lie.
+    """
 
     def history(window: WindowSpec) -> dict[str, Column]:
         return {**_history(window), "temp_delta1h": change("temp", window)}
 
-    hours = flag_stacked_rows(stack_stations(sheets)).where(~F.col("is_repeat")).drop("is_repeat")
+    instant = STATION_PAIR_SERIES.instant
+    stacked = stack_stations(sheets)
+    flagged = flag_stacked_rows(stacked.select("sheet_row_id", *instant, "pm25"))
+    frozen = flagged.where((F.col("sensor_frozen") == 1) & ~F.col("is_repeat"))
+    hours = (
+        first_per_key(stacked, instant, "sheet_row_id")
+        .join(frozen.select(*instant, "sensor_frozen"), instant, "left")
+        .select(*stacked.columns, F.coalesce("sensor_frozen", F.lit(0)).alias("sensor_frozen"))
+    )
     featured = look_back(hours, STATION_PAIR_SERIES, FEATURE_DEPTH, history)
     return with_calendar(featured, "measured_at", after=hours.columns)

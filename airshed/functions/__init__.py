@@ -11,3 +11,8 @@ ColumnOrName = Column | str
 def as_column(column: ColumnOrName) -> Column:
     """Accept a column name wherever a column is expected, as Spark's own functions do."""
     return F.col(column) if isinstance(column, str) else column
+
+
+def quoted(name: str) -> str:
+    """A column name as an identifier, in which dots and spaces mean nothing special."""
+    return "`" + name.replace("`", "``") + "`"

@@ -63,6 +63,11 @@ def month_start(time: ColumnOrName) -> Column:
     return F.trunc(F.to_date(time), "month")
 
 
+def week_start(time: ColumnOrName) -> Column:
+    """The Monday of the week."""
+    return F.trunc(F.to_date(time), "week")
+
+
 def hour_start(time: ColumnOrName) -> Column:
     """The start of the clock hour."""
     midnight = F.to_date(time).cast("timestamp_ntz")

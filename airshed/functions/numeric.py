@@ -33,8 +33,6 @@ def blank_outside(value: ColumnOrName, limits: Limits) -> Column:
 def clip(value: ColumnOrName, limits: Limits) -> Column:
     """Move a value beyond the limits onto the nearer one. Unlike ``least``, it keeps null."""
     value = as_column(value)
-    if limits == UNLIMITED:
-        return value
     low, high = map(float, limits)
     return F.when(value < low, low).when(value > high, high).otherwise(value)
 

@@ -1,7 +1,7 @@
 """Strict readers for the times and numbers that both feeds deliver as text.
 
 Spark's casts accept more than the feeds mean (``2024``, ``NaN``, ``1d``, zone suffixes), so a
-pattern decides what is readable and the cast only converts. Unreadable text is null, never an
+check decides what is readable and the cast only converts. Unreadable text is null, never an
 error and never NaN.
 """
 
@@ -10,11 +10,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from airshed.functions import ColumnOrName, as_column
+from airshed.functions import ColumnOrName, as_column, quoted
 from airshed.functions.numeric import finite
 
 TIME_TEXT = r"\A(?!0000)\d{4}-\d\d-\d\d[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?\z"
-NUMBER_TEXT = r"\A *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)? *+\z"
+
+# Beyond decimal numbers, the cast reads only text that starts with a control character, ends in
+# one or in a letter, or is hexadecimal. Ruling those out costs a third of matching a pattern.
+# Decimal commas are ruled out as well, since each would cost the cast an exception.
+_DECIMAL = """
+    CASE WHEN {text} >= '+' AND substr({text}, -1) >= '.' AND substr({text}, -1) <= '9'
+          AND NOT (contains({text}, 'x') OR contains({text}, 'X') OR contains({text}, ','))
+         THEN try_cast({text} AS DOUBLE) END
+"""
 
 
 def parse_time(text: ColumnOrName) -> Column:
@@ -23,15 +31,14 @@ def parse_time(text: ColumnOrName) -> Column:
     return F.when(text.rlike(TIME_TEXT), text.try_cast("timestamp_ntz"))
 
 
-def parse_number(text: ColumnOrName) -> Column:
-    """Read a finite decimal number, with optional sign, exponent and surrounding spaces."""
-    text = as_column(text).cast("string")
-    return finite(F.when(text.rlike(NUMBER_TEXT), text.try_cast("double")))
+def parse_number(name: str) -> Column:
+    """Read a column as a finite decimal number, with optional sign, exponent and spaces around."""
+    return finite(F.expr(_DECIMAL.format(text=f"trim(string({quoted(name)}))")))
 
 
-def parse_quantity(text: ColumnOrName, unit: str) -> Column:
-    """Read a number that may carry ``unit``: ``' 21 °C '`` and ``'21'`` both give 21."""
-    return parse_number(F.replace(as_column(text).cast("string"), F.lit(unit), F.lit("")))
+def without_unit(text: ColumnOrName, unit: str) -> Column:
+    """The text without any occurrence of ``unit``, ready for ``parse_number``. Case matters."""
+    return F.replace(as_column(text).cast("string"), F.lit(unit))
 
 
 def evaluated_once(value: Column) -> Column:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +26,7 @@ PREVIEW_POINTS = 120
 LABEL_STARTS = {"pm25": "PM25", "rain": "Chuva", "hour": "Hora", "month": "Mês"}
 
 # Every tree level is a Spark job, so a task with fewer rows costs more to start than to run.
-_MIN_ROWS_PER_TASK = 20_000
+_MIN_ROWS_PER_TASK = 15_000
 
 
 @dataclass(frozen=True)
@@ -47,7 +47,8 @@ def fit(train: DataFrame, boosting: Boosting = STANDARD) -> PipelineModel:
     """Learn from all the given feature rows, which should be stored, as they are read twice.
 
     Rows are placed by their key, so the model does not depend on how they were ordered or split.
-    MLlib cuts the lineage of the residuals with checkpoints in the shared folder.
+    They are checkpointed in the shared folder, as MLlib does with the residuals, so that the job
+    for each tree level ships no query plan and a lost executor only has to read them again.
     """
     spark = train.sparkSession
     shared_folder(spark)
@@ -63,8 +64,10 @@ def fit(train: DataFrame, boosting: Boosting = STANDARD) -> PipelineModel:
         seed=boosting.seed,
         maxBins=boosting.bins,
     )
-    pipeline = Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), trees])
-    return pipeline.fit(train.repartition(tasks, *key).sortWithinPartitions(*key))
+    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
+    placed = train.repartition(tasks, *key).sortWithinPartitions(*key)
+    examples = assembler.transform(placed).select("features", TARGET).checkpoint()
+    return PipelineModel([assembler, trees.fit(examples)])
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:

@@ -50,7 +50,7 @@ class ModelRegistry:
             "metrics": dict(metrics),
             "model_path": model_path,
         }
-        (self._runs / f"{run_id}.json").write_json(record)
+        (self._runs / f"{run_id}.json").create_json(record)
         return record
 
     def runs(self) -> DataFrame:

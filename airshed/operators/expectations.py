@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from airshed.functions import quoted
 from airshed.functions.numeric import holds
 from airshed.operators.frames import local_frame
 
@@ -86,7 +87,7 @@ def check(
     for (feed, keys), results in passes.items():
         rows = tables[feed]
         if keys:
-            rows = rows.groupBy(*map(_column, keys)).agg(F.count("*").alias("_copies"))
+            rows = rows.groupBy(*map(quoted, keys)).agg(F.count("*").alias("_copies"))
         parts.append(rows.agg(F.array(*results).alias("results")).select(F.inline("results")))
     return reduce(DataFrame.unionByName, parts, local_frame(spark, RESULT_SCHEMA))
 
@@ -97,10 +98,6 @@ def tally(results: DataFrame, *keys: str) -> DataFrame:
     return results.groupBy(*keys).agg(F.count("*").alias("total"), *severities)
 
 
-def _column(name: str) -> Column:
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
 def _duplicate_keys(rule: Expectation, table: DataFrame) -> tuple[str, ...]:
     wanted = rule.keys if rule.kind == "no_duplicates" else ()
     return tuple(name for name in table.columns if name in wanted)
@@ -133,7 +130,7 @@ def _measure(rule: Expectation) -> tuple[Column, float, float]:
         return F.count("*"), rule.low, math.inf
     if rule.kind == "no_duplicates":
         return F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)), 0, 0
-    value = _column(rule.column)
+    value = F.col(quoted(rule.column))
     if rule.kind == "not_null_pct":
         return F.try_divide(F.count(value), F.count("*")), rule.low, 1
     if rule.kind == "between":

@@ -32,12 +32,16 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.select([sources[f.name].try_cast(f.dataType).alias(f.name) for f in schema])
 
 
+def as_schema(schema: StructType | str) -> StructType:
+    """Accept a list of columns in SQL wherever a schema is expected, as Spark's readers do."""
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
 def local_frame(
     spark: SparkSession, schema: StructType | str, records: Sequence[Mapping[str, object]] = ()
 ) -> DataFrame:
     """A few rows, or none, as a frame whose size the optimizer knows; no Python worker starts."""
-    if isinstance(schema, str):
-        schema = StructType.fromDDL(schema)
+    schema = as_schema(schema)
     table = pa.Table.from_pylist(list(records), to_arrow_schema(schema))
     return spark.createDataFrame(table, schema)
 

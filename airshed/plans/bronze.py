@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from airshed.operators.ranking import first_per_key
 from airshed.sources.inputs import DEFAULT_SITE, existing_paths, read_loose_files
 from airshed.sources.tables import FEED_TABLES, LANDED_FILES
-from airshed.storage.increments import Journal, PartitionedTable, Partitioning
+from airshed.storage.increments import Journal, Partitioning, UpsertTable
 from airshed.storage.lake import Lake, Location, new_run_id, timestamp
 from airshed.storage.raw_files import fetch_files, safe_name, store_files
 
@@ -33,14 +33,16 @@ class BronzeFiles:
         self._spark = lake.spark
         self.root = lake.bronze / "files"
         self.reports = lake.bronze / "reports"
-        self._manifest = PartitionedTable(
-            lake.bronze / "manifest", MANIFEST_SCHEMA, Partitioning.by_month("partition_date")
+        self._journal = Journal(lake.bronze)
+        self._manifest = UpsertTable(
+            lake.bronze / "manifest",
+            MANIFEST_SCHEMA,
+            Partitioning.by_month("partition_date"),
+            self._journal,
         )
-        self._journal = Journal(lake.bronze / "journal", self._manifest)
 
     def manifest(self) -> DataFrame:
         """One row per stored file: origin, destination, times, size and checksum."""
-        self._journal.recover()
         return self._manifest.read()
 
     def with_text(self, entries: DataFrame) -> DataFrame:
@@ -80,7 +82,6 @@ class BronzeFiles:
 
     def land(self, deliveries: DataFrame, origin: str, landing: str) -> dict:
         """Store each delivery that no higher ``file_id`` replaces, now or from an earlier run."""
-        self._journal.recover()
         dated = deliveries.withColumn("partition_date", F.to_date("landed_at"))
         stored = self._manifest.read(self._manifest.partitioning.touched_by(dated))
         current = (
@@ -94,8 +95,7 @@ class BronzeFiles:
         written = store_files(_describe(current, origin), self.root)
         written.write.mode("overwrite").options(**_LISTING_OPTIONS).json(listing.path)
         landed = self._spark.read.options(**_LISTING_OPTIONS).json(listing.path, MANIFEST_SCHEMA)
-        self._journal.stage(self._manifest, self._manifest.merged(landed, _SLOT))
-        self._journal.commit(landing)
+        self._journal.commit(landing, [self._manifest.stage_upsert(landed, _SLOT)])
 
         n_files, n_bytes = landed.agg(F.count("*"), F.sum("size_bytes")).first()
         return {"origin": origin, "files": n_files, "bytes": n_bytes or 0, "listing": listing.path}

@@ -1,7 +1,7 @@
 """Stored tables kept current from increments, at a cost that follows the increment.
 
 Whatever the order and the cuts of the increments, a table ends up as a full rebuild would leave
-it. Only the dates that an increment touches are read and rewritten.
+it. Only the weeks that an increment touches are read and rewritten.
 """
 
 from __future__ import annotations
@@ -23,19 +23,20 @@ from airshed.cleaning.stations import screen_main_station
 from airshed.feeds import SENSOR_SERIES, STATION_SERIES
 from airshed.functions.calendar import local_time
 from airshed.functions.numeric import holds
-from airshed.operators.frames import cached, local_frame
+from airshed.operators.frames import local_frame
 from airshed.operators.ranking import first_per_key
 from airshed.operators.series import Series
-from airshed.storage.increments import Journal, Ledger, PartitionedTable, Partitioning
+from airshed.storage.increments import Journal, Ledger, Partitioning, Staged, UpsertTable
 from airshed.storage.lake import Lake, Location
+from airshed.storage.tables import write_table
 
-_INCREMENT_NAME = "landed-%Y%m%dT%H%M%S.%f"
+_LANDED = "landed-"
 
 
 class IncrementalTable(ABC):
     """A stored table that takes in raw rows increment by increment, each exactly once."""
 
-    table: PartitionedTable
+    table: UpsertTable
     journal: Journal
 
     def read(self) -> DataFrame:
@@ -45,29 +46,27 @@ class IncrementalTable(ABC):
     def apply(self, increment: str, raw: DataFrame) -> None:
         """Take in an increment, unless one of that name is already recorded as done."""
         if not self.journal.is_applied(increment):
-            self._stage(increment, raw)
-            self.journal.commit(increment)
+            self.journal.commit(increment, self._stage(increment, raw))
 
     def catch_up(self, raw: DataFrame, increments: int = 1) -> list[str]:
         """Take in what landed after the last call, in that many increments; return their names.
 
         All rows of one ``landed_at`` form a delivery, which must be complete when it is seen.
         """
-        done = [name for name in self.journal.applied() if name.startswith("landed-")]
         landed_at = F.col("landed_at")
         is_new = F.lit(True)
-        if done:
-            is_new = landed_at > local_time(datetime.strptime(done[-1], _INCREMENT_NAME))
+        if done := self.journal.last_increment(_LANDED):
+            is_new = landed_at > local_time(datetime.fromisoformat(done.removeprefix(_LANDED)))
         names = []
         for cut in _landing_cuts(raw.where(is_new), increments):
-            names.append(cut.strftime(_INCREMENT_NAME))
+            names.append(_LANDED + cut.isoformat().replace(":", ""))
             self.apply(names[-1], raw.where(is_new & (landed_at <= local_time(cut))))
             is_new = landed_at > local_time(cut)
         return names
 
     @abstractmethod
-    def _stage(self, increment: str, raw: DataFrame) -> None:
-        """Stage the new partitions of every table of the journal."""
+    def _stage(self, increment: str, raw: DataFrame) -> list[Staged]:
+        """Stage the new partitions of every table that the increment changes."""
 
 
 def _landing_cuts(raw: DataFrame, increments: int) -> list[datetime]:
@@ -91,40 +90,43 @@ class SensorSilver(IncrementalTable):
     def __init__(self, lake: Lake) -> None:
         folder = lake.live / "sensor_silver"
         schema = add_sensor_features(local_frame(lake.spark, READING_SCHEMA)).schema
-        self.table = PartitionedTable(
-            folder / "readings", schema, Partitioning.by_date("created_at")
+        self.journal = Journal(folder)
+        self.table = UpsertTable(
+            folder / "readings", schema, Partitioning.by_week("created_at"), self.journal
         )
-        self._index = PartitionedTable(
+        self._index = UpsertTable(
             folder / "days",
             "sensor_location string, reading_date date, n_rows bigint",
-            Partitioning.by_month("reading_date"),
+            Partitioning.by_week("reading_date"),
+            self.journal,
         )
-        self.journal = Journal(folder, self.table, self._index)
-
-    def _stage(self, increment: str, raw: DataFrame) -> None:
-        arrivals = _dated(screen_polls(raw))
-        with cached(self._affected_days(arrivals)) as days:
-            dates = days.groupBy("reading_date").agg(F.bool_or("rewritten")).collect()
-            rewritten = days.where("rewritten")
-            stored = _dated(self.table.read({str(date) for date, _ in dates}))
-
-            nearby = stored.join(days, self._DAY, "left_semi").select(arrivals.columns)
-            readings = first_per_key(
-                nearby.unionByName(arrivals), SENSOR_SERIES.instant, "reading_id"
-            )
-            repaired = add_sensor_features(readings).join(rewritten, self._DAY, "left_semi")
-            bystanders = stored.where(
-                F.col("reading_date").isin([date for date, changes in dates if changes])
-            ).join(rewritten, self._DAY, "left_anti")
-            partitions = bystanders.unionByName(repaired).drop("reading_date")
-            staged = _dated(self.journal.stage(self.table, partitions))
-
-        with cached(staged.groupBy(self._DAY).agg(F.count("*").alias("n_rows"))) as counts:
-            self.journal.stage(self._index, self._index.merged(counts, self._DAY))
+        self._affected = folder / "affected_days"
+
+    def _stage(self, increment: str, raw: DataFrame) -> list[Staged]:
+        arrivals = screen_polls(raw).withColumn("rewritten", F.lit(True))
+        days = write_table(self._affected_days(_dated(arrivals)), self._affected).rows
+        by_week = days.groupBy(self._index.partitioning.value).agg(F.bool_or("rewritten"))
+        weeks = dict(by_week.collect())
+        changing = {week for week, is_rewritten in weeks.items() if is_rewritten}
+
+        nearby = _dated(self.table.read(weeks)).join(days, self._DAY).select(arrivals.columns)
+        readings = first_per_key(nearby.unionByName(arrivals), SENSOR_SERIES.instant, "reading_id")
+        repaired = add_sensor_features(readings).where("rewritten").drop("rewritten")
+        bystanders = (
+            _dated(self.table.read(changing))
+            .join(days.where("rewritten"), self._DAY, "left_anti")
+            .drop("reading_date")
+        )
+        staged = self.table.stage(bystanders.unionByName(repaired), changing)
+
+        by_day = _dated(self.table.read_staged(staged)).groupBy(self._DAY)
+        return [staged, self._index.stage(by_day.agg(F.count("*").alias("n_rows")), changing)]
 
     def _affected_days(self, arrivals: DataFrame) -> DataFrame:
         """The sensor days within reach of an arrival; those from it onwards are ``rewritten``."""
-        arriving = arrivals.select(*self._DAY, F.lit(0).alias("n_rows"), F.lit(True).alias("touched"))
+        arriving = arrivals.select(self._DAY).withColumns(
+            {"n_rows": F.lit(0), "touched": F.lit(True)}
+        )
         days = (
             self._index.read()
             .withColumn("touched", F.lit(False))
@@ -137,8 +139,9 @@ class SensorSilver(IncrementalTable):
             walk = Window.partitionBy("sensor_location").orderBy(direction)
             passed = F.col("rows_passed")
             last_touch = F.max(F.when(F.col("touched"), passed)).over(walk)
+            rows_between = passed - F.col("n_rows") - last_touch
             days = days.withColumn("rows_passed", F.sum("n_rows").over(walk))
-            days = days.withColumn(name, holds(passed - F.col("n_rows") - last_touch < FEATURE_DEPTH))
+            days = days.withColumn(name, holds(rows_between < FEATURE_DEPTH))
         return days.where(F.col("rewritten") | F.col("is_context")).select(*self._DAY, "rewritten")
 
 
@@ -147,10 +150,10 @@ def _dated(readings: DataFrame) -> DataFrame:
 
 
 class Rollup(IncrementalTable):
-    """Figures per series and period over the first copy of each reading, however late copies come.
+    """Figures per series and period over the first copy of each reading, however late it comes.
 
     Sums alone cannot forget a copy that a lower id displaces, so the few columns that the figures
-    need are kept in a ledger by date. An increment recomputes just the periods it has rows in.
+    need are kept in a ledger by week. An increment recomputes just the periods it has rows in.
     """
 
     series: Series
@@ -159,11 +162,11 @@ class Rollup(IncrementalTable):
     schema: str
 
     def __init__(self, folder: Location) -> None:
-        self._folder = folder
-        self.table = PartitionedTable(
-            folder / "figures", self.schema, Partitioning.by_month(self.period)
+        self._ledger = folder / "ledger"
+        self.journal = Journal(folder)
+        self.table = UpsertTable(
+            folder / "figures", self.schema, Partitioning.by_week(self.period), self.journal
         )
-        self.journal = Journal(folder, self.table)
 
     @abstractmethod
     def prepare(self, raw: DataFrame) -> DataFrame:
@@ -177,21 +180,22 @@ class Rollup(IncrementalTable):
     def summarise(self, rows: DataFrame) -> DataFrame:
         """The table's rows for prepared rows without repeats; a period may give none."""
 
-    def _stage(self, increment: str, raw: DataFrame) -> None:
+    def _stage(self, increment: str, raw: DataFrame) -> list[Staged]:
         time, keys = self.series.time, [self.period, *self.series.keys]
-        with cached(first_per_key(self.prepare(raw), self.series.instant, self.row_id)) as arrivals:
-            ledger = Ledger(self._folder / "ledger", arrivals.schema, Partitioning.by_date(time))
-            dates = ledger.partitioning.touched_by(arrivals)
-            in_period = {self.period: self.period_of(time)}
-            touched = arrivals.withColumns(in_period).select(keys).distinct()
-
-            earlier = ledger.read_others(increment, dates).withColumns(in_period)
-            rows = earlier.join(touched, keys, "left_semi").select(arrivals.columns)
-            first_copies = first_per_key(rows.unionByName(arrivals), self.series.instant, self.row_id)
-            stored = self.table.read({f"{date[:-2]}01" for date in dates})
-            months = stored.join(touched, keys, "left_anti").unionByName(self.summarise(first_copies))
-            self.journal.stage(self.table, months)
-            ledger.append(increment, arrivals)
+        prepared = self._first_copies(self.prepare(raw))
+        ledger = Ledger(self._ledger, prepared.schema, Partitioning.by_week(time))
+        weeks = ledger.append(increment, prepared)
+        arrivals, earlier = ledger.split(increment, weeks)
+
+        in_period = {self.period: self.period_of(time)}
+        touched = arrivals.withColumns(in_period).select(keys).distinct()
+        nearby = earlier.withColumns(in_period).join(touched, keys, "left_semi").drop(self.period)
+        figures = self.summarise(self._first_copies(nearby.unionByName(arrivals)))
+        untouched = self.table.read(weeks).join(touched, keys, "left_anti")
+        return [self.table.stage(untouched.unionByName(figures), weeks)]
+
+    def _first_copies(self, rows: DataFrame) -> DataFrame:
+        return first_per_key(rows, self.series.instant, self.row_id)
 
 
 class StationDays(Rollup):

@@ -1,163 +1,213 @@
 """Parquet tables that change a few partitions at a time, and survive a stop at any point.
 
-One process writes a table at a time. A partition is a date, a month or a hash bucket, so the list
+One process writes a table at a time. A partition is a week, a month or a hash bucket, so the list
 of partitions is small however large the table is.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from airshed.functions.calendar import month_start
-from airshed.operators.frames import local_frame
-from airshed.session import side_by_side
+from airshed.functions.calendar import month_start, week_start
+from airshed.operators.frames import as_schema, local_frame
 from airshed.storage.lake import Location, timestamp
 
 _INCREMENT = "increment"
-_COMMIT_MARK = "_commit-"
+_COPY = "copy"
+_IS_ROW = "_is_row"
+_NUMBER_WIDTH = 10
 
 
 @dataclass(frozen=True)
 class Partitioning:
-    """The folder ``<name>=<value>`` that a row belongs in. The value follows from the row's key."""
+    """The folder ``<name>=<value>`` that a row belongs in. The value follows from its key."""
 
     name: str
     value: Column
 
     @classmethod
-    def by_date(cls, time: str) -> Partitioning:
-        """One folder per date."""
-        return cls("date", F.to_date(time))
+    def by_week(cls, time: str) -> Partitioning:
+        """One folder per week, which is about as far as late deliveries reach back."""
+        return cls("week_start", week_start(time).cast("string"))
 
     @classmethod
     def by_month(cls, time: str) -> Partitioning:
         """One folder per calendar month."""
-        return cls("month_start", month_start(time))
+        return cls("month_start", month_start(time).cast("string"))
 
     @classmethod
     def by_hash(cls, key: str, buckets: int = 16) -> Partitioning:
         """A fixed number of folders."""
-        return cls("bucket", F.pmod(F.xxhash64(key), F.lit(buckets)))
+        return cls("bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("string"))
 
     def touched_by(self, rows: DataFrame) -> set[str]:
         """The partitions that the rows belong in."""
-        return {str(row[0]) for row in rows.select(self.value).distinct().collect()}
+        return {row[0] for row in rows.select(self.value).distinct().collect()}
 
 
-class PartitionedTable:
-    """A table whose partitions are read and replaced one by one."""
+def _replace_folders(rows: DataFrame, table: Location, partition: str, subfolder: str) -> None:
+    """Write rows into their folders. A small partition gets one file and a large one is split."""
+    writer = rows.hint("rebalance", partition).write.partitionBy(partition, subfolder)
+    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(table.path)
+
+
+def _read_folders(table: Location, folders: Sequence[str], schema: StructType) -> DataFrame:
+    """Scan some folders of a table, without even listing the files of the others."""
+    if not folders:
+        return local_frame(table.spark, schema)
+    reader = table.spark.read.schema(schema).option("basePath", table.path)
+    return reader.parquet(*[(table / folder).path for folder in folders])
+
+
+class Ledger:
+    """An append-only table. Each increment has its own subfolders, so a replay replaces itself."""
 
     def __init__(
         self, location: Location, schema: StructType | str, partitioning: Partitioning
     ) -> None:
         self.location = location
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.schema = as_schema(schema)
         self.partitioning = partitioning
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The whole table, or the given partitions without even listing the files of the others."""
-        return self._scan(self.schema, partitions).select(self.schema.names)
-
-    def merged(self, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The partitions that ``changes`` touch, as they are once the changes replace their keys."""
-        stored = self.read(self.partitioning.touched_by(changes))
-        return stored.join(changes, list(keys), "left_anti").unionByName(changes)
-
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that the rows belong in. Not atomic: see ``Journal``."""
-        self._overwrite(rows.select(self.schema.names))
-
-    def _scan(self, schema: StructType, partitions: Collection[str] | None) -> DataFrame:
-        spark, prefix = self.location.spark, f"{self.partitioning.name}="
+    def append(self, increment: str, rows: DataFrame) -> set[str]:
+        """Store the rows of an increment, and return the partitions that it has rows in."""
+        name = self.partitioning.name
+        folders = {name: self.partitioning.value, _INCREMENT: F.lit(increment)}
+        tagged = rows.select(self.schema.names).withColumns(folders)
+        _replace_folders(tagged, self.location, name, _INCREMENT)
+        own = self.location.glob(f"{name}=*/{_INCREMENT}={increment}")
+        return {folder.parent.name.removeprefix(f"{name}=") for folder in own}
+
+    def read(self) -> DataFrame:
+        """All rows."""
+        return self._scan(None).select(self.schema.names)
+
+    def split(self, increment: str, partitions: Collection[str]) -> tuple[DataFrame, DataFrame]:
+        """The rows in some partitions: those of the increment, and those of all others."""
+        rows, is_own = self._scan(partitions), F.col(_INCREMENT) == increment
+        names = self.schema.names
+        return rows.where(is_own).select(names), rows.where(~is_own).select(names)
+
+    def _scan(self, partitions: Collection[str] | None) -> DataFrame:
+        prefix = f"{self.partitioning.name}="
         folders = [
-            (self.location / name).path
+            name
             for name in self.location.names(f"{prefix}*")
             if partitions is None or name.removeprefix(prefix) in partitions
         ]
-        if not folders:
-            return local_frame(spark, schema)
-        return spark.read.schema(schema).option("basePath", self.location.path).parquet(*folders)
-
-    def _overwrite(self, rows: DataFrame, *subfolders: str) -> None:
-        name = self.partitioning.name
-        # Rebalancing gives a small partition one file and splits a large one among tasks.
-        placed = rows.withColumn(name, self.partitioning.value).hint("rebalance", name)
-        writer = placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(name, *subfolders).parquet(self.location.path)
-
+        tagged = StructType(self.schema.fields[:]).add(_INCREMENT, "string")
+        return _read_folders(self.location, folders, tagged)
 
-class Ledger(PartitionedTable):
-    """An append-only table. Each increment has its own subfolders, so a replay overwrites itself."""
 
-    def append(self, increment: str, rows: DataFrame) -> None:
-        """Store the rows of an increment, in place of what an earlier attempt at it left."""
-        tagged = rows.select(*self.schema.names, F.lit(increment).alias(_INCREMENT))
-        self._overwrite(tagged, _INCREMENT)
+@dataclass(frozen=True)
+class Staged:
+    """New partitions of a table that are written but not yet current: the copy each lies in."""
 
-    def read_others(self, increment: str, partitions: Collection[str]) -> DataFrame:
-        """What all other increments have put into the given partitions."""
-        tagged = StructType(self.schema.fields[:]).add(_INCREMENT, "string")
-        stored = self._scan(tagged, partitions)
-        return stored.where(F.col(_INCREMENT) != increment).select(self.schema.names)
+    table: str
+    copies: Mapping[str, str]
 
 
 class Journal:
-    """Applies named increments to some tables together, exactly once.
+    """The record of the increments applied to some ``UpsertTable``s, one small file for each.
 
-    Replacing a partition removes its old files before the new ones are in place, so a stop in
-    between would lose rows. The new partitions of every table are therefore first written aside
-    (``stage``). ``commit`` marks them complete, copies them into place and records the increment.
-    After a stop, a marked but unrecorded increment is copied again before anything else happens.
+    An entry says which copy of every partition is current. It appears in one step, so an
+    increment changes all its tables at once or, if the job stops before, none of them.
     """
 
-    def __init__(self, folder: Location, *tables: PartitionedTable) -> None:
-        self._tables = tables
-        self._applied = folder / "applied"
-        self._staged = folder / "staged"
-
-    def applied(self) -> list[str]:
-        """The sorted names of the finished increments."""
-        self.recover()
-        return self._applied.names()
+    def __init__(self, folder: Location) -> None:
+        self._entries = folder / "journal"
 
     def is_applied(self, increment: str) -> bool:
-        """Whether an increment is finished. Ask before reading the tables for a new one."""
-        self.recover()
-        return (self._applied / increment).exists()
-
-    def stage(self, table: PartitionedTable, partitions: DataFrame) -> DataFrame:
-        """Write a table's new partitions aside, and return them as written."""
-        partitions.write.mode("overwrite").parquet(self._stage_of(table).path)
-        return self._read_stage(table)
-
-    def commit(self, increment: str) -> None:
-        """Put the partitions in place. Every table must have been staged for this increment."""
-        (self._stage_of(self._tables[0]) / f"{_COMMIT_MARK}{increment}").write_json({})
-        self._publish(increment)
-
-    def recover(self) -> None:
-        """Finish a commit that was interrupted."""
-        for mark in self._stage_of(self._tables[0]).names(f"{_COMMIT_MARK}*"):
-            increment = mark.removeprefix(_COMMIT_MARK)
-            if not (self._applied / increment).exists():
-                self._publish(increment)
-
-    def _publish(self, increment: str) -> None:
-        copies = {
-            table.location.name: partial(table.replace_partitions, self._read_stage(table))
-            for table in self._tables
-        }
-        side_by_side(self._staged.spark, copies)
-        (self._applied / increment).write_json({"applied_at": timestamp()})
-
-    def _stage_of(self, table: PartitionedTable) -> Location:
-        return self._staged / table.location.name
-
-    def _read_stage(self, table: PartitionedTable) -> DataFrame:
-        return self._staged.spark.read.schema(table.schema).parquet(self._stage_of(table).path)
+        """Whether an increment of that name is finished."""
+        return self._newest(increment) is not None
+
+    def last_increment(self, prefix: str = "") -> str | None:
+        """The last finished increment whose name starts with ``prefix``."""
+        entry = self._newest(f"{prefix}*")
+        return entry.read_json()["increment"] if entry else None
+
+    def current_copies(self, table: str) -> dict[str, str]:
+        """The current copy of each partition of a table."""
+        return self._state()["tables"].get(table, {})
+
+    def commit(self, increment: str, changes: Sequence[Staged]) -> None:
+        """Make the staged partitions current, and record the increment as finished."""
+        state = self._state()
+        number, tables = state["number"] + 1, state["tables"]
+        for change in changes:
+            tables[change.table] = {**tables.get(change.table, {}), **change.copies}
+        entry = {"number": number, "increment": increment, "at": timestamp(), "tables": tables}
+        (self._entries / f"{number:0{_NUMBER_WIDTH}}-{increment}.json").create_json(entry)
+
+    def _state(self) -> dict:
+        entry = self._newest("*")
+        return entry.read_json() if entry else {"number": 0, "tables": {}}
+
+    def _newest(self, increment_pattern: str) -> Location | None:
+        return self._entries.last(f"{'?' * _NUMBER_WIDTH}-{increment_pattern}.json")
+
+
+class UpsertTable:
+    """A table whose partitions are replaced through a ``Journal``.
+
+    Spark cannot replace a folder in one step, so each partition has two copies. New rows go into
+    the one that is not current, and a commit switches over. Readers never see half an increment,
+    and a frame they hold stays valid while the next increment is applied.
+    """
+
+    def __init__(
+        self,
+        location: Location,
+        schema: StructType | str,
+        partitioning: Partitioning,
+        journal: Journal,
+    ) -> None:
+        self.location = location
+        self.schema = as_schema(schema)
+        self.partitioning = partitioning
+        self._journal = journal
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The current rows of the whole table, or of the given partitions."""
+        current = self._journal.current_copies(self.location.name)
+        wanted = current.keys() if partitions is None else current.keys() & partitions
+        return self._scan({partition: current[partition] for partition in wanted})
+
+    def read_staged(self, staged: Staged) -> DataFrame:
+        """The rows of partitions that are not yet current."""
+        return self._scan(staged.copies)
+
+    def stage(self, rows: DataFrame, partitions: Collection[str]) -> Staged:
+        """Write ``rows`` as the whole new content of ``partitions``, to be committed."""
+        current = self._journal.current_copies(self.location.name)
+        copies = {part: "b" if current.get(part) == "a" else "a" for part in partitions}
+        name = self.partitioning.name
+        placed = rows.select(
+            *self.schema.names, self.partitioning.value.alias(name), F.lit(True).alias(_IS_ROW)
+        )
+        # One blank row each makes Spark also replace a partition that is left without rows.
+        blanks = local_frame(rows.sparkSession, f"{name} string", [{name: part} for part in copies])
+        into_b = F.col(name).isin([part for part, copy in copies.items() if copy == "b"])
+        written = placed.unionByName(blanks, allowMissingColumns=True).withColumn(
+            _COPY, F.when(into_b, "b").otherwise("a")
+        )
+        _replace_folders(written, self.location, name, _COPY)
+        return Staged(self.location.name, copies)
+
+    def stage_upsert(self, changes: DataFrame, keys: Sequence[str]) -> Staged:
+        """Stage the partitions that ``changes`` touch, with the changes replacing their keys."""
+        partitions = self.partitioning.touched_by(changes)
+        kept = self.read(partitions).join(changes, list(keys), "left_anti")
+        return self.stage(kept.unionByName(changes), partitions)
+
+    def _scan(self, copies: Mapping[str, str]) -> DataFrame:
+        name = self.partitioning.name
+        folders = [f"{name}={part}/{_COPY}={copy}" for part, copy in sorted(copies.items())]
+        marked = StructType(self.schema.fields[:]).add(_IS_ROW, "boolean")
+        rows = _read_folders(self.location, folders, marked)
+        return rows.where(_IS_ROW).select(self.schema.names)

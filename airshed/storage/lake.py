@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -49,17 +49,31 @@ class Location:
         """The last part of the path."""
         return self.path.rstrip("/").rpartition("/")[2]
 
+    @property
+    def parent(self) -> Location:
+        """The folder that this lies in."""
+        return Location(self.spark, self.path.rstrip("/").rpartition("/")[0])
+
     def uri(self) -> str:
         """The full, escaped address, with its file system."""
         return self._file_system().makeQualified(self._hadoop_path()).toUri().toASCIIString()
 
     def exists(self) -> bool:
         """Whether the path, which may be a glob pattern, matches anything."""
-        return bool(self._matches())
+        return len(self._matches()) > 0
+
+    def glob(self, pattern: str) -> list[Location]:
+        """What matches a glob pattern below this folder, in the order of the paths."""
+        return [self._located(status) for status in (self / pattern)._matches()]
+
+    def last(self, pattern: str) -> Location | None:
+        """The last of ``glob``, at a cost that hardly grows with the number of matches."""
+        matches = (self / pattern)._matches()
+        return self._located(matches[-1]) if len(matches) else None
 
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names in this folder that match a glob pattern."""
-        return sorted(status.getPath().getName() for status in (self / pattern)._matches())
+        return [match.name for match in self.glob(pattern)]
 
     def size(self) -> int:
         """The bytes in this file or below this folder."""
@@ -76,6 +90,13 @@ class Location:
         with closing(self._file_system().create(self._hadoop_path(), True)) as target:
             target.write(f"{text}\n".encode())
 
+    def create_json(self, content: Mapping[str, Any]) -> None:
+        """Add a small JSON file, which gets its name only once it is complete."""
+        draft = self.parent / f".{uuid.uuid4().hex}"
+        draft.write_json(content)
+        if not self._file_system().rename(draft._hadoop_path(), self._hadoop_path()):
+            raise OSError(f"could not create {self.path}")
+
     def write_joined(self, parts: Iterable[Location]) -> None:
         """Replace this file by the given files in a row, copied through a small buffer."""
         with closing(self._file_system().create(self._hadoop_path(), True)) as target:
@@ -83,8 +104,12 @@ class Location:
                 with closing(part._file_system().open(part._hadoop_path())) as source:
                     source.transferTo(target)
 
-    def _matches(self) -> list[Any]:
-        return list(self._file_system().globStatus(self._hadoop_path()) or [])
+    def _matches(self) -> Sequence[Any]:
+        """Hadoop's statuses of all that matches the path; they come sorted."""
+        return self._file_system().globStatus(self._hadoop_path()) or []
+
+    def _located(self, status: Any) -> Location:
+        return Location(self.spark, status.getPath().toString())
 
     def _hadoop_path(self) -> Any:
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)

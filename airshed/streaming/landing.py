@@ -87,7 +87,7 @@ class UniqueReadings(StreamJob):
     """Appends each clean reading once, however late its repeats come.
 
     Without a watermark, ``dropDuplicates`` would hold every key ever seen in its state. Here the
-    output is the memory: a batch is held against the stored keys of its own dates.
+    output is the memory: a batch is held against the stored keys of its own weeks.
     """
 
     name = "unique_readings"
@@ -95,8 +95,8 @@ class UniqueReadings(StreamJob):
 
     def __init__(self, lake: Lake) -> None:
         super().__init__(lake)
-        by_date = Partitioning.by_date("created_at")
-        self._readings = Ledger(self.folder / "readings", READING_SCHEMA, by_date)
+        by_week = Partitioning.by_week("created_at")
+        self._readings = Ledger(self.folder / "readings", READING_SCHEMA, by_week)
 
     def sink(self, raw: DataFrame) -> DataStreamWriter:
         return in_increments(raw, self.apply)
@@ -104,8 +104,8 @@ class UniqueReadings(StreamJob):
     def apply(self, increment: str, polls: DataFrame) -> None:
         """Append the readings of a batch that no other batch has brought."""
         with cached(clean_polls(polls)) as arrivals:
-            dates = self._readings.partitioning.touched_by(arrivals)
-            known = self._readings.read_others(increment, dates)
+            weeks = self._readings.partitioning.touched_by(arrivals)
+            _, known = self._readings.split(increment, weeks)
             unseen = arrivals.join(known, SENSOR_SERIES.instant, "left_anti")
             self._readings.append(increment, unseen)
 

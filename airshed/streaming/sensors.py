@@ -13,7 +13,7 @@ from airshed.functions.rolling import FROZEN_ROWS, is_frozen
 from airshed.operators.frames import cached
 from airshed.operators.ranking import top_per_key
 from airshed.operators.series import advancing_rows, look_back
-from airshed.storage.increments import Journal, Ledger, PartitionedTable, Partitioning
+from airshed.storage.increments import Journal, Ledger, Partitioning, UpsertTable
 from airshed.storage.lake import Lake
 from airshed.storage.tables import write_table
 from airshed.streaming.job import StreamJob, in_increments
@@ -31,13 +31,14 @@ class CurrentConditions(StreamJob):
 
     def __init__(self, lake: Lake) -> None:
         super().__init__(lake)
-        self._sensors = PartitionedTable(
+        self._journal = Journal(self.folder)
+        self._sensors = UpsertTable(
             self.folder / "sensors",
             "sensor_location string, site string, reading_id bigint, created_at timestamp_ntz, "
             "aqi double, pm25 double, temperature double, favourable boolean, jacket string",
             Partitioning.by_hash("sensor_location"),
+            self._journal,
         )
-        self._journal = Journal(self.folder, self._sensors)
 
     def sink(self, raw: DataFrame) -> DataStreamWriter:
         reading = F.struct("site", "reading_id", "created_at", "aqi", "pm25", "temperature")
@@ -56,8 +57,8 @@ class CurrentConditions(StreamJob):
         # Spark stores its state as the batch is computed, which must happen even on a replay.
         changed = write_table(changed, self.folder / "last_batch").rows
         if not self._journal.is_applied(increment):
-            self._journal.stage(self._sensors, self._sensors.merged(changed, ["sensor_location"]))
-            self._journal.commit(increment)
+            staged = self._sensors.stage_upsert(changed, ["sensor_location"])
+            self._journal.commit(increment, [staged])
 
     def read(self) -> DataFrame:
         return self._sensors.read()
@@ -83,12 +84,13 @@ class FrozenAlerts(StreamJob):
             "reading_id bigint, aqi double",
             Partitioning.by_month("alert_at"),
         )
-        self._open_runs = PartitionedTable(
+        self._journal = Journal(self.folder)
+        self._open_runs = UpsertTable(
             self.folder / "last_readings",
             "sensor_location string, created_at timestamp_ntz, reading_id bigint, aqi double",
             Partitioning.by_hash("sensor_location"),
+            self._journal,
         )
-        self._journal = Journal(self.folder, self._open_runs)
 
     def sink(self, raw: DataFrame) -> DataStreamWriter:
         return in_increments(screen_polls(raw).select(self._open_runs.schema.names), self._advance)
@@ -104,8 +106,8 @@ class FrozenAlerts(StreamJob):
             alerts = marked.where(F.col("is_new") & F.col("completes_run"))
             self._alerts.append(increment, alerts.withColumnRenamed("created_at", "alert_at"))
             latest = top_per_key(accepted, keys, [F.desc("created_at")], FROZEN_ROWS)
-            self._journal.stage(self._open_runs, latest)
-        self._journal.commit(increment)
+            buckets = self._open_runs.partitioning.touched_by(accepted)
+            self._journal.commit(increment, [self._open_runs.stage(latest, buckets)])
 
     def read(self) -> DataFrame:
         return self._alerts.read()
