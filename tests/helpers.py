@@ -10,10 +10,17 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from airshed.sources.tables import ALL_TABLES, Table
+from airshed.operators.frames import as_schema, local_frame
+from airshed.sources.tables import (
+    ALL_TABLES,
+    LANDED_FILES,
+    SENSOR_READINGS,
+    STATION_SHEETS,
+    Table,
+)
 
 START = datetime(2024, 1, 1)
 
@@ -76,6 +83,23 @@ def delivery(file_id: int, text: str, feed: str = "sensor", **columns) -> dict:
     } | columns
 
 
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    names = as_schema(schema).names
+    return local_frame(spark, schema, [dict(zip(names, row, strict=True)) for row in rows])
+
+
+def poll_frame(spark: SparkSession, rows: Iterable[Mapping]) -> DataFrame:
+    return local_frame(spark, SENSOR_READINGS.schema, list(rows))
+
+
+def sheet_frame(spark: SparkSession, rows: Iterable[Mapping]) -> DataFrame:
+    return local_frame(spark, STATION_SHEETS.schema, list(rows))
+
+
+def file_frame(spark: SparkSession, rows: Iterable[Mapping]) -> DataFrame:
+    return local_frame(spark, LANDED_FILES.schema, list(rows))
+
+
 def write_rows(path: Path | str, table: Table, rows: Iterable[Mapping]) -> str:
     Path(path).parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(table.schema)), path)
