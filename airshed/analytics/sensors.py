@@ -137,10 +137,15 @@ def align_daily_series(readings: DataFrame) -> DataFrame:
     The axis and each sensor's means are packed into one row each, bounded by the calendar, so
     the join matches a sensor with a single row and the grid only appears in the output.
     """
-    daily = daily_index(readings, "site")
-    axes = daily.groupBy("site").agg(F.collect_set("reading_date").alias("axis"))
-    own = daily.groupBy("site", "sensor_location").agg(
-        F.collect_list(F.struct("reading_date", "aqi_mean")).alias("days")
+    own = (
+        daily_index(readings, "site")
+        .groupBy("site", "sensor_location")
+        .agg(F.collect_list(F.struct("reading_date", "aqi_mean")).alias("days"))
+    )
+    axes = (
+        own.select("site", F.inline("days"))
+        .groupBy("site")
+        .agg(F.collect_set("reading_date").alias("axis"))
     )
     dates = F.array_union("days.reading_date", "axis").alias("reading_date")
     return (

@@ -65,14 +65,18 @@ def monthly_profile(hours: DataFrame) -> DataFrame:
     )
 
 
-def seasonal_cycle(hours: DataFrame) -> DataFrame:
-    """The daily cycle per site and season with rows; hours without rows show 0."""
+def daily_cycle(hours: DataFrame, *within: str) -> DataFrame:
+    """Mean fine particles by hour of day per site, optionally ``within`` its season or month.
+
+    Every group with rows has all 24 hours; those without rows show 0.
+    """
+    keys = ["site", *within]
     cells = (
         with_time_parts(hours)
-        .groupBy("site", "season", "hour")
+        .groupBy(*keys, "hour")
         .agg(F.count("*").alias("n_rows"), F.avg("pm25").alias("pm25_mean"))
     )
-    return fill_axis(cells, ["site", "season"], "hour", HOURS, {"n_rows": 0, "pm25_mean": 0.0})
+    return fill_axis(cells, keys, "hour", HOURS, {"n_rows": 0, "pm25_mean": 0.0})
 
 
 def heatmap(hours: DataFrame) -> DataFrame:

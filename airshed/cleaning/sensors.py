@@ -10,7 +10,7 @@ from airshed.feeds import CATEGORY_NOT_FOUND, SENSOR_LIMITS, SENSOR_SERIES, SENS
 from airshed.functions.numeric import blank_outside, finite
 from airshed.functions.parsing import evaluated_once, parse_number, parse_time, without_unit
 from airshed.functions.rolling import FROZEN_ROWS, is_frozen, trend_columns
-from airshed.operators.joins import later_copies
+from airshed.operators.joins import with_first_copy
 from airshed.operators.ranking import first_per_key
 from airshed.operators.series import Series, look_back
 
@@ -82,18 +82,18 @@ def rejected_polls(polls: DataFrame) -> DataFrame:
 
     A duplicate also names the reading kept in its place, as ``kept_reading_id``.
     """
-    reason = (
+    fault = (
         F.when(F.col("instant").isNull(), "bad_time")
         .when(lookup_failed(), "not_found")
         .when(F.col("sensor_location").isNull(), "no_sensor")
-        .otherwise("duplicate")
     )
+    raw = ["reading_id", "site", "sensor_location", "created_at"]
     judged = polls.withColumn("instant", evaluated_once(parse_time("created_at"))).select(
-        "reading_id", "site", "sensor_location", "created_at", reason.alias("reason"), "instant"
+        *raw, fault.alias("fault"), F.when(fault.isNull(), F.col("instant")).alias("instant")
     )
-    passed_screen = F.col("reason") == "duplicate"
-    duplicates = later_copies(
-        judged.where(passed_screen), ["instant", "sensor_location"], "reading_id", "kept_reading_id"
+    reason = F.coalesce("fault", F.when(F.col("kept_reading_id").isNotNull(), "duplicate"))
+    return (
+        with_first_copy(judged, ["instant", "sensor_location"], "reading_id", "kept_reading_id")
+        .select(*raw, reason.alias("reason"), "kept_reading_id")
+        .where(F.col("reason").isNotNull())
     )
-    screened_out = judged.where(~passed_screen)
-    return duplicates.unionByName(screened_out, allowMissingColumns=True).drop("instant")

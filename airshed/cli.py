@@ -8,7 +8,7 @@ import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from airshed.feeds import FEEDS, SENSOR, STATION
 from airshed.model.boosting import STANDARD, Boosting
@@ -24,7 +24,7 @@ from airshed.session import build_session
 from airshed.sources.inputs import DEFAULT_SITE, read_feeds
 from airshed.sources.tables import QUALITY_RULES, RIDE_SCENARIOS
 from airshed.storage.lake import Lake, Location
-from airshed.storage.tables import FORMATS, MissingTableError, write_table
+from airshed.storage.tables import FORMATS, MissingTableError
 from airshed.streaming.job import StreamJob
 from airshed.streaming.landing import BronzeLanding, ScreenedReadings, UniqueReadings
 from airshed.streaming.rollups import HourlyMeans, SmokeAlerts
@@ -63,6 +63,12 @@ def _boosting(args: Namespace) -> Boosting | None:
     return None if args.skip_model else Boosting(trees=args.trees)
 
 
+def _save(result: DataFrame, path: str) -> dict:
+    """Write a result as Parquet. Spark refuses a path that exists, so nothing is replaced."""
+    result.write.parquet(path)
+    return {"output": path}
+
+
 def _bronze(spark: SparkSession, args: Namespace) -> dict:
     """Land delivered files unchanged in Bronze, with a checksum manifest."""
     return BronzeFiles(Lake(spark, args.lake)).ingest(args.deliveries, _paths(args), args.site)
@@ -124,7 +130,7 @@ def _score(spark: SparkSession, args: Namespace) -> dict:
     """Score what-if requests with the lake's newest saved model."""
     requests = spark.read.schema(RIDE_SCENARIOS.schema).parquet(args.requests)
     scored = score_requests(requests, ModelRegistry(Lake(spark, args.lake)).load_latest())
-    return {"output": write_table(scored, Location(spark, args.out)).location.path}
+    return _save(scored, args.out)
 
 
 def _backtest(spark: SparkSession, args: Namespace) -> dict:
@@ -151,8 +157,7 @@ def _stream(spark: SparkSession, args: Namespace) -> dict:
 
 def _query(spark: SparkSession, args: Namespace) -> dict:
     """Run a named query over a folder of raw tables, and store its result."""
-    result = catalogue()[args.name](spark, args.data)
-    return {"output": write_table(result, Location(spark, args.out)).location.path}
+    return _save(catalogue()[args.name](spark, args.data), args.out)
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -32,11 +32,11 @@ def salted_join(
     return spread.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def later_copies(rows: DataFrame, keys: Sequence[str], row_id: str, first_id: str) -> DataFrame:
-    """The rows that repeat a key, each with the key's lowest ``row_id`` as ``first_id``.
+def with_first_copy(rows: DataFrame, keys: Sequence[str], row_id: str, first_id: str) -> DataFrame:
+    """Add ``first_id``: on a row that repeats a key, the key's lowest ``row_id``; else null.
 
-    A key is copied only to the salts that its rows fall on, so the usual single repeat costs two
-    rows while a flood of copies still spreads out.
+    A row with a null key repeats nothing. A key is copied only to the salts that its rows fall on,
+    so the usual single repeat costs two rows while a flood of copies still spreads out.
     """
     spread = rows.withColumn("_salt", _salt(row_id, _MAX_SALTS))
     salt_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("_salt"))
@@ -52,8 +52,8 @@ def later_copies(rows: DataFrame, keys: Sequence[str], row_id: str, first_id: st
         .where(F.getbit("_salts", "_salt") == 1)
         .select(*keys, "_salt", first_id)
     )
-    matched = spread.join(firsts, [*keys, "_salt"])
-    return matched.where(F.col(row_id) > F.col(first_id)).select(*rows.columns, first_id)
+    earlier = F.when(F.col(first_id) < F.col(row_id), F.col(first_id)).alias(first_id)
+    return spread.join(firsts, [*keys, "_salt"], "left").select(*rows.columns, earlier)
 
 
 def with_series_mean(rows: DataFrame, series: Series, value: str, name: str) -> DataFrame:

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.operators.ranking import first_per_key
+from airshed.session import side_by_side
 from airshed.sources.inputs import DEFAULT_SITE, existing_paths, read_loose_files
 from airshed.sources.tables import FEED_TABLES, LANDED_FILES
 from airshed.storage.increments import Journal, Partitioning, UpsertTable
@@ -122,7 +124,7 @@ def _describe(deliveries: DataFrame, origin: str) -> DataFrame:
 
 
 def by_landing_date(rows: DataFrame) -> DataFrame:
-    """Add ``partition_date`` and gather the rows by it: one file for a quiet day, many for a flood."""
+    """Add ``partition_date`` and gather rows by it: a file for a quiet day, many for a flood."""
     dated = rows.withColumn("partition_date", F.to_date("landed_at"))
     return dated.hint("rebalance", "partition_date")
 
@@ -142,8 +144,12 @@ def landed_feeds(lake: Lake) -> list[str]:
     return [feed for feed in FEED_TABLES if _rows_folder(lake, feed).exists()]
 
 
-def read_rows(lake: Lake, feed: str) -> DataFrame:
-    """All landed raw rows of a feed."""
-    schema = FEED_TABLES[feed].schema
-    rows = lake.spark.read.schema(schema).parquet(_rows_folder(lake, feed).path)
-    return rows.select(schema.names)
+def landed_rows(lake: Lake) -> dict[str, DataFrame]:
+    """All landed raw rows, by feed."""
+
+    def scan(feed: str) -> DataFrame:
+        schema = FEED_TABLES[feed].schema
+        rows = lake.spark.read.schema(schema).parquet(_rows_folder(lake, feed).path)
+        return rows.select(schema.names)
+
+    return side_by_side(lake.spark, {feed: partial(scan, feed) for feed in landed_feeds(lake)})

@@ -77,7 +77,7 @@ def station_sections(hours: DataFrame) -> list[Section]:
         ),
         Section(
             "seasonal_hourly_profile",
-            stations.seasonal_cycle(hours),
+            stations.daily_cycle(hours, "season"),
             subject="site",
             axes=["season", "hour"],
             figures=["pm25_mean"],

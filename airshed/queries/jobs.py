@@ -64,6 +64,13 @@ def silver_station_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored_silver(spark, data_dir, STATION).rows
 
 
+def silver_layer_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build both Silver tables, and return per feed how many of its raw rows were kept."""
+    reports = silver.build_silver(Lake.scratch(spark), raw_feeds(spark, data_dir))
+    lines = [{"feed": feed, **report} for feed, report in reports.items()]
+    return local_frame(spark, "feed string, n_raw bigint, n_clean bigint, pct_kept double", lines)
+
+
 def silver_csv_fallback_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store sensor Silver only as CSV, then ask for Parquet and get the CSV back with its types."""
     stored = _stored_silver(spark, data_dir, SENSOR, written_as="csv")

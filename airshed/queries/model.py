@@ -27,6 +27,11 @@ def model_feature_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.feature_frame(clean_hours(spark, data_dir))
 
 
+def model_past_only_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature rows with a rolling mean of earlier hours only, so none gives its target away."""
+    return features.feature_frame(clean_hours(spark, data_dir), include_current=False)
+
+
 def model_random_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature rows split at random, repeatably: four fifths to train and one to test."""
     return features.split_at_random(model_feature_frame(spark, data_dir)).select(_SPLIT_COLUMNS)

@@ -20,9 +20,14 @@ def monthly_pm25_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return stations.monthly_profile(clean_hours(spark, data_dir))
 
 
+def station_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily cycle of fine particles per site over the whole year."""
+    return stations.daily_cycle(clean_hours(spark, data_dir))
+
+
 def seasonal_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily cycle of fine particles per site in each season."""
-    return stations.seasonal_cycle(clean_hours(spark, data_dir))
+    return stations.daily_cycle(clean_hours(spark, data_dir), "season")
 
 
 def hour_month_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
