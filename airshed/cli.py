@@ -64,7 +64,9 @@ def _boosting(args: Namespace) -> Boosting | None:
 
 
 def _save(result: DataFrame, path: str) -> dict:
-    """Write a result as Parquet. Spark refuses a path that exists, so nothing is replaced."""
+    """Write a result as Parquet to a new path; what the user keeps there is never replaced."""
+    if Location(result.sparkSession, path).exists():
+        raise FileExistsError(f"{path} exists already")
     result.write.parquet(path)
     return {"output": path}
 
@@ -211,7 +213,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     try:
         report = args.run(build_session(args.master), args)
-    except (MissingColumnsError, MissingTableError, NoModelError) as problem:
+    except (FileExistsError, MissingColumnsError, MissingTableError, NoModelError) as problem:
         log.error("%s", problem)
         return 1
     print(json.dumps(report, ensure_ascii=False, indent=2, default=str))

@@ -14,7 +14,8 @@ _MAX_SALTS = 64
 
 
 def _salt(spread_by: str, salts: int) -> Column:
-    return F.pmod(F.xxhash64(spread_by), F.lit(salts)).cast("int")
+    # From a nullable join key Catalyst infers a filter, which would hash every raw row at the scan.
+    return F.coalesce(F.pmod(F.xxhash64(spread_by), F.lit(salts)).cast("int"), F.lit(0))
 
 
 def salted_join(

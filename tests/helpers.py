@@ -132,7 +132,8 @@ def column(rows: DataFrame, name: str, *order: str) -> list:
 
 def _same(left: object, right: object, tolerance: float) -> bool:
     if isinstance(left, float) and isinstance(right, float):
-        return math.isclose(left, right, rel_tol=1e-9, abs_tol=tolerance + 1e-9)
+        both_nan = math.isnan(left) and math.isnan(right)
+        return both_nan or math.isclose(left, right, rel_tol=1e-9, abs_tol=tolerance + 1e-9)
     if isinstance(left, list) and isinstance(right, list) and len(left) == len(right):
         return all(_same(a, b, tolerance) for a, b in zip(left, right))
     return left == right
