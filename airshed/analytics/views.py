@@ -10,10 +10,17 @@ from pyspark.sql import functions as F
 
 from airshed.analytics.stations import with_time_parts
 from airshed.functions.calendar import MONTHS
-from airshed.functions.numeric import holds
-from airshed.operators.distribution import describe, value_counts
+from airshed.operators.distribution import describe_ranked, rank_values
 from airshed.operators.joins import salted_join
 
+# What can be added up over months, from the columns of ``rank_values``.
+_ADDITIVE = {
+    "n": "n",
+    "n_before": "n_before",
+    "n_values": "n_values",
+    "amount": "group_mean * n_values",
+}
+
 
 def answer_sensor_views(views: DataFrame, readings: DataFrame) -> DataFrame:
     """Per view: the figures of its chosen sensors together. No choice selects nothing."""
@@ -38,36 +45,52 @@ def answer_sensor_views(views: DataFrame, readings: DataFrame) -> DataFrame:
     )
 
 
-def _month_set(chosen: Column) -> Column:
+def _month_set(chosen: str) -> Column:
     """The chosen months as bits of one number, so that equal choices are equal keys."""
-    everything = ~holds(F.array_size(chosen) > 0)
-    bits = [F.when(everything | F.array_contains(chosen, m), 1 << m).otherwise(0) for m in MONTHS]
-    return sum(bits[1:], bits[0])
+    bits = " + ".join(f"if(array_contains({chosen}, {m}), {1 << m}, 0)" for m in MONTHS)
+    return F.when(F.array_size(chosen) > 0, F.expr(bits)).otherwise(sum(1 << m for m in MONTHS))
+
+
+def _monthly_ranks(hours: DataFrame) -> DataFrame:
+    """Per site and ``value`` of fine particles: ``<figure>_<month>`` for each additive figure."""
+    counts = F.array(*[F.count_if(F.col("month") == month) for month in MONTHS])
+    in_every_month = (
+        with_time_parts(hours)
+        .groupBy("site", F.col("pm25").alias("value"))
+        .agg(counts.alias("counts"))
+        .select("site", "value", F.posexplode("counts").alias("position", "n"))
+    )
+    by_month = [
+        F.expr(f"sum(if(position = {position}, double({figure}), 0)) AS {name}_{month}")
+        for name, figure in _ADDITIVE.items()
+        for position, month in enumerate(MONTHS)
+    ]
+    return rank_values(in_every_month, ["site", "position"]).groupBy("site", "value").agg(*by_month)
+
+
+def _over_chosen_months(name: str) -> Column:
+    return F.expr(" + ".join(f"getbit(months, {month}) * {name}_{month}" for month in MONTHS))
 
 
 def answer_station_views(views: DataFrame, hours: DataFrame) -> DataFrame:
     """Per view: the figures of its site in its chosen months. No choice selects all months.
 
-    Each distinct choice is worked out once, however many views share it.
+    A value's rank in a set of months is the sum of its ranks in each. So values are sorted once
+    per month, and a site's distinct choices, of which there are at most 2**12, only add up ranks
+    on their way into an aggregation.
     """
     keys = ["site", "months"]
-    choices = views.select("view_id", "site", _month_set(F.col("chosen_months")).alias("months"))
-    chosen_months = (
-        choices.select(keys)
-        .distinct()
-        .withColumn("month", F.explode(F.lit(list(MONTHS))))
-        .where(F.getbit("months", "month") == 1)
-    )
-    monthly = value_counts(with_time_parts(hours), ["site", "month"], "pm25")
-    counts = (
-        salted_join(monthly, chosen_months, ["site", "month"], spread_by="value")
-        .groupBy(*keys, "value")
-        .agg(F.sum("n").alias("n"))
+    choices = views.select("view_id", "site", _month_set("chosen_months").alias("months"))
+    ranked = (
+        salted_join(_monthly_ranks(hours), choices.select(keys).distinct(), ["site"], "value")
+        .withColumns({name: _over_chosen_months(name) for name in _ADDITIVE})
+        .withColumn("value", F.when(F.col("n") > 0, F.col("value")))
+        .withColumn("group_mean", F.try_divide("amount", "n_values"))
     )
-    answers = describe(counts, keys, {"pm25_p50": 0.5})
+    answers = describe_ranked(ranked, keys, {"pm25_p50": 0.5})
     return salted_join(choices, answers, keys, spread_by="view_id", how="left").select(
         "view_id",
-        F.coalesce("n_rows", F.lit(0)).alias("total"),
+        F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("total"),
         F.col("mean").alias("pm25_mean"),
         F.col("maximum").alias("pm25_max"),
         "pm25_p50",

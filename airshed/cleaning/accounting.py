@@ -97,7 +97,7 @@ def account_for_sheets(sheets: DataFrame) -> DataFrame:
         F.count_if(timed).alias("timed"),
         F.count_if(timed & main_station_valid()).alias("valid"),
     )
-    clean_counts = flag_stacked_rows(stack_stations(sheets)).agg(
+    clean_counts = flag_stacked_rows(sheets).agg(
         F.count("*").alias("stacked"),
         F.count_if(F.col("sensor_frozen") == 1).alias("frozen"),
         F.count_if(~F.col("is_repeat")).alias("unique"),
@@ -136,7 +136,8 @@ def count_clipped_values(sheets: DataFrame) -> DataFrame:
 
 def profile_nulls(sheets: DataFrame, measures: Sequence[str] = PROFILED_MEASURES) -> DataFrame:
     """Per site and measure: how much is missing in the clean hours of both stations."""
-    hours = first_per_key(stack_stations(sheets), STATION_PAIR_SERIES.instant, "sheet_row_id")
+    stacked = stack_stations(sheets, measures)
+    hours = first_per_key(stacked, STATION_PAIR_SERIES.instant, "sheet_row_id")
     nulls = [F.count_if(F.col(name).isNull()).alias(name) for name in measures]
     return (
         hours.groupBy("site")

@@ -8,7 +8,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
@@ -33,6 +33,7 @@ ROLLING_ROWS = (3, 6, 24)
 RAIN_ROWS = 6
 FEATURE_DEPTH = max(*ROLLING_ROWS, RAIN_ROWS, FROZEN_ROWS) - 1
 
+ALL_MEASURES = tuple(STATION_LIMITS)
 SILVER_MEASURES = "pm25 pm10 temp rh rain no2 co o3 so2 wind_speed wind_dir".split()
 
 # Limits of the light load. Its fine particles are not clipped: the hour is dropped instead.
@@ -111,45 +112,42 @@ def add_station_features(hours: DataFrame) -> DataFrame:
     return with_calendar(featured, "measured_at", after=hours.columns)
 
 
+def _stations_with(measure: str) -> list[str]:
+    return [station for station, measures in STATION_MEASURES.items() if measure in measures]
+
+
+def _typed_cell(cell: str) -> Column:
+    return parse_number(cell, unless=F.expr(f"{cell}_status IN {STATUS_INVALID}")).alias(cell)
+
+
 def _own_cell(measure: str) -> Column:
-    """The text of a measure at the row's station, unless its status voids it."""
-    cases = [
-        f"WHEN '{station}' THEN "
-        f"if({station}_{measure}_status IN {STATUS_INVALID}, NULL, {station}_{measure})"
-        for station, measures in STATION_MEASURES.items()
-        if measure in measures
-    ]
-    return F.expr(f"CASE station {' '.join(cases)} END")
+    """A measure at the row's station; null if that station lacks it."""
+    cases = [f"WHEN '{station}' THEN {station}_{measure}" for station in _stations_with(measure)]
+    return F.expr(f"CASE station {' '.join(cases)} END").alias(measure)
 
 
-def stack_unclipped(sheets: DataFrame) -> DataFrame:
+def stack_unclipped(sheets: DataFrame, measures: Sequence[str] = ALL_MEASURES) -> DataFrame:
     """One typed row per sheet row and station: always for b, and for a when it is valid.
 
-    The row is doubled first and its cells picked afterwards, so a reader of a few measures
-    scans only their columns.
+    A cell whose own status voids it is null.
     """
+    cells = [f"{station}_{measure}" for measure in measures for station in _stations_with(measure)]
     return (
         _timed_rows(sheets)
+        .select(*_HOUR_COLUMNS, main_station_valid().alias("a_is_valid"), *map(_typed_cell, cells))
         .withColumn("station", F.explode(F.lit(list(STATION_MEASURES))))
-        .where((F.col("station") != "a") | main_station_valid())
-        .select(
-            "sheet_row_id",
-            "site",
-            "station",
-            "measured_at",
-            *[_own_cell(name).alias(name) for name in STATION_LIMITS],
-        )
-        .withColumns({name: parse_number(name) for name in STATION_LIMITS})
+        .where((F.col("station") != "a") | F.col("a_is_valid"))
+        .select("sheet_row_id", "site", "station", "measured_at", *map(_own_cell, measures))
     )
 
 
-def stack_stations(sheets: DataFrame) -> DataFrame:
+def stack_stations(sheets: DataFrame, measures: Sequence[str] = ALL_MEASURES) -> DataFrame:
     """The long form of the sheet, clipped to physical limits. Repeats stay."""
-    return _clipped(stack_unclipped(sheets), STATION_LIMITS)
+    return _clipped(stack_unclipped(sheets, measures), STATION_LIMITS)
 
 
-def flag_stacked_rows(stacked: DataFrame) -> DataFrame:
-    """Add ``sensor_frozen``, counting repeated hours as rows, and ``is_repeat`` to tell those."""
+def flag_stacked_rows(sheets: DataFrame) -> DataFrame:
+    """The long form's fine particles with ``is_repeat`` and ``sensor_frozen``, repeats counted."""
 
     def flags(window: WindowSpec) -> dict[str, Column]:
         return {
@@ -157,6 +155,7 @@ def flag_stacked_rows(stacked: DataFrame) -> DataFrame:
             "is_repeat": F.lag("measured_at").over(window).eqNullSafe(F.col("measured_at")),
         }
 
+    stacked = stack_stations(sheets, ["pm25"])
     return look_back(stacked, STATION_PAIR_SERIES, FROZEN_ROWS - 1, flags, arrival="sheet_row_id")
 
 
@@ -172,8 +171,7 @@ def clean_station_pair(sheets: DataFrame) -> DataFrame:
 
     instant = STATION_PAIR_SERIES.instant
     stacked = stack_stations(sheets)
-    flagged = flag_stacked_rows(stacked.select("sheet_row_id", *instant, "pm25"))
-    frozen = flagged.where((F.col("sensor_frozen") == 1) & ~F.col("is_repeat"))
+    frozen = flag_stacked_rows(sheets).where((F.col("sensor_frozen") == 1) & ~F.col("is_repeat"))
     hours = (
         first_per_key(stacked, instant, "sheet_row_id")
         .join(frozen.select(*instant, "sensor_frozen"), instant, "left")

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
@@ -20,9 +22,8 @@ def last_rows(window: WindowSpec, count: int) -> WindowSpec:
 
 def is_frozen(value: str, window: WindowSpec, count: int = FROZEN_ROWS) -> Column:
     """Whether the last ``count`` rows hold that many equal, non-null values."""
-    frame = last_rows(window, count)
-    complete = F.count(value).over(frame) == count
-    return holds(complete & (F.min(value).over(frame) == F.max(value).over(frame)))
+    repeats = [F.lag(value, back).over(window) == F.col(value) for back in range(1, count)]
+    return holds(reduce(and_, repeats, F.col(value).isNotNull()))
 
 
 def change(value: str, window: WindowSpec) -> Column:

@@ -97,7 +97,7 @@ def read_cells(files: DataFrame) -> DataFrame:
     value_columns = F.filter(
         columns, lambda column: (column["title"] != TIME_TITLE) & ~_is_status(column["title"])
     )
-    is_void = holds(F.col("status").isin(*STATUS_INVALID))
+    is_void = F.col("status").isin(*STATUS_INVALID)
     # From a plain inline, Catalyst infers a filter that works the layout out again for each title.
     return (
         _split_lines(_with_titles(files).withColumn("layout", value_columns))
@@ -106,7 +106,7 @@ def read_cells(files: DataFrame) -> DataFrame:
         .select("file_id", "line_no", "site", "measured_at", "cells", F.inline_outer("layout"))
         .where(F.col("title").isNotNull())
         .withColumns({"status": cell_at("cells", "status_at"), "text": F.get("cells", "value_at")})
-        .withColumn("value", F.when(~is_void, parse_number("text")))
+        .withColumn("value", parse_number("text", unless=is_void))
         .select("file_id", "line_no", "title", "site", "measured_at", "status", "value")
     )
 

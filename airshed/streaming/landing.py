@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from airshed.cleaning.sensors import READING_SCHEMA, clean_polls, screen_polls
 from airshed.feeds import SENSOR, SENSOR_SERIES
-from airshed.operators.frames import cached, local_frame
+from airshed.operators.frames import local_frame
 from airshed.plans.bronze import by_landing_date
 from airshed.sources.tables import FEED_TABLES
 from airshed.storage.increments import Ledger, Partitioning
@@ -103,11 +103,10 @@ class UniqueReadings(StreamJob):
 
     def apply(self, increment: str, polls: DataFrame) -> None:
         """Append the readings of a batch that no other batch has brought."""
-        with cached(clean_polls(polls)) as arrivals:
-            weeks = self._readings.partitioning.touched_by(arrivals)
-            _, known = self._readings.split(increment, weeks)
-            unseen = arrivals.join(known, SENSOR_SERIES.instant, "left_anti")
-            self._readings.append(increment, unseen)
+        weeks = self._readings.partitioning.touched_by(screen_polls(polls))
+        _, known = self._readings.split(increment, weeks)
+        unseen = clean_polls(polls).join(known, SENSOR_SERIES.instant, "left_anti")
+        self._readings.append(increment, unseen)
 
     def read(self) -> DataFrame:
         return self._readings.read()

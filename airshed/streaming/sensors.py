@@ -10,7 +10,6 @@ from airshed.cleaning.sensors import screen_polls
 from airshed.feeds import SENSOR, SENSOR_SERIES
 from airshed.functions import riding
 from airshed.functions.rolling import FROZEN_ROWS, is_frozen
-from airshed.operators.frames import cached
 from airshed.operators.ranking import top_per_key
 from airshed.operators.series import advancing_rows, look_back
 from airshed.storage.increments import Journal, Ledger, Partitioning, UpsertTable
@@ -101,13 +100,15 @@ class FrozenAlerts(StreamJob):
         carried = self._open_runs.read().withColumn("is_new", F.lit(False))
         both = carried.unionByName(readings.withColumn("is_new", F.lit(True)))
         keys = SENSOR_SERIES.keys
-        with cached(advancing_rows(both, keys, "created_at", "reading_id")) as accepted:
-            marked = look_back(accepted, SENSOR_SERIES, FROZEN_ROWS, _run_marks)
-            alerts = marked.where(F.col("is_new") & F.col("completes_run"))
-            self._alerts.append(increment, alerts.withColumnRenamed("created_at", "alert_at"))
-            latest = top_per_key(accepted, keys, [F.desc("created_at")], FROZEN_ROWS)
-            buckets = self._open_runs.partitioning.touched_by(accepted)
-            self._journal.commit(increment, [self._open_runs.stage(latest, buckets)])
+        advancing = advancing_rows(both, keys, "created_at", "reading_id")
+        accepted = write_table(advancing, self.folder / "last_batch").rows
+
+        marked = look_back(accepted, SENSOR_SERIES, FROZEN_ROWS, _run_marks)
+        alerts = marked.where(F.col("is_new") & F.col("completes_run"))
+        self._alerts.append(increment, alerts.withColumnRenamed("created_at", "alert_at"))
+        latest = top_per_key(accepted, keys, [F.desc("created_at")], FROZEN_ROWS)
+        buckets = self._open_runs.partitioning.touched_by(accepted)
+        self._journal.commit(increment, [self._open_runs.stage(latest, buckets)])
 
     def read(self) -> DataFrame:
         return self._alerts.read()

@@ -25,6 +25,9 @@ TRANSFORMATIONS = [
 # Queries that need a second pass over a feed. All others read each feed once.
 TWO_PASSES = {"sensor_rejected_rows", "sensor_cleaning_report", "station_cleaning_report"}
 
+# HotSpot leaves a method of more bytes than this to its interpreter, which is many times slower.
+LARGEST_COMPILED_METHOD = 8000
+
 
 @pytest.fixture(scope="module")
 def cluster(spark):
@@ -38,8 +41,8 @@ def cluster(spark):
 
 @pytest.fixture
 def plan_of(capsys):
-    def explain(rows: DataFrame) -> str:
-        rows.explain()
+    def explain(rows: DataFrame, mode: str = "simple") -> str:
+        rows.explain(mode)
         return capsys.readouterr().out
 
     return explain
@@ -76,6 +79,12 @@ def test_columns_and_filters_reach_the_scan(cluster, small_data, plan_of):
     assert "EqualTo(a_pm25_status,Ok)" in scan
 
 
+@pytest.mark.parametrize("name", ["sheet_wide_to_long", "station_clip_report", "station_clean"])
+def test_wide_rows_are_parsed_by_methods_that_the_jvm_compiles(cluster, small_data, plan_of, name):
+    code = plan_of(catalogue()[name](cluster, small_data), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < LARGEST_COMPILED_METHOD
+
+
 def test_copies_are_dropped_before_the_shuffle(cluster, small_data, plan_of):
     plan = plan_of(cleaning.sensor_clean(cluster, small_data))
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan)
