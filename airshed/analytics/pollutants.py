@@ -30,7 +30,8 @@ def _charted(hours: DataFrame) -> DataFrame:
 
 def describe_measures(hours: DataFrame, measures: Sequence[str] = DESCRIBED_MEASURES) -> DataFrame:
     """Count, mean, spread and exact quartiles of each measure over the whole network."""
-    counts = value_counts(hours.unpivot([], list(measures), "measure", "value"), ["measure"], "value")
+    values = hours.unpivot([], list(measures), "measure", "value")
+    counts = value_counts(values, ["measure"], "value")
     placeholders = hours.sparkSession.range(1).select(
         F.explode(F.lit(list(measures))).alias("measure"), F.lit(0).alias("n")
     )

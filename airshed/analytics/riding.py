@@ -57,7 +57,7 @@ def home_cards(readings: DataFrame) -> DataFrame:
 
 
 def best_hours(hours: DataFrame, count: int = 3) -> DataFrame:
-    """Per site and season: the hours of the day with the best mean score; ties go to the earlier."""
+    """Per site and season: the hours of the day with the best mean score, the earlier on ties."""
     by_hour = (
         with_time_parts(rate_hours(hours))
         .groupBy("site", "season", "hour")

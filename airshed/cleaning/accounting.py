@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.cleaning.sensors import lookup_failed, type_polls
+from airshed.cleaning.sensors import lookup_failed, parse_polls
 from airshed.cleaning.stations import (
     flag_stacked_rows,
     main_station_valid,
@@ -64,13 +64,13 @@ def account_for_polls(polls: DataFrame, silver_readings: DataFrame) -> DataFrame
     timed = F.col("created_at").isNotNull()
     found = timed & ~lookup_failed()
     nameless_instant = F.when(found & F.col("sensor_location").isNull(), F.col("created_at"))
-    raw_counts = type_polls(polls).agg(
+    raw_counts = parse_polls(polls).agg(
         F.count("*").alias("raw"),
         F.count_if(timed).alias("timed"),
         F.count_if(found).alias("found"),
         F.count_distinct(nameless_instant).alias("nameless"),
         *[
-            F.count_if(found & ~F.col(name).between(*limits)).alias(name)
+            F.count_if(found & ~F.isnan(name) & ~F.col(name).between(*limits)).alias(name)
             for name, limits in SENSOR_LIMITS.items()
         ],
     )

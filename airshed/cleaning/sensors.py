@@ -6,7 +6,13 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from airshed.cleaning.layout import with_calendar
-from airshed.feeds import CATEGORY_NOT_FOUND, SENSOR_LIMITS, SENSOR_SERIES, SENSOR_UNITS
+from airshed.feeds import (
+    CATEGORY_NOT_FOUND,
+    SENSOR_LIMITS,
+    SENSOR_NUMBERS,
+    SENSOR_SERIES,
+    SENSOR_UNITS,
+)
 from airshed.functions.numeric import blank_outside, finite
 from airshed.functions.parsing import evaluated_once, parse_number, parse_time, without_unit
 from airshed.functions.rolling import FROZEN_ROWS, is_frozen, trend_columns
@@ -32,16 +38,20 @@ def lookup_failed() -> Column:
     return F.col("aqi_category").eqNullSafe(CATEGORY_NOT_FOUND)
 
 
-def _type_measures(polls: DataFrame) -> DataFrame:
+def _parse_weather(polls: DataFrame) -> DataFrame:
     bare = {name: without_unit(name, unit) for name, unit in SENSOR_UNITS.items()}
-    numbers = {name: parse_number(name) if name in bare else finite(name) for name in SENSOR_LIMITS}
-    return polls.withColumns(bare).withColumns(numbers)
+    return polls.withColumns(bare).withColumns({name: parse_number(name) for name in bare})
 
 
-def type_polls(polls: DataFrame) -> DataFrame:
-    """The light load for exploration: times and numbers are typed, and no row is dropped."""
+def parse_polls(polls: DataFrame) -> DataFrame:
+    """Read the time and the weather of each poll from their text, and change nothing else."""
     timed = polls.select(READING_COLUMNS).withColumn("created_at", parse_time("created_at"))
-    return _type_measures(timed)
+    return _parse_weather(timed)
+
+
+def type_polls(polls: DataFrame) -> DataFrame:
+    """The light load for exploration: times and finite numbers, with no row dropped."""
+    return parse_polls(polls).withColumns({name: finite(name) for name in SENSOR_NUMBERS})
 
 
 def screen_polls(polls: DataFrame) -> DataFrame:
@@ -54,7 +64,7 @@ def screen_polls(polls: DataFrame) -> DataFrame:
         .where(F.col("sensor_location").isNotNull() & ~lookup_failed())
         .withColumn("created_at", evaluated_once(parse_time("created_at")))
         .where(F.col("created_at").isNotNull())
-        .transform(_type_measures)
+        .transform(_parse_weather)
         .withColumns({name: blank_outside(name, limits) for name, limits in SENSOR_LIMITS.items()})
     )
 

@@ -19,8 +19,8 @@ from airshed.feeds import (
     STATION_MEASURES,
     STATION_PAIR_SERIES,
     STATION_SERIES,
-    STATUS_INVALID,
     STATUS_OK,
+    is_void,
 )
 from airshed.functions.calendar import season
 from airshed.functions.numeric import UNLIMITED, Limits, clip
@@ -116,14 +116,10 @@ def _stations_with(measure: str) -> list[str]:
     return [station for station, measures in STATION_MEASURES.items() if measure in measures]
 
 
-def _typed_cell(cell: str) -> Column:
-    return parse_number(cell, unless=F.expr(f"{cell}_status IN {STATUS_INVALID}")).alias(cell)
-
-
 def _own_cell(measure: str) -> Column:
     """A measure at the row's station; null if that station lacks it."""
     cases = [f"WHEN '{station}' THEN {station}_{measure}" for station in _stations_with(measure)]
-    return F.expr(f"CASE station {' '.join(cases)} END").alias(measure)
+    return F.expr(f"CASE station {' '.join(cases)} END")
 
 
 def stack_unclipped(sheets: DataFrame, measures: Sequence[str] = ALL_MEASURES) -> DataFrame:
@@ -132,12 +128,15 @@ def stack_unclipped(sheets: DataFrame, measures: Sequence[str] = ALL_MEASURES) -
     A cell whose own status voids it is null.
     """
     cells = [f"{station}_{measure}" for measure in measures for station in _stations_with(measure)]
+    typed = {cell: parse_number(cell, unless=is_void(f"{cell}_status")) for cell in cells}
     return (
         _timed_rows(sheets)
-        .select(*_HOUR_COLUMNS, main_station_valid().alias("a_is_valid"), *map(_typed_cell, cells))
+        .withColumns({"a_is_valid": main_station_valid(), **typed})
+        .select(*_HOUR_COLUMNS, "a_is_valid", *cells)
         .withColumn("station", F.explode(F.lit(list(STATION_MEASURES))))
         .where((F.col("station") != "a") | F.col("a_is_valid"))
-        .select("sheet_row_id", "site", "station", "measured_at", *map(_own_cell, measures))
+        .withColumns({measure: _own_cell(measure) for measure in measures})
+        .select("sheet_row_id", "site", "station", "measured_at", *measures)
     )
 
 

@@ -22,7 +22,8 @@ SENSOR_OPTIONAL = ["aqi_category", "temperature", "humidity", "wind_speed"]
 # The category of a poll whose lookup failed.
 CATEGORY_NOT_FOUND = "não encontrado"
 
-# Units that sensors append to their weather readings.
+# The readings that sensors send as numbers, and the units that they append to the others.
+SENSOR_NUMBERS = ("aqi", "pm25")
 SENSOR_UNITS = {"temperature": "°C", "humidity": "%", "wind_speed": "km/h"}
 
 # Plausible sensor readings; anything else is blanked.
@@ -63,3 +64,8 @@ STATION_MEASURES = {
     "a": tuple(STATION_LIMITS),
     "b": ("pm25", "pm10", "wind_dir", "wind_speed", "temp", "rh", "press", "rad", "rain"),
 }
+
+
+def is_void(status: str) -> str:
+    """The SQL condition under which a status column voids the cell beside it."""
+    return f"{status} IN {STATUS_INVALID}"

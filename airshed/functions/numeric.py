@@ -1,4 +1,8 @@
-"""Range rules, shares and rounding. Null means missing, and stays null."""
+"""Range rules, shares and rounding. Null means missing, and stays null.
+
+The range rules are applied to dozens of columns at once. Each is one SQL expression, which spares
+the many calls into the JVM that it takes to put one together from ``Column`` operators.
+"""
 
 from __future__ import annotations
 
@@ -7,34 +11,36 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from airshed.functions import ColumnOrName, as_column
+from airshed.functions import ColumnOrName, as_column, quoted
 
 Limits = tuple[float, float]
 
 UNLIMITED: Limits = (-math.inf, math.inf)
 
 
-def finite(value: ColumnOrName) -> Column:
-    """The value, or null for NaN and the infinities, whose difference from themselves is NaN.
+def finite(expression: str) -> Column:
+    """A SQL value, or null for NaN and the infinities, whose difference from themselves is NaN.
 
-    Unlike a ``when``, this lets Spark compute a costly value once, in a small generated method of
+    Unlike a ``CASE``, this lets Spark compute a costly value once, in a small generated method of
     its own. A wide row of parsed cells otherwise outgrows what the JVM will compile.
     """
-    value = as_column(value)
-    return F.nanvl(value + (value - value), F.lit(None))
+    return F.expr(f"nanvl(({expression}) + (({expression}) - ({expression})), NULL)")
+
+
+def _literals(limits: Limits) -> list[str]:
+    return [f"double('{limit}')" for limit in limits]
 
 
-def blank_outside(value: ColumnOrName, limits: Limits) -> Column:
-    """The value if it lies within the closed limits, else null."""
-    value = as_column(value)
-    return F.when(value.between(*limits), value)
+def blank_outside(name: str, limits: Limits) -> Column:
+    """A column's value if it lies within the closed limits, else null."""
+    value, (low, high) = quoted(name), _literals(limits)
+    return F.expr(f"CASE WHEN {value} >= {low} AND {value} <= {high} THEN {value} END")
 
 
-def clip(value: ColumnOrName, limits: Limits) -> Column:
-    """Move a value beyond the limits onto the nearer one. Unlike ``least``, it keeps null."""
-    value = as_column(value)
-    low, high = map(float, limits)
-    return F.when(value < low, low).when(value > high, high).otherwise(value)
+def clip(name: str, limits: Limits) -> Column:
+    """Move a column's value beyond the limits onto the nearer one. Null stays null."""
+    value, (low, high) = quoted(name), _literals(limits)
+    return F.expr(f"if({value} < {low}, {low}, if({value} > {high}, {high}, {value}))")
 
 
 def holds(condition: Column) -> Column:

@@ -31,13 +31,13 @@ def parse_time(text: ColumnOrName) -> Column:
     return F.when(text.rlike(TIME_TEXT), text.try_cast("timestamp_ntz"))
 
 
-def parse_number(name: str, unless: Column | None = None) -> Column:
+def parse_number(name: str, unless: str | None = None) -> Column:
     """Read a text column as a finite decimal number, with optional sign, exponent and spaces.
 
-    The number is null as well on rows where ``unless`` is true.
+    The number is null as well on rows that meet the SQL condition ``unless``.
     """
-    number = F.expr(_DECIMAL.format(text=f"trim({quoted(name)})"))
-    return finite(number if unless is None else F.when(unless, None).otherwise(number))
+    number = _DECIMAL.format(text=f"trim({quoted(name)})")
+    return finite(f"if({unless}, NULL, {number})" if unless else number)
 
 
 def without_unit(text: ColumnOrName, unit: str) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from airshed.functions.calendar import in_dry_season
-from airshed.functions.numeric import clip, comparable, holds
+from airshed.functions.numeric import comparable, holds
 
 # Levels of fine particles in µg/m³: wear a filter, the health guideline, smoke.
 PM25_FILTER = 12
@@ -37,7 +37,7 @@ COLD_MONTHS = (6, 7, 8)
 def outing_score(pm25: Column, month: Column) -> Column:
     """0 to 100: 50 µg/m³ of fine particles cost 80 points, and the dry season another 10."""
     points = 100 - 80 * pm25 / 50 - 10 * in_dry_season(month).cast("int")
-    return clip(F.rint(points), (0, 100)).cast("int")
+    return F.when(points < 0, 0).when(points > 100, 100).otherwise(F.rint(points).cast("int"))
 
 
 def band(score: Column, bands: Sequence[tuple[int, str]] = BANDS) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.calendar import month_start
-from airshed.model.features import FEATURES, TARGET
+from airshed.model.features import TARGET, features_in
 from airshed.operators.frames import local_frame
 
 # Penalty on standardised weights. In the first months the calendar features are collinear.
@@ -32,7 +32,7 @@ def _solve(products: np.ndarray, ridge: float) -> dict:
     variances = np.diag(covariance)[:-1]
     varying = np.flatnonzero(variances > _CONSTANT_VARIANCE * (1 + means[:-1] ** 2))
     penalised = covariance[np.ix_(varying, varying)] + ridge * np.diag(variances[varying])
-    weights = np.zeros(len(FEATURES))
+    weights = np.zeros(len(variances))
     weights[varying] = np.linalg.solve(penalised, covariance[varying, -1])
     return {
         "n_train": round(count),
@@ -44,7 +44,7 @@ def _solve(products: np.ndarray, ridge: float) -> dict:
 
 def monthly_models(frame: DataFrame, ridge: float = RIDGE) -> DataFrame:
     """For each month with rows but the first: the model learnt from all earlier rows."""
-    columns = ["1D", *FEATURES, TARGET]
+    columns = ["1D", *features_in(frame), TARGET]
     upper = np.triu_indices(len(columns))
     sums = F.array(*[F.expr(f"sum({columns[i]} * {columns[j]})") for i, j in zip(*upper)])
     months = frame.groupBy(month_start("measured_at")).agg(sums).collect()
@@ -61,7 +61,8 @@ def monthly_models(frame: DataFrame, ridge: float = RIDGE) -> DataFrame:
 
 def replay_retraining(frame: DataFrame, ridge: float = RIDGE) -> DataFrame:
     """Per month: the error of its model, and that of always predicting the training mean."""
-    terms = [F.col(name) * F.col("weights")[index] for index, name in enumerate(FEATURES)]
+    weights = F.col("weights")
+    terms = [F.col(name) * weights[index] for index, name in enumerate(features_in(frame))]
     prediction = sum(terms, F.col("intercept"))
     # One model per calendar month: the calendar bounds the broadcast, not the data.
     return (

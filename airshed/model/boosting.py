@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,10 +13,10 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.model.features import FEATURES, TARGET, sides, split_in_time
+from airshed.model.features import TARGET, features_in, sides, split_in_time
 from airshed.operators.frames import local_frame
 from airshed.operators.ranking import SEED
-from airshed.session import shared_folder, shuffle_partitions
+from airshed.session import shared_folder
 from airshed.storage.tables import materialise
 
 PREDICTION = "pm25_pred"
@@ -25,8 +25,10 @@ PREVIEW_POINTS = 120
 # How the chart of importances spells the start of a feature's name.
 LABEL_STARTS = {"pm25": "PM25", "rain": "Chuva", "hour": "Hora", "month": "Mês"}
 
-# Every tree level is a Spark job, so a task with fewer rows costs more to start than to run.
+# Every tree level is a Spark job, so training takes one task per core. A task with fewer rows than
+# this costs more to start than to run, and one with more caches too large a block.
 _MIN_ROWS_PER_TASK = 15_000
+_MAX_ROWS_PER_TASK = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -52,7 +54,8 @@ def fit(train: DataFrame, boosting: Boosting = STANDARD) -> PipelineModel:
     """
     spark = train.sparkSession
     shared_folder(spark)
-    tasks = min(math.ceil(train.count() / _MIN_ROWS_PER_TASK), shuffle_partitions(spark))
+    n_rows, cores = train.count(), spark.sparkContext.defaultParallelism
+    tasks = math.ceil(max(min(cores, n_rows / _MIN_ROWS_PER_TASK), n_rows / _MAX_ROWS_PER_TASK))
     key = ["measured_at", "site"]
     trees = GBTRegressor(
         labelCol=TARGET,
@@ -64,7 +67,7 @@ def fit(train: DataFrame, boosting: Boosting = STANDARD) -> PipelineModel:
         seed=boosting.seed,
         maxBins=boosting.bins,
     )
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
+    assembler = VectorAssembler(inputCols=features_in(train), outputCol="features")
     placed = train.repartition(tasks, *key).sortWithinPartitions(*key)
     examples = assembler.transform(placed).select("features", TARGET).checkpoint()
     return PipelineModel([assembler, trees.fit(examples)])
@@ -103,7 +106,7 @@ def preview(predicted: DataFrame, points: int = PREVIEW_POINTS) -> DataFrame:
     )
 
 
-def importances(model: PipelineModel, train: DataFrame) -> list[float]:
+def importances(model: PipelineModel, train: DataFrame) -> dict[str, float]:
     """Each feature's share of the squared error that the model's splits remove in training.
 
     MLlib's own figure adds up the gains of all trees alike, although every tree after the first
@@ -114,7 +117,7 @@ def importances(model: PipelineModel, train: DataFrame) -> list[float]:
     removed = -np.diff([train.agg(F.var_pop(TARGET)).first()[0], *errors])
     by_tree = np.array([tree.featureImportances.toArray() for tree in trees.trees])
     by_feature = removed.clip(min=0) @ by_tree
-    return (by_feature / (by_feature.sum() or 1)).tolist()
+    return dict(zip(assembler.getInputCols(), (by_feature / (by_feature.sum() or 1)).tolist()))
 
 
 def feature_label(feature: str) -> str:
@@ -123,9 +126,9 @@ def feature_label(feature: str) -> str:
     return " ".join([LABEL_STARTS.get(first, first) if rest else first, *rest])
 
 
-def rank_features(spark: SparkSession, shares: Sequence[float]) -> DataFrame:
+def rank_features(spark: SparkSession, shares: Mapping[str, float]) -> DataFrame:
     """The features by falling importance, from their ``importances``; no rows without those."""
-    ranked = sorted(zip(FEATURES, shares), key=lambda entry: -entry[1])
+    ranked = sorted(shares.items(), key=lambda entry: -entry[1])
     records = [
         {
             "feature": feature,

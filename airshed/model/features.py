@@ -33,6 +33,9 @@ FEATURES = [
     "co",
 ]
 
+# A network without these analysers can leave their columns out, and gets a model without them.
+GASES = ("no2", "co")
+
 TRAIN, TEST = "train", "test"
 
 # One row in this many is held out for testing.
@@ -65,15 +68,22 @@ def feature_frame(hours: DataFrame, include_current: bool = True) -> DataFrame:
             "rain_acc6": F.sum("rain").over(last_rows(window, 6)),
         }
 
-    with_mean = with_series_mean(hours.select(MEASURED), STATION_SERIES, "pm25", "site_mean")
+    gases = [name for name in GASES if name in hours.columns]
+    measured = hours.select([name for name in MEASURED if name in gases or name not in GASES])
+    with_mean = with_series_mean(measured, STATION_SERIES, "pm25", "site_mean")
     filled = ("pm25_lag1", "pm25_lag3", "pm25_roll3")
-    return (
+    frame = (
         look_back(with_mean, STATION_SERIES, 5, history)
-        .dropna(subset=[TARGET, "rain_acc6", "no2", "co"])
+        .dropna(subset=[TARGET, "rain_acc6", *gases])
         .withColumns({name: F.coalesce(name, "site_mean") for name in filled})
         .withColumns(time_features(F.hour("measured_at"), F.month("measured_at")))
-        .select("site", "measured_at", *FEATURES, TARGET)
     )
+    return frame.select("site", "measured_at", *features_in(frame), TARGET)
+
+
+def features_in(frame: DataFrame) -> list[str]:
+    """The features that a frame has, in the model's order."""
+    return [name for name in FEATURES if name in frame.columns]
 
 
 def split_at_random(frame: DataFrame, seed: int = SEED) -> DataFrame:

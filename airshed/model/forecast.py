@@ -77,5 +77,8 @@ def forecast_after(
         LinearRegression(solver="normal", regParam=1e-3),
     ]
     model = Pipeline(stages=stages).fit(decided.withColumn("label", F.log1p("pm25_actual")))
-    forecast = clip(F.expm1("prediction"), STATION_LIMITS["pm25"])
-    return model.transform(pending).select(*_CASE_COLUMNS, forecast.alias("pm25_pred"))
+    return (
+        model.transform(pending)
+        .select(*_CASE_COLUMNS, F.expm1("prediction").alias("pm25_pred"))
+        .withColumn("pm25_pred", clip("pm25_pred", STATION_LIMITS["pm25"]))
+    )

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.model.features import FEATURES
 from airshed.operators.frames import local_frame
 from airshed.storage.lake import Lake, new_run_id, timestamp
 
@@ -33,6 +32,7 @@ class ModelRegistry:
     def record(
         self,
         parameters: Mapping[str, object],
+        features: Sequence[str],
         metrics: Mapping[str, float | None],
         model: PipelineModel | None = None,
     ) -> dict:
@@ -46,7 +46,7 @@ class ModelRegistry:
             "run_id": run_id,
             "run_at": timestamp(),
             "parameters": dict(parameters),
-            "features": FEATURES,
+            "features": list(features),
             "metrics": dict(metrics),
             "model_path": model_path,
         }

@@ -25,6 +25,8 @@ MANIFEST_SCHEMA = (
 # Deliveries that agree in these replace each other.
 _SLOT = ["file_name", "partition_date", "feed"]
 
+_BYTES_PER_TASK = 128 * 1024 * 1024
+
 _LISTING_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
@@ -48,8 +50,13 @@ class BronzeFiles:
         return self._manifest.read()
 
     def with_text(self, entries: DataFrame) -> DataFrame:
-        """Add the stored ``file_text`` to rows of the manifest, opening no other file."""
-        fetched = fetch_files(entries, self.root)
+        """Add the stored ``file_text`` to rows of the manifest, opening no other file.
+
+        The entries are tiny, so tasks are sized by the bytes of the files behind them.
+        """
+        n_bytes = entries.agg(F.sum("size_bytes")).first()[0] or 0
+        tasks = max(n_bytes // _BYTES_PER_TASK, self._spark.sparkContext.defaultParallelism)
+        fetched = fetch_files(entries.repartition(tasks, "file_id"), self.root)
         return fetched.withColumn("file_text", F.col("content").cast("string")).drop("content")
 
     def ingest(

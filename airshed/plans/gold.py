@@ -8,11 +8,11 @@ from airshed.analytics import pollutants, sensors, stations
 from airshed.feeds import SENSOR, STATION
 from airshed.functions.calendar import MONTH_LABELS, SEASON_LABELS, month_label
 from airshed.model.boosting import Boosting
-from airshed.plans.sections import Section, flat_figures, publish, store_points
+from airshed.plans.sections import Section, flat_figures, load_points, publish, store_points
 from airshed.plans.silver import available_silver
 from airshed.plans.training import GOLD_REPORT, train_model
 from airshed.storage.lake import Lake, timestamp
-from airshed.storage.tables import MissingTableError, load_table
+from airshed.storage.tables import MissingTableError
 
 # Texts that the dashboard puts on its axes and legends.
 LABELS = {
@@ -146,4 +146,4 @@ def build_gold(lake: Lake, fmt: str = "parquet", boosting: Boosting | None = Non
 
 def gold_figures(lake: Lake) -> DataFrame:
     """Every unrounded number behind the stored Gold document."""
-    return flat_figures(load_table(lake.gold / "points").rows)
+    return flat_figures(load_points(lake.gold / "points"))

@@ -72,8 +72,8 @@ class IncrementalTable(ABC):
 def _landing_cuts(raw: DataFrame, increments: int) -> list[datetime]:
     """The last ``landed_at`` of each increment, so that all hold about as many deliveries."""
     shares = [number / increments for number in range(1, increments + 1)]
-    deliveries = raw.select("landed_at").distinct()
-    cuts, last = deliveries.agg(F.approx_percentile("landed_at", shares), F.max("landed_at")).first()
+    marks = F.approx_percentile("landed_at", shares), F.max("landed_at")
+    cuts, last = raw.select("landed_at").distinct().agg(*marks).first()
     return sorted({*cuts[:-1], last}) if last else []
 
 

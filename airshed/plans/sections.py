@@ -9,20 +9,20 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType
 
-from airshed.operators.frames import local_frame
+from airshed.session import side_by_side
 from airshed.storage.documents import join_parts, write_parts
 from airshed.storage.lake import Location
-from airshed.storage.tables import write_table
 
 WHOLE_NETWORK = "all"
 
+_CONTENTS = "contents.json"
 _POINT_SCHEMA = (
     "section string, subject string, position array<string>, "
     "figures array<struct<item:string,value:double>>, json string"
@@ -72,11 +72,22 @@ class Section:
         )
 
 
-def store_points(sections: Sequence[Section], table: Location) -> DataFrame:
-    """Compute all sections in one job, and return their stored points."""
-    nothing = local_frame(table.spark, _POINT_SCHEMA)
-    points = reduce(DataFrame.unionByName, [section.points() for section in sections], nothing)
-    return write_table(points, table).rows
+def store_points(sections: Sequence[Section], folder: Location) -> DataFrame:
+    """Compute the sections side by side, each into its own subfolder, and return their points."""
+
+    def store(section: Section) -> None:
+        section.points().write.mode("overwrite").parquet((folder / section.name).path)
+
+    jobs = {section.name: partial(store, section) for section in sections}
+    side_by_side(folder.spark, jobs)
+    (folder / _CONTENTS).write_json({"sections": list(jobs)})
+    return load_points(folder)
+
+
+def load_points(folder: Location) -> DataFrame:
+    """The points of the sections that were last stored in a folder."""
+    paths = [(folder / name).path for name in (folder / _CONTENTS).read_json()["sections"]]
+    return folder.spark.read.schema(_POINT_SCHEMA).parquet(*paths)
 
 
 def flat_figures(points: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from dataclasses import replace
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from airshed.cleaning.sensors import add_sensor_features, clean_polls
@@ -16,7 +16,7 @@ from airshed.feeds import FEEDS, SENSOR, SENSOR_SERIES, STATION
 from airshed.functions.numeric import percent
 from airshed.operators.ranking import first_per_key
 from airshed.plans.bronze import BronzeFiles
-from airshed.session import shuffle_partitions, side_by_side
+from airshed.session import side_by_side
 from airshed.sources import sensor_files, sheet_files
 from airshed.sources.inputs import DEFAULT_SITE, read_loose_files
 from airshed.sources.lines import count_data_lines
@@ -53,8 +53,10 @@ def available_silver(lake: Lake, fmt: str = "parquet") -> dict[str, DataFrame]:
 
 
 def _store(lake: Lake, feed: str, rows: DataFrame, n_raw: int, fmt: str) -> dict:
-    stored = write_table(rows, lake.silver / feed, fmt, partition_by=["year"])
-    n_clean = stored.rows.count()
+    written = Observation()
+    counted = rows.observe(written, F.count("*").alias("n_rows"))
+    stored = write_table(counted, lake.silver / feed, fmt, partition_by=["year"])
+    n_clean = written.get["n_rows"]
     report = {
         "run_at": timestamp(),
         "n_raw": n_raw,
@@ -93,9 +95,7 @@ def newest_files(
     is_overridden = F.col("feed").isin(list(given)) & (F.col("site") == site)
     is_finished = F.col("feed").isin(*FEEDS) & F.col("file_name").endswith(".csv")
     entries = newest(bronze.manifest().where(is_finished & ~is_overridden))
-    # The entries are tiny but the files behind them are not, so they must not be coalesced.
-    spread = entries.repartition(shuffle_partitions(spark), "file_id")
-    chosen = [bronze.with_text(spread)]
+    chosen = [bronze.with_text(entries)]
     chosen += [newest(read_loose_files(spark, feed, path, site)) for feed, path in given.items()]
     return reduce(DataFrame.unionByName, [files.select(columns) for files in chosen])
 

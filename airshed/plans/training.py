@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from airshed.functions.statistics import error_metrics
 from airshed.model import backtest, boosting
 from airshed.model.boosting import PREDICTION, STANDARD, Boosting
-from airshed.model.features import FEATURES, TARGET, feature_frame, sides, split_at_random
+from airshed.model.features import TARGET, feature_frame, features_in, sides, split_at_random
 from airshed.model.registry import ModelRegistry
 from airshed.operators.frames import round_figures
 from airshed.storage.lake import Lake
@@ -38,14 +38,14 @@ def train_model(lake: Lake, hours: DataFrame, size: Boosting = STANDARD) -> dict
     errors = round_figures(predicted.agg(*error_metrics(TARGET, PREDICTION)), 3).first().asDict()
     points = sorted(boosting.preview(predicted).collect())
     parameters = {"model": "gradient-boosted trees", **asdict(size)}
-    run = ModelRegistry(lake).record(parameters, {**counts, **errors}, model)
+    run = ModelRegistry(lake).record(parameters, features_in(train), {**counts, **errors}, model)
     figures = {
         "run_id": run["run_id"],
         "model_path": run["model_path"],
         "parameters": parameters,
         **counts,
         **errors,
-        "features": FEATURES,
+        "features": run["features"],
         "feature_importance": boosting.importances(model, train),
         "sample_real": [point["pm25_real"] for point in points],
         "sample_predicted": [point[PREDICTION] for point in points],
@@ -65,5 +65,5 @@ def run_backtest(lake: Lake, hours: DataFrame) -> DataFrame:
         metrics = month.asDict()
         judged_on = metrics.pop("month_start")
         parameters = {"model": "ridge regression", "ridge": backtest.RIDGE, "month": judged_on}
-        registry.record(parameters, metrics)
+        registry.record(parameters, features_in(frame), metrics)
     return months

@@ -60,7 +60,7 @@ def gold_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
 def pm25_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's features ranked by the error they remove, with their labels for the chart."""
     run = train_model(Lake.scratch(spark), clean_hours(spark, data_dir))
-    return boosting.rank_features(spark, run["feature_importance"] if run else [])
+    return boosting.rank_features(spark, run["feature_importance"] if run else {})
 
 
 def scenario_scoring(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,8 @@
 WITH timed AS (
-    SELECT * FROM $sensor_light_load WHERE created_at IS NOT NULL
+    SELECT typed.* REPLACE (if(isnan(raw.aqi), NULL, raw.aqi) AS aqi,
+                            if(isnan(raw.pm25), NULL, raw.pm25) AS pm25)
+    FROM $sensor_light_load AS typed JOIN sensor_readings AS raw USING (reading_id)
+    WHERE typed.created_at IS NOT NULL
 ), counts AS (
     SELECT (SELECT count(*) FROM sensor_readings) AS n_raw,
            (SELECT count(*) FROM timed) AS n_timed,

@@ -8,10 +8,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.feeds import SENSOR, SENSOR_REQUIRED, STATION, STATUS_OK
+from airshed.feeds import SENSOR, SENSOR_NUMBERS, SENSOR_REQUIRED, STATION, STATUS_OK
 from airshed.functions.parsing import parse_number
 from airshed.operators.frames import conform, require_columns
-from airshed.sources import sensor_files, sheet_files
+from airshed.sources import sheet_files
 from airshed.sources.tables import FEED_TABLES, LANDED_FILES
 from airshed.storage.lake import Location
 
@@ -94,7 +94,7 @@ def read_feed(spark: SparkSession, feed: str, path: str, site: str = DEFAULT_SIT
     absent = set(schema.names) - set(rows.columns)
     as_text = {name for name, kind in rows.dtypes if kind == "string"}
     repairs = {name: default for name, default in defaults.items() if name in absent}
-    repairs |= {name: parse_number(name) for name in sensor_files.NUMBER_COLUMNS if name in as_text}
+    repairs |= {name: parse_number(name) for name in SENSOR_NUMBERS if name in as_text}
     return conform(rows.withColumns(repairs), schema)
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airshed.feeds import SENSOR_OPTIONAL, SENSOR_REQUIRED
+from airshed.feeds import SENSOR_NUMBERS, SENSOR_OPTIONAL, SENSOR_REQUIRED
 from airshed.functions.parsing import parse_number
 from airshed.sources.lines import cell_at, data_lines, position_of
 from airshed.sources.tables import SENSOR_READINGS
@@ -20,7 +20,6 @@ HEADER_LINE = 1
 FILE_COLUMNS = [
     name for name in SENSOR_READINGS.schema.names if name in SENSOR_REQUIRED + SENSOR_OPTIONAL
 ]
-NUMBER_COLUMNS = ("aqi", "pm25")
 
 _FIRST_LINE = r"\A\uFEFF?([^\n]*?)(?:\r?\n|\z)"
 _FIELD_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
@@ -68,6 +67,6 @@ def read_polls(files: DataFrame) -> DataFrame:
         data_lines(laid_out, HEADER_LINE)
         .withColumn("fields", _fields(F.col("line")))
         .withColumns({name: cell_at("fields", name) for name in FILE_COLUMNS})
-        .withColumns({name: parse_number(name) for name in NUMBER_COLUMNS})
+        .withColumns({name: parse_number(name) for name in SENSOR_NUMBERS})
         .select(*files.drop("file_text").columns, "line_no", *FILE_COLUMNS)
     )

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airshed.feeds import STATION_MEASURES, STATUS_INVALID, STATUS_OK
+from airshed.feeds import STATION_MEASURES, STATUS_OK, is_void
 from airshed.functions.numeric import holds
 from airshed.functions.parsing import evaluated_once, parse_number, parse_time
 from airshed.sources.lines import cell_at, data_lines, file_lines, position_of
@@ -97,7 +97,6 @@ def read_cells(files: DataFrame) -> DataFrame:
     value_columns = F.filter(
         columns, lambda column: (column["title"] != TIME_TITLE) & ~_is_status(column["title"])
     )
-    is_void = F.col("status").isin(*STATUS_INVALID)
     # From a plain inline, Catalyst infers a filter that works the layout out again for each title.
     return (
         _split_lines(_with_titles(files).withColumn("layout", value_columns))
@@ -106,7 +105,7 @@ def read_cells(files: DataFrame) -> DataFrame:
         .select("file_id", "line_no", "site", "measured_at", "cells", F.inline_outer("layout"))
         .where(F.col("title").isNotNull())
         .withColumns({"status": cell_at("cells", "status_at"), "text": F.get("cells", "value_at")})
-        .withColumn("value", parse_number("text", unless=is_void))
+        .withColumn("value", parse_number("text", unless=is_void("status")))
         .select("file_id", "line_no", "title", "site", "measured_at", "status", "value")
     )
 

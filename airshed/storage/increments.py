@@ -192,10 +192,12 @@ class UpsertTable:
         )
         # One blank row each makes Spark also replace a partition that is left without rows.
         blanks = local_frame(rows.sparkSession, f"{name} string", [{name: part} for part in copies])
-        into_b = F.col(name).isin([part for part, copy in copies.items() if copy == "b"])
-        written = placed.unionByName(blanks, allowMissingColumns=True).withColumn(
-            _COPY, F.when(into_b, "b").otherwise("a")
+        into_a, into_b = (
+            F.col(name).isin([part for part in copies if copies[part] == copy]) for copy in "ab"
         )
+        stray = F.raise_error("a row lies outside the partitions being staged")
+        copy = F.when(into_a, "a").when(into_b, "b").otherwise(stray)
+        written = placed.unionByName(blanks, allowMissingColumns=True).withColumn(_COPY, copy)
         _replace_folders(written, self.location, name, _COPY)
         return Staged(self.location.name, copies)
 

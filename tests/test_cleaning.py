@@ -17,7 +17,7 @@ def dirty_polls(spark):
         [
             poll(1, aqi_category="não encontrado"),
             poll(2, aqi=501.0, pm25=math.nan, aqi_category=None, temperature=" 21 °C "),
-            poll(3, "2024-01-01T00:00:00.000"),
+            poll(3, "2024-01-01T00:00:00.000", aqi=math.inf),
             poll(4, sensor="S", temperature="23,5°C", humidity="255%", wind_speed="200"),
             poll(5, "yesterday"),
             poll(6, sensor=None),
@@ -52,7 +52,7 @@ class TestSensors:
         silver = sensors.add_sensor_features(sensors.clean_polls(dirty_polls))
         steps = records(accounting.account_for_polls(dirty_polls, silver), "step_no")
         assert [step["rows_after"] for step in steps] == [6, 5, 5, 5, 5, 5, 5, 3, 3, 2]
-        assert [step["affected"] for step in steps] == [1, 1, 1, 0, 0, 1, 0, 2, 0, 1]
+        assert [step["affected"] for step in steps] == [1, 1, 2, 0, 0, 1, 0, 2, 0, 1]
         assert steps[0]["pct_removed"] == 14.29
 
     def test_features_count_rows_across_gaps_and_skip_nulls(self, spark):

@@ -51,7 +51,8 @@ def test_monthly_quantiles(spark, sample_data):
 
 def test_network_coverage(spark, sample_data):
     polls = exact("sensor_light_load", sample_data).dropna(subset=["created_at", "sensor_location"])
-    months = polls.assign(hour=polls.created_at.dt.floor("h")).groupby(month_starts(polls.created_at))
+    times = polls.created_at
+    months = polls.assign(hour=times.dt.floor("h")).groupby(month_starts(times))
     found = records(network.approx_network_coverage(spark, sample_data))
     assert len(found) == months.ngroups
     for row in found:

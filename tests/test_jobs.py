@@ -6,6 +6,8 @@ import json
 from pathlib import Path
 from unittest import mock
 
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 
 from airshed import cli
@@ -13,9 +15,9 @@ from airshed.feeds import SENSOR, STATION
 from airshed.model.boosting import Boosting
 from airshed.plans import dashboard, gold, medallion, quality, silver
 from airshed.queries.inputs import feed_paths, raw_feeds
-from airshed.sources.tables import QUALITY_RULES, RIDE_SCENARIOS
+from airshed.sources.tables import ALL_TABLES, FEED_TABLES, QUALITY_RULES, RIDE_SCENARIOS
 from airshed.storage.lake import Lake
-from tests.helpers import assert_same_table, at, records, sheet_frame, sheet_row
+from tests.helpers import assert_same_table, at, records, sheet_frame, sheet_row, write_data_dir
 
 
 @pytest.fixture
@@ -30,8 +32,20 @@ def airshed(spark, capsys):
 
 
 @pytest.fixture(scope="module")
-def inputs(small_data) -> list[str]:
-    return [word for feed, path in feed_paths(small_data).items() for word in (f"--{feed}", path)]
+def data_dir(small_data, tmp_path_factory) -> str:
+    """The small sample as if it were delivered once a quarter, which keeps Bronze to few files."""
+    tables = {table.name: pq.read_table(table.path(small_data)) for table in ALL_TABLES}
+    for feed in FEED_TABLES.values():
+        rows = tables[feed.name]
+        quarters = pc.ceil_temporal(rows["landed_at"], unit="quarter")
+        tables[feed.name] = rows.drop_columns("landed_at").append_column("landed_at", quarters)
+    folder = tmp_path_factory.mktemp("quarterly")
+    return write_data_dir(folder, **{name: rows.to_pylist() for name, rows in tables.items()})
+
+
+@pytest.fixture(scope="module")
+def inputs(data_dir) -> list[str]:
+    return [word for feed, path in feed_paths(data_dir).items() for word in (f"--{feed}", path)]
 
 
 @pytest.fixture(scope="module")
@@ -50,9 +64,9 @@ def counts(report: dict) -> list[tuple]:
 
 
 class TestMedallionRun:
-    def test_every_layer_is_stored_and_counted(self, spark, full_lake, small_data):
+    def test_every_layer_is_stored_and_counted(self, spark, full_lake, data_dir):
         report = (full_lake.runs / "last_run.json").read_json()
-        raw = raw_feeds(spark, small_data)
+        raw = raw_feeds(spark, data_dir)
         landed = tuple(rows.count() for rows in raw.values())
         clean = tuple(silver.refine(feed, rows).count() for feed, rows in raw.items())
         gate = (full_lake.quality / "gate_report.json").read_json()
@@ -64,8 +78,8 @@ class TestMedallionRun:
         assert (full_lake.bronze / "rows/feed=station/partition_date=*").exists()
         assert (full_lake.silver / "sensor_report.json").read_json()["n_clean"] == clean[0]
 
-    def test_a_stopped_run_is_repaired_by_the_next(self, lake, full_lake, small_data):
-        run = medallion.MedallionRun(lake, feed_paths(small_data), fmt="csv", boosting=None)
+    def test_a_stopped_run_is_repaired_by_the_next(self, lake, full_lake, data_dir):
+        run = medallion.MedallionRun(lake, feed_paths(data_dir), fmt="csv", boosting=None)
         with mock.patch.object(gold, "publish", side_effect=OSError("the disk is gone")):
             stopped = run.execute()
         assert statuses(stopped) == ["success", "success", "failed", "pending"]
@@ -100,7 +114,7 @@ class TestGold:
     def test_the_report_has_the_model_s_figures(self, full_lake):
         model = (full_lake.gold / "report.json").read_json()["model"]
         assert len(model["sample_real"]) == len(model["sample_predicted"]) == 120
-        assert sum(model["feature_importance"]) == pytest.approx(1)
+        assert sum(model["feature_importance"].values()) == pytest.approx(1)
 
     def test_it_stops_without_station_silver(self, airshed, lake):
         assert airshed("gold", "--lake", lake.root.path) == (1, None)
@@ -127,10 +141,10 @@ class TestQuality:
         assert (status, len(report["results"])) == (1, 16)
         assert (lake.quality / "gate_report.json").read_json() == report
 
-    def test_a_table_of_rules_is_reported_on(self, airshed, lake, inputs, small_data):
-        rules = QUALITY_RULES.path(small_data)
+    def test_a_table_of_rules_is_reported_on(self, airshed, lake, inputs, data_dir):
+        rules = QUALITY_RULES.path(data_dir)
         status, report = airshed("rules", "--lake", lake.root.path, *inputs, "--rules", rules)
-        assert report["totals"]["total"] == QUALITY_RULES.read(lake.spark, small_data).count()
+        assert report["totals"]["total"] == QUALITY_RULES.read(lake.spark, data_dir).count()
         assert status == (1 if report["totals"]["critical"] else 0)
 
 
@@ -166,24 +180,24 @@ class TestDashboardExport:
             dates = [day["reading_date"] for day in days]
             assert dates == sorted(set(dates))
 
-    def test_it_outlives_a_missing_feed_and_a_failed_training(self, spark, lake, small_data):
-        raw = {STATION: raw_feeds(spark, small_data)[STATION]}
+    def test_it_outlives_a_missing_feed_and_a_failed_training(self, spark, lake, data_dir):
+        raw = {STATION: raw_feeds(spark, data_dir)[STATION]}
         dashboard.export_dashboard(lake, raw, Boosting(depth=-1))
         sections = set((lake.dashboard / "export.json").read_json())
         assert "pollutant_describe" in sections
         assert not sections & {"model", "sensor_summary", "hourly_source_comparison"}
 
 
-def test_requests_are_scored_with_the_lake_s_model(airshed, full_lake, small_data, tmp_path):
-    requests = ("--requests", RIDE_SCENARIOS.path(small_data), "--out", tmp_path / "scored")
+def test_requests_are_scored_with_the_lake_s_model(airshed, full_lake, data_dir, tmp_path):
+    requests = ("--requests", RIDE_SCENARIOS.path(data_dir), "--out", tmp_path / "scored")
     assert airshed("score", "--lake", tmp_path / "no-model", *requests) == (1, None)
     status, report = airshed("score", "--lake", full_lake.root.path, *requests)
     scored = records(full_lake.spark.read.parquet(report["output"]))
     assert status == 0 and any(request["band"] for request in scored)
 
 
-def test_a_named_query_is_stored_and_replaces_nothing(airshed, spark, small_data, tmp_path):
-    command = ("query", "rain_effect", "--data", small_data, "--out", tmp_path / "rain")
+def test_a_named_query_is_stored_and_replaces_nothing(airshed, spark, data_dir, tmp_path):
+    command = ("query", "rain_effect", "--data", data_dir, "--out", tmp_path / "rain")
     assert airshed(*command)[0] == 0
     assert airshed(*command) == (1, None)
     assert spark.read.parquet(str(tmp_path / "rain")).count() > 0

@@ -87,7 +87,7 @@ class TestBoostedTrees:
 
     def test_later_records_keep_earlier_ones_and_the_saved_model(self, trained):
         run, registry = trained
-        note = registry.record({"model": "none"}, {"mae": None})
+        note = registry.record({"model": "none"}, [], {"mae": None})
         assert column(registry.runs(), "run_id", "run_at") == [run["run_id"], note["run_id"]]
         assert registry.load_latest().stages[-1].getNumTrees == FEW_TREES.trees
 
@@ -96,11 +96,15 @@ class TestBoostedTrees:
         rows = feature_rows.withColumns({"pm25": steps, "co": F.lit(1.0)})
         shares = boosting.importances(boosting.fit(rows, FEW_TREES), rows)
         first, second, *_, last = records(boosting.rank_features(spark, shares), "rank_no")
-        assert sum(shares) == pytest.approx(1)
+        assert sum(shares.values()) == pytest.approx(1)
         assert (first["feature"], second["feature"]) == ("hour_sin", "hour_cos")
         assert (first["importance"], second["importance"]) == pytest.approx((0.9, 0.1), abs=0.01)
         assert (last["feature"], last["importance"]) == ("co", 0)
 
+    def test_a_network_without_gas_analysers_gets_a_model_without_them(self, lake, hours):
+        run = train_model(lake, hours.drop(*features.GASES), Boosting(trees=1))
+        assert run["features"] == list(run["feature_importance"]) == FEATURES[:-2]
+
     def test_labels(self):
         names = ["pm25_lag1", "rain_acc6", "hour_sin", "month_cos", "is_dry", "co"]
         labels = ["PM25 lag1", "Chuva acc6", "Hora sin", "Mês cos", "is dry", "co"]
@@ -180,7 +184,8 @@ class TestForecast:
 
         unchanged = issued_by_then(hours)
         assert not unchanged.isEmpty()
-        assert_same_table(issued_by_then(hours.withColumn("pm25", F.col("pm25") + smoke)), unchanged)
+        smoky_later = hours.withColumn("pm25", F.col("pm25") + smoke)
+        assert_same_table(issued_by_then(smoky_later), unchanged)
 
 
 def test_the_backtest_equals_fitting_each_month_from_scratch(lake, hours, feature_rows):

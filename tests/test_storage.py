@@ -8,6 +8,7 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark.errors import PySparkException
 
 from airshed.session import SHARED_FOLDER_SETTING, shared_folder, side_by_side
 from airshed.storage import documents, tables
@@ -21,7 +22,7 @@ SCHEMA = "id bigint, time timestamp_ntz, text string"
 class TestTables:
     @pytest.mark.parametrize("fmt", tables.FORMATS)
     def test_round_trip(self, spark, lake, fmt):
-        texts = [None, " a ", 'é,"q"', "one\ntwo", "one\r\ntwo\r", "back\\", "#1", "null", "\0", '"']
+        texts = [None, " a ", 'é,"q"', "one\ntwo", "one\r\ntwo\r", "back\\", "#", "null", "\0", '"']
         moment = datetime(2024, 3, 10, 2, 30, microsecond=1)
         rows = frame(spark, SCHEMA, [(n, moment, text) for n, text in enumerate(texts)])
         tables.write_table(rows, lake.silver / "t", fmt, partition_by=["id"])
@@ -87,11 +88,16 @@ class TestIncrements:
         assert column(before, "text", "id") == ["old", "old", "old"]
         assert journal.is_applied("first") and journal.last_increment() == "second"
 
-    def test_an_emptied_partition_shows_nothing_of_an_abandoned_attempt(self, spark, table, journal):
+    def test_an_emptied_partition_hides_an_abandoned_attempt(self, spark, table, journal):
         table.stage(frame(spark, SCHEMA, [(9, at(), "abandoned")]), ["2024-01-01"])
         journal.commit("second", [table.stage(frame(spark, SCHEMA, []), ["2024-01-01"])])
         assert column(table.read(), "id") == [3]
 
+    def test_a_row_outside_the_staged_partitions_is_refused(self, spark, table):
+        with pytest.raises(PySparkException, match="outside the partitions"):
+            table.stage(frame(spark, SCHEMA, [(9, at(), "stray")]), ["2024-01-08"])
+        assert table.read().count() == 3
+
     def test_reading_a_partition_opens_no_other(self, table):
         (file,) = table.read({"2024-01-08", "2030-01-07"}).inputFiles()
         assert "week_start=2024-01-08" in file
