@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from airshed.operators.series import Series
 from airshed.session import shuffle_partitions
 
-_MAX_SALTS = 64
+# Salts that every key is copied to, and salts of which a key gets only those that it uses.
+_SALTS = 16
+_SPARSE_SALTS = 64
 
 
 def _salt(spread_by: str, salts: int) -> Column:
@@ -27,7 +29,7 @@ def salted_join(
     Both sides are then plain shuffles, so adaptive execution can still split a partition further,
     or broadcast the summary once it has measured it as small.
     """
-    salts = min(_MAX_SALTS, shuffle_partitions(rows.sparkSession))
+    salts = min(_SALTS, shuffle_partitions(rows.sparkSession))
     copies = summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     spread = rows.withColumn("_salt", _salt(spread_by, salts))
     return spread.join(copies, [*keys, "_salt"], how).drop("_salt")
@@ -39,7 +41,7 @@ def with_first_copy(rows: DataFrame, keys: Sequence[str], row_id: str, first_id:
     A row with a null key repeats nothing. A key is copied only to the salts that its rows fall on,
     so the usual single repeat costs two rows while a flood of copies still spreads out.
     """
-    spread = rows.withColumn("_salt", _salt(row_id, _MAX_SALTS))
+    spread = rows.withColumn("_salt", _salt(row_id, _SPARSE_SALTS))
     salt_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("_salt"))
     firsts = (
         spread.groupBy(*keys)
@@ -49,7 +51,7 @@ def with_first_copy(rows: DataFrame, keys: Sequence[str], row_id: str, first_id:
             F.bit_or(salt_bit).alias("_salts"),
         )
         .where(F.col("_copies") > 1)
-        .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_MAX_SALTS - 1))))
+        .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SPARSE_SALTS - 1))))
         .where(F.getbit("_salts", "_salt") == 1)
         .select(*keys, "_salt", first_id)
     )

@@ -16,7 +16,7 @@ from tests.helpers import START, at, delivery, poll, sheet_row
 SITES = ["town", "Town", "vila são joão", 'the "old" port, east', "🌋", "ｚ"]
 SENSORS = [None, "", " padded ", "é", "e\u0301", 'a,"b"', "two\nlines", "back\\", "🌫", "ｚ"]
 
-ODD_TIMES = [
+UNREADABLE_TIMES = [
     None,
     "",
     "Data/Hora",
@@ -28,6 +28,9 @@ ODD_TIMES = [
     " 2024-01-01 10:00:00",
     "2024-01-01 10:00:00.1234567",
     "0000-01-01 00:00:00",
+]
+ODD_TIMES = [
+    *UNREADABLE_TIMES,
     "0001-01-01 00:00:00",
     "1582-10-10 12:00:00",
     "1969-12-31 23:59:59.999999",
@@ -35,7 +38,8 @@ ODD_TIMES = [
     "2024-11-03 01:30:00",
     "9999-12-31 23:59:59",
 ]
-ODD_NUMBERS = [None, "", "----", "NaN", "inf", "12,5", "1e2", "1e999", " 7 ", "-9999", "9999", "1d"]
+NO_NUMBERS = [None, "", "----", "NaN", "inf", "12,5"]
+ODD_NUMBERS = [*NO_NUMBERS, "1e2", "1e999", " 7 ", "-9999", "9999", "1d"]
 ODD_STATUSES = [None, "ok", "Ok ", "Calib", "NoData", "InVld", "Inv", "INVÁLIDO"]
 ODD_FLOATS = [None, math.nan, math.inf, -1.0, 0.0, 500.0, 501.0]
 
@@ -105,6 +109,23 @@ def sheet_rows(dice: random.Random, stretches: int = 50) -> list[dict]:
     return _in_arrival_order(dice, rows + flood, "sheet_row_id")
 
 
+def learnable_sheet_rows(days: int = 130) -> list[dict]:
+    """Hours whose particles follow the site, the time of day and the hour before, with faults."""
+    dice = random.Random(11)
+    rows = []
+    for site, usual in [("town", 6), ("vila são joão", 25)]:
+        weather = 0.0
+        for hour in range(24 * days):
+            weather = 0.9 * weather + dice.gauss(0, 0.15)
+            pm25 = round(usual * math.exp(weather + 0.6 * math.sin(hour * math.tau / 24)), 1)
+            cells = {"a_pm25": pm25, "a_no2": pm25 + dice.randrange(30), "a_co": 0.4, "a_rain": 0}
+            cells = {name: _mostly(dice, cell, NO_NUMBERS, 0.03) for name, cell in cells.items()}
+            cells["a_pm25_status"] = _mostly(dice, "Ok", ODD_STATUSES, 0.03)
+            time = _mostly(dice, at(days=150, hours=hour), UNREADABLE_TIMES, 0.02)
+            rows += [sheet_row(0, time, site, **cells)] * _mostly(dice, 1, [0, 2, 5])
+    return _in_arrival_order(dice, rows, "sheet_row_id")
+
+
 def deliveries() -> list[dict]:
     header = "created_at,sensor_location,aqi,pm25"
     sensor_texts = [

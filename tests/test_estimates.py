@@ -11,12 +11,17 @@ from airshed.queries.inputs import light_readings
 from tests.helpers import assert_same_table, records, run_sql
 
 
+@pytest.fixture(params=["sample_data", "awkward_data"])
+def data_dir(request: pytest.FixtureRequest) -> str:
+    return request.getfixturevalue(request.param)
+
+
 def exact(query: str, data_dir: str) -> pd.DataFrame:
     return run_sql(sql_of(query), data_dir).to_pandas()
 
 
 def month_starts(times: pd.Series) -> pd.Series:
-    return times.dt.to_period("M").dt.start_time.dt.date
+    return times.map(lambda time: time.date().replace(day=1))
 
 
 def assert_near_rank(values: pd.Series, estimate: float, p: float, error: float) -> None:
@@ -24,9 +29,9 @@ def assert_near_rank(values: pd.Series, estimate: float, p: float, error: float)
     assert (values <= estimate).sum() >= (p - error) * len(values) - 1
 
 
-def test_sensor_quartiles(spark, sample_data):
-    groups = exact("sensor_clean", sample_data).dropna(subset="pm25").groupby("sensor_location")
-    found = records(sensors.approx_sensor_quartiles(spark, sample_data))
+def test_sensor_quartiles(spark, data_dir):
+    groups = exact("sensor_clean", data_dir).dropna(subset="pm25").groupby("sensor_location")
+    found = records(sensors.approx_sensor_quartiles(spark, data_dir))
     assert len(found) == groups.ngroups
     for row in found:
         values = groups.get_group(row["sensor_location"]).pm25
@@ -36,10 +41,10 @@ def test_sensor_quartiles(spark, sample_data):
             assert_near_rank(values, row[name], p, error=0.01)
 
 
-def test_monthly_quantiles(spark, sample_data):
-    hours = exact("station_clean", sample_data)
+def test_monthly_quantiles(spark, data_dir):
+    hours = exact("station_clean", data_dir)
     months = hours.groupby(month_starts(hours.measured_at))
-    found = records(stations.approx_monthly_quantiles(spark, sample_data))
+    found = records(stations.approx_monthly_quantiles(spark, data_dir))
     assert len(found) == (months[list(estimates.DESCRIBED_MEASURES)].count() > 0).sum().sum()
     for row in found:
         values = months.get_group(row["month_start"])[row["measure"]].dropna()
@@ -49,11 +54,11 @@ def test_monthly_quantiles(spark, sample_data):
             assert_near_rank(values, row[name], p, error=0.001)
 
 
-def test_network_coverage(spark, sample_data):
-    polls = exact("sensor_light_load", sample_data).dropna(subset=["created_at", "sensor_location"])
+def test_network_coverage(spark, data_dir):
+    polls = exact("sensor_light_load", data_dir).dropna(subset=["created_at", "sensor_location"])
     times = polls.created_at
     months = polls.assign(hour=times.dt.floor("h")).groupby(month_starts(times))
-    found = records(network.approx_network_coverage(spark, sample_data))
+    found = records(network.approx_network_coverage(spark, data_dir))
     assert len(found) == months.ngroups
     for row in found:
         month = months.get_group(row["month_start"])
@@ -81,14 +86,14 @@ def assert_fair_sample(sample: pd.DataFrame, eligible: pd.DataFrame, size: int,
         assert drawn.sub(true, fill_value=0).abs().max() <= error
 
 
-def test_scatter_sample(spark, sample_data):
-    eligible = exact("station_light_load", sample_data).query("pm25 < 100")
-    sample = stations.scatter_sample(spark, sample_data).toArrow().to_pandas()
+def test_scatter_sample(spark, data_dir):
+    eligible = exact("station_light_load", data_dir).query("pm25 < 100")
+    sample = stations.scatter_sample(spark, data_dir).toArrow().to_pandas()
     assert_fair_sample(sample, eligible, size=800, error=0.08)
 
 
-def test_stratified_sample(spark, sample_data):
-    eligible = exact("station_light_load", sample_data).query("pm25 < 100")
-    sample = stations.seasonal_stratified_sample(spark, sample_data).toArrow().to_pandas()
+def test_stratified_sample(spark, data_dir):
+    eligible = exact("station_light_load", data_dir).query("pm25 < 100")
+    sample = stations.seasonal_stratified_sample(spark, data_dir).toArrow().to_pandas()
     for season, rows in eligible.groupby("season"):
         assert_fair_sample(sample[sample.season == season], rows, size=200, error=0.16)

@@ -187,6 +187,18 @@ class TestDashboardExport:
         assert "pollutant_describe" in sections
         assert not sections & {"model", "sensor_summary", "hourly_source_comparison"}
 
+    def test_without_any_feed_only_the_labels_are_left(self, lake):
+        assert dashboard.export_dashboard(lake, {}).count() == 0
+        assert list((lake.dashboard / "export.json").read_json()) == ["labels"]
+
+
+def test_a_loose_file_goes_through_bronze_to_silver(airshed, lake, tmp_path):
+    (tmp_path / "polls.csv").write_text(f"created_at,sensor_location,aqi,pm25\n{at()},s,1,2\n")
+    _, landing = airshed("bronze", "--lake", lake.root.path, "--sensor", tmp_path / "polls.csv")
+    assert landing["landed"][SENSOR]["files"] == 1
+    assert airshed("silver-latest", "--lake", lake.root.path) == (0, {"files": 1, "accepted": 1})
+    assert silver.load_silver(lake, SENSOR).rows.count() == 1
+
 
 def test_requests_are_scored_with_the_lake_s_model(airshed, full_lake, data_dir, tmp_path):
     requests = ("--requests", RIDE_SCENARIOS.path(data_dir), "--out", tmp_path / "scored")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from datetime import timedelta
+from unittest import mock
 
 import numpy as np
 import pandas as pd
@@ -23,7 +24,8 @@ from airshed.queries.inputs import clean_hours
 from airshed.sources.tables import RIDE_SCENARIOS
 from airshed.storage.lake import Lake
 from airshed.storage.tables import materialise
-from tests.helpers import START, assert_same_table, at, column, frame, records
+from tests import awkward
+from tests.helpers import START, assert_same_table, at, column, frame, records, write_data_dir
 
 FEW_TREES = Boosting(trees=4)
 
@@ -36,9 +38,45 @@ def mean_error(actual: pd.Series, predicted: pd.Series | float) -> float:
     return (actual - predicted).abs().mean()
 
 
+def request(scenario_id: int, **changes) -> dict:
+    usual = {"hour_of_day": 18, "month_no": 5, "pm25_last": 4, "rain_6h": 0, "no2": 10, "co": 0.3}
+    return {"scenario_id": scenario_id, "requested_at": START} | usual | changes
+
+
+@pytest.fixture(scope="module")
+def data_dir(tmp_path_factory) -> str:
+    requests = [
+        request(0),
+        request(1),
+        request(2, pm25_last=80, hour_of_day=6, month_no=8, rain_6h=50, no2=80, co=3),
+        request(3, hour_of_day=24),
+        request(4, month_no=0),
+        request(5, co=math.nan),
+        request(6, no2=None),
+    ]
+    return write_data_dir(
+        tmp_path_factory.mktemp("learnable"),
+        station_sheets=awkward.learnable_sheet_rows(),
+        ride_scenarios=requests * 2,
+    )
+
+
+@pytest.fixture
+def few_trees():
+    """Has the named queries stop after a few trees, once they have asked for the full model."""
+    fit = boosting.fit
+
+    def fit_few(train: DataFrame, size: Boosting):
+        assert (size.trees, size.depth, size.learning_rate, size.seed) == (200, 6, 0.05, 42)
+        return fit(train, FEW_TREES)
+
+    with mock.patch.object(boosting, "fit", fit_few):
+        yield
+
+
 @pytest.fixture(scope="module")
-def hours(spark, sample_data):
-    return materialise(clean_hours(spark, sample_data), "hours")
+def hours(spark, data_dir):
+    return materialise(clean_hours(spark, data_dir), "hours")
 
 
 @pytest.fixture(scope="module")
@@ -53,10 +91,8 @@ def trained(spark, hours, tmp_path_factory):
 
 
 class TestSplits:
-    def test_a_fifth_is_held_out_everywhere_whatever_the_layout(
-        self, spark, sample_data, feature_rows
-    ):
-        split = model.model_random_split(spark, sample_data)
+    def test_a_fifth_is_held_out_everywhere_in_any_layout(self, spark, data_dir, feature_rows):
+        split = model.model_random_split(spark, data_dir)
         rows = as_pandas(split).assign(network="all")
         for groups in (rows.network, rows.site, rows.measured_at.dt.to_period("M")):
             for _, is_test in (rows.split == "test").groupby(groups):
@@ -105,20 +141,30 @@ class TestBoostedTrees:
         run = train_model(lake, hours.drop(*features.GASES), Boosting(trees=1))
         assert run["features"] == list(run["feature_importance"]) == FEATURES[:-2]
 
+    def test_the_named_queries_describe_the_same_model(self, spark, data_dir, trained, few_trees):
+        run, _ = trained
+        (line,) = records(model.gold_model_train(spark, data_dir))
+        assert line["run_id"] != run["run_id"] and line["features"].split(",") == FEATURES
+        assert (line["n_rows"], line["mae"]) == (run["n_train"] + run["n_test"], run["mae"])
+        ranked = model.pm25_feature_importance(spark, data_dir).select("feature", "importance")
+        assert dict(ranked.collect()) == pytest.approx(run["feature_importance"])
+
     def test_labels(self):
         names = ["pm25_lag1", "rain_acc6", "hour_sin", "month_cos", "is_dry", "co"]
         labels = ["PM25 lag1", "Chuva acc6", "Hora sin", "Mês cos", "is dry", "co"]
         assert [boosting.feature_label(name) for name in names] == labels
 
-    def test_later_hours_are_predicted_from_earlier_ones_alone(self, feature_rows):
+    def test_later_hours_are_predicted_from_earlier_ones_alone(
+        self, spark, data_dir, feature_rows, few_trees
+    ):
         past, future = features.sides(features.split_in_time(feature_rows))
-        predicted = boosting.predict_later_hours(feature_rows, FEW_TREES)
+        predicted = model.pm25_temporal_holdout(spark, data_dir)
         judged = as_pandas(predicted).sort_values(["measured_at", "site"])
         assert len(judged) == future.count()
         assert judged.abs_error.mean() < mean_error(judged.pm25, as_pandas(past).pm25.mean())
 
         other_future = past.unionByName(future.withColumn("pm25", F.lit(400.0))).drop("split")
-        again = boosting.predict_later_hours(other_future, FEW_TREES)
+        again = boosting.predict_later_hours(other_future)
         assert_same_table(again.drop("pm25", "abs_error"), predicted.drop("pm25", "abs_error"))
 
         shown = as_pandas(boosting.preview(predicted)).sort_values("point_no")
@@ -128,37 +174,23 @@ class TestBoostedTrees:
 
 
 class TestScenarios:
-    USUAL = {"hour_of_day": 8, "month_no": 2, "pm25_last": 4, "rain_6h": 0, "no2": 10, "co": 0.3}
-
-    def score(self, spark, trees, *changes: dict) -> list[dict]:
-        requests = [
-            {"scenario_id": number, "requested_at": START, **self.USUAL, **change}
-            for number, change in enumerate(changes)
-        ]
-        with_retries = local_frame(spark, RIDE_SCENARIOS.schema, requests * 2)
-        return records(scenarios.score_requests(with_retries, trees), "scenario_id")
-
-    def test_smoke_lowers_the_score_and_calls_for_gear(self, spark, trained):
-        smoke = {"pm25_last": 80, "month_no": 8, "rain_6h": 50, "no2": 80, "co": 3}
-        clean, same, smoky = self.score(spark, trained[1].load_latest(), {}, {}, smoke)
+    def test_each_request_is_answered_once_or_marked(self, spark, data_dir, few_trees):
+        answers = records(model.scenario_scoring(spark, data_dir), "scenario_id")
+        clean, same, smoky, *impossible = answers
         assert clean | {"scenario_id": 1} == same
         assert (clean["band"], clean["advice"]) == ("Ótimo para sair", ["standard"])
-        assert smoky["score"] == max(0, round(90 - 80 * smoky["pm25_pred"] / 50))
-        assert len(smoky["advice"]) == 6
-
-    def test_impossible_requests_are_marked(self, spark, trained):
-        faults = [{"hour_of_day": 24}, {"month_no": 0}, {"co": math.nan}, {"no2": None}]
-        answers = self.score(spark, trained[1].load_latest(), *faults)
-        assert [list(answer.values())[1:] for answer in answers] == [[False] + [None] * 4] * 4
+        assert clean["score"] == round(100 - 80 * clean["pm25_pred"] / 50)
+        assert (smoky["band"], len(smoky["advice"])) == ("Evite ou use EPI completo", 6)
+        assert [list(answer.values())[1:] for answer in impossible] == [[False] + [None] * 4] * 4
 
     def test_without_a_model_there_are_no_answers(self, spark):
-        (answer,) = self.score(spark, None, {})
-        assert list(answer.values())[1:] == [True] + [None] * 4
+        requests = local_frame(spark, RIDE_SCENARIOS.schema, [request(0)])
+        assert scenarios.score_requests(requests, None).collect() == [(0, True, *[None] * 4)]
 
 
 class TestForecast:
     def test_every_later_case_is_forecast_better_than_by_plain_guesses(
-        self, spark, sample_data, hours, feature_rows
+        self, spark, data_dir, hours, feature_rows
     ):
         known = as_pandas(hours.select("site", "measured_at", "pm25")).dropna()
         ahead = known.assign(measured_at=known.measured_at - forecast.HORIZON)
@@ -166,7 +198,7 @@ class TestForecast:
         cutoff = features.training_cutoff(feature_rows)
         usual = cases[cases.measured_at + forecast.HORIZON <= cutoff].pm25_later.mean()
 
-        found = as_pandas(model.pm25_forecast_6h(spark, sample_data))
+        found = as_pandas(model.pm25_forecast_6h(spark, data_dir))
         error = mean_error(found.pm25_actual, found.pm25_pred)
         assert len(found) == (cases.measured_at > cutoff).sum()
         assert found.pm25_pred.between(0, 500).all()
@@ -174,7 +206,7 @@ class TestForecast:
         assert error < mean_error(found.pm25_actual, found.pm25_now)
 
     def test_a_forecast_knows_nothing_of_later_hours(self, hours):
-        cutoff = at(days=300)
+        cutoff = at(days=220)
         then = local_time(cutoff + timedelta(days=30))
         smoke = F.when(F.col("measured_at") > then, 200).otherwise(0)
 

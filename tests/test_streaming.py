@@ -15,6 +15,7 @@ from airshed.queries import sql_of
 from airshed.session import side_by_side
 from airshed.sources.tables import FEED_TABLES, SENSOR_READINGS, STATION_SHEETS
 from airshed.storage.lake import Lake
+from airshed.streaming.landing import ScreenedReadings
 from airshed.streaming.rollups import SmokeAlerts
 from airshed.streaming.sensors import CurrentConditions, FrozenAlerts
 from tests.helpers import assert_same_table, at, column, poll, run_sql, sheet_row, write_rows
@@ -66,6 +67,13 @@ def test_raw_rows_land_unchanged(spark, stored, awkward_data, feed):
     assert_same_table(landed, FEED_TABLES[feed].read(spark, awkward_data))
 
 
+def test_a_table_stored_as_a_folder_is_followed_like_a_file(lake, tmp_path):
+    table = SENSOR_READINGS.path(str(tmp_path))
+    for number in range(2):
+        write_rows(f"{table}/part-{number}.parquet", SENSOR_READINGS, [poll(number)])
+    assert ScreenedReadings(lake).drain(table).count() == 2
+
+
 def test_a_run_carries_across_batches_and_alerts_once(lake, tmp_path):
     stuck = [poll(10 * n, at(days=n)) for n in range(14)]
     overtaken = poll(45, at(hours=1), aqi=99.0)
