@@ -33,7 +33,10 @@ def network_coverage(readings: DataFrame) -> DataFrame:
     """Per calendar month: exact rows, and the estimated sensors and sensor-hours behind them."""
 
     def distinct(*columns: ColumnOrName) -> Column:
-        return F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*columns), _REGISTER_BITS))
+        sketch = F.hll_sketch_agg(F.xxhash64(*columns), _REGISTER_BITS)
+        # An unmerged sketch estimates from the order of its updates. Merged with itself, it goes
+        # by its registers alone, so neither repeats nor the layout of the rows move the result.
+        return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
 
     return (
         readings.dropna(subset=["created_at", "sensor_location"])

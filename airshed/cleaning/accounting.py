@@ -8,21 +8,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from airshed.cleaning.sensors import lookup_failed, parse_polls
-from airshed.cleaning.stations import (
-    flag_stacked_rows,
-    main_station_valid,
-    stack_stations,
-    stack_unclipped,
-)
+from airshed.cleaning.stations import main_station_valid, stack_stations, stack_unclipped
 from airshed.feeds import SENSOR_LIMITS, STATION_LIMITS, STATION_PAIR_SERIES
 from airshed.functions import ColumnOrName, as_column
 from airshed.functions.numeric import UNLIMITED, percent
 from airshed.functions.parsing import parse_time
+from airshed.functions.rolling import FROZEN_ROWS, is_frozen
 from airshed.operators.ranking import first_per_key
+from airshed.operators.series import look_back
 
 PROFILED_MEASURES = ("pm25", "temp", "rh", "rain", "no2", "co")
 
@@ -89,6 +86,19 @@ def account_for_polls(polls: DataFrame, silver_readings: DataFrame) -> DataFrame
     return step_report(steps, raw_counts, clean_counts)
 
 
+def _flag_all_copies(sheets: DataFrame) -> DataFrame:
+    """The long form's fine particles, with whether each row ``is_repeat`` and ``is_frozen``."""
+
+    def flags(window: WindowSpec) -> dict[str, Column]:
+        return {
+            "is_frozen": is_frozen("pm25", window),
+            "is_repeat": F.lag("measured_at").over(window).eqNullSafe(F.col("measured_at")),
+        }
+
+    copies = stack_stations(sheets, ["pm25"])
+    return look_back(copies, STATION_PAIR_SERIES, FROZEN_ROWS - 1, flags, arrival="sheet_row_id")
+
+
 def account_for_sheets(sheets: DataFrame) -> DataFrame:
     """The five steps from raw sheet rows to the clean hours of both stations."""
     timed = F.col("measured_at").isNotNull()
@@ -97,9 +107,9 @@ def account_for_sheets(sheets: DataFrame) -> DataFrame:
         F.count_if(timed).alias("timed"),
         F.count_if(timed & main_station_valid()).alias("valid"),
     )
-    clean_counts = flag_stacked_rows(sheets).agg(
+    clean_counts = _flag_all_copies(sheets).agg(
         F.count("*").alias("stacked"),
-        F.count_if(F.col("sensor_frozen") == 1).alias("frozen"),
+        F.count_if("is_frozen").alias("frozen"),
         F.count_if(~F.col("is_repeat")).alias("unique"),
     )
     steps = [

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
@@ -23,10 +25,10 @@ from airshed.feeds import (
     is_void,
 )
 from airshed.functions.calendar import season
-from airshed.functions.numeric import UNLIMITED, Limits, clip
+from airshed.functions.numeric import UNLIMITED, Limits, clip, holds
 from airshed.functions.parsing import evaluated_once, parse_number, parse_time
 from airshed.functions.rolling import FROZEN_ROWS, change, is_frozen, last_rows, trend_columns
-from airshed.operators.ranking import first_per_key
+from airshed.operators.ranking import first_per_key, top_per_key
 from airshed.operators.series import look_back
 
 ROLLING_ROWS = (3, 6, 24)
@@ -145,24 +147,30 @@ def stack_stations(sheets: DataFrame, measures: Sequence[str] = ALL_MEASURES) ->
     return _clipped(stack_unclipped(sheets, measures), STATION_LIMITS)
 
 
-def flag_stacked_rows(sheets: DataFrame) -> DataFrame:
-    """The long form's fine particles with ``is_repeat`` and ``sensor_frozen``, repeats counted."""
+def _stuck_values(sheets: DataFrame) -> DataFrame:
+    """The hours whose five rows before, repeats included, all hold one value: ``stuck_at``.
 
-    def flags(window: WindowSpec) -> dict[str, Column]:
-        return {
-            "sensor_frozen": is_frozen("pm25", window).cast("int"),
-            "is_repeat": F.lag("measured_at").over(window).eqNullSafe(F.col("measured_at")),
-        }
+    Only the last five copies of an hour can be among those rows, however many there are.
+    """
+    instant, before = STATION_PAIR_SERIES.instant, FROZEN_ROWS - 1
+
+    def stuck(window: WindowSpec) -> dict[str, Column]:
+        last, *earlier = (F.lag("pm25", back).over(window) for back in range(1, before + 1))
+        opens_hour = F.lag("measured_at").over(window) < F.col("measured_at")
+        is_stuck = reduce(and_, [value == last for value in earlier], opens_hour)
+        return {"stuck_at": F.when(is_stuck, last)}
 
-    stacked = stack_stations(sheets, ["pm25"])
-    return look_back(stacked, STATION_PAIR_SERIES, FROZEN_ROWS - 1, flags, arrival="sheet_row_id")
+    copies = stack_stations(sheets, ["pm25"])
+    tails = top_per_key(copies, instant, [F.desc("sheet_row_id")], before)
+    marked = look_back(tails, STATION_PAIR_SERIES, before, stuck, "sheet_row_id", few_copies=True)
+    return marked.where(F.col("stuck_at").isNotNull()).select(*instant, "stuck_at")
 
 
 def clean_station_pair(sheets: DataFrame) -> DataFrame:
     """Both stations' hours without repeats, with all sixteen measures and their features.
 
     The frozen flag counts repeated hours as rows, so it is worked out beside the deduplication,
-    on fine particles alone. The few flagged hours then join the wide rows where these lie.
+    on fine particles alone. The few hours in question then join the wide rows where these lie.
     """
 
     def history(window: WindowSpec) -> dict[str, Column]:
@@ -170,11 +178,11 @@ def clean_station_pair(sheets: DataFrame) -> DataFrame:
 
     instant = STATION_PAIR_SERIES.instant
     stacked = stack_stations(sheets)
-    frozen = flag_stacked_rows(sheets).where((F.col("sensor_frozen") == 1) & ~F.col("is_repeat"))
+    frozen = holds(F.col("pm25") == F.col("stuck_at")).cast("int")
     hours = (
         first_per_key(stacked, instant, "sheet_row_id")
-        .join(frozen.select(*instant, "sensor_frozen"), instant, "left")
-        .select(*stacked.columns, F.coalesce("sensor_frozen", F.lit(0)).alias("sensor_frozen"))
+        .join(_stuck_values(sheets), instant, "left")
+        .select(*stacked.columns, frozen.alias("sensor_frozen"))
     )
     featured = look_back(hours, STATION_PAIR_SERIES, FEATURE_DEPTH, history)
     return with_calendar(featured, "measured_at", after=hours.columns)

@@ -68,4 +68,5 @@ STATION_MEASURES = {
 
 def is_void(status: str) -> str:
     """The SQL condition under which a status column voids the cell beside it."""
-    return f"{status} IN {STATUS_INVALID}"
+    words = ", ".join(f"'{word}'" for word in STATUS_INVALID)
+    return f"{status} IN ({words})"

@@ -8,7 +8,7 @@ whatever the gaps between rows and however few rows a block holds.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import reduce
@@ -18,14 +18,16 @@ from pyspark.sql import functions as F
 
 from airshed.functions.calendar import elapsed_micros
 from airshed.functions.numeric import holds
+from airshed.operators.ranking import first_per_key
 from airshed.session import shuffle_partitions
 
 WindowColumns = Callable[[WindowSpec], Mapping[str, Column]]
 
 MICROSECOND = timedelta(microseconds=1)
 
-# Ids are unique, so a block of ids that share all higher bits holds at most four million rows.
-_ARRIVAL_BLOCK_BITS = 22
+# Ids are unique, so those that differ only in their last 22 bits are at most four million. The
+# seams of such blocks meet in wider ones, which are no fuller however far apart the ids lie.
+_ARRIVAL_BLOCK_BITS = (22, 40)
 
 
 @dataclass(frozen=True)
@@ -58,12 +60,13 @@ def _block_number(micros: Column, span: timedelta) -> Column:
     return F.call_function("div", micros, F.lit(span // MICROSECOND))
 
 
-def _arrival_block(arrival: str) -> Column:
-    return F.shiftright(F.col(arrival).cast("bigint"), _ARRIVAL_BLOCK_BITS)
-
-
 def look_back(
-    rows: DataFrame, series: Series, depth: int, columns: WindowColumns, arrival: str | None = None
+    rows: DataFrame,
+    series: Series,
+    depth: int,
+    columns: WindowColumns,
+    arrival: str | None = None,
+    few_copies: bool = False,
 ) -> DataFrame:
     """Add window columns that read the current row and at most ``depth`` rows before it.
 
@@ -72,13 +75,13 @@ def look_back(
     which all their predecessors lie.
 
     Instants must be unique within a series unless ``arrival`` names a unique id that orders the
-    copies. The copies of one instant are then cut into blocks first, since they may be many.
+    copies. Unless there are known to be ``few_copies`` of an instant, they are cut into blocks too.
     """
     cuts = [[series.block(rows)]]
-    order = [series.time]
-    if arrival:
-        cuts.insert(0, [F.col(series.time), _arrival_block(arrival)])
-        order.append(arrival)
+    order = [series.time, arrival] if arrival else [series.time]
+    if arrival and not few_copies:
+        instant = F.col(series.time)
+        cuts = [[instant, F.shiftright(arrival, bits)] for bits in _ARRIVAL_BLOCK_BITS] + cuts
 
     is_open, is_head, is_tail = F.col("_open"), F.col("_head"), F.col("_tail")
     seams = rows.withColumn("_open", F.lit(True))
@@ -173,24 +176,26 @@ def constant_runs(rows: DataFrame, series: Series, value: str, min_rows: int) ->
     )
 
 
-def advancing_rows(rows: DataFrame, keys: Sequence[str], time: str, arrival: str) -> DataFrame:
-    """The rows that are later in ``time`` than every row of their series that arrived before.
+def advancing_rows(rows: DataFrame, series: Series, arrival: str) -> DataFrame:
+    """The rows that are later in time than every row of their series that arrived before.
 
-    Each block of arrivals keeps its own record-setting rows, and these are then held against the
-    latest time of all earlier blocks.
+    Those are the first copies that arrived ahead of all later instants: the ones in their own
+    block, and the first arrival of each later block.
     """
-    before = (Window.unboundedPreceding, -1)
-    blocked = rows.withColumn("_block", _arrival_block(arrival))
-    earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(*before)
-    records = (
-        blocked.groupBy("_block", *keys)
-        .agg(F.max(time).alias("_latest"))
-        .withColumn("_latest", F.max("_latest").over(earlier_blocks))
+    passed = (Window.unboundedPreceding, -1)
+    in_block = ["_block", *series.keys]
+    blocked = rows.withColumn("_block", series.block(rows))
+    later_blocks = Window.partitionBy(*series.keys).orderBy(F.desc("_block")).rowsBetween(*passed)
+    beyond = (
+        blocked.groupBy(in_block)
+        .agg(F.min(arrival).alias("_first"))
+        .select(*in_block, F.min("_first").over(later_blocks).alias("_first_beyond"))
     )
-    earlier_rows = Window.partitionBy("_block", *keys).orderBy(arrival).rowsBetween(*before)
+    later_rows = Window.partitionBy(in_block).orderBy(F.desc(series.time)).rowsBetween(*passed)
     return (
-        blocked.withColumn("_latest_in_block", F.max(time).over(earlier_rows))
-        .join(records, ["_block", *keys])
-        .where(~holds(F.col(time) <= F.greatest("_latest", "_latest_in_block")))
+        first_per_key(blocked, series.instant, arrival)
+        .withColumn("_first_within", F.min(arrival).over(later_rows))
+        .join(beyond, in_block)
+        .where(~holds(F.least("_first_within", "_first_beyond") < F.col(arrival)))
         .select(rows.columns)
     )

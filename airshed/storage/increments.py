@@ -6,6 +6,7 @@ of partitions is small however large the table is.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -50,6 +51,13 @@ class Partitioning:
         return {row[0] for row in rows.select(self.value).distinct().collect()}
 
 
+def _checked(increment: str) -> str:
+    """An increment's name is part of paths and patterns, in which other signs have a meaning."""
+    if not re.fullmatch(r"[\w.-]+", increment):
+        raise ValueError(f"name an increment with letters, digits, '.', '_' or '-': {increment!r}")
+    return increment
+
+
 def _replace_folders(rows: DataFrame, table: Location, partition: str, subfolder: str) -> None:
     """Write rows into their folders. A small partition gets one file and a large one is split."""
     writer = rows.hint("rebalance", partition).write.partitionBy(partition, subfolder)
@@ -77,7 +85,7 @@ class Ledger:
     def append(self, increment: str, rows: DataFrame) -> set[str]:
         """Store the rows of an increment, and return the partitions that it has rows in."""
         name = self.partitioning.name
-        folders = {name: self.partitioning.value, _INCREMENT: F.lit(increment)}
+        folders = {name: self.partitioning.value, _INCREMENT: F.lit(_checked(increment))}
         tagged = rows.select(self.schema.names).withColumns(folders)
         _replace_folders(tagged, self.location, name, _INCREMENT)
         own = self.location.glob(f"{name}=*/{_INCREMENT}={increment}")
@@ -124,7 +132,7 @@ class Journal:
 
     def is_applied(self, increment: str) -> bool:
         """Whether an increment of that name is finished."""
-        return self._newest(increment) is not None
+        return self._newest(_checked(increment)) is not None
 
     def last_increment(self, prefix: str = "") -> str | None:
         """The last finished increment whose name starts with ``prefix``."""

@@ -18,6 +18,7 @@ _OPTIONS = {
     "csv": {
         "header": True,
         "escape": '"',
+        "charToEscapeQuoteEscaping": '"',
         "quoteAll": True,
         "multiLine": True,
         "lineSep": "\n",

@@ -99,14 +99,13 @@ class FrozenAlerts(StreamJob):
             return
         carried = self._open_runs.read().withColumn("is_new", F.lit(False))
         both = carried.unionByName(readings.withColumn("is_new", F.lit(True)))
-        keys = SENSOR_SERIES.keys
-        advancing = advancing_rows(both, keys, "created_at", "reading_id")
+        advancing = advancing_rows(both, SENSOR_SERIES, "reading_id")
         accepted = write_table(advancing, self.folder / "last_batch").rows
 
         marked = look_back(accepted, SENSOR_SERIES, FROZEN_ROWS, _run_marks)
         alerts = marked.where(F.col("is_new") & F.col("completes_run"))
         self._alerts.append(increment, alerts.withColumnRenamed("created_at", "alert_at"))
-        latest = top_per_key(accepted, keys, [F.desc("created_at")], FROZEN_ROWS)
+        latest = top_per_key(accepted, SENSOR_SERIES.keys, [F.desc("created_at")], FROZEN_ROWS)
         buckets = self._open_runs.partitioning.touched_by(accepted)
         self._journal.commit(increment, [self._open_runs.stage(latest, buckets)])
 

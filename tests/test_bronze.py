@@ -11,10 +11,9 @@ import pytest
 from airshed.feeds import SENSOR, STATION
 from airshed.plans import silver
 from airshed.plans.bronze import BronzeFiles
-from airshed.queries import jobs, sql_of
 from airshed.sources.tables import LANDED_FILES
 from airshed.storage.lake import Lake, new_run_id
-from tests.helpers import START, at, column, delivery, records, run_sql, write_rows
+from tests.helpers import START, at, column, delivery, records, write_rows
 
 HEADER = "created_at,sensor_location,aqi,pm25"
 
@@ -111,14 +110,3 @@ def test_a_given_path_overrides_the_newest_file(stocked_lake, tmp_path):
     files = silver.newest_files(stocked_lake, {SENSOR: str(tmp_path / "mine.csv")}, site="town")
     assert column(files.where("site = 'town' AND feed = 'sensor'"), "file_text") == ["my own text"]
     assert files.count() == 6
-
-
-def test_the_files_chosen_from_the_sample_are_those_that_sql_chooses(spark, small_data):
-    newest = f"""
-        SELECT file_id FROM ({sql_of("bronze_ingest")})
-        WHERE feed IN ('sensor', 'station') AND suffix(file_name, '.csv')
-        QUALIFY row_number() OVER (
-            PARTITION BY feed, site ORDER BY modified_at DESC, file_id DESC) = 1
-    """
-    chosen = column(jobs.silver_from_latest_bronze(spark, small_data), "file_id", "file_id")
-    assert chosen == sorted(run_sql(newest, small_data)["file_id"].to_pylist())

@@ -7,8 +7,7 @@ import pytest
 
 from airshed.analytics import estimates
 from airshed.queries import network, sensors, sql_of, stations
-from airshed.queries.inputs import light_readings
-from tests.helpers import assert_same_table, records, run_sql
+from tests.helpers import records, run_sql
 
 
 @pytest.fixture(params=["sample_data", "awkward_data"])
@@ -68,10 +67,14 @@ def test_network_coverage(spark, data_dir):
         assert row["n_sensor_hours"] == pytest.approx(sensor_hours, rel=0.05, abs=2)
 
 
-def test_repeats_do_not_move_the_coverage(spark, small_data):
-    readings = light_readings(spark, small_data)
-    once, twice = map(estimates.network_coverage, (readings, readings.union(readings)))
-    assert_same_table(twice.drop("n_rows"), once.drop("n_rows"))
+def test_neither_repeats_nor_layout_move_the_coverage(spark):
+    readings = spark.range(0, 30_000, numPartitions=1).selectExpr(
+        "string(id) AS sensor_location", "TIMESTAMP_NTZ '2024-01-01 00:00:00' AS created_at"
+    )
+    (once,) = records(estimates.network_coverage(readings).drop("n_rows"))
+    assert once["n_sensors"] == pytest.approx(30_000, rel=0.05)
+    for changed in (readings.union(readings), readings.repartition(7)):
+        assert records(estimates.network_coverage(changed).drop("n_rows")) == [once]
 
 
 def assert_fair_sample(sample: pd.DataFrame, eligible: pd.DataFrame, size: int, error: float):

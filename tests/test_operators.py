@@ -32,7 +32,7 @@ def readings(spark: SparkSession, with_copies: bool = False) -> DataFrame:
             minute += 0 if with_copies and 300 < position < 600 else dice.choice(steps)
             value = value if dice.random() < 0.8 else dice.choice([None, 1.0, 2.0, 7.5])
             rows.append((key, at(minutes=minute), value))
-    ids = dice.sample(range(60_000_000), len(rows))
+    ids = [low + (low % 3 << 40) for low in dice.sample(range(20_000_000), len(rows))]
     return frame(spark, SCHEMA, sorted((row_id, *row) for row_id, row in zip(ids, rows)))
 
 
@@ -75,14 +75,19 @@ class TestSeries:
         assert expected
         assert Counter(map(tuple, found.collect())) == Counter(expected)
 
-    def test_advancing_rows_skip_repeats_and_overtaken_rows(self, spark):
+    @pytest.mark.parametrize("span", SPANS, ids=str)
+    def test_advancing_rows_skip_repeats_and_overtaken_rows(self, spark, span):
+        delay = F.when(F.col("id") % 4 == 0, F.col("id") % 20_000_000 * 1000).otherwise(0)
+        in_arrival_order = Window.orderBy(elapsed_micros("time") + delay, "id")
         rows = readings(spark, with_copies=True).dropna(subset="key")
+        rows = rows.withColumn("id", F.row_number().over(in_arrival_order))
         latest, expected = {}, []
         for row in records(rows, "id"):
             if row["key"] not in latest or row["time"] > latest[row["key"]]:
                 latest[row["key"]] = row["time"]
                 expected.append(row)
-        assert records(series.advancing_rows(rows, ["key"], "time", "id"), "id") == expected
+        found = series.advancing_rows(rows, series.Series(("key",), "time", span), "id")
+        assert records(found, "id") == expected
 
     def test_blocks_shrink_as_the_session_widens(self, spark):
         wide = spark.newSession()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import json
 from datetime import datetime
 from pathlib import Path
@@ -22,10 +23,12 @@ SCHEMA = "id bigint, time timestamp_ntz, text string"
 class TestTables:
     @pytest.mark.parametrize("fmt", tables.FORMATS)
     def test_round_trip(self, spark, lake, fmt):
-        texts = [None, " a ", 'é,"q"', "one\ntwo", "one\r\ntwo\r", "back\\", "#", "null", "\0", '"']
+        signs = 'é ,"\\\n\r\t#\0\ufeff'
+        texts = ["".join(text) for n in (1, 2, 3) for text in itertools.product(signs, repeat=n)]
+        texts += [None, "null", "x" * 100_000]
         moment = datetime(2024, 3, 10, 2, 30, microsecond=1)
         rows = frame(spark, SCHEMA, [(n, moment, text) for n, text in enumerate(texts)])
-        tables.write_table(rows, lake.silver / "t", fmt, partition_by=["id"])
+        tables.write_table(rows, lake.silver / "t", fmt)
         assert_same_table(tables.load_table(lake.silver / "t", fmt).rows, rows)
 
     def test_csv_stands_in_for_parquet_and_loses_only_empty_text(self, spark, lake):
@@ -108,6 +111,11 @@ class TestIncrements:
         assert (journal.last_increment(), journal.last_increment("other")) == ("part-1", None)
         assert not journal.is_applied("1")
 
+    def test_a_name_that_would_act_as_a_pattern_is_refused(self, journal):
+        journal.commit("first", [])
+        with pytest.raises(ValueError, match="name an increment"):
+            journal.is_applied("f*")
+
     def test_a_replayed_increment_replaces_itself_in_a_ledger(self, spark, lake):
         ledger = Ledger(lake.live / "ledger", SCHEMA, Partitioning.by_week("time"))
         for increment, row_id in [("01", 1), ("1", 2), ("1", 3)]:
