@@ -36,6 +36,7 @@ _LANDED = "landed-"
 class IncrementalTable(ABC):
     """A stored table that takes in raw rows increment by increment, each exactly once."""
 
+    row_id: str
     table: UpsertTable
     journal: Journal
 
@@ -58,9 +59,11 @@ class IncrementalTable(ABC):
         if done := self.journal.last_increment(_LANDED):
             is_new = landed_at > local_time(datetime.fromisoformat(done.removeprefix(_LANDED)))
         names = []
-        for cut in _landing_cuts(raw.where(is_new), increments):
+        for cut, first_id, last_id in _landing_cuts(raw.where(is_new), self.row_id, increments):
+            # Parquet skips row groups by their ids, but not by zone-free times.
+            nearby = raw.where(F.col(self.row_id).between(first_id, last_id))
             names.append(_LANDED + cut.isoformat().replace(":", ""))
-            self.apply(names[-1], raw.where(is_new & (landed_at <= local_time(cut))))
+            self.apply(names[-1], nearby.where(is_new & (landed_at <= local_time(cut))))
             is_new = landed_at > local_time(cut)
         return names
 
@@ -69,12 +72,16 @@ class IncrementalTable(ABC):
         """Stage the new partitions of every table that the increment changes."""
 
 
-def _landing_cuts(raw: DataFrame, increments: int) -> list[datetime]:
-    """The last ``landed_at`` of each increment, so that all hold about as many deliveries."""
+def _landing_cuts(raw: DataFrame, row_id: str, increments: int) -> list[tuple[datetime, int, int]]:
+    """Per increment its last ``landed_at`` and range of ids; all hold about as many deliveries."""
     shares = [number / increments for number in range(1, increments + 1)]
     marks = F.approx_percentile("landed_at", shares), F.max("landed_at")
-    cuts, last = raw.select("landed_at").distinct().agg(*marks).first()
-    return sorted({*cuts[:-1], last}) if last else []
+    inner, last = raw.select("landed_at").distinct().agg(*marks).first()
+    if last is None:
+        return []
+    cuts = [local_time(cut) for cut in (*inner[:-1], last)]
+    own_cut = F.coalesce(*[F.when(F.col("landed_at") <= cut, cut) for cut in cuts])
+    return sorted(map(tuple, raw.groupBy(own_cut).agg(F.min(row_id), F.max(row_id)).collect()))
 
 
 class SensorSilver(IncrementalTable):
@@ -85,6 +92,8 @@ class SensorSilver(IncrementalTable):
     tells exactly which days to read and which to rewrite.
     """
 
+    row_id = "reading_id"
+
     _DAY = ["sensor_location", "reading_date"]
 
     def __init__(self, lake: Lake) -> None:
@@ -157,7 +166,6 @@ class Rollup(IncrementalTable):
     """
 
     series: Series
-    row_id: str
     period: str
     schema: str
 
