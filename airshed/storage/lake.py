@@ -118,6 +118,18 @@ class Location:
         return self._hadoop_path().getFileSystem(self.spark._jsc.hadoopConfiguration())
 
 
+class ScratchFolder:
+    """A folder that this object makes under a new name, and so the only one it may remove."""
+
+    def __init__(self, spark: SparkSession, label: str) -> None:
+        self.location = Location.scratch(spark, label)
+        self.location._file_system().mkdirs(self.location._hadoop_path())
+
+    def remove(self) -> None:
+        """Delete the folder with all that was put in it."""
+        self.location._file_system().delete(self.location._hadoop_path(), True)
+
+
 class Lake:
     """The folders that the jobs hand data on through.
 

@@ -32,7 +32,8 @@ def safe_name(name: str) -> Column:
     return F.when(fits, F.col(name)).otherwise(F.concat(F.lit("%"), F.sha2(name, 256)))
 
 
-def _arrow_uri(root: Location) -> str:
+def arrow_uri(root: Location) -> str:
+    """The address under which Arrow's file systems know a location."""
     return re.sub(r"^s3[an]:", "s3:", root.uri())
 
 
@@ -43,7 +44,7 @@ def store_files(files: DataFrame, root: Location) -> DataFrame:
     speculative task does no harm. Files keep ``modified_at``, read as UTC, wherever the file
     system lets it be set.
     """
-    uri = _arrow_uri(root)
+    uri = arrow_uri(root)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, folder = fs.FileSystem.from_uri(uri)
@@ -68,7 +69,7 @@ def store_files(files: DataFrame, root: Location) -> DataFrame:
 
 def fetch_files(listing: DataFrame, root: Location) -> DataFrame:
     """The rows with the binary ``content`` of the file at each ``bronze_path``."""
-    uri = _arrow_uri(root)
+    uri = arrow_uri(root)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, folder = fs.FileSystem.from_uri(uri)

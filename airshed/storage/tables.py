@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from airshed.storage.lake import Location
+from airshed.storage.lake import Location, ScratchFolder, new_run_id
 
 FORMATS = ("parquet", "csv")
 
@@ -32,7 +34,7 @@ _OPTIONS = {
 }
 
 # Written last, so a table whose writer was stopped halfway counts as absent.
-_SCHEMA_FILE = "_schema.json"
+_DESCRIPTION = "_table.json"
 
 
 class MissingTableError(FileNotFoundError):
@@ -41,33 +43,45 @@ class MissingTableError(FileNotFoundError):
 
 @dataclass(frozen=True)
 class StoredTable:
-    """The rows of a stored table, and where and in which format they lie."""
+    """The rows of a stored table, how many they are, and where and in which format they lie."""
 
     rows: DataFrame
     location: Location
     format: str
+    n_rows: int
 
 
 def write_table(
     rows: DataFrame, table: Location, fmt: str = "parquet", partition_by: Sequence[str] = ()
 ) -> StoredTable:
-    """Replace the folder ``<table>.<fmt>``. CSV is not partitioned: each file has all columns."""
+    """Replace the table by the folder ``<table>.<fmt>``, counting the rows as they are written.
+
+    An older copy in the other format is marked as replaced once the new one is complete. CSV is
+    not partitioned: each file has all columns.
+    """
     folder = table.with_suffix(f".{fmt}")
-    writer = rows.write.mode("overwrite").format(fmt).options(**_OPTIONS[fmt])
+    written = Observation()
+    counted = rows.observe(written, F.count("*").alias("n_rows"))
+    writer = counted.write.mode("overwrite").format(fmt).options(**_OPTIONS[fmt])
     if partition_by and fmt == "parquet":
         writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "static")
     writer.save(folder.path)
-    (folder / _SCHEMA_FILE).write_json(rows.schema.jsonValue())
-    return _open(folder, fmt, rows.schema)
+    description = {"schema": rows.schema.jsonValue(), **written.get}
+    (folder / _DESCRIPTION).write_json(description)
+    for other in FORMATS:
+        outdated = table.with_suffix(f".{other}") / _DESCRIPTION
+        if other != fmt and outdated.exists():
+            outdated.write_json({"replaced_by": folder.name})
+    return _open(folder, fmt, description)
 
 
 def find_table(table: Location, fmt: str = "parquet") -> StoredTable | None:
-    """The table in the asked format, else in the other one, else None."""
+    """The current table in the asked format, else in the other one, else None."""
     for candidate in sorted(FORMATS, key=lambda name: name != fmt):
         folder = table.with_suffix(f".{candidate}")
-        schema_file = folder / _SCHEMA_FILE
-        if schema_file.exists():
-            return _open(folder, candidate, StructType.fromJson(schema_file.read_json()))
+        file = folder / _DESCRIPTION
+        if file.exists() and "schema" in (description := file.read_json()):
+            return _open(folder, candidate, description)
     return None
 
 
@@ -80,10 +94,40 @@ def load_table(table: Location, fmt: str = "parquet") -> StoredTable:
 
 
 def materialise(rows: DataFrame, label: str) -> DataFrame:
-    """Compute a frame once for several readers, as a table in the session's shared folder."""
+    """Compute a frame once, as a table in the shared folder, for a result that goes on reading it.
+
+    A table that is needed only while a job runs belongs in that job's ``Workspace``.
+    """
     return write_table(rows, Location.scratch(rows.sparkSession, label)).rows
 
 
-def _open(folder: Location, fmt: str, schema: StructType) -> StoredTable:
+class Workspace:
+    """A job's intermediate tables in the shared folder, removed when the ``with`` block ends."""
+
+    def __init__(self, spark: SparkSession, label: str) -> None:
+        self._folder = ScratchFolder(spark, label)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._folder.remove()
+
+    def place(self) -> Location:
+        """A new, unused place in the workspace."""
+        return self._folder.location / new_run_id()
+
+    def store(self, rows: DataFrame) -> StoredTable:
+        """Compute a frame once for several readers. No lost executor can take it away."""
+        return write_table(rows, self.place())
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """The rows of ``store``."""
+        return self.store(rows).rows
+
+
+def _open(folder: Location, fmt: str, description: dict) -> StoredTable:
+    schema = StructType.fromJson(description["schema"])
     reader = folder.spark.read.schema(schema).format(fmt).options(**_OPTIONS[fmt])
-    return StoredTable(reader.load(folder.path).select(schema.names), folder, fmt)
+    rows = reader.load(folder.path).select(schema.names)
+    return StoredTable(rows, folder, fmt, description["n_rows"])
