@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 import string
 from collections import Counter
+from operator import eq
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,7 @@ FALSE_ALARM_RATE = 1e-6
 MIN_PEERS = 30
 
 BASE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-_COUNTS = (*BASE_COUNTS, "n_lines", "n_capitals", "n_digits", "n_punctuation")
+_COUNTS = (*BASE_COUNTS, "n_lines", "n_capitals", "n_digits", "n_punctuation", "n_echoes")
 
 # The least standard deviation of each transformed statistic: differences below it mean nothing.
 FLOORS = {
@@ -42,6 +43,7 @@ FLOORS = {
     "punctuation": 0.05,
     "duplicate_lines": 0.12,
     "repeated_words": 0.15,
+    "echoed_words": 0.08,
 }
 
 # Ordinary characters and lines added to each share's whole, lest one oddity sink a short text.
@@ -78,6 +80,7 @@ def _count(text: bytes) -> tuple[int, ...]:
         occurrences(string.ascii_uppercase.encode()),
         occurrences(string.digits.encode()),
         occurrences(string.punctuation.encode()),
+        sum(map(eq, words, words[1:])),
     )
 
 
@@ -113,10 +116,7 @@ def _described(documents: DataFrame, carried: Column) -> DataFrame:
     )
     n_words, chars = F.col("n_words"), F.col("word_chars") + _PRIOR_CHARS
     too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * n_words
-    return counted.select(
-        *counted.columns[:-1],
-        "counts.*",
-    ).withColumns(
+    return counted.select(*counted.columns[:-1], "counts.*").withColumns(
         {
             "base_failed": (n_words < MIN_WORDS) | too_repetitive,
             "word_length": F.log(F.try_divide("word_chars", n_words)),
@@ -126,6 +126,7 @@ def _described(documents: DataFrame, carried: Column) -> DataFrame:
             "punctuation": angle("n_punctuation", chars),
             "duplicate_lines": angle("n_dup_lines", F.col("n_lines") + _PRIOR_LINES),
             "repeated_words": angle("n_repeat_words", n_words),
+            "echoed_words": angle("n_echoes", n_words),
         }
     )
 
