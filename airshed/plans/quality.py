@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.sql import DataFrame
 
@@ -11,7 +12,8 @@ from airshed.analytics.health import MAX_FROZEN_SHARE, MIN_FILLED_SHARE
 from airshed.cleaning.sensors import type_polls
 from airshed.cleaning.stations import load_main_station
 from airshed.feeds import FEEDS, SENSOR, STATION
-from airshed.operators.expectations import SEVERITIES, Expectation, check
+from airshed.operators.expectations import RESULT_SCHEMA, SEVERITIES, Expectation, check
+from airshed.operators.frames import local_frame
 from airshed.plans.silver import available_silver
 from airshed.storage.lake import Lake, Location, timestamp
 from airshed.storage.tables import write_table
@@ -36,8 +38,8 @@ STANDING_RULES = (
     Expectation(6, SENSOR, "min_rows", low=5000, critical=True),
 )
 
-# Rules are kept by hand and become part of the query plan; a longer table is a mistake.
-MAX_RULES = 10_000
+# Rules become part of the query plan, so a long table of them is checked in batches.
+RULES_PER_BATCH = 200
 
 _LIGHT_LOADS = {SENSOR: type_polls, STATION: load_main_station}
 
@@ -60,10 +62,12 @@ class Inspection:
 
 
 def _inspect(
-    tables: Mapping[str, DataFrame], rules: Sequence[Expectation], output: Location
+    tables: Mapping[str, DataFrame], rules: Iterable[Expectation], output: Location
 ) -> Inspection:
-    results = write_table(check(output.spark, tables, rules), output).rows
-    lines = [row.asDict() for row in results.collect()]
+    lines, pending = [], iter(rules)
+    while batch := list(islice(pending, RULES_PER_BATCH)):
+        lines += [row.asDict() for row in check(output.spark, tables, batch).collect()]
+    results = write_table(local_frame(output.spark, RESULT_SCHEMA, lines), output).rows
     totals = {name: sum(line["severity"] == name for line in lines) for name in SEVERITIES}
     report = {
         "run_at": timestamp(),
@@ -81,12 +85,9 @@ def gate_silver(lake: Lake, fmt: str = "parquet", feeds: Collection[str] = FEEDS
     return _inspect(available_silver(lake, fmt), rules, lake.quality / "gate")
 
 
-def read_rules(rule_table: DataFrame) -> list[Expectation]:
+def read_rules(rule_table: DataFrame) -> Iterator[Expectation]:
     """The expectations in a table with the columns of ``QUALITY_RULES``."""
-    rows = rule_table.take(MAX_RULES + 1)
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"a table of rules may hold at most {MAX_RULES} rows")
-    return [
+    return (
         Expectation(
             rule_id=row["rule_id"],
             feed=row["feed"],
@@ -97,8 +98,8 @@ def read_rules(rule_table: DataFrame) -> list[Expectation]:
             keys=tuple(name for name in row["key_columns"] or () if name is not None),
             critical=row["is_critical"],
         )
-        for row in rows
-    ]
+        for row in rule_table.toLocalIterator()
+    )
 
 
 def check_incoming(lake: Lake, raw: Mapping[str, DataFrame], rule_table: DataFrame) -> Inspection:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import logging
 from collections.abc import Mapping, Sequence
 from typing import Any
 
@@ -13,10 +12,6 @@ from pyspark.sql import functions as F
 from airshed.operators.frames import local_frame
 from airshed.storage.lake import Location
 
-log = logging.getLogger(__name__)
-
-MAX_SINGLE_FILE_BYTES = 256 * 1024 * 1024
-
 
 def _json_key(text: str) -> Column:
     return F.concat(F.btrim(F.to_json(F.array(text)), F.lit("[]")), F.lit(":"))
@@ -50,19 +45,8 @@ def write_parts(members: DataFrame, head: Mapping[str, Any], parts: Location) ->
     ordered.write.mode("overwrite").text(parts.path)
 
 
-def join_parts(
-    parts: Location, targets: Sequence[Location], max_bytes: int = MAX_SINGLE_FILE_BYTES
-) -> list[str]:
-    """Publish the parts as a single file at each target, and return where the document is.
-
-    A document too large for any dashboard to load whole is left in its parts, and the targets
-    only point to them.
-    """
-    if parts.size() > max_bytes:
-        log.warning("the document exceeds %d bytes and stays in parts at %s", max_bytes, parts.path)
-        for target in targets:
-            target.write_json({"parts": parts.path})
-        return [parts.path]
+def join_parts(parts: Location, targets: Sequence[Location]) -> list[str]:
+    """Stream the parts into a single file at each target, and return where the document is."""
     in_order = sorted(parts.names("part-*"), key=lambda name: int(name.split("-")[1]))
     for target in targets:
         target.write_joined(parts / name for name in in_order)

@@ -147,6 +147,12 @@ class TestQuality:
         assert report["totals"]["total"] == QUALITY_RULES.read(lake.spark, data_dir).count()
         assert status == (1 if report["totals"]["critical"] else 0)
 
+    def test_every_rule_gets_its_result_across_batches(self, spark, lake, data_dir):
+        raw, rules = raw_feeds(spark, data_dir), QUALITY_RULES.read(spark, data_dir)
+        at_once = quality.check_incoming(lake, raw, rules).results.toArrow()
+        with mock.patch.object(quality, "RULES_PER_BATCH", 15):
+            assert_same_table(quality.check_incoming(lake, raw, rules).results, at_once)
+
 
 class TestStandAloneCleaner:
     def test_one_report_covers_both_feeds(self, airshed, spark, inputs, tmp_path):

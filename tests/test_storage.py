@@ -42,6 +42,21 @@ class TestTables:
             stored = tables.write_table(rows, lake.silver / "t", partition_by=["id"])
         assert column(stored.rows, "id") == [2]
 
+    def test_a_table_is_replaced_whatever_the_format_of_its_old_copy(self, spark, lake):
+        for n_rows, fmt in enumerate(["parquet", "csv", "parquet"]):
+            tables.write_table(spark.range(n_rows), lake.silver / "t", fmt)
+            for asked in tables.FORMATS:
+                stored = tables.load_table(lake.silver / "t", asked)
+                assert (stored.format, stored.n_rows, stored.rows.count()) == (fmt, n_rows, n_rows)
+
+    def test_a_workspace_removes_its_own_tables_and_no_others(self, spark):
+        other = tables.materialise(spark.range(2), "label")
+        with pytest.raises(OSError), tables.Workspace(spark, "label") as work:
+            own = work.store(spark.range(3))
+            assert own.rows.count() == 3
+            raise OSError
+        assert not own.location.exists() and other.count() == 2
+
     def test_an_unfinished_table_counts_as_absent(self, spark, lake):
         spark.range(1).write.parquet((lake.silver / "t.parquet").path)
         with pytest.raises(tables.MissingTableError, match="neither as Parquet nor as CSV"):
@@ -61,11 +76,16 @@ class TestDocuments:
         assert target.read_json() == {"unit": "µg", **dict.fromkeys(sections, subjects)}
         assert "µg" in Path(target.path).read_text("utf-8")
 
-    def test_a_document_over_the_limit_stays_in_parts(self, spark, lake):
-        parts, target = lake.gold / "parts", lake.gold / "whole.json"
-        documents.write_parts(frame(spark, self.MEMBERS, [("s", "a", "1")]), {"n": 1}, parts)
-        assert documents.join_parts(parts, [target], max_bytes=5) == [parts.path]
-        assert target.read_json() == {"parts": parts.path}
+    def test_a_document_of_many_parts_is_whole(self, spark, lake):
+        wide = spark.newSession()
+        wide.conf.set("spark.sql.adaptive.enabled", False)
+        parts, target = Location(wide, lake.gold.path) / "parts", lake.gold / "whole.json"
+        members = frame(wide, self.MEMBERS, [("ab"[n % 2], str(n), str(n)) for n in range(500)])
+        documents.write_parts(members, {"n": 1}, parts)
+        documents.join_parts(parts, [target])
+        even, odd = ({str(n): n for n in range(first, 500, 2)} for first in (0, 1))
+        assert len(parts.names("part-*")) == 8
+        assert target.read_json() == {"n": 1, "a": even, "b": odd}
 
 
 class TestIncrements:
