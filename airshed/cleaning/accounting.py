@@ -12,7 +12,12 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from airshed.cleaning.sensors import lookup_failed, parse_polls
-from airshed.cleaning.stations import main_station_valid, stack_stations, stack_unclipped
+from airshed.cleaning.stations import (
+    MAIN_MEASURES,
+    main_station_valid,
+    stack_stations,
+    stack_unclipped,
+)
 from airshed.feeds import SENSOR_LIMITS, STATION_LIMITS, STATION_PAIR_SERIES
 from airshed.functions import ColumnOrName, as_column
 from airshed.functions.numeric import UNLIMITED, percent
@@ -21,8 +26,6 @@ from airshed.functions.rolling import FROZEN_ROWS, is_frozen
 from airshed.operators.ranking import first_per_key
 from airshed.operators.series import look_back
 
-PROFILED_MEASURES = ("pm25", "temp", "rh", "rain", "no2", "co")
-
 
 class Step(NamedTuple):
     """A cleaning step and its counts. By default it affects the rows it removes."""
@@ -144,10 +147,14 @@ def count_clipped_values(sheets: DataFrame) -> DataFrame:
     )
 
 
-def profile_nulls(sheets: DataFrame, measures: Sequence[str] = PROFILED_MEASURES) -> DataFrame:
+def profile_nulls(sheets: DataFrame, measures: Sequence[str] = MAIN_MEASURES) -> DataFrame:
     """Per site and measure: how much is missing in the clean hours of both stations."""
     stacked = stack_stations(sheets, measures)
-    hours = first_per_key(stacked, STATION_PAIR_SERIES.instant, "sheet_row_id")
+    return count_nulls(first_per_key(stacked, STATION_PAIR_SERIES.instant, "sheet_row_id"), measures)
+
+
+def count_nulls(hours: DataFrame, measures: Sequence[str] = MAIN_MEASURES) -> DataFrame:
+    """``profile_nulls`` for hours that are clean already."""
     nulls = [F.count_if(F.col(name).isNull()).alias(name) for name in measures]
     return (
         hours.groupBy("site")

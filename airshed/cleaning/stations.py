@@ -29,7 +29,7 @@ from airshed.functions.numeric import UNLIMITED, Limits, clip, holds
 from airshed.functions.parsing import evaluated_once, parse_number, parse_time
 from airshed.functions.rolling import FROZEN_ROWS, change, is_frozen, last_rows, trend_columns
 from airshed.operators.ranking import first_per_key, top_per_key
-from airshed.operators.series import look_back
+from airshed.operators.series import Series, interpolate, look_back
 
 ROLLING_ROWS = (3, 6, 24)
 RAIN_ROWS = 6
@@ -37,6 +37,7 @@ FEATURE_DEPTH = max(*ROLLING_ROWS, RAIN_ROWS, FROZEN_ROWS) - 1
 
 ALL_MEASURES = tuple(STATION_LIMITS)
 SILVER_MEASURES = "pm25 pm10 temp rh rain no2 co o3 so2 wind_speed wind_dir".split()
+MAIN_MEASURES = ("pm25", "temp", "rh", "rain", "no2", "co")
 
 # Limits of the light load. Its fine particles are not clipped: the hour is dropped instead.
 LIGHT_LIMITS: dict[str, Limits] = {
@@ -97,6 +98,12 @@ def load_main_station(sheets: DataFrame) -> DataFrame:
     return _clipped(typed, LIGHT_LIMITS)
 
 
+def fill_gaps(hours: DataFrame, measures: Sequence[str] = MAIN_MEASURES) -> DataFrame:
+    """Clean hours with their missing measures interpolated per site, and named in ``imputed``."""
+    measured = hours.select("site", "measured_at", *measures)
+    return interpolate(measured, STATION_SERIES, measures, "imputed")
+
+
 def _history(window: WindowSpec) -> dict[str, Column]:
     return {
         **trend_columns("pm25", window, ROLLING_ROWS),
@@ -147,12 +154,12 @@ def stack_stations(sheets: DataFrame, measures: Sequence[str] = ALL_MEASURES) ->
     return _clipped(stack_unclipped(sheets, measures), STATION_LIMITS)
 
 
-def _stuck_values(sheets: DataFrame) -> DataFrame:
+def _stuck_values(sheets: DataFrame, series: Series) -> DataFrame:
     """The hours whose five rows before, repeats included, all hold one value: ``stuck_at``.
 
     Only the last five copies of an hour can be among those rows, however many there are.
     """
-    instant, before = STATION_PAIR_SERIES.instant, FROZEN_ROWS - 1
+    instant, before = series.instant, FROZEN_ROWS - 1
 
     def stuck(window: WindowSpec) -> dict[str, Column]:
         last, *earlier = (F.lag("pm25", back).over(window) for back in range(1, before + 1))
@@ -162,7 +169,7 @@ def _stuck_values(sheets: DataFrame) -> DataFrame:
 
     copies = stack_stations(sheets, ["pm25"])
     tails = top_per_key(copies, instant, [F.desc("sheet_row_id")], before)
-    marked = look_back(tails, STATION_PAIR_SERIES, before, stuck, "sheet_row_id", few_copies=True)
+    marked = look_back(tails, series, before, stuck, "sheet_row_id", few_copies=True)
     return marked.where(F.col("stuck_at").isNotNull()).select(*instant, "stuck_at")
 
 
@@ -176,13 +183,13 @@ def clean_station_pair(sheets: DataFrame) -> DataFrame:
     def history(window: WindowSpec) -> dict[str, Column]:
         return {**_history(window), "temp_delta1h": change("temp", window)}
 
-    instant = STATION_PAIR_SERIES.instant
-    stacked = stack_stations(sheets)
+    series = STATION_PAIR_SERIES.measured_on(stack_stations(sheets, []))
+    instant, stacked = series.instant, stack_stations(sheets)
     frozen = holds(F.col("pm25") == F.col("stuck_at")).cast("int")
     hours = (
         first_per_key(stacked, instant, "sheet_row_id")
-        .join(_stuck_values(sheets), instant, "left")
+        .join(_stuck_values(sheets, series), instant, "left")
         .select(*stacked.columns, frozen.alias("sensor_frozen"))
     )
-    featured = look_back(hours, STATION_PAIR_SERIES, FEATURE_DEPTH, history)
+    featured = look_back(hours, series, FEATURE_DEPTH, history)
     return with_calendar(featured, "measured_at", after=hours.columns)

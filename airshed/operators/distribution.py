@@ -98,13 +98,7 @@ def describe(
     Returns ``n_rows`` (nulls included), ``n_values``, ``mean``, ``std`` (of the sample),
     ``minimum``, ``maximum``, the named exact quantiles and any ``totals`` over the partials.
     """
-    return describe_ranked(rank_values(counts, keys), keys, quantiles, *totals)
-
-
-def describe_ranked(
-    ranked: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float], *totals: Column
-) -> DataFrame:
-    """``describe`` for counts that have the columns of ``rank_values``: a plain aggregation."""
+    ranked = rank_values(counts, keys)
     n_values = F.coalesce(F.max("n_values"), F.lit(0))
     squares = F.sum(F.col("n") * F.pow(F.col("value") - F.col("group_mean"), 2))
     variance = F.try_divide(F.when(varies("value"), squares).otherwise(0.0), n_values - 1)

@@ -61,7 +61,7 @@ def with_first_copy(rows: DataFrame, keys: Sequence[str], row_id: str, first_id:
 
 def with_series_mean(rows: DataFrame, series: Series, value: str, name: str) -> DataFrame:
     """Add the mean of ``value`` over each row's whole series, joining block by block."""
-    blocked = rows.withColumn("_block", series.block(rows))
+    blocked = series.with_blocks(rows)
     whole = Window.partitionBy(*series.keys)
     means = (
         blocked.groupBy("_block", *series.keys)

@@ -1,13 +1,16 @@
-"""The first rows of each group: keep-first deduplication, top-k and repeatable samples."""
+"""Rows by their rank: keep-first deduplication, top-k, repeatable samples and running totals."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.functions import ColumnOrName
+from airshed.operators.frames import local_frame
+from airshed.storage.tables import materialise
 
 SEED = 42
 
@@ -49,3 +52,20 @@ def sample_exactly(
     if strata:
         return top_per_key(finalists, strata, lot, size).select(rows.columns)
     return finalists.orderBy(*lot).limit(size)
+
+
+def with_total_before(rows: DataFrame, order: Sequence[Column], value: Column, name: str) -> DataFrame:
+    """Add the sum of a whole-numbered ``value`` over all rows that come earlier in ``order``.
+
+    Ranges of the order are summed side by side. Only their totals, one per shuffle partition,
+    meet in one place.
+    """
+    ranged = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    ranged = materialise(ranged, "ranges")
+    totals = sorted(ranged.groupBy("_range").agg(F.sum(value)).collect())
+    sums = accumulate((total or 0 for _, total in totals), initial=0)
+    bases = [{"_range": number, "_base": base} for (number, _), base in zip(totals, sums)]
+    bases = local_frame(rows.sparkSession, "_range int, _base bigint", bases)
+    within = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    before = F.col("_base") + F.zeroifnull(F.sum(value).over(within))
+    return ranged.join(F.broadcast(bases), "_range").select(*rows.columns, before.alias(name))

@@ -1,15 +1,16 @@
 """Exact ordered operations on series too long for one task.
 
 A plain ``Window.partitionBy(sensor)`` sends all rows of the busiest sensor through one task. Here
-a series is cut into blocks of time that are worked in parallel, and only what lies at the seams
-(a few rows per block) is put together per series. Results equal those of the plain window,
-whatever the gaps between rows and however few rows a block holds.
+a series is cut into blocks that are worked in parallel, and only what lies at the seams (a few
+rows per block) is put together per series. A block is a fixed span of time or, where a burst
+crowds a span, a few thousand of its rows. Results equal those of the plain window, wherever the
+cuts fall and however few rows a block holds.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from datetime import timedelta
 from functools import reduce
 
@@ -18,8 +19,8 @@ from pyspark.sql import functions as F
 
 from airshed.functions.calendar import elapsed_micros
 from airshed.functions.numeric import holds
-from airshed.operators.ranking import first_per_key
-from airshed.session import shuffle_partitions
+from airshed.operators.frames import local_frame
+from airshed.operators.ranking import first_per_key, top_per_key
 
 WindowColumns = Callable[[WindowSpec], Mapping[str, Column]]
 
@@ -27,33 +28,72 @@ MICROSECOND = timedelta(microseconds=1)
 
 # Ids are unique, so those that differ only in their last 22 bits are at most four million. The
 # seams of such blocks meet in wider ones, which are no fuller however far apart the ids lie.
-_ARRIVAL_BLOCK_BITS = (22, 40)
+_ARRIVAL_BLOCKS = {"_near_ids": 22, "_far_ids": 40}
+
+# One instant in this many may begin a block, and a span with that many such instants is crowded.
+BLOCK_ROWS = 2048
+_CROWDED_FROM = 8
+
+# These bound the broadcast cuts to 8 MB. They change no result: a span that is left whole holds at
+# most about 1/4096 of all rows, and the blocks of the largest bursts merely grow.
+_MAX_CROWDED_SPANS = 4096
+_MAX_CUTS_PER_SPAN = 256
 
 
 @dataclass(frozen=True)
 class Series:
-    """Rows that share ``keys``, in order of ``time``, cut into blocks of at most ``max_span``."""
+    """Rows that share ``keys``, in order of ``time``, cut into blocks of at most ``span``."""
 
     keys: tuple[str, ...]
     time: str
-    max_span: timedelta = timedelta(days=1)
+    span: timedelta = timedelta(days=1)
+    bursts: Sequence[Mapping[str, object]] | None = None
 
     @property
     def instant(self) -> list[str]:
         """The columns that identify one reading of one series."""
         return [self.time, *self.keys]
 
-    def span(self, rows: DataFrame) -> timedelta:
-        """The length of a block, which shrinks as the session's shuffles widen.
+    def measured_on(self, rows: DataFrame) -> Series:
+        """The series with its ``bursts``: the crowded spans of ``rows``, and where to cut them.
 
-        At three years over the number of partitions, a series that holds a third of a year's
-        rows makes blocks no larger than the average partition.
+        Instants are drawn by their hash. That filter reaches the scan, so this reads the series'
+        own columns once and shuffles almost nothing.
         """
-        return min(self.max_span, timedelta(days=3 * 365) / shuffle_partitions(rows.sparkSession))
+        lot = F.xxhash64(*self.instant)
+        drawn = rows.select(self.instant).where(lot % BLOCK_ROWS == 0).distinct()
+        in_span = ["_block", *self.keys]
+        crowded = (
+            top_per_key(self._with_spans(drawn), in_span, [lot], _MAX_CUTS_PER_SPAN * BLOCK_ROWS)
+            .groupBy(F.xxhash64(*in_span).alias("_span"))
+            .agg(
+                F.count("*").alias("n_drawn"),
+                F.collect_list(
+                    F.when(F.col("rank_no") <= _MAX_CUTS_PER_SPAN, elapsed_micros(self.time))
+                ).alias("_cuts"),
+            )
+            .where(F.col("n_drawn") >= _CROWDED_FROM)
+        )
+        largest = crowded.orderBy(F.desc("n_drawn")).take(_MAX_CROWDED_SPANS)
+        return replace(self, bursts=[span.asDict() for span in largest])
+
+    def with_blocks(self, rows: DataFrame) -> DataFrame:
+        """Add ``_block``, the moment at which each row's block begins."""
+        bursts = self.measured_on(rows).bursts if self.bursts is None else self.bursts
+        spanned = self._with_spans(rows)
+        if not bursts:
+            return spanned
+        cuts = local_frame(rows.sparkSession, "_span bigint, _cuts array<bigint>", bursts)
+        last_cut = F.array_max(F.filter("_cuts", lambda cut: cut <= F.col("_micros")))
+        return (
+            spanned.join(F.broadcast(cuts), F.xxhash64("_block", *self.keys) == cuts["_span"], "left")
+            .withColumn("_micros", elapsed_micros(self.time))
+            .select(*rows.columns, F.greatest(last_cut, "_block").alias("_block"))
+        )
 
-    def block(self, rows: DataFrame) -> Column:
-        """The number of each row's block; it rises with time."""
-        return _block_number(elapsed_micros(self.time), self.span(rows))
+    def _with_spans(self, rows: DataFrame) -> DataFrame:
+        number = _block_number(elapsed_micros(self.time), self.span)
+        return rows.withColumn("_block", number * (self.span // MICROSECOND))
 
 
 def _block_number(micros: Column, span: timedelta) -> Column:
@@ -77,32 +117,33 @@ def look_back(
     Instants must be unique within a series unless ``arrival`` names a unique id that orders the
     copies. Unless there are known to be ``few_copies`` of an instant, they are cut into blocks too.
     """
-    cuts = [[series.block(rows)]]
+    blocked, cuts = series.with_blocks(rows), [["_block"]]
     order = [series.time, arrival] if arrival else [series.time]
     if arrival and not few_copies:
-        instant = F.col(series.time)
-        cuts = [[instant, F.shiftright(arrival, bits)] for bits in _ARRIVAL_BLOCK_BITS] + cuts
+        ranges = {name: F.shiftright(arrival, bits) for name, bits in _ARRIVAL_BLOCKS.items()}
+        blocked = blocked.withColumns(ranges)
+        cuts = [[series.time, name] for name in ranges] + cuts
 
     is_open, is_head, is_tail = F.col("_open"), F.col("_head"), F.col("_tail")
-    seams = rows.withColumn("_open", F.lit(True))
+    seams = blocked.withColumn("_open", F.lit(True))
     settled = []
     for cut in cuts:
-        window = Window.partitionBy(*cut[:-1], "_block", *series.keys).orderBy(*order)
-        worked = seams.withColumn("_block", cut[-1]).withColumns(
+        window = Window.partitionBy(*cut, *series.keys).orderBy(*order)
+        worked = seams.withColumns(
             {
                 **columns(window),
                 "_head": F.row_number().over(window) <= depth,
                 "_tail": F.lead(series.time, depth).over(window).isNull(),
             }
         )
-        settled.append(worked.where(is_open & ~is_head).drop("_block", "_head", "_tail"))
+        settled.append(worked.where(is_open & ~is_head).drop("_head", "_tail"))
         seams = worked.where(is_head | is_tail).select(
-            *rows.columns, (is_open & is_head).alias("_open")
+            *blocked.columns, (is_open & is_head).alias("_open")
         )
 
     whole = Window.partitionBy(*series.keys).orderBy(*order)
     settled.append(seams.withColumns(dict(columns(whole))).where(is_open))
-    return reduce(DataFrame.unionByName, settled).drop("_open")
+    return reduce(DataFrame.unionByName, settled).drop("_open", "_block", *_ARRIVAL_BLOCKS)
 
 
 def look_back_in_time(
@@ -113,7 +154,7 @@ def look_back_in_time(
     The window is ordered by ``elapsed_micros``, so range frames count microseconds. Rows within
     ``reach`` of the end of a block are lent to the next block and dropped there afterwards.
     """
-    span = max(series.span(rows), reach)
+    span = max(series.span, reach)
     own = _block_number(F.col("_micros"), span)
     reached = _block_number(F.col("_micros") + reach // MICROSECOND, span)
     window = Window.partitionBy("_block", *series.keys).orderBy("_micros")
@@ -134,7 +175,7 @@ def constant_runs(rows: DataFrame, series: Series, value: str, min_rows: int) ->
     """
     in_block = Window.partitionBy("_block", *series.keys).orderBy(series.time)
     so_far = in_block.rowsBetween(Window.unboundedPreceding, 0)
-    marked = rows.withColumn("_block", series.block(rows)).withColumns(
+    marked = series.with_blocks(rows).withColumns(
         {
             "_row": F.row_number().over(in_block),
             "_opens": ~holds(F.lag(value).over(in_block) == F.col(value)),
@@ -184,7 +225,7 @@ def advancing_rows(rows: DataFrame, series: Series, arrival: str) -> DataFrame:
     """
     passed = (Window.unboundedPreceding, -1)
     in_block = ["_block", *series.keys]
-    blocked = rows.withColumn("_block", series.block(rows))
+    blocked = series.with_blocks(rows)
     later_blocks = Window.partitionBy(*series.keys).orderBy(F.desc("_block")).rowsBetween(*passed)
     beyond = (
         blocked.groupBy(in_block)
@@ -199,3 +240,46 @@ def advancing_rows(rows: DataFrame, series: Series, arrival: str) -> DataFrame:
         .where(~holds(F.least("_first_within", "_first_beyond") < F.col(arrival)))
         .select(rows.columns)
     )
+
+
+def interpolate(rows: DataFrame, series: Series, values: Sequence[str], filled: str) -> DataFrame:
+    """Fill each null that has a value before and after it, however far, linearly in time.
+
+    Instants must be unique. The column ``filled`` lists the names of the values filled in a row.
+    A row finds its neighbours within its block, or else among the first and last known values of
+    the other blocks, which are all that is put together per series.
+    """
+    in_block = ["_block", *series.keys]
+    blocked = series.with_blocks(rows).withColumn("_micros", elapsed_micros(series.time))
+    known = {
+        name: F.when(F.col(name).isNotNull(), F.struct("_micros", F.col(name).alias("value")))
+        for name in values
+    }
+    sides = {"_before": (F.max, F.asc), "_after": (F.min, F.desc)}
+
+    def passed(groups: Sequence[str], order: Column) -> WindowSpec:
+        return Window.partitionBy(*groups).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+
+    edges, beyond, nearest = [], {}, {}
+    for side, (closest, direction) in sides.items():
+        for name, point in known.items():
+            label = f"{side}_{name}"
+            edges.append(closest(point).alias(label))
+            beyond[label] = closest(label).over(passed(series.keys, direction("_block")))
+            within = closest(point).over(passed(in_block, direction("_micros")))
+            nearest[label] = F.coalesce(within, label)
+
+    def on_the_line(name: str) -> Column:
+        before, after = (F.col(f"{side}_{name}") for side in sides)
+        share = (F.col("_micros") - before["_micros"]) / (after["_micros"] - before["_micros"])
+        return before["value"] + (after["value"] - before["value"]) * share
+
+    others = blocked.groupBy(in_block).agg(*edges).withColumns(beyond)
+    was_filled = [F.when(F.col(name).isNull() & on_the_line(name).isNotNull(), name) for name in values]
+    return (
+        blocked.join(others, in_block, "left")
+        .withColumns(nearest)
+        .withColumn(filled, F.array_compact(F.array(*was_filled)))
+        .withColumns({name: F.coalesce(name, on_the_line(name)) for name in values})
+        .select(*rows.columns, filled)
+    )

@@ -89,12 +89,31 @@ class TestSeries:
         found = series.advancing_rows(rows, series.Series(("key",), "time", span), "id")
         assert records(found, "id") == expected
 
-    def test_blocks_shrink_as_the_session_widens(self, spark):
-        wide = spark.newSession()
-        wide.conf.set("spark.sql.shuffle.partitions", 26_280)
-        daily = series.Series(("key",), "time")
-        assert daily.span(spark.range(0)) == timedelta(days=1)
-        assert daily.span(wide.range(0)) == timedelta(hours=1)
+    def test_a_burst_is_cut_by_rows_and_still_equals_the_plain_window(self, spark):
+        rows = spark.range(60_000).selectExpr(
+            "if(id % 50 = 0, 'quiet', NULL) AS key",
+            "TIMESTAMP_NTZ '2024-01-01 23:59:10' + id * INTERVAL '0.001' SECOND AS time",
+            "double(id div 7 % 3) AS value",
+        )
+        daily = series.Series(("key",), "time").measured_on(rows)
+        blocks = daily.with_blocks(rows).groupBy("key", "_block").count()
+        assert len(daily.bursts) == 1 and max(column(blocks, "count")) < 60_000 / 4
+        plain = Window.partitionBy("key").orderBy("time")
+        assert_same_table(series.look_back(rows, daily, 5, history), rows.withColumns(history(plain)))
+
+    @pytest.mark.parametrize("span", SPANS, ids=str)
+    def test_gaps_are_filled_as_numpy_fills_them(self, spark, span):
+        rows = readings(spark).where("key = 'busy'").union(frame(spark, SCHEMA, [(0, "x", at(), None)]))
+        filled = series.interpolate(rows, series.Series(("key",), "time", span), ["value"], "filled")
+        *before, _ = records(rows, "key", "time")
+        *after, alone = records(filled, "key", "time")
+        minutes = np.array([(row["time"] - at()) / timedelta(minutes=1) for row in before])
+        values, found = (np.array([row["value"] for row in side], float) for side in (before, after))
+        known = ~np.isnan(values)
+        expected = np.interp(minutes, minutes[known], values[known], np.nan, np.nan)
+        assert found == pytest.approx(expected, nan_ok=True)
+        assert [bool(row["filled"]) for row in after] == list(~known & ~np.isnan(expected))
+        assert (alone["value"], alone["filled"]) == (None, [])
 
 
 class TestDistribution:
@@ -191,3 +210,10 @@ class TestFrames:
         wide = spark.range(0, 100, numPartitions=cores + 1)
         assert frames.use_all_cores(wide, "id") is wide
         assert frames.use_all_cores(wide.coalesce(1), "id").rdd.getNumPartitions() == cores
+
+
+def test_running_totals_cross_ranges(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    summed = ranking.with_total_before(session.range(100), [F.desc("id")], F.col("id"), "before")
+    assert column(summed, "before", "id") == [sum(range(n + 1, 100)) for n in range(100)]
