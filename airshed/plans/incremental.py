@@ -1,13 +1,15 @@
 """Stored tables kept current from increments, at a cost that follows the increment.
 
 Whatever the order and the cuts of the increments, a table ends up as a full rebuild would leave
-it. Only the weeks that an increment touches are read and rewritten.
+it. Only the days of sensor data, or weeks of station data, that it touches are read and rewritten.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,11 +28,10 @@ from airshed.functions.numeric import holds
 from airshed.operators.frames import local_frame
 from airshed.operators.ranking import first_per_key
 from airshed.operators.series import Series
-from airshed.storage.increments import Journal, Ledger, Partitioning, Staged, UpsertTable
+from airshed.session import side_by_side
+from airshed.storage.increments import Journal, Partitioning, Staged, UpsertTable
 from airshed.storage.lake import Lake, Location
-from airshed.storage.tables import write_table
-
-_LANDED = "landed-"
+from airshed.storage.tables import Workspace
 
 
 class IncrementalTable(ABC):
@@ -44,36 +45,42 @@ class IncrementalTable(ABC):
         """The table as the finished increments left it."""
         return self.table.read()
 
-    def apply(self, increment: str, raw: DataFrame) -> None:
+    def apply(self, increment: str, raw: DataFrame, **progress: object) -> None:
         """Take in an increment, unless one of that name is already recorded as done."""
         if not self.journal.is_applied(increment):
-            self.journal.commit(increment, self._stage(increment, raw))
+            with Workspace(self.table.location.spark, "increment") as work:
+                self.journal.commit(increment, self._stage(raw, work), **progress)
 
     def catch_up(self, raw: DataFrame, increments: int = 1) -> list[str]:
-        """Take in what landed after the last call, in that many increments; return their names.
+        """Take in what is new, in that many increments by landing time; return their names.
 
-        All rows of one ``landed_at`` form a delivery, which must be complete when it is seen.
+        A row is new if its id is higher than all that were taken in, however long ago it landed,
+        or if it landed later than all of them. Both marks move only with a call's last increment,
+        so the call after a stop looks at the same rows again.
         """
-        landed_at = F.col("landed_at")
-        is_new = F.lit(True)
-        if done := self.journal.last_increment(_LANDED):
-            is_new = landed_at > local_time(datetime.fromisoformat(done.removeprefix(_LANDED)))
-        names = []
-        for cut, first_id, last_id in _landing_cuts(raw.where(is_new), self.row_id, increments):
+        row_id, landed_at = F.col(self.row_id), F.col("landed_at")
+        taken_ids, taken_times = [], []
+        if done := self.journal.progress():
+            taken_ids, taken_times = [done["row_id"]], [datetime.fromisoformat(done["landed_at"])]
+            raw = raw.where((row_id > taken_ids[0]) | (landed_at > local_time(taken_times[0])))
+        names, cuts = [], _landing_cuts(raw, self.row_id, increments)
+        for cut, first_id, last_id, n_rows in cuts:
+            names.append(f"{n_rows} rows with ids {first_id} to {last_id}, landed by {cut}")
+            taken_ids.append(last_id)
+            marks = {"row_id": max(taken_ids), "landed_at": max([*taken_times, cut]).isoformat()}
             # Parquet skips row groups by their ids, but not by zone-free times.
-            nearby = raw.where(F.col(self.row_id).between(first_id, last_id))
-            names.append(_LANDED + cut.isoformat().replace(":", ""))
-            self.apply(names[-1], nearby.where(is_new & (landed_at <= local_time(cut))))
-            is_new = landed_at > local_time(cut)
+            rows = raw.where(row_id.between(first_id, last_id) & (landed_at <= local_time(cut)))
+            self.apply(names[-1], rows, **(marks if len(names) == len(cuts) else {}))
+            raw = raw.where(landed_at > local_time(cut))
         return names
 
     @abstractmethod
-    def _stage(self, increment: str, raw: DataFrame) -> list[Staged]:
+    def _stage(self, raw: DataFrame, work: Workspace) -> list[Staged]:
         """Stage the new partitions of every table that the increment changes."""
 
 
-def _landing_cuts(raw: DataFrame, row_id: str, increments: int) -> list[tuple[datetime, int, int]]:
-    """Per increment its last ``landed_at`` and range of ids; all hold about as many deliveries."""
+def _landing_cuts(raw: DataFrame, row_id: str, increments: int) -> list[tuple]:
+    """Increments of about as many deliveries each: last ``landed_at``, range of ids, and rows."""
     shares = [number / increments for number in range(1, increments + 1)]
     marks = F.approx_percentile("landed_at", shares), F.max("landed_at")
     inner, last = raw.select("landed_at").distinct().agg(*marks).first()
@@ -81,7 +88,8 @@ def _landing_cuts(raw: DataFrame, row_id: str, increments: int) -> list[tuple[da
         return []
     cuts = [local_time(cut) for cut in (*inner[:-1], last)]
     own_cut = F.coalesce(*[F.when(F.col("landed_at") <= cut, cut) for cut in cuts])
-    return sorted(map(tuple, raw.groupBy(own_cut).agg(F.min(row_id), F.max(row_id)).collect()))
+    extents = raw.groupBy(own_cut).agg(F.min(row_id), F.max(row_id), F.count("*"))
+    return sorted(map(tuple, extents.collect()))
 
 
 class SensorSilver(IncrementalTable):
@@ -101,7 +109,7 @@ class SensorSilver(IncrementalTable):
         schema = add_sensor_features(local_frame(lake.spark, READING_SCHEMA)).schema
         self.journal = Journal(folder)
         self.table = UpsertTable(
-            folder / "readings", schema, Partitioning.by_week("created_at"), self.journal
+            folder / "readings", schema, Partitioning.by_day("created_at"), self.journal
         )
         self._index = UpsertTable(
             folder / "days",
@@ -109,16 +117,15 @@ class SensorSilver(IncrementalTable):
             Partitioning.by_week("reading_date"),
             self.journal,
         )
-        self._affected = folder / "affected_days"
 
-    def _stage(self, increment: str, raw: DataFrame) -> list[Staged]:
+    def _stage(self, raw: DataFrame, work: Workspace) -> list[Staged]:
         arrivals = screen_polls(raw).withColumn("rewritten", F.lit(True))
-        days = write_table(self._affected_days(_dated(arrivals)), self._affected).rows
-        by_week = days.groupBy(self._index.partitioning.value).agg(F.bool_or("rewritten"))
-        weeks = dict(by_week.collect())
-        changing = {week for week, is_rewritten in weeks.items() if is_rewritten}
+        days = work.keep(self._affected_days(_dated(arrivals)))
+        by_date = days.groupBy(F.col("reading_date").cast("string")).agg(F.bool_or("rewritten"))
+        dates = dict(by_date.collect())
+        changing = {date for date, is_rewritten in dates.items() if is_rewritten}
 
-        nearby = _dated(self.table.read(weeks)).join(days, self._DAY).select(arrivals.columns)
+        nearby = _dated(self.table.read(dates)).join(days, self._DAY).select(arrivals.columns)
         readings = first_per_key(nearby.unionByName(arrivals), SENSOR_SERIES.instant, "reading_id")
         repaired = add_sensor_features(readings).where("rewritten").drop("rewritten")
         bystanders = (
@@ -129,7 +136,8 @@ class SensorSilver(IncrementalTable):
         staged = self.table.stage(bystanders.unionByName(repaired), changing)
 
         by_day = _dated(self.table.read_staged(staged)).groupBy(self._DAY)
-        return [staged, self._index.stage(by_day.agg(F.count("*").alias("n_rows")), changing)]
+        counts = work.keep(by_day.agg(F.count("*").alias("n_rows")))
+        return [staged, self._index.stage_upsert(counts, self._DAY)]
 
     def _affected_days(self, arrivals: DataFrame) -> DataFrame:
         """The sensor days within reach of an arrival; those from it onwards are ``rewritten``."""
@@ -162,18 +170,19 @@ class Rollup(IncrementalTable):
     """Figures per series and period over the first copy of each reading, however late it comes.
 
     Sums alone cannot forget a copy that a lower id displaces, so the few columns that the figures
-    need are kept in a ledger by week. An increment recomputes just the periods it has rows in.
+    need are appended to a ledger. An increment recomputes just the periods it has rows in.
     """
 
     series: Series
     period: str
     schema: str
+    partition_by: Callable[[str], Partitioning] = Partitioning.by_week
 
     def __init__(self, folder: Location) -> None:
         self._ledger = folder / "ledger"
         self.journal = Journal(folder)
         self.table = UpsertTable(
-            folder / "figures", self.schema, Partitioning.by_week(self.period), self.journal
+            folder / "figures", self.schema, self.partition_by(self.period), self.journal
         )
 
     @abstractmethod
@@ -188,19 +197,23 @@ class Rollup(IncrementalTable):
     def summarise(self, rows: DataFrame) -> DataFrame:
         """The table's rows for prepared rows without repeats; a period may give none."""
 
-    def _stage(self, increment: str, raw: DataFrame) -> list[Staged]:
+    def _stage(self, raw: DataFrame, work: Workspace) -> list[Staged]:
         time, keys = self.series.time, [self.period, *self.series.keys]
-        prepared = self._first_copies(self.prepare(raw))
-        ledger = Ledger(self._ledger, prepared.schema, Partitioning.by_week(time))
-        weeks = ledger.append(increment, prepared)
-        arrivals, earlier = ledger.split(increment, weeks)
+        arrivals = work.keep(self._first_copies(self.prepare(raw)))
+        ledger = UpsertTable(self._ledger, arrivals.schema, self.partition_by(time), self.journal)
+        parts = ledger.partitioning.touched_by(arrivals)
+        earlier = ledger.read(parts)
 
         in_period = {self.period: self.period_of(time)}
         touched = arrivals.withColumns(in_period).select(keys).distinct()
         nearby = earlier.withColumns(in_period).join(touched, keys, "left_semi").drop(self.period)
         figures = self.summarise(self._first_copies(nearby.unionByName(arrivals)))
-        untouched = self.table.read(weeks).join(touched, keys, "left_anti")
-        return [self.table.stage(untouched.unionByName(figures), weeks)]
+        untouched = self.table.read(parts).join(touched, keys, "left_anti")
+        writes = {
+            "ledger": partial(ledger.stage_append, arrivals, parts),
+            "figures": partial(self.table.stage, untouched.unionByName(figures), parts),
+        }
+        return list(side_by_side(self._ledger.spark, writes).values())
 
     def _first_copies(self, rows: DataFrame) -> DataFrame:
         return first_per_key(rows, self.series.instant, self.row_id)

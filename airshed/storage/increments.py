@@ -1,14 +1,16 @@
 """Parquet tables that change a few partitions at a time, and survive a stop at any point.
 
-One process writes a table at a time. A partition is a week, a month or a hash bucket, so the list
-of partitions is small however large the table is.
+One process writes a table at a time. A partition is a day, a week, a month or a hash bucket, and has
+a fixed number of subfolders. So the folders are few however large the table is, and however many
+increments it has taken in.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Collection, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,10 +20,14 @@ from airshed.functions.calendar import month_start, week_start
 from airshed.operators.frames import as_schema, local_frame
 from airshed.storage.lake import Location, timestamp
 
-_INCREMENT = "increment"
 _COPY = "copy"
 _IS_ROW = "_is_row"
-_NUMBER_WIDTH = 10
+
+# A stream replays only its last batch, and older increments change no table if applied again.
+_REMEMBERED_INCREMENTS = 100
+
+# How many appends a partition takes before they are merged into one.
+_PIECES = 8
 
 
 @dataclass(frozen=True)
@@ -31,9 +37,14 @@ class Partitioning:
     name: str
     value: Column
 
+    @classmethod
+    def by_day(cls, time: str) -> Partitioning:
+        """One folder per day, for a feed that is delivered by the hour."""
+        return cls("day_start", F.to_date(time).cast("string"))
+
     @classmethod
     def by_week(cls, time: str) -> Partitioning:
-        """One folder per week, which is about as far as late deliveries reach back."""
+        """One folder per week, for a feed that is delivered by the day."""
         return cls("week_start", week_start(time).cast("string"))
 
     @classmethod
@@ -51,67 +62,6 @@ class Partitioning:
         return {row[0] for row in rows.select(self.value).distinct().collect()}
 
 
-def _checked(increment: str) -> str:
-    """An increment's name is part of paths and patterns, in which other signs have a meaning."""
-    if not re.fullmatch(r"[\w.-]+", increment):
-        raise ValueError(f"name an increment with letters, digits, '.', '_' or '-': {increment!r}")
-    return increment
-
-
-def _replace_folders(rows: DataFrame, table: Location, partition: str, subfolder: str) -> None:
-    """Write rows into their folders. A small partition gets one file and a large one is split."""
-    writer = rows.hint("rebalance", partition).write.partitionBy(partition, subfolder)
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(table.path)
-
-
-def _read_folders(table: Location, folders: Sequence[str], schema: StructType) -> DataFrame:
-    """Scan some folders of a table, without even listing the files of the others."""
-    if not folders:
-        return local_frame(table.spark, schema)
-    reader = table.spark.read.schema(schema).option("basePath", table.path)
-    return reader.parquet(*[(table / folder).path for folder in folders])
-
-
-class Ledger:
-    """An append-only table. Each increment has its own subfolders, so a replay replaces itself."""
-
-    def __init__(
-        self, location: Location, schema: StructType | str, partitioning: Partitioning
-    ) -> None:
-        self.location = location
-        self.schema = as_schema(schema)
-        self.partitioning = partitioning
-
-    def append(self, increment: str, rows: DataFrame) -> set[str]:
-        """Store the rows of an increment, and return the partitions that it has rows in."""
-        name = self.partitioning.name
-        folders = {name: self.partitioning.value, _INCREMENT: F.lit(_checked(increment))}
-        tagged = rows.select(self.schema.names).withColumns(folders)
-        _replace_folders(tagged, self.location, name, _INCREMENT)
-        own = self.location.glob(f"{name}=*/{_INCREMENT}={increment}")
-        return {folder.parent.name.removeprefix(f"{name}=") for folder in own}
-
-    def read(self) -> DataFrame:
-        """All rows."""
-        return self._scan(None).select(self.schema.names)
-
-    def split(self, increment: str, partitions: Collection[str]) -> tuple[DataFrame, DataFrame]:
-        """The rows in some partitions: those of the increment, and those of all others."""
-        rows, is_own = self._scan(partitions), F.col(_INCREMENT) == increment
-        names = self.schema.names
-        return rows.where(is_own).select(names), rows.where(~is_own).select(names)
-
-    def _scan(self, partitions: Collection[str] | None) -> DataFrame:
-        prefix = f"{self.partitioning.name}="
-        folders = [
-            name
-            for name in self.location.names(f"{prefix}*")
-            if partitions is None or name.removeprefix(prefix) in partitions
-        ]
-        tagged = StructType(self.schema.fields[:]).add(_INCREMENT, "string")
-        return _read_folders(self.location, folders, tagged)
-
-
 @dataclass(frozen=True)
 class Staged:
     """New partitions of a table that are written but not yet current: the copy each lies in."""
@@ -121,51 +71,58 @@ class Staged:
 
 
 class Journal:
-    """The record of the increments applied to some ``UpsertTable``s, one small file for each.
+    """The record of the increments applied to some ``UpsertTable``s.
 
-    An entry says which copy of every partition is current. It appears in one step, so an
-    increment changes all its tables at once or, if the job stops before, none of them.
+    An entry says which copy of every partition is current, so an increment changes all its tables
+    at once or, if the job stops before, none of them. Entries take turns in two files; if one is
+    cut short by a stop, the other still holds.
     """
 
     def __init__(self, folder: Location) -> None:
         self._entries = folder / "journal"
 
     def is_applied(self, increment: str) -> bool:
-        """Whether an increment of that name is finished."""
-        return self._newest(_checked(increment)) is not None
+        """Whether one of the latest finished increments has that name."""
+        return increment in self._state()["increments"]
 
     def last_increment(self, prefix: str = "") -> str | None:
         """The last finished increment whose name starts with ``prefix``."""
-        entry = self._newest(f"{prefix}*")
-        return entry.read_json()["increment"] if entry else None
+        names = reversed(self._state()["increments"])
+        return next((name for name in names if name.startswith(prefix)), None)
+
+    def progress(self) -> dict[str, Any]:
+        """What was last recorded about how far the input has been read."""
+        return self._state()["progress"]
 
     def current_copies(self, table: str) -> dict[str, str]:
         """The current copy of each partition of a table."""
         return self._state()["tables"].get(table, {})
 
-    def commit(self, increment: str, changes: Sequence[Staged]) -> None:
+    def commit(self, increment: str, changes: Sequence[Staged], **progress: Any) -> None:
         """Make the staged partitions current, and record the increment as finished."""
         state = self._state()
-        number, tables = state["number"] + 1, state["tables"]
         for change in changes:
-            tables[change.table] = {**tables.get(change.table, {}), **change.copies}
-        entry = {"number": number, "increment": increment, "at": timestamp(), "tables": tables}
-        (self._entries / f"{number:0{_NUMBER_WIDTH}}-{increment}.json").create_json(entry)
+            state["tables"].setdefault(change.table, {}).update(change.copies)
+        state["progress"].update(progress)
+        state["increments"] = [*state["increments"], increment][-_REMEMBERED_INCREMENTS:]
+        state |= {"number": state["number"] + 1, "at": timestamp()}
+        (self._entries / f"{state['number'] % 2}.json").write_json(state)
 
     def _state(self) -> dict:
-        entry = self._newest("*")
-        return entry.read_json() if entry else {"number": 0, "tables": {}}
-
-    def _newest(self, increment_pattern: str) -> Location | None:
-        return self._entries.last(f"{'?' * _NUMBER_WIDTH}-{increment_pattern}.json")
+        entries = [{"number": 0, "increments": [], "progress": {}, "tables": {}}]
+        for file in self._entries.glob("[01].json"):
+            with suppress(ValueError):
+                entries.append(file.read_json())
+        return max(entries, key=lambda entry: entry["number"])
 
 
 class UpsertTable:
-    """A table whose partitions are replaced through a ``Journal``.
+    """A table whose partitions are replaced, or appended to, through a ``Journal``.
 
-    Spark cannot replace a folder in one step, so each partition has two copies. New rows go into
-    the one that is not current, and a commit switches over. Readers never see half an increment,
-    and a frame they hold stays valid while the next increment is applied.
+    Spark cannot replace a folder in one step, so each partition has two sides. New content goes
+    to the side that is not current, and a commit switches over. Readers never see half an
+    increment, and a frame they hold stays valid while the next increment is applied. A copy is
+    named by its side and its last piece: ``a2`` is the subfolders ``a0``, ``a1`` and ``a2``.
     """
 
     def __init__(
@@ -193,21 +150,14 @@ class UpsertTable:
     def stage(self, rows: DataFrame, partitions: Collection[str]) -> Staged:
         """Write ``rows`` as the whole new content of ``partitions``, to be committed."""
         current = self._journal.current_copies(self.location.name)
-        copies = {part: "b" if current.get(part) == "a" else "a" for part in partitions}
-        name = self.partitioning.name
-        placed = rows.select(
-            *self.schema.names, self.partitioning.value.alias(name), F.lit(True).alias(_IS_ROW)
-        )
-        # One blank row each makes Spark also replace a partition that is left without rows.
-        blanks = local_frame(rows.sparkSession, f"{name} string", [{name: part} for part in copies])
-        into_a, into_b = (
-            F.col(name).isin([part for part in copies if copies[part] == copy]) for copy in "ab"
-        )
-        stray = F.raise_error("a row lies outside the partitions being staged")
-        copy = F.when(into_a, "a").when(into_b, "b").otherwise(stray)
-        written = placed.unionByName(blanks, allowMissingColumns=True).withColumn(_COPY, copy)
-        _replace_folders(written, self.location, name, _COPY)
-        return Staged(self.location.name, copies)
+        return self._write(rows, {part: _other_side(current.get(part)) for part in partitions})
+
+    def stage_append(self, rows: DataFrame, partitions: Collection[str]) -> Staged:
+        """Write ``rows`` as a further piece of ``partitions``, merging those that have enough."""
+        current = self._journal.current_copies(self.location.name)
+        copies = {part: _next_piece(current.get(part)) for part in partitions}
+        merged = self.read([part for part, copy in copies.items() if copy.endswith("0")])
+        return self._write(merged.unionByName(rows.select(self.schema.names)), copies)
 
     def stage_upsert(self, changes: DataFrame, keys: Sequence[str]) -> Staged:
         """Stage the partitions that ``changes`` touch, with the changes replacing their keys."""
@@ -215,9 +165,44 @@ class UpsertTable:
         kept = self.read(partitions).join(changes, list(keys), "left_anti")
         return self.stage(kept.unionByName(changes), partitions)
 
-    def _scan(self, copies: Mapping[str, str]) -> DataFrame:
+    def _write(self, rows: DataFrame, copies: Mapping[str, str]) -> Staged:
+        """Replace the last piece of each copy. A small one gets one file and a large one is split."""
         name = self.partitioning.name
-        folders = [f"{name}={part}/{_COPY}={copy}" for part, copy in sorted(copies.items())]
+        placed = rows.select(
+            *self.schema.names, self.partitioning.value.alias(name), F.lit(True).alias(_IS_ROW)
+        )
+        # One blank row each makes Spark also replace a piece that is left without rows.
+        blanks = local_frame(rows.sparkSession, f"{name} string", [{name: part} for part in copies])
+        targets = [
+            F.when(F.col(name).isin([part for part in copies if copies[part] == copy]), copy)
+            for copy in set(copies.values())
+        ]
+        stray = F.raise_error("a row lies outside the partitions being staged").cast("string")
+        written = placed.unionByName(blanks, allowMissingColumns=True)
+        written = written.withColumn(_COPY, F.coalesce(*targets, stray)).hint("rebalance", name)
+        writer = written.write.partitionBy(name, _COPY).option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").parquet(self.location.path)
+        return Staged(self.location.name, copies)
+
+    def _scan(self, copies: Mapping[str, str]) -> DataFrame:
+        """Read some copies, without even listing the files of the others."""
+        if not copies:
+            return local_frame(self.location.spark, self.schema)
+        folders = [
+            (self.location / f"{self.partitioning.name}={part}/{_COPY}={side}{piece}").path
+            for part, (side, last_piece) in sorted(copies.items())
+            for piece in range(int(last_piece) + 1)
+        ]
         marked = StructType(self.schema.fields[:]).add(_IS_ROW, "boolean")
-        rows = _read_folders(self.location, folders, marked)
-        return rows.where(_IS_ROW).select(self.schema.names)
+        reader = self.location.spark.read.schema(marked).option("basePath", self.location.path)
+        return reader.parquet(*folders).where(_IS_ROW).select(self.schema.names)
+
+
+def _other_side(copy: str | None) -> str:
+    return "b0" if copy and copy.startswith("a") else "a0"
+
+
+def _next_piece(copy: str | None) -> str:
+    if copy and int(copy[1]) + 1 < _PIECES:
+        return f"{copy[0]}{int(copy[1]) + 1}"
+    return _other_side(copy)

@@ -1,6 +1,6 @@
 """Structured Streaming jobs over the raw feeds.
 
 Deliveries can be days late and none may be dropped, so no job uses a watermark. What must be
-remembered about past readings lies in Parquet tables by week, of which a batch opens only the
-weeks it touches; state that Spark holds never exceeds a row per sensor.
+remembered about past readings lies in Parquet tables by day or week, of which a batch opens only
+those it touches; state that Spark holds never exceeds a row per sensor.
 """

@@ -12,6 +12,7 @@ from airshed.feeds import SENSOR, SENSOR_SERIES, STATION, STATION_SERIES
 from airshed.functions.calendar import hour_start, in_dry_season
 from airshed.functions.riding import PM25_SMOKE
 from airshed.plans.incremental import Rollup
+from airshed.storage.increments import Partitioning
 from airshed.storage.lake import Lake
 from airshed.streaming.job import StreamJob, in_increments
 
@@ -35,6 +36,7 @@ class HourlyMeans(RollupStream):
     series = SENSOR_SERIES
     row_id = "reading_id"
     period = "hour_start"
+    partition_by = Partitioning.by_day
     schema = (
         "sensor_location string, hour_start timestamp_ntz, n_rows bigint, aqi_mean double, "
         "pm25_mean double"

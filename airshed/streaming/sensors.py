@@ -12,9 +12,9 @@ from airshed.functions import riding
 from airshed.functions.rolling import FROZEN_ROWS, is_frozen
 from airshed.operators.ranking import top_per_key
 from airshed.operators.series import advancing_rows, look_back
-from airshed.storage.increments import Journal, Ledger, Partitioning, UpsertTable
+from airshed.storage.increments import Journal, Partitioning, UpsertTable
 from airshed.storage.lake import Lake
-from airshed.storage.tables import write_table
+from airshed.storage.tables import Workspace
 from airshed.streaming.job import StreamJob, in_increments
 
 
@@ -54,10 +54,11 @@ class CurrentConditions(StreamJob):
 
     def _upsert(self, increment: str, changed: DataFrame) -> None:
         # Spark stores its state as the batch is computed, which must happen even on a replay.
-        changed = write_table(changed, self.folder / "last_batch").rows
-        if not self._journal.is_applied(increment):
-            staged = self._sensors.stage_upsert(changed, ["sensor_location"])
-            self._journal.commit(increment, [staged])
+        with Workspace(self.spark, "batch") as work:
+            changed = work.keep(changed)
+            if not self._journal.is_applied(increment):
+                staged = self._sensors.stage_upsert(changed, ["sensor_location"])
+                self._journal.commit(increment, [staged])
 
     def read(self) -> DataFrame:
         return self._sensors.read()
@@ -77,13 +78,14 @@ class FrozenAlerts(StreamJob):
 
     def __init__(self, lake: Lake) -> None:
         super().__init__(lake)
-        self._alerts = Ledger(
+        self._journal = Journal(self.folder)
+        self._alerts = UpsertTable(
             self.folder / "alerts",
             "sensor_location string, alert_at timestamp_ntz, started_at timestamp_ntz, "
             "reading_id bigint, aqi double",
             Partitioning.by_month("alert_at"),
+            self._journal,
         )
-        self._journal = Journal(self.folder)
         self._open_runs = UpsertTable(
             self.folder / "last_readings",
             "sensor_location string, created_at timestamp_ntz, reading_id bigint, aqi double",
@@ -97,17 +99,21 @@ class FrozenAlerts(StreamJob):
     def _advance(self, increment: str, readings: DataFrame) -> None:
         if self._journal.is_applied(increment):
             return
-        carried = self._open_runs.read().withColumn("is_new", F.lit(False))
+        buckets = self._open_runs.partitioning.touched_by(readings)
+        carried = self._open_runs.read(buckets).withColumn("is_new", F.lit(False))
         both = carried.unionByName(readings.withColumn("is_new", F.lit(True)))
-        advancing = advancing_rows(both, SENSOR_SERIES, "reading_id")
-        accepted = write_table(advancing, self.folder / "last_batch").rows
-
-        marked = look_back(accepted, SENSOR_SERIES, FROZEN_ROWS, _run_marks)
-        alerts = marked.where(F.col("is_new") & F.col("completes_run"))
-        self._alerts.append(increment, alerts.withColumnRenamed("created_at", "alert_at"))
-        latest = top_per_key(accepted, SENSOR_SERIES.keys, [F.desc("created_at")], FROZEN_ROWS)
-        buckets = self._open_runs.partitioning.touched_by(accepted)
-        self._journal.commit(increment, [self._open_runs.stage(latest, buckets)])
+        series = SENSOR_SERIES.measured_on(readings)
+        with Workspace(self.spark, "batch") as work:
+            accepted = work.keep(advancing_rows(both, series, "reading_id"))
+            marked = look_back(accepted, series, FROZEN_ROWS, _run_marks)
+            alerts = marked.where(F.col("is_new") & F.col("completes_run"))
+            alerts = work.keep(alerts.withColumnRenamed("created_at", "alert_at"))
+            latest = top_per_key(accepted, series.keys, [F.desc("created_at")], FROZEN_ROWS)
+            changes = [
+                self._alerts.stage_append(alerts, self._alerts.partitioning.touched_by(alerts)),
+                self._open_runs.stage(latest, buckets),
+            ]
+            self._journal.commit(increment, changes)
 
     def read(self) -> DataFrame:
         return self._alerts.read()

@@ -60,3 +60,21 @@ def test_catching_up_takes_only_what_has_landed_since(spark, lake):
 
     table.apply(last, sheet_frame(spark, [sheet_row(9, at(hours=9))]))
     assert column(table.read(), "n_rows") == [3]
+
+
+def test_a_row_that_turns_up_after_its_delivery_is_still_taken_in(spark, lake):
+    rows = [sheet_row(1, site="a"), sheet_row(2, site="b"), sheet_row(3, site="c", landed_at=at())]
+    table = StationDays(lake)
+    table.catch_up(sheet_frame(spark, rows[:1]))
+    table.catch_up(sheet_frame(spark, rows))
+    assert column(table.read(), "site", "site") == ["a", "b", "c"]
+    assert table.catch_up(sheet_frame(spark, rows)) == []
+
+
+def test_an_hourly_delivery_rewrites_only_its_day(spark, lake):
+    table = SensorSilver(lake)
+    table.apply("days", poll_frame(spark, [poll(n, at(hours=n)) for n in range(100)]))
+    files = set(table.read().inputFiles())
+    table.apply("hour", poll_frame(spark, [poll(100, at(hours=100))]))
+    (rewritten,) = set(table.read().inputFiles()) - files
+    assert "=2024-01-05/" in rewritten

@@ -12,8 +12,8 @@ import pytest
 from pyspark.errors import PySparkException
 
 from airshed.session import SHARED_FOLDER_SETTING, shared_folder, side_by_side
-from airshed.storage import documents, tables
-from airshed.storage.increments import Journal, Ledger, Partitioning, UpsertTable
+from airshed.storage import documents, increments, tables
+from airshed.storage.increments import Journal, Partitioning, UpsertTable
 from airshed.storage.lake import Location
 from tests.helpers import assert_same_table, at, column, frame
 
@@ -131,17 +131,30 @@ class TestIncrements:
         assert (journal.last_increment(), journal.last_increment("other")) == ("part-1", None)
         assert not journal.is_applied("1")
 
-    def test_a_name_that_would_act_as_a_pattern_is_refused(self, journal):
+    def test_a_name_is_no_pattern(self, journal):
         journal.commit("first", [])
-        with pytest.raises(ValueError, match="name an increment"):
-            journal.is_applied("f*")
-
-    def test_a_replayed_increment_replaces_itself_in_a_ledger(self, spark, lake):
-        ledger = Ledger(lake.live / "ledger", SCHEMA, Partitioning.by_week("time"))
-        for increment, row_id in [("01", 1), ("1", 2), ("1", 3)]:
-            weeks = ledger.append(increment, frame(spark, SCHEMA, [(row_id, at(days=3), None)]))
-        own, others = ledger.split("1", weeks)
-        assert (weeks, column(own, "id"), column(others, "id")) == ({"2024-01-01"}, [3], [1])
+        assert not journal.is_applied("f*")
+
+    def test_an_entry_cut_short_leaves_the_one_before_in_force(self, lake, journal):
+        journal.commit("first", [])
+        # Deliberately broken, as if the job had died while writing.
+        Path(lake.live.path, "journal", "0.json").write_text('{"number": 2, "incre')
+        assert journal.last_increment() == "first"
+
+    def test_a_replayed_append_replaces_its_abandoned_attempt(self, spark, table, journal):
+        for row_id in (8, 9):
+            staged = table.stage_append(frame(spark, SCHEMA, [(row_id, at(), None)]), ["2024-01-01"])
+        journal.commit("second", [staged])
+        assert column(table.read(), "id", "id") == [1, 2, 3, 9]
+
+    def test_folders_and_journal_do_not_grow_with_the_appends(self, spark, lake, table, journal):
+        with mock.patch.object(increments, "_PIECES", 2):
+            for row_id in range(4, 10):
+                rows = frame(spark, SCHEMA, [(row_id, at(), None)])
+                journal.commit(str(row_id), [table.stage_append(rows, ["2024-01-01"])])
+        assert column(table.read(), "id", "id") == list(range(1, 10))
+        assert len(table.location.glob("week_start=2024-01-01/*")) == 4
+        assert len((lake.live / "journal").names()) == 2
 
 
 class TestSession:

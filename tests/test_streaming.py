@@ -83,6 +83,15 @@ def test_a_run_carries_across_batches_and_alerts_once(lake, tmp_path):
         assert alerts.collect() == ([("s", at(days=5), at(), 50, 10)] if number else [])
 
 
+def test_a_batch_leaves_the_state_of_other_sensors_alone(lake, tmp_path):
+    batches = [[poll(n, sensor=f"sensor {n}") for n in range(30)], [poll(99, at(hours=1), "sensor 0")]]
+    for number, batch in enumerate(batches):
+        write_rows(tmp_path / "inbox" / f"{number}.parquet", SENSOR_READINGS, batch)
+        FrozenAlerts(lake).drain(str(tmp_path / "inbox"))
+    state = FrozenAlerts(lake).folder / "last_readings"
+    assert len(state.glob("*/copy=a0")) > 8 and len(state.glob("*/copy=b0")) == 1
+
+
 def test_an_alert_is_withdrawn_when_an_earlier_copy_turns_up(lake, tmp_path):
     august = at(days=220)
     for row_id, pm25, alerts in [(2, 80, [80]), (3, 5, [80]), (1, 25, [])]:
