@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Mapping
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airshed.feeds import FEEDS
 from airshed.operators.ranking import first_per_key
 from airshed.session import side_by_side
-from airshed.sources.inputs import DEFAULT_SITE, existing_paths, read_loose_files
+from airshed.sources import text_files
+from airshed.sources.inputs import DEFAULT_SITE, existing_paths
 from airshed.sources.tables import FEED_TABLES, LANDED_FILES
 from airshed.storage.increments import Journal, Partitioning, UpsertTable
 from airshed.storage.lake import Lake, Location, new_run_id, timestamp
-from airshed.storage.raw_files import fetch_files, safe_name, store_files
+from airshed.storage.raw_files import safe_name, store_files, uri_below
 
 MANIFEST_SCHEMA = (
     "file_id bigint, feed string, site string, partition_date date, file_name string, "
@@ -23,9 +26,7 @@ MANIFEST_SCHEMA = (
 )
 
 # Deliveries that agree in these replace each other.
-_SLOT = ["file_name", "partition_date", "feed"]
-
-_BYTES_PER_TASK = 128 * 1024 * 1024
+_SLOT = ["file_name", "partition_date", "site", "feed"]
 
 _LISTING_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -49,15 +50,13 @@ class BronzeFiles:
         """One row per stored file: origin, destination, times, size and checksum."""
         return self._manifest.read()
 
-    def with_text(self, entries: DataFrame) -> DataFrame:
-        """Add the stored ``file_text`` to rows of the manifest, opening no other file.
+    def finished(self) -> DataFrame:
+        """The manifest's ``.csv`` files of known feeds: those that later stages try to read."""
+        return self.manifest().where(F.col("feed").isin(*FEEDS) & F.col("file_name").endswith(".csv"))
 
-        The entries are tiny, so tasks are sized by the bytes of the files behind them.
-        """
-        n_bytes = entries.agg(F.sum("size_bytes")).first()[0] or 0
-        tasks = max(n_bytes // _BYTES_PER_TASK, self._spark.sparkContext.defaultParallelism)
-        fetched = fetch_files(entries.repartition(tasks, "file_id"), self.root)
-        return fetched.withColumn("file_text", F.col("content").cast("string")).drop("content")
+    def located(self, entries: DataFrame) -> DataFrame:
+        """Add to rows of the manifest the ``uri`` by which ``text_files`` reads them."""
+        return entries.withColumn("uri", uri_below(self.root, "bronze_path"))
 
     def ingest(
         self,
@@ -84,13 +83,16 @@ class BronzeFiles:
                 files = self._spark.read.schema(LANDED_FILES.schema).parquet(path)
             else:
                 last_id = self.manifest().agg(F.max("file_id")).first()[0] or 0
-                files = read_loose_files(self._spark, name, path, site, first_id=last_id + 1)
+                files = text_files.list_files(self._spark, name, path, site, first_id=last_id + 1)
             report["landed"][name] = self.land(files, path, f"{run_id}-{name}")
         (self.reports / f"{run_id}.json").write_json(report)
         return report
 
     def land(self, deliveries: DataFrame, origin: str, landing: str) -> dict:
-        """Store each delivery that no higher ``file_id`` replaces, now or from an earlier run."""
+        """Store each delivery that no higher ``file_id`` replaces, now or from an earlier run.
+
+        A delivery has its ``file_text``, or the ``uri`` of a file, which may be of any size.
+        """
         dated = deliveries.withColumn("partition_date", F.to_date("landed_at"))
         stored = self._manifest.read(self._manifest.partitioning.touched_by(dated))
         current = (
@@ -102,6 +104,7 @@ class BronzeFiles:
 
         listing = self.reports / landing
         written = store_files(_describe(current, origin), self.root)
+        written = written.withColumn("size_kb", F.bround(F.col("size_bytes") / 1024, 1))
         written.write.mode("overwrite").options(**_LISTING_OPTIONS).json(listing.path)
         landed = self._spark.read.options(**_LISTING_OPTIONS).json(listing.path, MANIFEST_SCHEMA)
         self._journal.commit(landing, [self._manifest.stage_upsert(landed, _SLOT)])
@@ -111,22 +114,17 @@ class BronzeFiles:
 
 
 def _describe(deliveries: DataFrame, origin: str) -> DataFrame:
-    """The manifest's columns and the binary ``content`` of each delivery."""
-    content = F.col("file_text").cast("binary")
+    """Add where each delivery came from and where it goes, and turn its text into ``content``."""
     path = F.format_string(
-        "feed=%s/partition_date=%s/%s",
+        "feed=%s/partition_date=%s/site=%s/%s",
         safe_name("feed"),
         F.col("partition_date").cast("string"),
+        safe_name("site"),
         safe_name("file_name"),
     )
-    details = {
-        "size_bytes": F.length(content).cast("bigint"),
-        "size_kb": F.bround(F.length(content) / 1024, 1),
-        "md5": F.md5(content),
-        "origin": F.lit(origin),
-        "bronze_path": path,
-        "content": content,
-    }
+    details = {"origin": F.lit(origin), "bronze_path": path}
+    if "file_text" in deliveries.columns:
+        details["content"] = F.col("file_text").cast("binary")
     return deliveries.withColumns(details).drop("file_text")
 
 
@@ -140,23 +138,42 @@ def _rows_folder(lake: Lake, feed: str) -> Location:
     return lake.bronze / "rows" / f"feed={feed}"
 
 
-def land_rows(lake: Lake, feed: str, rows: DataFrame) -> None:
-    """Store raw rows. The landing dates they cover are replaced whole; other dates stay."""
-    writer = by_landing_date(rows).write.mode("overwrite").partitionBy("partition_date")
-    writer.option("partitionOverwriteMode", "dynamic").parquet(_rows_folder(lake, feed).path)
+def streamed_folder(lake: Lake, feed: str) -> Location:
+    """Where the landing stream of a feed appends its rows."""
+    return lake.bronze / "streamed" / f"feed={feed}"
 
 
-def landed_feeds(lake: Lake) -> list[str]:
-    """The feeds whose rows have been landed."""
-    return [feed for feed in FEED_TABLES if _rows_folder(lake, feed).exists()]
+def land_rows(lake: Lake, feed: str, rows: DataFrame, source: str) -> None:
+    """Store raw rows. They replace only what the same ``source`` landed on the same dates."""
+    own_folder = F.lit(f"s{hashlib.sha256(source.encode()).hexdigest()[:16]}")
+    writer = by_landing_date(rows.withColumn("source", own_folder)).write.mode("overwrite")
+    writer = writer.partitionBy("partition_date", "source")
+    writer.option("partitionOverwriteMode", "dynamic").parquet(_rows_folder(lake, feed).path)
 
 
-def landed_rows(lake: Lake) -> dict[str, DataFrame]:
-    """All landed raw rows, by feed."""
+class Holdings:
+    """All that Bronze holds at one moment: landed in batch, streamed, or delivered as files.
 
-    def scan(feed: str) -> DataFrame:
-        schema = FEED_TABLES[feed].schema
-        rows = lake.spark.read.schema(schema).parquet(_rows_folder(lake, feed).path)
-        return rows.select(schema.names)
+    ``rows`` has the raw rows of each feed that has landed in any of these ways. ``pieces`` are those
+    of the finished files, or None if there are none.
+    """
 
-    return side_by_side(lake.spark, {feed: partial(scan, feed) for feed in landed_feeds(lake)})
+    def __init__(self, lake: Lake) -> None:
+        self._lake = lake
+        files = BronzeFiles(lake)
+        finished = files.located(files.finished())
+        self._feeds_in_files = {feed for (feed,) in finished.select("feed").distinct().collect()}
+        self.pieces = text_files.cut_into_pieces(finished) if self._feeds_in_files else None
+        found = side_by_side(lake.spark, {feed: partial(self._parts, feed) for feed in FEEDS})
+        self.rows = {feed: reduce(DataFrame.union, parts) for feed, parts in found.items() if parts}
+
+    def _parts(self, feed: str) -> list[DataFrame]:
+        schema = FEED_TABLES[feed].schema
+        parts = [
+            self._lake.spark.read.schema(schema).parquet(folder.path).select(schema.names)
+            for folder in (_rows_folder(self._lake, feed), streamed_folder(self._lake, feed))
+            if folder.exists()
+        ]
+        if feed in self._feeds_in_files:
+            parts.append(text_files.read_pieces(feed, self.pieces))
+        return parts

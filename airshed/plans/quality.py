@@ -82,7 +82,8 @@ def _inspect(
 def gate_silver(lake: Lake, fmt: str = "parquet", feeds: Collection[str] = FEEDS) -> Inspection:
     """Hold the stored Silver tables of ``feeds`` to the standing rules; a missing table fails."""
     rules = [rule for rule in STANDING_RULES if rule.feed in feeds]
-    return _inspect(available_silver(lake, fmt), rules, lake.quality / "gate")
+    tables = {feed: stored.rows for feed, stored in available_silver(lake, fmt).items()}
+    return _inspect(tables, rules, lake.quality / "gate")
 
 
 def read_rules(rule_table: DataFrame) -> Iterator[Expectation]:

@@ -1,9 +1,9 @@
-"""Silver: the clean, featured table of each feed, from raw rows or from the newest Bronze files."""
+"""Silver: the clean, featured table of each feed, from given raw rows or from Bronze."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import replace
 from functools import partial, reduce
 
@@ -12,27 +12,33 @@ from pyspark.sql import functions as F
 
 from airshed.cleaning.sensors import add_sensor_features, clean_polls
 from airshed.cleaning.stations import add_station_features, clean_main_station
-from airshed.feeds import FEEDS, SENSOR, SENSOR_SERIES, STATION
+from airshed.feeds import FEEDS, SENSOR, SENSOR_SERIES
 from airshed.functions.numeric import percent
+from airshed.operators.frames import local_frame
 from airshed.operators.ranking import first_per_key
-from airshed.plans.bronze import BronzeFiles
+from airshed.operators.series import Series
+from airshed.plans.bronze import BronzeFiles, Holdings
 from airshed.session import side_by_side
-from airshed.sources import sensor_files, sheet_files
-from airshed.sources.inputs import DEFAULT_SITE, read_loose_files
-from airshed.sources.lines import count_data_lines
+from airshed.sources import text_files
+from airshed.sources.inputs import DEFAULT_SITE
 from airshed.storage.lake import Lake, timestamp
-from airshed.storage.tables import StoredTable, find_table, load_table, materialise, write_table
+from airshed.storage.raw_files import fetch_pieces
+from airshed.storage.tables import StoredTable, find_table, load_table, write_table
 
 log = logging.getLogger(__name__)
 
 # When each site's file is cleaned alone, sensors of the same name at two sites stay apart.
 _SENSOR_WITHIN_SITE = replace(SENSOR_SERIES, keys=("site", "sensor_location"))
 
+_YIELDS = (
+    "uri string, accepted boolean, n_raw bigint, n_kept bigint, n_frozen bigint, pm25_mean double"
+)
 
-def refine(feed: str, raw: DataFrame) -> DataFrame:
+
+def refine(feed: str, raw: DataFrame, sensors: Series = SENSOR_SERIES) -> DataFrame:
     """The Silver rows of a feed's raw rows."""
     if feed == SENSOR:
-        return add_sensor_features(clean_polls(raw))
+        return add_sensor_features(clean_polls(raw, sensors), sensors)
     return add_station_features(clean_main_station(raw))
 
 
@@ -41,72 +47,107 @@ def load_silver(lake: Lake, feed: str, fmt: str = "parquet") -> StoredTable:
     return load_table(lake.silver / feed, fmt)
 
 
-def available_silver(lake: Lake, fmt: str = "parquet") -> dict[str, DataFrame]:
-    """The rows of the Silver tables that exist, by feed, with a warning for each other."""
+def available_silver(lake: Lake, fmt: str = "parquet") -> dict[str, StoredTable]:
+    """The Silver tables that exist, by feed, with a warning for each other."""
     tables = {}
     for feed in FEEDS:
         if stored := find_table(lake.silver / feed, fmt):
-            tables[feed] = stored.rows
+            tables[feed] = stored
         else:
             log.warning("there is no %s Silver table under %s", feed, lake.silver.path)
     return tables
 
 
-def _store(lake: Lake, feed: str, rows: DataFrame, n_raw: int, fmt: str) -> dict:
-    stored = write_table(rows, lake.silver / feed, fmt, partition_by=["year"])
-    n_clean = stored.rows.count()
-    report = {
-        "run_at": timestamp(),
-        "n_raw": n_raw,
-        "n_clean": n_clean,
-        "pct_kept": round(100 * n_clean / n_raw, 1) if n_raw else None,
-        "columns": rows.columns,
-        "output": stored.location.path,
-    }
-    (lake.silver / f"{feed}_report.json").write_json(report)
-    return report
-
-
-def build_silver(lake: Lake, raw: Mapping[str, DataFrame], fmt: str = "parquet") -> dict[str, dict]:
+def build_silver(
+    lake: Lake, raw: Mapping[str, DataFrame], fmt: str = "parquet", sensors: Series = SENSOR_SERIES
+) -> dict[str, dict]:
     """Replace the Silver table of each given feed, and write and return a report on each."""
 
     def build(feed: str) -> dict:
-        return _store(lake, feed, refine(feed, raw[feed]), raw[feed].count(), fmt)
+        def store() -> StoredTable:
+            rows = refine(feed, raw[feed], sensors)
+            return write_table(rows, lake.silver / feed, fmt, partition_by=["year"])
+
+        stored, n_raw = side_by_side(lake.spark, {"store": store, "count": raw[feed].count}).values()
+        report = {
+            "run_at": timestamp(),
+            "n_raw": n_raw,
+            "n_clean": stored.n_rows,
+            "pct_kept": round(100 * stored.n_rows / n_raw, 1) if n_raw else None,
+            "columns": stored.rows.columns,
+            "output": stored.location.path,
+        }
+        (lake.silver / f"{feed}_report.json").write_json(report)
+        return report
 
     return side_by_side(lake.spark, {feed: partial(build, feed) for feed in raw})
 
 
+def _yields(lake: Lake, pieces: DataFrame, feeds: Iterable[str], fmt: str) -> DataFrame:
+    """Per file, in the columns of ``_YIELDS``: its lines, and what stored Silver has of them."""
+    traced = [
+        load_silver(lake, feed, fmt).rows.select(
+            text_files.piece_of(feed).alias("piece_no"), "sensor_frozen", "pm25"
+        )
+        for feed in feeds
+    ]
+    partials = {
+        "n_kept": F.count("*"),
+        "n_frozen": F.sum("sensor_frozen"),
+        "n_pm25": F.count("pm25"),
+        "pm25_sum": F.sum("pm25"),
+    }
+    by_piece = reduce(DataFrame.union, traced).groupBy("piece_no")
+    kept = by_piece.agg(*[figure.alias(name) for name, figure in partials.items()])
+    sums = [F.when(F.col("accepted"), F.zeroifnull(F.sum(name))).alias(name) for name in partials]
+    return (
+        text_files.judge(fetch_pieces(pieces))
+        .drop("file_text")
+        .join(kept, "piece_no", "left")
+        .groupBy("uri", "accepted")
+        .agg(F.sum("n_raw").alias("n_raw"), *sums)
+        .withColumn("pm25_mean", F.try_divide("pm25_sum", "n_pm25"))
+        .drop("pm25_sum", "n_pm25")
+    )
+
+
+def build_silver_from_bronze(lake: Lake, fmt: str = "parquet") -> dict[str, dict]:
+    """``build_silver`` from all that Bronze holds, also storing the ``file_lineage``."""
+    held, files = Holdings(lake), BronzeFiles(lake)
+    reports = build_silver(lake, held.rows, fmt)
+    if held.pieces is None:
+        yields = local_frame(lake.spark, _YIELDS)
+    else:
+        yields = _yields(lake, held.pieces, reports, fmt)
+    accepted = F.col("accepted")
+    outcome = F.when(accepted, "loaded").when(~accepted, "refused").otherwise("skipped")
+    traced = files.located(files.manifest()).join(yields, "uri", "left")
+    described = ["file_id", "feed", "site", "file_name", "size_bytes", "md5"]
+    lineage = traced.select(*described, outcome.alias("outcome"), *yields.columns[2:])
+    write_table(lineage, lake.silver / "file_lineage")
+    return reports
+
+
+def file_lineage(lake: Lake) -> DataFrame:
+    """Per Bronze file: whether it was loaded, refused or skipped, and what it gave to Silver."""
+    return load_table(lake.silver / "file_lineage").rows
+
+
 def newest_files(
     lake: Lake, overrides: Mapping[str, str | None] | None = None, site: str = DEFAULT_SITE
 ) -> DataFrame:
-    """Each site's last written ``.csv`` file per feed in Bronze, with its text.
+    """Each site's last written ``.csv`` file per feed in Bronze, as a listing for ``text_files``.
 
     A path in ``overrides`` takes the place of that feed's file for ``site``.
     """
-    spark, bronze = lake.spark, BronzeFiles(lake)
-    columns = ["feed", "site", "file_id", "file_text"]
-
-    def newest(files: DataFrame) -> DataFrame:
-        return first_per_key(files, ["site", "feed"], F.desc("modified_at"), F.desc("file_id"))
-
+    bronze = BronzeFiles(lake)
     given = {feed: path for feed, path in (overrides or {}).items() if path}
     is_overridden = F.col("feed").isin(list(given)) & (F.col("site") == site)
-    is_finished = F.col("feed").isin(*FEEDS) & F.col("file_name").endswith(".csv")
-    entries = newest(bronze.manifest().where(is_finished & ~is_overridden))
-    chosen = [bronze.with_text(entries)]
-    chosen += [newest(read_loose_files(spark, feed, path, site)) for feed, path in given.items()]
-    return reduce(DataFrame.unionByName, [files.select(columns) for files in chosen])
-
-
-def _refine_files(feed: str, files: DataFrame) -> DataFrame:
-    """The Silver rows of one file per site. A row's id is its line in that file."""
-    if feed == SENSOR:
-        polls = sensor_files.read_polls(files).select(
-            F.col("line_no").cast("bigint").alias("reading_id"), "site", *sensor_files.FILE_COLUMNS
-        )
-        return add_sensor_features(clean_polls(polls, _SENSOR_WITHIN_SITE), _SENSOR_WITHIN_SITE)
-    sheets = sheet_files.read_sheet_rows(files)
-    return refine(STATION, sheets.withColumn("sheet_row_id", F.col("line_no").cast("bigint")))
+    listings = [bronze.located(bronze.finished().where(~is_overridden))]
+    listings += [text_files.list_files(lake.spark, *source, site) for source in given.items()]
+    columns = ["feed", "site", "file_id", "landed_at", "modified_at", "uri", "size_bytes"]
+    files = reduce(DataFrame.union, [listing.select(columns) for listing in listings])
+    return first_per_key(files, ["site", "feed"], F.desc("modified_at"), F.desc("file_id"))
 
 
 def build_silver_from_files(lake: Lake, files: DataFrame, fmt: str = "parquet") -> DataFrame:
@@ -114,30 +155,16 @@ def build_silver_from_files(lake: Lake, files: DataFrame, fmt: str = "parquet")
 
     Stores and returns, per file, whether it was accepted and how many of its lines were kept.
     """
-    is_sensor = F.col("feed") == SENSOR
-    accepted = F.when(is_sensor, F.col("accepted")).otherwise(sheet_files.has_time_column())
-    n_lines = F.when(is_sensor, count_data_lines(sensor_files.HEADER_LINE)).otherwise(
-        count_data_lines(sheet_files.HEADER_LINE)
-    )
-    judged = (
-        sensor_files.check_headers(files)
-        .select(*files.columns, accepted.alias("accepted"))
-        .withColumn("n_raw", F.when(F.col("accepted"), n_lines))
-    )
-    judged = materialise(judged, "newest-files")
-
-    def build(feed: str) -> DataFrame:
-        own = judged.where(F.col("feed") == feed)
-        n_raw = own.agg(F.sum("n_raw")).first()[0] or 0
-        _store(lake, feed, _refine_files(feed, own.select(files.columns)), n_raw, fmt)
-        by_site = load_silver(lake, feed, fmt).rows.groupBy(F.lit(feed).alias("feed"), "site")
-        return by_site.agg(F.count("*").alias("n_clean"))
-
-    kept = side_by_side(lake.spark, {feed: partial(build, feed) for feed in FEEDS})
-    yields = (
-        judged.drop("file_text")
-        .join(kept[SENSOR].unionByName(kept[STATION]), ["feed", "site"], "left")
-        .withColumn("n_clean", F.when(F.col("accepted"), F.coalesce("n_clean", F.lit(0))))
-        .withColumn("pct_kept", F.bround(percent("n_clean", "n_raw"), 1))
+    pieces = text_files.cut_into_pieces(files)
+    raw = {feed: text_files.read_pieces(feed, pieces) for feed in FEEDS}
+    build_silver(lake, raw, fmt, _SENSOR_WITHIN_SITE)
+    report = files.join(_yields(lake, pieces, FEEDS, fmt), "uri").select(
+        "feed",
+        "site",
+        "file_id",
+        "accepted",
+        "n_raw",
+        F.col("n_kept").alias("n_clean"),
+        F.bround(percent("n_kept", "n_raw"), 1).alias("pct_kept"),
     )
-    return write_table(yields, lake.silver / "file_report").rows
+    return write_table(report, lake.silver / "file_report").rows

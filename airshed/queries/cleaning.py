@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from airshed.cleaning import accounting, sensors, stations
 from airshed.feeds import SENSOR, STATION
 from airshed.operators.frames import use_all_cores
+from airshed.operators.ranking import with_total_before
 from airshed.queries.inputs import clean_hours, clean_readings, light_hours, light_readings
-from airshed.sources import sensor_files, sheet_files
+from airshed.sources import sensor_files, sheet_files, text_files
 from airshed.sources.tables import LANDED_FILES, SENSOR_READINGS, STATION_SHEETS
 
 
@@ -37,9 +38,13 @@ def sheet_export_read(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sheet_export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line of the delivered station sheets as a raw sheet row, ready for either cleaner."""
-    files = _files(spark, data_dir, STATION).select("file_id", "site", "file_text")
-    return sheet_files.read_sheet_rows(files)
+    """Every line of the delivered station sheets as a raw sheet row, ready for either cleaner.
+
+    ``sheet_row_id`` rises with ``file_id`` and ``line_no``, so the earlier file wins among repeats.
+    """
+    files = _files(spark, data_dir, STATION)
+    numbers = with_total_before(files.select("file_id"), [F.col("file_id")], F.lit(1), "piece_no")
+    return text_files.raw_rows(STATION, files.join(numbers, "file_id"), "file_id", "line_no")
 
 
 def sensor_light_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,6 +78,11 @@ def station_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_hours(spark, data_dir)
 
 
+def station_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean station hours with missing measures interpolated in time, and each filled one named."""
+    return stations.fill_gaps(clean_hours(spark, data_dir))
+
+
 def sheet_wide_to_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sheet row as one row per station, with voided cells blanked and the rest clipped."""
     return stations.stack_stations(STATION_SHEETS.read(spark, data_dir))

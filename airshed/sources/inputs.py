@@ -1,19 +1,20 @@
-"""Inputs named by path: a raw feed as Parquet or as a text export, and loose files to be landed."""
+"""Inputs named by path: a raw feed as Parquet or as text exports."""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.feeds import SENSOR, SENSOR_NUMBERS, SENSOR_REQUIRED, STATION, STATUS_OK
 from airshed.functions.parsing import parse_number
-from airshed.operators.frames import conform, require_columns
-from airshed.sources import sheet_files
-from airshed.sources.tables import FEED_TABLES, LANDED_FILES
+from airshed.operators.frames import MissingColumnsError, conform, require_columns
+from airshed.sources import sensor_files, text_files
+from airshed.sources.tables import FEED_TABLES
 from airshed.storage.lake import Location
+from airshed.storage.raw_files import fetch_pieces
 
 log = logging.getLogger(__name__)
 
@@ -22,12 +23,6 @@ DEFAULT_SITE = "default"
 _REQUIRED = {SENSOR: SENSOR_REQUIRED, STATION: ["sheet_time"]}
 
 
-def _written_at() -> Column:
-    """When a scanned row's file was last written, in UTC."""
-    local = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
-    return F.convert_timezone(None, F.lit("UTC"), local)
-
-
 def existing_paths(spark: SparkSession, paths: Mapping[str, str | None]) -> dict[str, str]:
     """The given sources that exist. A missing one is skipped with a warning."""
     found = {}
@@ -39,54 +34,40 @@ def existing_paths(spark: SparkSession, paths: Mapping[str, str | None]) -> dict
     return found
 
 
-def read_loose_files(
-    spark: SparkSession, feed: str, path: str, site: str = DEFAULT_SITE, first_id: int = 0
-) -> DataFrame:
-    """The files at a path as deliveries of a site, with ids that rise in the order of writing."""
-    files = (
-        spark.read.format("binaryFile")
-        .load(path)
-        .select(
-            F.lit(feed).alias("feed"),
-            F.lit(site).alias("site"),
-            F.substring_index("path", "/", -1).alias("file_name"),
-            _written_at().alias("modified_at"),
-            _written_at().alias("landed_at"),
-            F.col("content").cast("string").alias("file_text"),
-        )
-        .orderBy("modified_at", "file_name")
-        .withColumn("file_id", F.monotonically_increasing_id() + first_id)
-    )
-    return files.select(LANDED_FILES.schema.names)
-
-
-def _read_sensor_export(spark: SparkSession, path: str) -> DataFrame:
-    """A CSV export of any size, split among tasks. Several files must share their header."""
-    return spark.read.csv(path, header=True, escape='"', enforceSchema=False)
+def text_exports(spark: SparkSession, path: str) -> str | None:
+    """The pattern of the text files that a path names, or that its folder holds; else None."""
+    if path.lower().endswith(".csv"):
+        return path
+    inside = Location(spark, path) / "*.csv"
+    return inside.path if inside.exists() else None
 
 
-def _read_sheet_exports(spark: SparkSession, path: str, site: str) -> DataFrame:
-    return sheet_files.read_sheet_rows(read_loose_files(spark, STATION, path, site))
+def _read_exports(spark: SparkSession, feed: str, pattern: str, site: str) -> DataFrame:
+    pieces = text_files.cut_into_pieces(text_files.list_files(spark, feed, pattern, site))
+    if feed == SENSOR:
+        without_lines = pieces.where(F.col("start") == 0).withColumn("end", F.col("start"))
+        headers = sensor_files.check_headers(fetch_pieces(without_lines))
+        if refused := headers.where(~F.col("accepted")).orderBy("file_id").first():
+            missing = ", ".join(refused["missing_required"])
+            raise MissingColumnsError(f"{refused['file_name']} lacks mandatory columns: {missing}")
+    return text_files.read_pieces(feed, pieces)
 
 
 def read_feed(spark: SparkSession, feed: str, path: str, site: str = DEFAULT_SITE) -> DataFrame:
-    """The raw rows of a feed in its table's schema, from text (``*.csv``) or else from Parquet.
+    """The raw rows of a feed in its table's schema, from ``text_exports`` or else from Parquet.
 
-    Fails, naming them, if mandatory columns are absent. Absent measures are null. Rows that do not
-    say so themselves belong to ``site``, arrived in the order of their file and landed when it was
-    written.
+    Fails, naming them, if mandatory columns are absent. Absent measures are null. Rows of text, and
+    others that do not say so themselves, belong to ``site``, arrived in the order of their files
+    and landed when these were written.
     """
-    if not path.lower().endswith(".csv"):
-        rows = spark.read.parquet(path)
-    elif feed == SENSOR:
-        rows = _read_sensor_export(spark, path)
-    else:
-        rows = _read_sheet_exports(spark, path, site)
+    if pattern := text_exports(spark, path):
+        return _read_exports(spark, feed, pattern, site)
+    rows = spark.read.parquet(path)
     require_columns(rows, _REQUIRED[feed])
 
     schema = FEED_TABLES[feed].schema
     defaults = {
-        "landed_at": _written_at(),
+        "landed_at": text_files.written_at(),
         "site": F.lit(site),
         "a_pm25_status": F.lit(STATUS_OK),
         schema.names[0]: F.monotonically_increasing_id(),

@@ -1,29 +1,39 @@
-"""Whole files, byte for byte, written and fetched by the executors.
+"""Files of any size, copied byte for byte and read in pieces by the executors.
 
-Spark has no sink for named files, and its ``binaryFile`` source lists a whole tree to open a few,
-so tasks reach the files through Arrow's file systems (local, HDFS, S3, GCS, Azure). The task
-functions are closures that use nothing of this package, so executors need not have it installed.
+Spark has no sink for named files, its ``binaryFile`` source holds a whole file in one row, and its
+CSV source gives all files one header. So tasks reach the files through Arrow's file systems (local,
+HDFS, S3, GCS, Azure).
 """
 
 from __future__ import annotations
 
+import hashlib
+import io
 import os
 import posixpath
 import re
+import sys
 import uuid
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC
+from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from airshed.storage.lake import Location
 
+# Task functions travel with the job, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _PLAIN_NAME = r"\A[^%._/\\:\p{Cntrl}][^/\\:\p{Cntrl}]*\z"
 _MAX_NAME_BYTES = 200
+_BUFFER_BYTES = 1 << 20
+_OVERLAPPED_WRITES = 8
 
 
 def safe_name(name: str) -> Column:
@@ -34,50 +44,110 @@ def safe_name(name: str) -> Column:
 
 def arrow_uri(root: Location) -> str:
     """The address under which Arrow's file systems know a location."""
-    return re.sub(r"^s3[an]:", "s3:", root.uri())
+    return _for_arrow(root.uri())
+
+
+def uri_below(root: Location, path: str) -> Column:
+    """The address of the file whose path from ``root`` is in a column."""
+    escaped = F.replace(F.url_encode(path), F.lit("+"), F.lit("%20"))
+    return F.concat(F.lit(f"{root.uri()}/"), escaped)
+
+
+def _for_arrow(uri: str) -> str:
+    return re.sub(r"^s3[an]:", "s3:", uri)
+
+
+class _Files:
+    """A task's connections, one per store, and the folders that it has made."""
+
+    def __init__(self) -> None:
+        self._stores: dict[str, tuple[fs.FileSystem, str]] = {}
+        self._folders: set[str] = set()
+
+    def locate(self, uri: str) -> tuple[fs.FileSystem, str]:
+        scheme, authority, path, *_ = urlsplit(_for_arrow(uri))
+        store = f"{scheme}://{authority}/"
+        if store not in self._stores:
+            self._stores[store] = fs.FileSystem.from_uri(store)
+        system, top = self._stores[store]
+        return system, top.rstrip("/") + unquote(path)
+
+    def open(self, uri: str) -> pa.NativeFile:
+        system, path = self.locate(uri)
+        return system.open_input_file(path)
+
+    def store(self, root: str, file: dict) -> tuple[int, str]:
+        system, folder = self.locate(root)
+        target = draft = posixpath.join(folder, file["bronze_path"])
+        if has_folders := system.type_name in ("local", "hdfs"):
+            parent = posixpath.dirname(target)
+            draft = posixpath.join(parent, f".{uuid.uuid4().hex}")
+            if parent not in self._folders:
+                system.create_dir(parent)
+                self._folders.add(parent)
+        size, checksum = 0, hashlib.md5(usedforsecurity=False)
+        source = self.open(file["uri"]) if "uri" in file else io.BytesIO(file["content"])
+        with source, system.open_output_stream(draft, compression=None) as stream:
+            while chunk := source.read(_BUFFER_BYTES):
+                size += stream.write(chunk)
+                checksum.update(chunk)
+        if system.type_name == "local":
+            seconds = file["modified_at"].replace(tzinfo=UTC).timestamp()
+            os.utime(draft, (seconds, seconds))
+        if has_folders:
+            system.move(draft, target)
+        return size, checksum.hexdigest()
+
+    def piece(self, uri: str, header_lines: int, start: int, end: int) -> bytes:
+        with io.BufferedReader(self.open(uri)) as file:
+            header = b"".join(file.readline() for _ in range(header_lines))
+            if start > len(header):
+                file.seek(start - 1)
+                file.readline()
+            if file.tell() >= end:
+                return header
+            return header + file.read(end - 1 - file.tell()) + file.readline()
 
 
 def store_files(files: DataFrame, root: Location) -> DataFrame:
-    """The rows without their binary ``content``, which computing them writes to ``bronze_path``.
+    """Rows that, when computed, write their ``content``, or the file at ``uri``, to ``bronze_path``.
 
-    Where a half-written file could be seen, it gets its name only once complete, so a retried or
-    speculative task does no harm. Files keep ``modified_at``, read as UTC, wherever the file
-    system lets it be set.
+    They get the ``size_bytes`` and ``md5`` of what was written. Where a half-written file could be
+    seen, it gets its name only once complete, so a retried or speculative task does no harm. Files
+    keep ``modified_at``, read as UTC, wherever the file system lets it be set.
     """
-    uri = arrow_uri(root)
+    root_uri, source = root.uri(), "uri" if "uri" in files.columns else "content"
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, folder = fs.FileSystem.from_uri(uri)
-        has_folders = system.type_name in ("local", "hdfs")
-        for batch in batches:
-            for file in batch.select(["bronze_path", "content", "modified_at"]).to_pylist():
-                target = draft = posixpath.join(folder, file["bronze_path"])
-                if has_folders:
-                    system.create_dir(posixpath.dirname(target))
-                    draft = posixpath.join(posixpath.dirname(target), f".{uuid.uuid4().hex}")
-                with system.open_output_stream(draft, compression=None) as stream:
-                    stream.write(file["content"])
-                if system.type_name == "local":
-                    seconds = file["modified_at"].replace(tzinfo=UTC).timestamp()
-                    os.utime(draft, (seconds, seconds))
-                if has_folders:
-                    system.move(draft, target)
-            yield batch.drop_columns("content")
-
-    return files.mapInArrow(write, files.drop("content").schema)
-
-
-def fetch_files(listing: DataFrame, root: Location) -> DataFrame:
-    """The rows with the binary ``content`` of the file at each ``bronze_path``."""
-    uri = arrow_uri(root)
+        stores = _Files()
+        with ThreadPoolExecutor(_OVERLAPPED_WRITES) as pool:
+            for batch in batches:
+                orders = batch.select(["bronze_path", source, "modified_at"]).to_pylist()
+                sizes, checksums = zip(*pool.map(lambda file: stores.store(root_uri, file), orders))
+                sized = batch.drop_columns(source).append_column("size_bytes", pa.array(sizes))
+                yield sized.append_column("md5", pa.array(checksums))
+
+    kept = files.drop(source).schema.toDDL()
+    return files.mapInArrow(write, f"{kept}, size_bytes bigint, md5 string")
+
+
+def fetch_pieces(pieces: DataFrame) -> DataFrame:
+    """Add ``file_text``: the ``header_lines`` of the file at ``uri``, and a piece of its other lines.
+
+    The piece is the lines that begin from byte ``start`` to before byte ``end``.
+    """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, folder = fs.FileSystem.from_uri(uri)
+        stores = _Files()
         for batch in batches:
-            for index, path in enumerate(batch.column("bronze_path").to_pylist()):
-                source = posixpath.join(folder, path)
-                with system.open_input_stream(source, compression=None) as stream:
-                    content = pa.array([stream.read()], pa.binary())
-                yield batch.slice(index, 1).append_column("content", content)
-
-    return listing.mapInArrow(read, StructType(listing.schema.fields[:]).add("content", "binary"))
+            orders = batch.select(["uri", "header_lines", "start", "end"]).to_pylist()
+            texts, size = [], 0
+            for n_read, order in enumerate(orders, start=1):
+                texts.append(stores.piece(**order))
+                size += len(texts[-1])
+                if size >= _BUFFER_BYTES or n_read == len(orders):
+                    yield batch[n_read - len(texts) : n_read].append_column("file_text", pa.array(texts))
+                    texts, size = [], 0
+
+    fetched = pieces.mapInArrow(read, f"{pieces.schema.toDDL()}, file_text binary")
+    return fetched.withColumn("file_text", F.col("file_text").cast("string"))

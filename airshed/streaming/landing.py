@@ -13,9 +13,9 @@ from pyspark.sql.types import StructType
 from airshed.cleaning.sensors import READING_SCHEMA, clean_polls, screen_polls
 from airshed.feeds import SENSOR, SENSOR_SERIES
 from airshed.operators.frames import local_frame
-from airshed.plans.bronze import by_landing_date
+from airshed.plans.bronze import by_landing_date, streamed_folder
 from airshed.sources.tables import FEED_TABLES
-from airshed.storage.increments import Ledger, Partitioning
+from airshed.storage.increments import Journal, Partitioning, UpsertTable
 from airshed.storage.lake import Lake, Location
 from airshed.streaming.job import StreamJob, in_increments
 
@@ -33,7 +33,7 @@ class BronzeLanding(StreamJob):
     def __init__(self, lake: Lake, feed: str) -> None:
         self.name, self.feed = f"{feed}_landing", feed
         super().__init__(lake)
-        self._rows = lake.bronze / "streamed" / f"feed={feed}"
+        self._rows = streamed_folder(lake, feed)
 
     def sink(self, raw: DataFrame) -> DataStreamWriter:
         writer = by_landing_date(raw).writeStream.partitionBy("partition_date")
@@ -87,7 +87,7 @@ class UniqueReadings(StreamJob):
     """Appends each clean reading once, however late its repeats come.
 
     Without a watermark, ``dropDuplicates`` would hold every key ever seen in its state. Here the
-    output is the memory: a batch is held against the stored keys of its own weeks.
+    output is the memory: a batch is held against the stored keys of its own days.
     """
 
     name = "unique_readings"
@@ -95,18 +95,21 @@ class UniqueReadings(StreamJob):
 
     def __init__(self, lake: Lake) -> None:
         super().__init__(lake)
-        by_week = Partitioning.by_week("created_at")
-        self._readings = Ledger(self.folder / "readings", READING_SCHEMA, by_week)
+        self._journal = Journal(self.folder)
+        by_day = Partitioning.by_day("created_at")
+        self._readings = UpsertTable(self.folder / "readings", READING_SCHEMA, by_day, self._journal)
 
     def sink(self, raw: DataFrame) -> DataStreamWriter:
         return in_increments(raw, self.apply)
 
     def apply(self, increment: str, polls: DataFrame) -> None:
         """Append the readings of a batch that no other batch has brought."""
-        weeks = self._readings.partitioning.touched_by(screen_polls(polls))
-        _, known = self._readings.split(increment, weeks)
+        if self._journal.is_applied(increment):
+            return
+        days = self._readings.partitioning.touched_by(screen_polls(polls))
+        known = self._readings.read(days)
         unseen = clean_polls(polls).join(known, SENSOR_SERIES.instant, "left_anti")
-        self._readings.append(increment, unseen)
+        self._journal.commit(increment, [self._readings.stage_append(unseen, days)])
 
     def read(self) -> DataFrame:
         return self._readings.read()

@@ -7,12 +7,15 @@ from datetime import UTC
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame
 
 from airshed.feeds import SENSOR, STATION
 from airshed.plans import silver
 from airshed.plans.bronze import BronzeFiles
 from airshed.sources.tables import LANDED_FILES
+from airshed.sources.text_files import cut_into_pieces
 from airshed.storage.lake import Lake, new_run_id
+from airshed.storage.raw_files import fetch_pieces
 from tests.helpers import START, at, column, delivery, records, write_rows
 
 HEADER = "created_at,sensor_location,aqi,pm25"
@@ -29,11 +32,15 @@ def stored_files(lake: Lake) -> dict[str, bytes]:
     return {str(path.relative_to(root)): path.read_bytes() for path in files}
 
 
+def texts_of(files: DataFrame) -> list[str]:
+    return column(fetch_pieces(cut_into_pieces(files)), "file_text", "file_id")
+
+
 def test_a_file_keeps_its_bytes_and_time_and_is_described(spark, lake):
     text = "\ufeffsão;1\r\n" * 200
     report = ingest(lake, delivery(1, text, file_name="a b.csv.gz", modified_at=at(days=-40)))
 
-    path = "feed=sensor/partition_date=2024-01-01/a b.csv.gz"
+    path = "feed=sensor/partition_date=2024-01-01/site=town/a b.csv.gz"
     assert stored_files(lake) == {path: text.encode()}
     written_at = Path(BronzeFiles(lake).root.path, path).stat().st_mtime
     assert written_at == at(days=-40).replace(tzinfo=UTC).timestamp()
@@ -56,12 +63,18 @@ def test_the_highest_id_holds_a_name_within_and_across_runs(lake):
     assert column(BronzeFiles(lake).manifest(), "file_id", "file_id") == [0, 3]
 
 
+def test_one_site_s_file_never_replaces_another_s(lake):
+    sites = ["town", "Town", "a/b", "a+b %41"]
+    ingest(lake, *[delivery(n, site, site=site, file_name="same.csv") for n, site in enumerate(sites)])
+    assert texts_of(BronzeFiles(lake).located(BronzeFiles(lake).manifest())) == sites
+
+
 def test_hostile_names_stay_inside_bronze(lake):
     names = ["../../escape", "/etc/x", "", ".", "_SUCCESS", "a:b", "x" * 300, "nul\0", "*[{"]
     ingest(lake, *[delivery(n, str(n), "..", file_name=name) for n, name in enumerate(names)])
     bronze = BronzeFiles(lake)
     assert len(stored_files(lake)) == len(names)
-    assert column(bronze.with_text(bronze.manifest()), "file_text", "file_id") == list("012345678")
+    assert texts_of(bronze.located(bronze.manifest())) == list("012345678")
 
 
 def test_loose_files_of_any_encoding_land_and_missing_ones_are_skipped(lake, tmp_path):
@@ -108,5 +121,5 @@ def test_each_site_s_newest_finished_file_is_cleaned_alone(stocked_lake):
 def test_a_given_path_overrides_the_newest_file(stocked_lake, tmp_path):
     (tmp_path / "mine.csv").write_text("my own text")
     files = silver.newest_files(stocked_lake, {SENSOR: str(tmp_path / "mine.csv")}, site="town")
-    assert column(files.where("site = 'town' AND feed = 'sensor'"), "file_text") == ["my own text"]
+    assert texts_of(files.where("site = 'town' AND feed = 'sensor'")) == ["my own text"]
     assert files.count() == 6

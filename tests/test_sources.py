@@ -5,20 +5,22 @@ from __future__ import annotations
 import csv
 import io
 import logging
+from unittest import mock
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from airshed.cleaning.sensors import clean_polls
-from airshed.cleaning.stations import clean_main_station
+from airshed.cleaning.stations import clean_main_station, clean_station_pair
 from airshed.feeds import SENSOR, STATION, STATION_MEASURES
 from airshed.operators.frames import MissingColumnsError
 from airshed.queries import cleaning
-from airshed.sources import sensor_files, sheet_files
+from airshed.sources import sensor_files, sheet_files, text_files
 from airshed.sources.inputs import read_feed, read_feeds
 from airshed.sources.tables import LANDED_FILES, SENSOR_READINGS, SHEET_CELLS
-from tests.helpers import START, column, delivery, file_frame, records
+from tests.helpers import START, at, column, delivery, file_frame, records, write_data_dir
 
 HEADER = "created_at,sensor_location,aqi,pm25"
 
@@ -87,8 +89,32 @@ class TestSheetFiles:
         assert expected
         assert rows.select("file_id", "line_no", "sheet_time", "a_pm25").collect() == expected
 
+    def test_either_cleaner_takes_the_rows_and_the_earlier_file_wins(self, spark, tmp_path):
+        head = "Report\n\nData/Hora;PM25\n"
+        later = delivery(2**63 - 1, f"{head}{START};9\n{at(hours=1)};8", STATION)
+        earlier = delivery(-5, f"{head}\n\n{START};1\n{START};2", STATION)
+        rows = cleaning.sheet_export_rows(spark, write_data_dir(tmp_path, landed_files=[later, earlier]))
+        assert column(clean_main_station(rows), "pm25", "measured_at") == [1, 8]
+        assert column(clean_station_pair(rows), "pm25", "station", "measured_at") == [1, 8, None, None]
+
 
 class TestInputsByPath:
+    def test_each_file_of_a_folder_is_read_by_its_own_header(self, spark, tmp_path):
+        (tmp_path / "a [1].csv").write_text(f"{HEADER}\n{START},s,1,2\n")
+        (tmp_path / "b %41.csv").write_text(f"pm25,aqi,sensor_location,created_at\n4,3,t,{START}")
+        raw = read_feed(spark, SENSOR, str(tmp_path)).orderBy("reading_id")
+        assert raw.select("sensor_location", "aqi", "pm25").collect() == [("s", 1, 2), ("t", 3, 4)]
+
+    @pytest.mark.parametrize("piece_bytes", [7, 500])
+    def test_a_large_sheet_is_parsed_by_several_tasks(self, spark, tmp_path, piece_bytes):
+        lines = ["Estação", "", "Data/Hora;PM25", *[f"{at(hours=n)};{n}" for n in range(200)]]
+        (tmp_path / "sheet.csv").write_bytes("\r\n".join(lines).encode())
+        with mock.patch.object(text_files, "PIECE_BYTES", piece_bytes):
+            raw = read_feed(spark, STATION, str(tmp_path / "sheet.csv"))
+        rows = records(raw.withColumn("task", F.spark_partition_id()), "sheet_row_id")
+        assert [row["a_pm25"] for row in rows] == [str(n) for n in range(200)]
+        assert len({row["task"] for row in rows}) >= min(2, spark.sparkContext.defaultParallelism)
+
     def test_in_a_csv_export_the_earlier_line_wins(self, spark, tmp_path):
         path = tmp_path / "polls.csv"
         path.write_text(f"pm25,aqi,sensor_location,created_at\n1,x,s,{START}\n3,4,s,{START}\n")
