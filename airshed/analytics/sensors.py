@@ -45,19 +45,30 @@ def _sensor_list() -> Column:
     return F.sort_array(F.collect_set("sensor_location")).alias("sensors")
 
 
-def site_totals(readings: DataFrame) -> DataFrame:
-    """Per site: the number of readings, the level of the index, the weather and the sensors."""
-    return readings.groupBy("site").agg(
-        F.count("*").alias("total"),
-        F.avg("aqi").alias("aqi_mean"),
+def hourly_partials(readings: DataFrame) -> DataFrame:
+    """Sums by site, sensor and hour of day, from which ``roll_up`` gives any coarser figures."""
+    return readings.groupBy("site", "sensor_location", F.hour("created_at").alias("hour")).agg(
+        F.count("*").alias("n_rows"),
         F.max("aqi").alias("aqi_max"),
-        *_side_means(),
+        *[F.sum(name).alias(f"{name}_sum") for name in ("aqi", "pm25")],
+        *[F.count(name).alias(f"{name}_n") for name in ("aqi", "pm25")],
+    )
+
+
+def roll_up(partials: DataFrame, *keys: str) -> DataFrame:
+    """Per group of ``hourly_partials``: its readings, its levels and its sensors."""
+    return partials.groupBy(*keys).agg(
+        F.sum("n_rows").alias("total"),
+        F.sum("aqi_n").alias("records"),
+        F.try_divide(F.sum("aqi_sum"), F.sum("aqi_n")).alias("aqi_mean"),
+        F.max("aqi_max").alias("aqi_max"),
+        F.try_divide(F.sum("pm25_sum"), F.sum("pm25_n")).alias("pm25_mean"),
         _sensor_list(),
     )
 
 
 def site_headlines(readings: DataFrame) -> DataFrame:
-    """``site_totals`` with the exact median of the index, still in one pass over the readings."""
+    """Per site, in one pass: its readings, the index with its exact median, weather and sensors."""
     partials = [
         partial
         for name in SIDE_MEANS.values()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from airshed.functions.calendar import HOURS, MONTHS, in_dry_season, month_label, season
 from airshed.functions.numeric import comparable, percent
 from airshed.functions.riding import PM25_GUIDELINE
-from airshed.functions.statistics import highest_by, lowest_by
+from airshed.functions.statistics import highest_by, lowest_by, varies
 from airshed.operators.distribution import describe, value_counts
 from airshed.operators.frames import fill_axis
 
@@ -38,8 +38,19 @@ def _is_over() -> Column:
     return F.col("pm25") > PM25_GUIDELINE
 
 
-def site_headlines(hours: DataFrame) -> DataFrame:
+def site_totals(hours: DataFrame) -> DataFrame:
     """Per site: the number of hours and the level and spread of fine particles."""
+    spread = F.when(varies("pm25"), F.stddev_samp("pm25")).when(F.count("pm25") > 1, 0.0)
+    return hours.groupBy("site").agg(
+        F.count("*").alias("total"),
+        F.avg("pm25").alias("pm25_mean"),
+        F.max("pm25").alias("pm25_max"),
+        spread.alias("pm25_std"),
+    )
+
+
+def site_headlines(hours: DataFrame) -> DataFrame:
+    """``site_totals`` with the exact median, for which the values must be ranked."""
     summary = describe(value_counts(hours, ["site"], "pm25"), ["site"], {"pm25_p50": 0.5})
     return summary.select(
         "site",

@@ -5,21 +5,16 @@ Views never meet readings: they are joined with partial sums, which then add up
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.analytics.stations import with_time_parts
 from airshed.functions.calendar import MONTHS
-from airshed.operators.distribution import describe_ranked, rank_values
+from airshed.operators.distribution import magnitude_band
 from airshed.operators.joins import salted_join
 
-# What can be added up over months, from the columns of ``rank_values``.
-_ADDITIVE = {
-    "n": "n",
-    "n_before": "n_before",
-    "n_values": "n_values",
-    "amount": "group_mean * n_values",
-}
+# Fine particles up to 500 fall in a hundred bands of this many steps.
+_BAND_STEPS = 16
 
 
 def answer_sensor_views(views: DataFrame, readings: DataFrame) -> DataFrame:
@@ -51,48 +46,111 @@ def _month_set(chosen: str) -> Column:
     return F.when(F.array_size(chosen) > 0, F.expr(bits)).otherwise(sum(1 << m for m in MONTHS))
 
 
-def _monthly_ranks(hours: DataFrame) -> DataFrame:
-    """Per site and ``value`` of fine particles: ``<figure>_<month>`` for each additive figure."""
-    counts = F.array(*[F.count_if(F.col("month") == month) for month in MONTHS])
-    in_every_month = (
+def _by_month(template: str) -> Column:
+    """An array of one SQL expression per month, in which ``{}`` stands for the month's index."""
+    return F.expr(f"array({', '.join(template.format(month - 1) for month in MONTHS)})")
+
+
+def _chosen(name: str) -> str:
+    return ", ".join(f"if(getbit(months, {m}) = 1, {name}[{m - 1}], NULL)" for m in MONTHS)
+
+
+def _sum_of_chosen(name: str) -> Column:
+    return F.expr(" + ".join(f"getbit(months, {m}) * {name}[{m - 1}]" for m in MONTHS))
+
+
+def _monthly_counts(hours: DataFrame) -> DataFrame:
+    """Per site and ``value`` of fine particles: its ``band``, and its count ``n`` in each month."""
+    return (
         with_time_parts(hours)
         .groupBy("site", F.col("pm25").alias("value"))
-        .agg(counts.alias("counts"))
-        .select("site", "value", F.posexplode("counts").alias("position", "n"))
+        .agg(_by_month("count_if(month - 1 = {})").alias("n"))
+        .withColumn("band", F.zeroifnull(magnitude_band("value", _BAND_STEPS)))
+    )
+
+
+def bands_of_choices(choices: DataFrame, hours: DataFrame) -> DataFrame:
+    """Per ``site``, set of ``months`` and band of values: its count, mean, squares and extremes."""
+    # Sums are taken from the band's edge, so that the squares do not cancel.
+    edge = F.expm1(F.col("band") / _BAND_STEPS)
+    bands = (
+        _monthly_counts(hours)
+        .withColumn("excess", F.col("value") - edge)
+        .groupBy("site", "band")
+        .agg(
+            _by_month("sum(n[{}])").alias("counts"),
+            _by_month("sum(n[{}] * excess)").alias("sums"),
+            _by_month("sum(n[{}] * excess * excess)").alias("squares"),
+            _by_month("min(if(n[{}] > 0, value, NULL))").alias("lows"),
+            _by_month("max(if(n[{}] > 0, value, NULL))").alias("highs"),
+        )
     )
-    by_month = [
-        F.expr(f"sum(if(position = {position}, double({figure}), 0)) AS {name}_{month}")
-        for name, figure in _ADDITIVE.items()
-        for position, month in enumerate(MONTHS)
-    ]
-    return rank_values(in_every_month, ["site", "position"]).groupBy("site", "value").agg(*by_month)
+    added = {name: _sum_of_chosen(name) for name in ("counts", "sums", "squares")}
+    excess = F.try_divide("sums", "counts")
+    return (
+        salted_join(choices, bands, ["site"], "months")
+        .withColumns(added)
+        .where(F.col("counts") > 0)
+        .select(
+            "site",
+            "months",
+            "band",
+            "counts",
+            (edge + excess).alias("mean"),
+            (F.col("squares") - F.col("sums") * excess).alias("squares"),
+            F.expr(f"least({_chosen('lows')})").alias("low"),
+            F.expr(f"greatest({_chosen('highs')})").alias("high"),
+        )
+    )
+
 
+def _summaries(bands: DataFrame, keys: list[str]) -> DataFrame:
+    """Each choice's figures but the median, and for its two middle values their band and place."""
+    choice, counts, total = Window.partitionBy(keys), F.col("counts"), F.col("total")
+    placed = bands.withColumns(
+        {
+            "before": F.sum(counts).over(choice.orderBy("band")) - counts,
+            "total": F.sum(counts).over(choice),
+            "pm25_mean": F.sum(counts * F.col("mean")).over(choice) / F.sum(counts).over(choice),
+        }
+    )
 
-def _over_chosen_months(name: str) -> Column:
-    return F.expr(" + ".join(f"getbit(months, {month}) * {name}_{month}" for month in MONTHS))
+    def holding(position: Column) -> Column:
+        place = (position - F.col("before")).alias("place")
+        return F.max(F.when(place >= 0, F.struct("band", place)))
+
+    squares = F.sum(F.col("squares") + counts * F.pow(F.col("mean") - F.col("pm25_mean"), 2))
+    varies = F.max("high") > F.min("low")
+    variance = F.try_divide(F.when(varies, F.abs(squares)).otherwise(0.0), total - 1)
+    return placed.groupBy(*keys, "total", "pm25_mean").agg(
+        F.max("high").alias("pm25_max"),
+        F.sqrt(variance).alias("pm25_std"),
+        F.array(holding(F.shiftright(total - 1, 1)), holding(F.shiftright(total, 1))).alias("middles"),
+    )
 
 
 def answer_station_views(views: DataFrame, hours: DataFrame) -> DataFrame:
     """Per view: the figures of its site in its chosen months. No choice selects all months.
 
-    A value's rank in a set of months is the sum of its ranks in each. So values are sorted once
-    per month, and a site's distinct choices, of which there are at most 2**12, only add up ranks
-    on their way into an aggregation.
+    A site's distinct choices, at most 2**12, meet its hundred bands of values, however many values
+    there are. That gives every figure but the median, and the band in which the median lies. Only
+    the values of that band are then joined.
     """
     keys = ["site", "months"]
     choices = views.select("view_id", "site", _month_set("chosen_months").alias("months"))
-    ranked = (
-        salted_join(_monthly_ranks(hours), choices.select(keys).distinct(), ["site"], "value")
-        .withColumns({name: _over_chosen_months(name) for name in _ADDITIVE})
-        .withColumn("value", F.when(F.col("n") > 0, F.col("value")))
-        .withColumn("group_mean", F.try_divide("amount", "n_values"))
+    summaries = _summaries(bands_of_choices(choices.select(keys).distinct(), hours), keys)
+    figures = summaries.drop("middles").columns
+
+    earlier = _by_month("sum(n[{0}]) OVER (PARTITION BY site, band ORDER BY value) - n[{0}]")
+    values = _monthly_counts(hours).withColumn("earlier", earlier)
+    beyond = F.col("place") - _sum_of_chosen("earlier")
+    middles = summaries.select(*figures, F.inline_outer("middles"))
+    answers = (
+        salted_join(values, middles, ["site", "band"], "value")
+        .where((beyond >= 0) & (beyond < _sum_of_chosen("n")))
+        .groupBy(figures)
+        .agg(F.avg("value").alias("pm25_p50"))
     )
-    answers = describe_ranked(ranked, keys, {"pm25_p50": 0.5})
     return salted_join(choices, answers, keys, spread_by="view_id", how="left").select(
-        "view_id",
-        F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("total"),
-        F.col("mean").alias("pm25_mean"),
-        F.col("maximum").alias("pm25_max"),
-        "pm25_p50",
-        F.col("std").alias("pm25_std"),
+        "view_id", F.zeroifnull("total").alias("total"), "pm25_mean", "pm25_max", "pm25_p50", "pm25_std"
     )

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 
 from airshed.analytics import pollutants, sensors, stations
 from airshed.feeds import SENSOR, STATION
-from airshed.functions.calendar import MONTH_LABELS, SEASON_LABELS, month_label
+from airshed.functions.calendar import HOURS, MONTH_LABELS, SEASON_LABELS, month_label
 from airshed.model.boosting import Boosting
+from airshed.operators.frames import fill_axis
 from airshed.plans.sections import Section, flat_figures, load_points, publish, store_points
 from airshed.plans.silver import available_silver
 from airshed.plans.training import GOLD_REPORT, train_model
 from airshed.storage.lake import Lake, timestamp
-from airshed.storage.tables import MissingTableError
+from airshed.storage.tables import MissingTableError, Workspace
 
 # Texts that the dashboard puts on its axes and legends.
 LABELS = {
@@ -29,12 +30,13 @@ LABELS = {
 }
 
 
-def sensor_sections(readings: DataFrame) -> list[Section]:
-    """The sensor page: each site's headlines, and each sensor's figures and daily cycle."""
+def sensor_sections(partials: DataFrame) -> list[Section]:
+    """The sensor page from ``hourly_partials``: site headlines, and each sensor's figures and cycle."""
+    by_hour = sensors.roll_up(partials, "sensor_location", "hour")
     return [
         Section(
             "sensor_summary",
-            sensors.site_totals(readings),
+            sensors.roll_up(partials, "site"),
             subject="site",
             figures=["total", "aqi_mean", "aqi_max", "pm25_mean"],
             labels=["sensors"],
@@ -42,13 +44,13 @@ def sensor_sections(readings: DataFrame) -> list[Section]:
         ),
         Section(
             "sensor_stats",
-            sensors.compare_sensors(readings),
+            sensors.roll_up(partials, "sensor_location"),
             subject="sensor_location",
             figures=["records", "aqi_mean", "aqi_max", "pm25_mean"],
         ),
         Section(
             "sensor_hourly_profile",
-            sensors.hourly_profile(readings),
+            fill_axis(by_hour, ["sensor_location"], "hour", HOURS, {"aqi_mean": 0.0}),
             subject="sensor_location",
             axes=["hour"],
             figures=["aqi_mean"],
@@ -61,7 +63,7 @@ def station_sections(hours: DataFrame) -> list[Section]:
     return [
         Section(
             "station_summary",
-            stations.site_headlines(hours),
+            stations.site_totals(hours),
             subject="site",
             figures=["total", "pm25_mean", "pm25_max", "pm25_std"],
             digits=None,
@@ -125,18 +127,19 @@ def build_gold(lake: Lake, fmt: str = "parquet", boosting: Boosting | None = Non
     silver = available_silver(lake, fmt)
     if STATION not in silver:
         raise MissingTableError(f"Gold needs the station Silver table under {lake.silver.path}")
-    sections = station_sections(silver[STATION])
-    if SENSOR in silver:
-        sections += sensor_sections(silver[SENSOR])
-    points = store_points(sections, lake.gold / "points")
+    sections = station_sections(silver[STATION].rows)
+    with Workspace(lake.spark, "gold") as work:
+        if SENSOR in silver:
+            sections += sensor_sections(work.keep(sensors.hourly_partials(silver[SENSOR].rows)))
+        points = store_points(sections, lake.gold / "points")
 
-    model = train_model(lake, silver[STATION], boosting) if boosting else None
+    model = train_model(lake, silver[STATION].rows, boosting) if boosting else None
     shared = {"model": model} if model else {}
     targets = [lake.gold / "aggregates.json", lake.dashboard / "gold.json"]
     head = {"labels": LABELS, **shared}
     report = {
         "run_at": timestamp(),
-        "silver_rows": {feed: rows.count() for feed, rows in silver.items()},
+        "silver_rows": {feed: stored.n_rows for feed, stored in silver.items()},
         "documents": publish(points, head, lake.gold / "aggregates.parts", targets),
         **shared,
     }

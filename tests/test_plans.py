@@ -8,12 +8,16 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airshed.analytics.sensors import hourly_partials
+from airshed.analytics.views import bands_of_choices
 from airshed.cleaning.sensors import add_sensor_features
-from airshed.cleaning.stations import clean_station_pair
-from airshed.feeds import FEEDS, STATION
+from airshed.cleaning.stations import FEATURE_DEPTH, clean_station_pair
+from airshed.feeds import FEEDS, STATION, STATION_SERIES
+from airshed.plans import gold
 from airshed.plans.silver import refine
 from airshed.queries import catalogue, cleaning, network, riding, sensors, stations
-from airshed.queries.inputs import raw_feeds
+from airshed.queries.inputs import clean_hours, clean_readings, raw_feeds
+from airshed.storage.tables import materialise
 from tests.helpers import column
 
 TRANSFORMATIONS = [
@@ -90,10 +94,34 @@ def test_copies_are_dropped_before_the_shuffle(cluster, small_data, plan_of):
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan)
 
 
-def test_a_single_sensor_is_spread_over_all_tasks(cluster):
-    minute = F.expr("TIMESTAMP_NTZ '2024-01-01 00:00:00' + id * INTERVAL 1 MINUTE")
+@pytest.mark.parametrize("seconds_apart", ["60", "0.1", "0.000001"])
+def test_a_single_sensor_is_spread_over_all_tasks(cluster, seconds_apart):
+    time = F.expr(f"TIMESTAMP_NTZ '2024-01-01 00:00:00' + id * INTERVAL '{seconds_apart}' SECOND")
     readings = cluster.range(200_000).withColumns(
-        {"sensor_location": F.lit("only"), "created_at": minute, "aqi": F.lit(1.0)}
+        {"sensor_location": F.lit("only"), "created_at": time, "aqi": F.lit(1.0)}
     )
     per_task = add_sensor_features(readings).groupBy(F.spark_partition_id()).count()
     assert max(column(per_task, "count")) < 200_000 / 4
+
+
+def test_few_station_rows_lie_at_seams_however_wide_the_shuffles(spark, sample_data):
+    wide = spark.newSession()
+    wide.conf.set("spark.sql.shuffle.partitions", 2000)
+    blocks = STATION_SERIES.with_blocks(clean_hours(wide, sample_data)).groupBy("site", "_block")
+    sizes = column(blocks.count(), "count")
+    assert sum(min(size, 2 * FEATURE_DEPTH) for size in sizes) < sum(sizes) / 5
+
+
+def test_gold_reads_the_readings_once_and_ranks_nothing_for_its_summary(cluster, small_data, plan_of):
+    partials = materialise(hourly_partials(clean_readings(cluster, small_data)), "partials")
+    assert not any(scans(plan_of(s.rows), "sensor_readings") for s in gold.sensor_sections(partials))
+    summary, *_ = gold.station_sections(materialise(clean_hours(cluster, small_data), "hours"))
+    assert "Window" not in plan_of(summary.rows)
+
+
+def test_a_choice_of_months_meets_a_bounded_number_of_rows(spark):
+    hours = spark.range(50_000).selectExpr(
+        "'town' AS site", "TIMESTAMP_NTZ '2024-01-01 00:00:00' AS measured_at", "id / 100 AS pm25"
+    )
+    choices = spark.range(50).selectExpr("'town' AS site", "int(4 * id + 2) AS months")
+    assert 0 < bands_of_choices(choices, hours).count() <= 50 * 100
