@@ -33,20 +33,24 @@ _MAX_ROWS_PER_TASK = 4_000_000
 
 @dataclass(frozen=True)
 class Boosting:
-    """The size of the model. MLlib's default of 32 bins would blur the rare high readings."""
+    """The size of the model. MLlib's default of 32 bins would blur the rare high readings.
+
+    A ``leak_free`` model learns from past-only features, and is judged on later hours alone.
+    """
 
     trees: int = 200
     depth: int = 6
     learning_rate: float = 0.05
     seed: int = SEED
     bins: int = 256
+    leak_free: bool = False
 
 
 STANDARD = Boosting()
 
 
-def fit(train: DataFrame, boosting: Boosting = STANDARD) -> PipelineModel:
-    """Learn from all the given feature rows, which should be stored, as they are read twice.
+def fit(train: DataFrame, boosting: Boosting = STANDARD, n_rows: int = 0) -> PipelineModel:
+    """Learn from all the given feature rows, which are counted first unless ``n_rows`` is given.
 
     Rows are placed by their key, so the model does not depend on how they were ordered or split.
     They are checkpointed in the shared folder, as MLlib does with the residuals, so that the job
@@ -54,7 +58,7 @@ def fit(train: DataFrame, boosting: Boosting = STANDARD) -> PipelineModel:
     """
     spark = train.sparkSession
     shared_folder(spark)
-    n_rows, cores = train.count(), spark.sparkContext.defaultParallelism
+    n_rows, cores = n_rows or train.count(), spark.sparkContext.defaultParallelism
     tasks = math.ceil(max(min(cores, n_rows / _MIN_ROWS_PER_TASK), n_rows / _MAX_ROWS_PER_TASK))
     key = ["measured_at", "site"]
     trees = GBTRegressor(

@@ -13,7 +13,7 @@ from airshed.functions.rolling import last_rows
 from airshed.operators.distribution import rank_values, value_at, value_counts
 from airshed.operators.joins import with_series_mean
 from airshed.operators.ranking import SEED
-from airshed.operators.series import look_back
+from airshed.operators.series import WindowColumns, look_back
 
 # The columns of a clean station hour that the features are made from.
 MEASURED = ["site", "measured_at", "pm25", "rain", "no2", "co"]
@@ -41,6 +41,9 @@ TRAIN, TEST = "train", "test"
 # One row in this many is held out for testing.
 HOLD_OUT_ONE_IN = 5
 
+# How many earlier rows the features of one row depend on.
+_DEPTH = 5
+
 
 def time_features(hour: Column, month: Column) -> dict[str, Column]:
     """The five features that follow from the hour of the day and the month."""
@@ -51,34 +54,57 @@ def time_features(hour: Column, month: Column) -> dict[str, Column]:
     }
 
 
-def feature_frame(hours: DataFrame, include_current: bool = True) -> DataFrame:
+def _measured(hours: DataFrame) -> DataFrame:
+    return hours.select([name for name in MEASURED if name in hours.columns or name not in GASES])
+
+
+def _complete_rows(measured: DataFrame, particles: WindowColumns) -> DataFrame:
+    """The rows that have the target and all features, those of fine particles from ``particles``."""
+
+    def history(window: WindowSpec) -> dict[str, Column]:
+        return {**particles(window), "rain_acc6": F.sum("rain").over(last_rows(window, _DEPTH + 1))}
+
+    frame = look_back(measured, STATION_SERIES, _DEPTH, history).withColumns(
+        time_features(F.hour("measured_at"), F.month("measured_at"))
+    )
+    needed = [name for name in (TARGET, "pm25_roll3", "rain_acc6", *GASES) if name in frame.columns]
+    return frame.dropna(subset=needed).select("site", "measured_at", *features_in(frame), TARGET)
+
+
+def feature_frame(hours: DataFrame) -> DataFrame:
     """The eleven features and the target of every clean station hour that has them all.
 
-    A missing lag is filled with the site's mean. By default ``pm25_roll3`` includes the hour's own
-    value, which makes the model an estimate of the present hour that partly knows its answer.
-    Without ``include_current`` it averages the three rows before instead.
+    A missing lag is filled with the site's mean, and ``pm25_roll3`` includes the hour's own value.
+    That makes the model an estimate of the present hour that partly knows its answer.
     """
 
-    def history(window: WindowSpec) -> dict[str, Column]:
-        recent = last_rows(window, 3) if include_current else window.rowsBetween(-3, -1)
+    def particles(window: WindowSpec) -> dict[str, Column]:
         return {
-            "pm25_lag1": F.lag("pm25", 1).over(window),
-            "pm25_lag3": F.lag("pm25", 3).over(window),
-            "pm25_roll3": F.avg("pm25").over(recent),
-            "rain_acc6": F.sum("rain").over(last_rows(window, 6)),
+            "pm25_lag1": F.coalesce(F.lag("pm25", 1).over(window), "site_mean"),
+            "pm25_lag3": F.coalesce(F.lag("pm25", 3).over(window), "site_mean"),
+            "pm25_roll3": F.avg("pm25").over(last_rows(window, 3)),
         }
 
-    gases = [name for name in GASES if name in hours.columns]
-    measured = hours.select([name for name in MEASURED if name in gases or name not in GASES])
-    with_mean = with_series_mean(measured, STATION_SERIES, "pm25", "site_mean")
-    filled = ("pm25_lag1", "pm25_lag3", "pm25_roll3")
-    frame = (
-        look_back(with_mean, STATION_SERIES, 5, history)
-        .dropna(subset=[TARGET, "rain_acc6", *gases])
-        .withColumns({name: F.coalesce(name, "site_mean") for name in filled})
-        .withColumns(time_features(F.hour("measured_at"), F.month("measured_at")))
-    )
-    return frame.select("site", "measured_at", *features_in(frame), TARGET)
+    with_mean = with_series_mean(_measured(hours), STATION_SERIES, "pm25", "site_mean")
+    return _complete_rows(with_mean, particles)
+
+
+def past_only_frame(hours: DataFrame) -> DataFrame:
+    """``feature_frame`` in which no feature knows the fine particles of its own or a later hour.
+
+    ``pm25_roll3`` averages the three rows before. What is missing is filled with the mean of the
+    five rows before, and an hour without any value among these is left out.
+    """
+
+    def particles(window: WindowSpec) -> dict[str, Column]:
+        recent = F.avg("pm25").over(window.rowsBetween(-_DEPTH, -1))
+        return {
+            "pm25_lag1": F.coalesce(F.lag("pm25", 1).over(window), recent),
+            "pm25_lag3": F.coalesce(F.lag("pm25", 3).over(window), recent),
+            "pm25_roll3": F.coalesce(F.avg("pm25").over(window.rowsBetween(-3, -1)), recent),
+        }
+
+    return _complete_rows(_measured(hours), particles)
 
 
 def features_in(frame: DataFrame) -> list[str]:

@@ -6,60 +6,81 @@ import logging
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from airshed.functions.statistics import error_metrics
-from airshed.model import backtest, boosting
+from airshed.model import backtest, boosting, features
 from airshed.model.boosting import PREDICTION, STANDARD, Boosting
-from airshed.model.features import TARGET, feature_frame, features_in, sides, split_at_random
+from airshed.model.features import TARGET, features_in
 from airshed.model.registry import ModelRegistry
 from airshed.operators.frames import round_figures
 from airshed.storage.lake import Lake
-from airshed.storage.tables import materialise, write_table
+from airshed.storage.tables import Workspace, load_table, write_table
 
 log = logging.getLogger(__name__)
 
 GOLD_REPORT = "report.json"
 
 
-def train_model(lake: Lake, hours: DataFrame, size: Boosting = STANDARD) -> dict | None:
-    """Train on a random four fifths of the clean hours, judge on the rest, and save the model.
+def train_model(
+    lake: Lake, hours: DataFrame, size: Boosting = STANDARD, explain: bool = True
+) -> dict | None:
+    """Train on four fifths of the clean hours, judge on the rest, and save the model.
 
-    Adds a run record, puts the model's figures into the Gold report and returns them. Without
+    The rows are drawn at random, or with ``size.leak_free`` are the earliest of the past-only frame.
+    Adds a run record, stores the ``held_out`` predictions, puts the model's figures into the Gold
+    report and returns them; without ``explain`` they lack the importances and the preview. Without
     rows on both sides of the split there is no model, and the result is None.
     """
-    train, test = sides(materialise(split_at_random(feature_frame(hours)), "features"))
-    counts = {"n_train": train.count(), "n_test": test.count()}
-    if not all(counts.values()):
-        log.warning("too few usable hours to train and judge a model: %s", counts)
-        return None
+    with Workspace(lake.spark, "training") as work:
+        if size.leak_free:
+            split = features.split_in_time(work.keep(features.past_only_frame(hours)))
+        else:
+            split = features.split_at_random(work.keep(features.feature_frame(hours)))
+        summary = F.struct(F.count("*"), F.avg(TARGET), F.max("measured_at"))
+        by_side = dict(split.groupBy("split").agg(summary).collect())
+        if len(by_side) < 2:
+            log.warning("too few usable hours to train and judge a model")
+            return None
+        n_train, train_mean, last_trained = by_side[features.TRAIN]
 
-    model = boosting.fit(train, size)
-    predicted = boosting.predict(model, test)
-    errors = round_figures(predicted.agg(*error_metrics(TARGET, PREDICTION)), 3).first().asDict()
-    points = sorted(boosting.preview(predicted).collect())
-    parameters = {"model": "gradient-boosted trees", **asdict(size)}
-    run = ModelRegistry(lake).record(parameters, features_in(train), {**counts, **errors}, model)
-    figures = {
-        "run_id": run["run_id"],
-        "model_path": run["model_path"],
-        "parameters": parameters,
-        **counts,
-        **errors,
-        "features": run["features"],
-        "feature_importance": boosting.importances(model, train),
-        "sample_real": [point["pm25_real"] for point in points],
-        "sample_predicted": [point[PREDICTION] for point in points],
-    }
+        train, test = features.sides(split)
+        model = boosting.fit(train, size, n_train)
+        predicted = write_table(boosting.predict(model, test), lake.gold / "held_out")
+        errors = round_figures(predicted.rows.agg(*error_metrics(TARGET, PREDICTION)), 3).first()
+        metrics = {"n_train": n_train, "n_test": predicted.n_rows, **errors.asDict()}
+        parameters = {
+            "model": "gradient-boosted trees",
+            **asdict(size),
+            "feature_frame": "past only" if size.leak_free else "with the present hour",
+            "cutoff": last_trained.isoformat() if size.leak_free else None,
+        }
+        run = ModelRegistry(lake).record(parameters, features_in(train), metrics, model)
+        figures = {name: run[name] for name in ("run_id", "model_path", "parameters", "features")}
+        figures |= {**metrics, "train_mean": train_mean}
+        if explain:
+            points = sorted(boosting.preview(predicted.rows).collect())
+            figures |= {
+                "feature_importance": boosting.importances(model, train),
+                "sample_real": [point["pm25_real"] for point in points],
+                "sample_predicted": [point[PREDICTION] for point in points],
+            }
 
     report = lake.gold / GOLD_REPORT
     report.write_json({**(report.read_json() if report.exists() else {}), "model": figures})
     return figures
 
 
+def held_out(lake: Lake) -> DataFrame:
+    """The feature rows that the lake's last model was judged on, with its ``pm25_pred``."""
+    return load_table(lake.gold / "held_out").rows
+
+
 def run_backtest(lake: Lake, hours: DataFrame) -> DataFrame:
     """Replay monthly retraining on the clean hours; store the result and one record per month."""
-    frame = materialise(feature_frame(hours), "features")
-    months = write_table(backtest.replay_retraining(frame), lake.gold / "backtest").rows
+    with Workspace(lake.spark, "backtest") as work:
+        frame = work.keep(features.feature_frame(hours))
+        months = write_table(backtest.replay_retraining(frame), lake.gold / "backtest").rows
     registry = ModelRegistry(lake)
     for month in sorted(months.collect()):
         metrics = month.asDict()

@@ -9,7 +9,7 @@ from airshed.functions.statistics import error_metrics
 from airshed.model import boosting, features, forecast, scenarios
 from airshed.model.registry import ModelRegistry
 from airshed.operators.frames import local_frame
-from airshed.plans.training import run_backtest, train_model
+from airshed.plans.training import held_out, run_backtest, train_model
 from airshed.queries.inputs import clean_hours
 from airshed.sources.tables import RIDE_SCENARIOS
 from airshed.storage.lake import Lake
@@ -20,6 +20,9 @@ _RUN_SCHEMA = (
     "run_id string, features string, n_rows bigint, n_train bigint, n_test bigint, mae double, "
     "r2 double"
 )
+_HELD_OUT_SCHEMA = (
+    "site string, measured_at timestamp_ntz, pm25 double, pm25_pred double, pm25_lag1 double"
+)
 
 
 def model_feature_frame(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,8 +31,8 @@ def model_feature_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_past_only_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature rows with a rolling mean of earlier hours only, so none gives its target away."""
-    return features.feature_frame(clean_hours(spark, data_dir), include_current=False)
+    """The feature rows made from earlier fine particles only, so none gives its target away."""
+    return features.past_only_frame(clean_hours(spark, data_dir))
 
 
 def model_random_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +60,20 @@ def gold_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_frame(spark, _RUN_SCHEMA, [run | totals])
 
 
+def leak_free_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train, save and log the trees without leakage; per later hour, their error and two guesses'."""
+    lake = Lake.scratch(spark)
+    run = train_model(lake, clean_hours(spark, data_dir), boosting.Boosting(leak_free=True))
+    later = held_out(lake) if run else local_frame(spark, _HELD_OUT_SCHEMA)
+    guesses = {
+        "abs_error": F.col("pm25_pred"),
+        "baseline_error": F.lit(run and run["train_mean"]),
+        "persistence_error": F.col("pm25_lag1"),
+    }
+    errors = [F.abs(F.col("pm25") - guess).alias(name) for name, guess in guesses.items()]
+    return later.select("site", "measured_at", "pm25", "pm25_pred", *errors)
+
+
 def pm25_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's features ranked by the error they remove, with their labels for the chart."""
     run = train_model(Lake.scratch(spark), clean_hours(spark, data_dir))
@@ -66,7 +83,7 @@ def pm25_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def scenario_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """What-if requests scored with the saved model: particles, outing score, band and gear."""
     lake = Lake.scratch(spark)
-    run = train_model(lake, clean_hours(spark, data_dir))
+    run = train_model(lake, clean_hours(spark, data_dir), explain=False)
     model = ModelRegistry(lake).load_latest() if run else None
     return scenarios.score_requests(RIDE_SCENARIOS.read(spark, data_dir), model)
 

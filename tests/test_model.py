@@ -220,6 +220,34 @@ class TestForecast:
         assert_same_table(issued_by_then(smoky_later), unchanged)
 
 
+class TestWithoutLeakage:
+    def test_no_feature_knows_its_own_or_a_later_target(self, hours):
+        before = features.past_only_frame(hours)
+        first = before.agg(F.min("measured_at")).first()[0]
+        for moment in (first, first + timedelta(days=20)):
+            is_changed = F.col("measured_at") >= local_time(moment)
+            other = hours.withColumn("pm25", F.col("pm25") + 100 * is_changed.cast("int"))
+            up_to_it = [
+                rows.where(F.col("measured_at") <= local_time(moment)).drop("pm25")
+                for rows in (before, features.past_only_frame(other))
+            ]
+            assert_same_table(*up_to_it)
+
+    def test_an_hour_without_history_is_left_out(self, hours):
+        assert features.past_only_frame(hours.dropna(subset=features.MEASURED).limit(1)).isEmpty()
+
+    def test_the_model_is_judged_on_later_hours_and_beats_the_mean(
+        self, spark, data_dir, hours, few_trees
+    ):
+        found = as_pandas(model.leak_free_model_train(spark, data_dir))
+        rows = as_pandas(features.past_only_frame(hours))
+        is_past = rows["measured_at"] < found["measured_at"].min()
+        assert is_past.mean() >= 0.8 and len(found) == (~is_past).sum()
+        guess = rows["pm25"][is_past].mean()
+        assert found["baseline_error"].mean() == pytest.approx(mean_error(found["pm25"], guess))
+        assert found["abs_error"].mean() < found["baseline_error"].mean()
+
+
 def test_the_backtest_equals_fitting_each_month_from_scratch(lake, hours, feature_rows):
     rows = as_pandas(feature_rows)
     month_starts = rows.measured_at.dt.to_period("M").dt.start_time.dt.date
