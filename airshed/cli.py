@@ -46,12 +46,14 @@ STREAMS: dict[str, Callable[[Lake], StreamJob]] = {
 _OPTIONS = {
     "--lake": {"required": True, "help": "root folder of the lake"},
     "--out": {"required": True, "help": "where to write the result"},
-    "--sensor": {"help": "raw sensor polls: Parquet, or a CSV export named *.csv"},
-    "--station": {"help": "raw station sheets: Parquet, or a text export named *.csv"},
+    "--sensor": {"help": "raw sensor polls: Parquet, or CSV exports named *.csv"},
+    "--station": {"help": "raw station sheets: Parquet, or text exports named *.csv"},
     "--site": {"default": DEFAULT_SITE, "help": "the site of inputs that name none"},
     "--fmt": {"choices": FORMATS, "default": "parquet", "help": "format of the stored tables"},
     "--skip-model": {"action": "store_true", "help": "do not train the model"},
     "--trees": {"type": int, "default": STANDARD.trees, "help": "size of the model"},
+    "--leak-free": {"action": "store_true", "help": "learn from the past only; judge on later hours"},
+    "--deliveries": {"help": "Parquet table of delivered files"},
 }
 
 
@@ -60,7 +62,7 @@ def _paths(args: Namespace) -> dict[str, str | None]:
 
 
 def _boosting(args: Namespace) -> Boosting | None:
-    return None if args.skip_model else Boosting(trees=args.trees)
+    return None if args.skip_model else Boosting(trees=args.trees, leak_free=args.leak_free)
 
 
 def _save(result: DataFrame, path: str) -> dict:
@@ -108,10 +110,9 @@ def _rules(spark: SparkSession, args: Namespace) -> dict:
 
 
 def _run(spark: SparkSession, args: Namespace) -> dict:
-    """Run Bronze, Silver, Gold and the quality gate; fails if a stage does."""
-    lake = Lake(spark, args.lake)
-    run = MedallionRun(lake, _paths(args), args.fmt, _boosting(args), args.keep_going, args.site)
-    return run.execute()
+    """Land any given inputs, then build Silver and Gold from all of Bronze and check the quality."""
+    options = (args.fmt, _boosting(args), args.keep_going, args.site, args.deliveries)
+    return MedallionRun(Lake(spark, args.lake), _paths(args), *options).execute()
 
 
 def _clean(spark: SparkSession, args: Namespace) -> dict:
@@ -176,12 +177,11 @@ def build_parser() -> argparse.ArgumentParser:
         return subparser
 
     inputs = ("--sensor", "--station", "--site")
-    model = ("--skip-model", "--trees")
+    model = ("--skip-model", "--trees", "--leak-free")
 
-    run = command("run", _run, "--lake", *inputs, "--fmt", *model)
+    run = command("run", _run, "--lake", *inputs, "--deliveries", "--fmt", *model)
     run.add_argument("--keep-going", action="store_true", help="go on after a failed stage")
-    bronze = command("bronze", _bronze, "--lake", *inputs)
-    bronze.add_argument("--deliveries", help="Parquet table of delivered files")
+    command("bronze", _bronze, "--lake", *inputs, "--deliveries")
     command("silver", _silver, "--lake", *inputs, "--fmt")
     command("silver-latest", _silver_latest, "--lake", *inputs, "--fmt")
     command("gold", _gold, "--lake", "--fmt", *model)

@@ -10,30 +10,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.analytics.comparison import cross_validate
-from airshed.cleaning.accounting import account_for_polls, account_for_sheets
+from airshed.cleaning import accounting
 from airshed.cleaning.stations import clean_station_pair
-from airshed.feeds import SENSOR, STATION, STATION_MEASURES
-from airshed.operators.frames import round_figures
+from airshed.feeds import SENSOR, STATION, STATION_LIMITS, STATION_MEASURES
+from airshed.operators.frames import local_frame, round_figures
+from airshed.plans.sections import (
+    WHOLE_NETWORK,
+    Section,
+    flat_figures,
+    load_points,
+    publish,
+    store_points,
+)
 from airshed.plans.silver import refine
 from airshed.session import side_by_side
 from airshed.storage.lake import Location, timestamp
 from airshed.storage.tables import load_table, write_table
 
+_POINTS = "cleaning_points"
+_STEP_FIGURES = ("rows_before", "rows_after", "removed", "pct_removed", "affected")
+
 
 def _clean_feed(feed: str, raw: DataFrame, table: Location, fmt: str) -> dict:
-    started = time.monotonic()
+    started_at, started = timestamp(), time.monotonic()
     if feed == SENSOR:
         stored = write_table(refine(SENSOR, raw), table, fmt)
-        account, series_per_row = account_for_polls(raw, stored.rows), 1
+        account, series_per_row = accounting.account_for_polls(raw, stored.rows), 1
     else:
         stored = write_table(clean_station_pair(raw), table, fmt)
-        account, series_per_row = account_for_sheets(raw), len(STATION_MEASURES)
+        account, series_per_row = accounting.account_for_sheets(raw), len(STATION_MEASURES)
     steps = [step.asDict() for step in sorted(account.collect())]
-    n_raw, n_clean = steps[0]["rows_before"], steps[-1]["rows_after"]
+    n_raw, n_clean = steps[0]["rows_before"], stored.n_rows
     return {
+        "started_at": started_at,
         "n_raw": n_raw,
         "n_clean": n_clean,
-        "pct_kept": round(100 * n_clean / (n_raw * series_per_row), 1) if n_raw else None,
+        "pct_kept": 100 * n_clean / (n_raw * series_per_row) if n_raw else None,
         "total_removed": sum(step["removed"] for step in steps),
         "steps": steps,
         "output": stored.location.path,
@@ -41,13 +53,42 @@ def _clean_feed(feed: str, raw: DataFrame, table: Location, fmt: str) -> dict:
     }
 
 
+def _site_sections(sheets: DataFrame, hours: DataFrame) -> list[Section]:
+    """Per site: the values that were clipped, beside their limits, and what is still missing."""
+    limits = F.coalesce(
+        *[
+            F.when(F.col("measure") == name, F.lit([float(low), float(high)]))
+            for name, (low, high) in STATION_LIMITS.items()
+        ]
+    )
+    return [
+        Section(
+            "station_clip_report",
+            accounting.count_clipped_values(sheets).withColumn("limits", limits),
+            subject="site",
+            axes=["station", "measure"],
+            labels=["limits"],
+            figures=["n_clipped", "n_below", "n_above"],
+        ),
+        Section(
+            "station_null_profile",
+            accounting.count_nulls(hours),
+            subject="site",
+            axes=["measure"],
+            figures=["pct_null", "n_null"],
+            digits=None,
+        ),
+    ]
+
+
 def clean_sources(
     output: Location, raw: Mapping[str, DataFrame], fmt: str = "parquet", cross_check: bool = True
 ) -> dict:
     """Write the clean table of each given feed into a folder, and write and return one report.
 
     The report accounts for every cleaning step. If both feeds are there and ``cross_check`` is
-    on, it also says whether the main stations and the sensors share a daily rhythm.
+    on, it also says whether the main stations and the sensors share a daily rhythm. Its sections
+    by site grow with the network, so they are written but not returned.
     """
     tables = {feed: output / f"{feed}_clean" for feed in raw}
     jobs = {feed: partial(_clean_feed, feed, raw[feed], tables[feed], fmt) for feed in raw}
@@ -56,5 +97,23 @@ def clean_sources(
         hours = load_table(tables[STATION], fmt).rows.where(F.col("station") == "a")
         verdict = cross_validate(hours, load_table(tables[SENSOR], fmt).rows)
         report["cross_check"] = round_figures(verdict, 2).first().asDict()
-    (output / "cleaning_report.json").write_json(report)
+    sections = []
+    if STATION in raw:
+        sections = _site_sections(raw[STATION], load_table(tables[STATION], fmt).rows)
+    points = store_points(sections, output / _POINTS)
+    publish(points, report, output / "cleaning_report.parts", [output / "cleaning_report.json"])
     return report
+
+
+def audit_figures(output: Location, report: Mapping[str, dict]) -> DataFrame:
+    """What a report of ``clean_sources`` says about the cleaning, with one row per number."""
+    lines = []
+    for feed in report.keys() & {SENSOR, STATION}:
+        figures = {name: report[feed][name] for name in ("total_removed", "pct_kept")}
+        for step in report[feed]["steps"]:
+            figures |= {f"{step['step']}/{name}": step[name] for name in _STEP_FIGURES}
+        place = {"section": f"{feed}_cleaning_report", "subject": WHOLE_NETWORK}
+        lines += [place | {"item": item, "value": value} for item, value in figures.items()]
+    by_site = flat_figures(load_points(output / _POINTS))
+    headlines = by_site.where(F.col("item").rlike("/(n_clipped|pct_null)$"))
+    return local_frame(output.spark, by_site.schema, lines).union(headlines)

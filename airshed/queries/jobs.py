@@ -117,6 +117,20 @@ def medallion_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_frame(spark, medallion.STAGE_SCHEMA, run.execute()["stages"])
 
 
+def delivered_files_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build every layer from all delivered files; per file, its checksum and what it gave Silver."""
+    lake = Lake.scratch(spark)
+    medallion.MedallionRun(lake, {}, boosting=None, deliveries=LANDED_FILES.path(data_dir)).execute()
+    return silver.file_lineage(lake)
+
+
+def cleaning_audit_document(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean and save both feeds; every number on rows lost, values clipped and measures missing."""
+    output = Location.scratch(spark, "clean")
+    report = two_sources.clean_sources(output, read_feeds(spark, feed_paths(data_dir)))
+    return two_sources.audit_figures(output, report)
+
+
 def two_source_clean_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean and save both feeds; one row with their counts and whether their rhythms agree."""
     raw = read_feeds(spark, feed_paths(data_dir))

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airshed.plans.incremental import SensorSilver, StationDays
-from airshed.queries.inputs import feed_paths
+from airshed.plans.medallion import MedallionRun, trace_sites
+from airshed.queries.inputs import feed_paths, raw_feeds
 from airshed.sources.tables import SENSOR_READINGS, STATION_SHEETS
 from airshed.storage.lake import Lake
+from airshed.storage.tables import Workspace
 from airshed.streaming.job import StreamJob
 from airshed.streaming.landing import ScreenedReadings, UniqueReadings, land_feeds
 from airshed.streaming.rollups import HourlyMeans, SmokeAlerts
@@ -25,6 +28,28 @@ def stream_bronze_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     return land_feeds(Lake.scratch(spark), feed_paths(data_dir))
 
 
+def stream_to_gold_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay both feeds into the landing streams, and show per site what reached each layer.
+
+    The rows arrive in two halves, by their ids. Silver, Gold and the gate are refreshed after each.
+    """
+    lake, raw = Lake.scratch(spark), raw_feeds(spark, data_dir)
+    with Workspace(spark, "inboxes") as work:
+        inboxes = {feed: work.place().path for feed in raw}
+        for delivery in zip(*map(_halves, raw.values())):
+            for inbox, rows in zip(inboxes.values(), delivery):
+                rows.write.mode("append").parquet(inbox)
+            land_feeds(lake, inboxes)
+            MedallionRun(lake, {}, boosting=None).execute()
+    return trace_sites(lake)
+
+
+def _halves(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    row_id = raw[0]
+    middle = raw.agg(F.approx_percentile(row_id, 0.5)).first()[0] or 0
+    return raw.where(row_id <= middle), raw.where(row_id > middle)
+
+
 def stream_sensor_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the polls through cleaning into a typed table; repeats stay."""
     return _drain(ScreenedReadings, spark, data_dir)

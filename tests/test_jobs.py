@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 from pathlib import Path
 from unittest import mock
@@ -14,10 +15,23 @@ from airshed import cli
 from airshed.feeds import SENSOR, STATION
 from airshed.model.boosting import Boosting
 from airshed.plans import dashboard, gold, medallion, quality, silver
+from airshed.plans.bronze import BronzeFiles, Holdings, land_rows
 from airshed.queries.inputs import feed_paths, raw_feeds
 from airshed.sources.tables import ALL_TABLES, FEED_TABLES, QUALITY_RULES, RIDE_SCENARIOS
-from airshed.storage.lake import Lake
-from tests.helpers import assert_same_table, at, records, sheet_frame, sheet_row, write_data_dir
+from airshed.storage.lake import Lake, Location
+from airshed.streaming.landing import land_feeds
+from tests.helpers import (
+    assert_same_table,
+    at,
+    column,
+    poll,
+    poll_frame,
+    records,
+    sheet_frame,
+    sheet_row,
+    write_data_dir,
+    write_rows,
+)
 
 
 @pytest.fixture
@@ -88,6 +102,29 @@ class TestMedallionRun:
         assert counts(run.execute()) == counts((full_lake.runs / "last_run.json").read_json())
         assert_same_table(gold.gold_figures(lake), gold.gold_figures(full_lake))
 
+    def test_files_tables_and_streams_of_one_day_all_reach_silver_once(self, lake, tmp_path):
+        write_rows(tmp_path / "inbox/0.parquet", FEED_TABLES[SENSOR], [poll(1, site="streamed")])
+        land_feeds(lake, {SENSOR: str(tmp_path / "inbox")})
+        land_rows(lake, SENSOR, poll_frame(lake.spark, [poll(2, sensor="t", site="table")]), "table")
+        for site in "ab":
+            text = f"created_at,sensor_location,aqi,pm25\n{at()},at {site},unreadable,2\n"
+            (tmp_path / site).mkdir()
+            (tmp_path / site / "polls.csv").write_text(text)
+        for site, n_rows in [("a", 3), ("b", 4), ("b", 4)]:
+            run = medallion.MedallionRun(lake, {SENSOR: str(tmp_path / site)}, site=site)
+            assert counts(run.execute())[:2] == [(n_rows, None)] * 2
+
+        sites = column(silver.load_silver(lake, SENSOR).rows, "site", "site")
+        assert sites == ["a", "b", "streamed", "table"]
+        *_, entry = records(BronzeFiles(lake).manifest(), "site")
+        assert Path(BronzeFiles(lake).root.path, entry["bronze_path"]).read_text() == text
+        assert entry["md5"] == hashlib.md5(text.encode()).hexdigest()
+
+    def test_a_source_replaces_only_its_own_rows(self, spark, lake):
+        for row_id, source in enumerate("aba"):
+            land_rows(lake, SENSOR, poll_frame(spark, [poll(row_id)]), source)
+        assert column(Holdings(lake).rows[SENSOR], "reading_id", "reading_id") == [1, 2]
+
     def test_keep_going_tries_every_stage_and_still_fails(self, airshed, lake):
         status, report = airshed("run", "--lake", lake.root.path, "--keep-going")
         assert (status, statuses(report)[2:]) == (1, ["failed", "failed"])
@@ -116,6 +153,14 @@ class TestGold:
         assert len(model["sample_real"]) == len(model["sample_predicted"]) == 120
         assert sum(model["feature_importance"].values()) == pytest.approx(1)
 
+    def test_gold_and_the_gate_see_a_rebuild_in_the_other_format(self, spark, lake):
+        for n_hours, fmt in [(1, "parquet"), (3, "csv")]:
+            sheets = sheet_frame(spark, [sheet_row(n, at(hours=n)) for n in range(n_hours)])
+            silver.build_silver(lake, {STATION: sheets}, fmt)
+        assert gold.build_gold(lake)["silver_rows"] == {STATION: 3}
+        assert (lake.dashboard / "gold.json").read_json()["station_summary"]["town"]["total"] == 3
+        assert quality.gate_silver(lake, feeds=[STATION]).report["results"][-1]["observed"] == 3
+
     def test_it_stops_without_station_silver(self, airshed, lake):
         assert airshed("gold", "--lake", lake.root.path) == (1, None)
 
@@ -176,7 +221,10 @@ class TestStandAloneCleaner:
 
 class TestDashboardExport:
     def test_it_has_sections_sample_and_model(self, airshed, lake, inputs):
+        scratch = Location.scratch(lake.spark, "any").parent
+        before = scratch.names()
         assert airshed("export", "--lake", lake.root.path, *inputs, "--trees", 2)[0] == 0
+        assert scratch.names() == before
         text = Path((lake.dashboard / "export.json").path).read_text("utf-8")
         document = json.loads(text)
         assert "Transição" in text
