@@ -1,16 +1,16 @@
-"""Group totals, lookups and running totals that hold when one group has a third of all rows."""
+"""Group totals and lookups that hold when one group has a third of all rows."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from airshed.operators.joins import salted_join
 from airshed.storage.lake import Location
-from airshed.storage.tables import materialise, write_table
+from airshed.storage.tables import write_table
 
 BROADCAST_BYTES = 16 << 20
 
@@ -63,22 +63,3 @@ class Lookup:
         if self.is_small:
             return rows.join(F.broadcast(self.rows), self.key, "left")
         return salted_join(rows, self.rows, [self.key], spread_by, "left")
-
-
-def with_total_before(rows: DataFrame, order: Sequence[Column], value: Column, name: str) -> DataFrame:
-    """Add the sum of ``value`` over all rows that come earlier in ``order``.
-
-    Ranges of the order are summed side by side. Only their totals, one per shuffle partition,
-    meet in one place.
-    """
-    ranged = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
-    ranged = materialise(ranged, "ranges")
-    earlier_ranges = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    bases = (
-        ranged.groupBy("_range")
-        .agg(F.sum(value).alias("_total"))
-        .select("_range", F.zeroifnull(F.sum("_total").over(earlier_ranges)).alias("_base"))
-    )
-    within = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    before = F.col("_base") + F.zeroifnull(F.sum(value).over(within))
-    return ranged.join(F.broadcast(bases), "_range").select(*rows.columns, before.alias(name))
