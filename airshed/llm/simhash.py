@@ -170,5 +170,5 @@ def drop_near_duplicates(
         firsts = first_per_key(classed, ["root"], F.asc_nulls_last("doc_id"), "identity")
         keepers = materialise(firsts.select("identity"), "keepers")
     wrapped = documents.select(identity, F.struct("*").alias("row"))
-    once = first_per_key(wrapped, ["identity"], F.to_json("row"))
+    once = first_per_key(wrapped, ["identity"], F.xxhash64("row"))
     return once.join(keepers, "identity", "left_semi").select("row.*")
