@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.llm.grouping import Lookup
-from airshed.operators.ranking import SEED, sample_exactly
+from airshed.operators.ranking import SEED
 from airshed.storage.lake import Location
 from airshed.storage.tables import Workspace
 
@@ -177,19 +177,21 @@ def train_url_model(
     known = labelled.select("url", F.col("blocked").cast("double").alias("label")).dropna()
     n_urls, block_rate = known.agg(F.count("*"), F.zeroifnull(F.avg("label"))).first()
     smoothed = (F.sum("label") + _PRIOR_URLS * block_rate) / (F.count("*") + _PRIOR_URLS)
-    suffixes = split_urls(known).groupBy("suffix")
-    suffixes = suffixes.agg((F.count("*") / n_urls).alias("suffix_share"), smoothed.alias("suffix_block_rate"))
-    untrained = UrlModel(Lookup.store(suffixes, "suffix", Location.scratch(spark, "suffixes")), block_rate)
+    figures = (F.count("*") / n_urls).alias("suffix_share"), smoothed.alias("suffix_block_rate")
+    by_suffix = split_urls(known).groupBy("suffix").agg(*figures)
+    suffixes = Lookup.store(by_suffix, "suffix", Location.scratch(spark, "suffixes"))
+    untrained = UrlModel(suffixes, block_rate)
     if not 0 < block_rate < 1:
         return untrained
 
-    sample = sample_exactly(known.distinct(), max_urls, "url")
+    lot = F.pmod(F.xxhash64(F.lit(SEED), "url"), F.lit(n_urls))
+    sample = known.where(lot < max_urls).distinct().orderBy(lot, "url", "label").limit(max_urls)
     booster = GBTClassifier(maxIter=n_trees, maxDepth=depth, stepSize=0.2, seed=SEED)
     with Workspace(spark, "url-model") as work:
         stored = work.store(untrained.with_features(split_urls(sample)).select("label", *FEATURES))
         rows = stored.rows.repartition(1 + stored.n_rows // _ROWS_PER_TASK)
         assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-        return UrlModel(untrained.suffixes, block_rate, booster.fit(assembler.transform(rows)))
+        return UrlModel(suffixes, block_rate, booster.fit(assembler.transform(rows)))
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], model: UrlModel) -> DataFrame:
