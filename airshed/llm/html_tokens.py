@@ -13,6 +13,11 @@ from dataclasses import dataclass, field
 
 MARKUP, FURNITURE, UNMARKED, ARTICLE = range(4)
 
+# Zones that become one of the above once the whole page is known.
+_MAIN, _HEADLINE = 4, 5
+
+_MAX_LINK_SHARE = 2 / 3
+
 # Tags that do not interrupt a line of text, and tags that have no end tag.
 _INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q s samp small span"
@@ -31,8 +36,7 @@ _FURNITURE_WORDS = frozenset(
     " modal nav navbar navigation newsletter notice pagination popup promo related replies share"
     " sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
-_ARTICLE_TAGS = frozenset(["article", "main"])
-_PAGE_TAGS = frozenset(["html", "body", "main"])
+_PAGE_TAGS = frozenset(["html", "body"])
 # A class such as "has-sidebar" describes the layout, not the element.
 _LAYOUT_WORDS = frozenset(["category", "has", "no", "tag", "with", "without"])
 _SELF_ENDING = frozenset(["dd", "dt", "li", "option", "td", "th", "tr"])
@@ -63,23 +67,25 @@ class _Stream:
     open: list[_Element] = field(default_factory=lambda: [_Element("", UNMARKED)])
     n_open: Counter = field(default_factory=Counter)
     pieces: list[str] = field(default_factory=list)
-    has_plain_text: bool = False
+    link_chars: int = 0
 
     def text(self, piece: str) -> None:
         piece = html.unescape(piece)
         self.pieces.append(piece)
-        self.has_plain_text |= not self.n_open["a"] and any(map(str.isalnum, piece))
+        if self.n_open["a"]:
+            self.link_chars += sum(map(len, piece.split()))
 
     def end_block(self) -> None:
         if not self.pieces:
             return
-        zone = self.open[-1].zone
-        if zone == UNMARKED and not self.has_plain_text and not self.n_open["h1"]:
+        zone, words = self.open[-1].zone, "".join(self.pieces).split()
+        if self.n_open["h1"]:
+            zone = _HEADLINE if zone == _MAIN else zone
+        elif zone != ARTICLE and self.link_chars > _MAX_LINK_SHARE * sum(map(len, words)):
             zone = FURNITURE
-        words = "".join(self.pieces).split()
         self.tokens += words
         self.zones += bytes([zone]) * len(words)
-        self.pieces, self.has_plain_text = [], False
+        self.pieces, self.link_chars = [], 0
 
     def start_tag(self, tag: str, attributes: str) -> None:
         if tag not in _INLINE:
@@ -119,6 +125,8 @@ class _Stream:
 
 
 def _zone(tag: str, attributes: str, outer: int) -> int:
+    if tag == "main":
+        return _MAIN
     if outer == FURNITURE:
         return FURNITURE
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
@@ -132,8 +140,18 @@ def _zone(tag: str, attributes: str, outer: int) -> int:
     # An article's own header holds its headline.
     if marks - ({"header"} if outer == ARTICLE else set()):
         return FURNITURE
-    is_article = values.get("role") in _ARTICLE_TAGS or values.get("itemprop") == "articleBody"
-    return ARTICLE if is_article or tag in _ARTICLE_TAGS else outer
+    if "article" in (tag, values.get("role")) or values.get("itemprop") == "articleBody":
+        return ARTICLE
+    return _MAIN if values.get("role") == "main" else outer
+
+
+def _settle(zones: bytes) -> bytes:
+    """Narrow the page to its marked article or, failing that, to its marked main part."""
+    if ARTICLE in zones:
+        becomes = [FURNITURE, FURNITURE, ARTICLE]
+    else:
+        becomes = [FURNITURE if _MAIN in zones else UNMARKED, UNMARKED, UNMARKED]
+    return zones.translate(bytes.maketrans(bytes([UNMARKED, _MAIN, _HEADLINE]), bytes(becomes)))
 
 
 def tokenise(page: str) -> tuple[str, bytes]:
@@ -141,7 +159,7 @@ def tokenise(page: str) -> tuple[str, bytes]:
 
     Character references are decoded. Comments, scripts, styles and the title give no token. Tags
     that are never closed, or never opened, are taken as browsers take them. Outside an article, a
-    block of nothing but links is furniture; if the page marks an article, so is all else outside it.
+    block that is mostly links is furniture; if the page marks an article, so is all else.
     """
     stream, position = _Stream(), 0
     for markup in _MARKUP.finditer(page):
@@ -155,7 +173,4 @@ def tokenise(page: str) -> tuple[str, bytes]:
             stream.start_tag(tag.lower(), attributes)
     stream.text(page[position:])
     stream.end_block()
-    zones = bytes(stream.zones)
-    if ARTICLE in zones:
-        zones = zones.replace(bytes([UNMARKED]), bytes([FURNITURE]))
-    return " ".join(stream.tokens), zones
+    return " ".join(stream.tokens), _settle(bytes(stream.zones))

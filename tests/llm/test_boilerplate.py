@@ -20,9 +20,11 @@ PAGES = {
     "<title>t</title><script>x='</p>'</script><style>p{}</style><!-- <p>no -->1 < 2": "1 < 2",
     "<nav>menu</nav><div class='top-ad'>buy</div><p title='>'>text<form>name</form>": "text",
     "<ul><li><a href=/>Home</a> | <a>About</a></ul><p>see <a>this</a></div></p>": "see this",
-    "<header>site</header>cookies<article><header><h1>Title</h1></header><p>body</article>": "Title body",
-    "<main><p>a<span hidden>b</span> c<aside>d</aside><div id=userComments><p>e</div></main>": "a c",
-    "<body class=sidebar><div class='has-sidebar shadow'>text<p class=notice>no<p>more": "text more",
+    "<header>site</header>note<article><header><h1>A</h1></header><p>b</article>": "A b",
+    "<main><p>a<span hidden>b</span> c<aside>d</aside><div id=userComments><p>e</main>": "a c",
+    "<body class=sidebar><div class='has-sidebar shadow'>a<p class=notice>no<p>b": "a b",
+    "<form><main><h1>Title</h1>teaser<article>body</article></main></form>": "Title body",
+    "top<div role=main><p>text<p>Read: <a>another long headline</a></div>": "text",
     "<div>" * 5000 + "deep" + "</span>" * 5000 + "<a " * 5000: "deep",
 }
 
