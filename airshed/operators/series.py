@@ -64,17 +64,14 @@ class Series:
         drawn = rows.select(self.instant).where(lot % BLOCK_ROWS == 0).distinct()
         in_span = ["_block", *self.keys]
         crowded = (
-            top_per_key(self._with_spans(drawn), in_span, [lot], _MAX_CUTS_PER_SPAN * BLOCK_ROWS)
-            .groupBy(F.xxhash64(*in_span).alias("_span"))
-            .agg(
-                F.count("*").alias("n_drawn"),
-                F.collect_list(
-                    F.when(F.col("rank_no") <= _MAX_CUTS_PER_SPAN, elapsed_micros(self.time))
-                ).alias("_cuts"),
-            )
-            .where(F.col("n_drawn") >= _CROWDED_FROM)
+            top_per_key(self._with_spans(drawn), in_span, [lot], _MAX_CUTS_PER_SPAN)
+            .groupBy(in_span)
+            .agg(F.collect_list(elapsed_micros(self.time)).alias("_cuts"), F.max(lot).alias("last"))
+            .where(F.size("_cuts") >= _CROWDED_FROM)
+            .select(F.xxhash64(*in_span).alias("_span"), "_cuts", "last")
         )
-        largest = crowded.orderBy(F.desc("n_drawn")).take(_MAX_CROWDED_SPANS)
+        # Of spans with all their cuts, the fuller one needed only lower lots for them.
+        largest = crowded.orderBy(F.size("_cuts").desc(), "last").take(_MAX_CROWDED_SPANS)
         return replace(self, bursts=[span.asDict() for span in largest])
 
     def with_blocks(self, rows: DataFrame) -> DataFrame:
