@@ -125,7 +125,7 @@ def _describe(deliveries: DataFrame, origin: str) -> DataFrame:
     details = {"origin": F.lit(origin), "bronze_path": path}
     if "file_text" in deliveries.columns:
         details["content"] = F.col("file_text").cast("binary")
-    return deliveries.withColumns(details).drop("file_text")
+    return deliveries.withColumns(details).drop("file_text", "size_bytes")
 
 
 def by_landing_date(rows: DataFrame) -> DataFrame:
