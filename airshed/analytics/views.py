@@ -125,7 +125,7 @@ def _summaries(bands: DataFrame, keys: list[str]) -> DataFrame:
     return placed.groupBy(*keys, "total", "pm25_mean").agg(
         F.max("high").alias("pm25_max"),
         F.sqrt(variance).alias("pm25_std"),
-        F.array(holding(F.shiftright(total - 1, 1)), holding(F.shiftright(total, 1))).alias("middles"),
+        F.array(*[holding(F.shiftright(n, 1)) for n in (total - 1, total)]).alias("middles"),
     )
 
 
@@ -151,6 +151,5 @@ def answer_station_views(views: DataFrame, hours: DataFrame) -> DataFrame:
         .groupBy(figures)
         .agg(F.avg("value").alias("pm25_p50"))
     )
-    return salted_join(choices, answers, keys, spread_by="view_id", how="left").select(
-        "view_id", F.zeroifnull("total").alias("total"), "pm25_mean", "pm25_max", "pm25_p50", "pm25_std"
-    )
+    answered = salted_join(choices, answers, keys, "view_id", "left").fillna(0, ["total"])
+    return answered.select("view_id", "total", "pm25_mean", "pm25_max", "pm25_p50", "pm25_std")

@@ -150,7 +150,8 @@ def count_clipped_values(sheets: DataFrame) -> DataFrame:
 def profile_nulls(sheets: DataFrame, measures: Sequence[str] = MAIN_MEASURES) -> DataFrame:
     """Per site and measure: how much is missing in the clean hours of both stations."""
     stacked = stack_stations(sheets, measures)
-    return count_nulls(first_per_key(stacked, STATION_PAIR_SERIES.instant, "sheet_row_id"), measures)
+    hours = first_per_key(stacked, STATION_PAIR_SERIES.instant, "sheet_row_id")
+    return count_nulls(hours, measures)
 
 
 def count_nulls(hours: DataFrame, measures: Sequence[str] = MAIN_MEASURES) -> DataFrame:

@@ -52,7 +52,7 @@ _OPTIONS = {
     "--fmt": {"choices": FORMATS, "default": "parquet", "help": "format of the stored tables"},
     "--skip-model": {"action": "store_true", "help": "do not train the model"},
     "--trees": {"type": int, "default": STANDARD.trees, "help": "size of the model"},
-    "--leak-free": {"action": "store_true", "help": "learn from the past only; judge on later hours"},
+    "--leak-free": {"action": "store_true", "help": "learn from the past, judge on later hours"},
     "--deliveries": {"help": "Parquet table of delivered files"},
 }
 
@@ -110,7 +110,7 @@ def _rules(spark: SparkSession, args: Namespace) -> dict:
 
 
 def _run(spark: SparkSession, args: Namespace) -> dict:
-    """Land any given inputs, then build Silver and Gold from all of Bronze and check the quality."""
+    """Land any given inputs, build Silver and Gold from all of Bronze, and check the quality."""
     options = (args.fmt, _boosting(args), args.keep_going, args.site, args.deliveries)
     return MedallionRun(Lake(spark, args.lake), _paths(args), *options).execute()
 

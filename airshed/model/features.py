@@ -59,7 +59,7 @@ def _measured(hours: DataFrame) -> DataFrame:
 
 
 def _complete_rows(measured: DataFrame, particles: WindowColumns) -> DataFrame:
-    """The rows that have the target and all features, those of fine particles from ``particles``."""
+    """The rows that have the target and all features; ``particles`` gives the three of pm25."""
 
     def history(window: WindowSpec) -> dict[str, Column]:
         return {**particles(window), "rain_acc6": F.sum("rain").over(last_rows(window, _DEPTH + 1))}

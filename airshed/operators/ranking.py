@@ -54,7 +54,9 @@ def sample_exactly(
     return finalists.orderBy(*lot).limit(size)
 
 
-def with_total_before(rows: DataFrame, order: Sequence[Column], value: Column, name: str) -> DataFrame:
+def with_total_before(
+    rows: DataFrame, order: Sequence[Column], value: Column, name: str
+) -> DataFrame:
     """Add the sum of a whole-numbered ``value`` over all rows that come earlier in ``order``.
 
     Ranges of the order are summed side by side. Only their totals, one per shuffle partition,

@@ -83,7 +83,8 @@ class Series:
         cuts = local_frame(rows.sparkSession, "_span bigint, _cuts array<bigint>", bursts)
         last_cut = F.array_max(F.filter("_cuts", lambda cut: cut <= F.col("_micros")))
         return (
-            spanned.join(F.broadcast(cuts), F.xxhash64("_block", *self.keys) == cuts["_span"], "left")
+            spanned.withColumn("_span", F.xxhash64("_block", *self.keys))
+            .join(F.broadcast(cuts), "_span", "left")
             .withColumn("_micros", elapsed_micros(self.time))
             .select(*rows.columns, F.greatest(last_cut, "_block").alias("_block"))
         )
@@ -272,7 +273,9 @@ def interpolate(rows: DataFrame, series: Series, values: Sequence[str], filled:
         return before["value"] + (after["value"] - before["value"]) * share
 
     others = blocked.groupBy(in_block).agg(*edges).withColumns(beyond)
-    was_filled = [F.when(F.col(name).isNull() & on_the_line(name).isNotNull(), name) for name in values]
+    was_filled = [
+        F.when(F.col(name).isNull() & on_the_line(name).isNotNull(), name) for name in values
+    ]
     return (
         blocked.join(others, in_block, "left")
         .withColumns(nearest)

@@ -52,7 +52,8 @@ class BronzeFiles:
 
     def finished(self) -> DataFrame:
         """The manifest's ``.csv`` files of known feeds: those that later stages try to read."""
-        return self.manifest().where(F.col("feed").isin(*FEEDS) & F.col("file_name").endswith(".csv"))
+        is_finished = F.col("feed").isin(*FEEDS) & F.col("file_name").endswith(".csv")
+        return self.manifest().where(is_finished)
 
     def located(self, entries: DataFrame) -> DataFrame:
         """Add to rows of the manifest the ``uri`` by which ``text_files`` reads them."""
@@ -154,8 +155,8 @@ def land_rows(lake: Lake, feed: str, rows: DataFrame, source: str) -> None:
 class Holdings:
     """All that Bronze holds at one moment: landed in batch, streamed, or delivered as files.
 
-    ``rows`` has the raw rows of each feed that has landed in any of these ways. ``pieces`` are those
-    of the finished files, or None if there are none.
+    ``rows`` has the raw rows of each feed that has landed in any of these ways. ``pieces`` are
+    those of the finished files, or None if there are none.
     """
 
     def __init__(self, lake: Lake) -> None:

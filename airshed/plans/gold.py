@@ -31,7 +31,7 @@ LABELS = {
 
 
 def sensor_sections(partials: DataFrame) -> list[Section]:
-    """The sensor page from ``hourly_partials``: site headlines, and each sensor's figures and cycle."""
+    """The sensor page from ``hourly_partials``: site headlines, and each sensor's figures."""
     by_hour = sensors.roll_up(partials, "sensor_location", "hour")
     return [
         Section(

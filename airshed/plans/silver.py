@@ -68,7 +68,8 @@ def build_silver(
             rows = refine(feed, raw[feed], sensors)
             return write_table(rows, lake.silver / feed, fmt, partition_by=["year"])
 
-        stored, n_raw = side_by_side(lake.spark, {"store": store, "count": raw[feed].count}).values()
+        jobs = {"store": store, "count": raw[feed].count}
+        stored, n_raw = side_by_side(lake.spark, jobs).values()
         report = {
             "run_at": timestamp(),
             "n_raw": n_raw,

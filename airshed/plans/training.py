@@ -27,10 +27,10 @@ def train_model(
 ) -> dict | None:
     """Train on four fifths of the clean hours, judge on the rest, and save the model.
 
-    The rows are drawn at random, or with ``size.leak_free`` are the earliest of the past-only frame.
-    Adds a run record, stores the ``held_out`` predictions, puts the model's figures into the Gold
-    report and returns them; without ``explain`` they lack the importances and the preview. Without
-    rows on both sides of the split there is no model, and the result is None.
+    The rows are drawn at random, or with ``size.leak_free`` are the earliest of the past-only
+    frame. Adds a run record, stores the ``held_out`` predictions, puts the model's figures into the
+    Gold report and returns them; without ``explain`` they lack the importances and the preview.
+    Without rows on both sides of the split there is no model, and the result is None.
     """
     with Workspace(lake.spark, "training") as work:
         if size.leak_free:

@@ -118,9 +118,9 @@ def medallion_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivered_files_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build every layer from all delivered files; per file, its checksum and what it gave Silver."""
-    lake = Lake.scratch(spark)
-    medallion.MedallionRun(lake, {}, boosting=None, deliveries=LANDED_FILES.path(data_dir)).execute()
+    """Build every layer from all delivered files; per file, its checksum and its yield."""
+    lake, deliveries = Lake.scratch(spark), LANDED_FILES.path(data_dir)
+    medallion.MedallionRun(lake, {}, boosting=None, deliveries=deliveries).execute()
     return silver.file_lineage(lake)
 
 

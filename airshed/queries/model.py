@@ -61,7 +61,7 @@ def gold_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def leak_free_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train, save and log the trees without leakage; per later hour, their error and two guesses'."""
+    """Train and log the trees without leakage; per later hour, their error and yardsticks."""
     lake = Lake.scratch(spark)
     run = train_model(lake, clean_hours(spark, data_dir), boosting.Boosting(leak_free=True))
     later = held_out(lake) if run else local_frame(spark, _HELD_OUT_SCHEMA)

@@ -32,7 +32,9 @@ def written_at() -> Column:
     return F.convert_timezone(None, F.lit("UTC"), local)
 
 
-def list_files(spark: SparkSession, feed: str, path: str, site: str, first_id: int = 0) -> DataFrame:
+def list_files(
+    spark: SparkSession, feed: str, path: str, site: str, first_id: int = 0
+) -> DataFrame:
     """The files at a path as deliveries of a site, with ``uri`` and ``size_bytes`` but no text.
 
     Their ids rise in the order of writing.
@@ -63,7 +65,8 @@ def cut_into_pieces(files: DataFrame) -> DataFrame:
     cores = files.sparkSession.sparkContext.defaultParallelism
     header = F.when(F.col("feed") == SENSOR, sensor_files.HEADER_LINE)
     piece = F.col("piece")
-    pieces = numbered.withColumn("piece", F.explode(F.sequence(F.lit(0), n_pieces - 1))).withColumns(
+    exploded = numbered.withColumn("piece", F.explode(F.sequence(F.lit(0), n_pieces - 1)))
+    pieces = exploded.withColumns(
         {
             "piece_no": F.col("piece_no") + piece,
             "header_lines": header.otherwise(sheet_files.HEADER_LINE),
@@ -81,7 +84,7 @@ def read_pieces(feed: str, pieces: DataFrame) -> DataFrame:
 
 
 def judge(pieces: DataFrame) -> DataFrame:
-    """Add whether the header is ``accepted`` for the feed and, if so, the data lines as ``n_raw``."""
+    """Add whether the header is ``accepted`` and, if so, the data lines as ``n_raw``."""
     is_sensor = F.col("feed") == SENSOR
     accepted = F.when(is_sensor, F.col("accepted")).otherwise(sheet_files.has_time_column())
     n_lines = F.when(is_sensor, count_data_lines(sensor_files.HEADER_LINE)).otherwise(
@@ -95,7 +98,7 @@ def judge(pieces: DataFrame) -> DataFrame:
 
 
 def raw_rows(feed: str, pieces: DataFrame, *kept: str) -> DataFrame:
-    """The accepted pieces' rows in the schema of the feed's raw table, after the ``kept`` columns."""
+    """The accepted pieces' rows as the feed's raw table has them, after the ``kept`` columns."""
     read = sensor_files.read_polls if feed == SENSOR else sheet_files.read_sheet_rows
     rows = read(pieces.select("file_id", "piece_no", "site", "landed_at", "file_text"))
     row_id, *names = FEED_TABLES[feed].schema.names

@@ -1,8 +1,8 @@
 """Parquet tables that change a few partitions at a time, and survive a stop at any point.
 
-One process writes a table at a time. A partition is a day, a week, a month or a hash bucket, and has
-a fixed number of subfolders. So the folders are few however large the table is, and however many
-increments it has taken in.
+One process writes a table at a time. A partition is a day, a week, a month or a hash bucket, and
+has a fixed number of subfolders. So the folders are few however large the table is, and however
+many increments it has taken in.
 """
 
 from __future__ import annotations
@@ -166,7 +166,7 @@ class UpsertTable:
         return self.stage(kept.unionByName(changes), partitions)
 
     def _write(self, rows: DataFrame, copies: Mapping[str, str]) -> Staged:
-        """Replace the last piece of each copy. A small one gets one file and a large one is split."""
+        """Replace the last piece of each copy. A small one is one file, a large one several."""
         name = self.partitioning.name
         placed = rows.select(
             *self.schema.names, self.partitioning.value.alias(name), F.lit(True).alias(_IS_ROW)

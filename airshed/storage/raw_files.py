@@ -110,7 +110,7 @@ class _Files:
 
 
 def store_files(files: DataFrame, root: Location) -> DataFrame:
-    """Rows that, when computed, write their ``content``, or the file at ``uri``, to ``bronze_path``.
+    """Rows that, when computed, copy their ``content`` or the file at ``uri`` to ``bronze_path``.
 
     They get the ``size_bytes`` and ``md5`` of what was written. Where a half-written file could be
     seen, it gets its name only once complete, so a retried or speculative task does no harm. Files
@@ -132,7 +132,7 @@ def store_files(files: DataFrame, root: Location) -> DataFrame:
 
 
 def fetch_pieces(pieces: DataFrame) -> DataFrame:
-    """Add ``file_text``: the ``header_lines`` of the file at ``uri``, and a piece of its other lines.
+    """Add ``file_text``: the ``header_lines`` of the file at ``uri``, and a piece of the rest.
 
     The piece is the lines that begin from byte ``start`` to before byte ``end``.
     """
@@ -146,7 +146,8 @@ def fetch_pieces(pieces: DataFrame) -> DataFrame:
                 texts.append(stores.piece(**order))
                 size += len(texts[-1])
                 if size >= _BUFFER_BYTES or n_read == len(orders):
-                    yield batch[n_read - len(texts) : n_read].append_column("file_text", pa.array(texts))
+                    done = batch[n_read - len(texts) : n_read]
+                    yield done.append_column("file_text", pa.array(texts))
                     texts, size = [], 0
 
     fetched = pieces.mapInArrow(read, f"{pieces.schema.toDDL()}, file_text binary")

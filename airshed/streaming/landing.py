@@ -97,7 +97,9 @@ class UniqueReadings(StreamJob):
         super().__init__(lake)
         self._journal = Journal(self.folder)
         by_day = Partitioning.by_day("created_at")
-        self._readings = UpsertTable(self.folder / "readings", READING_SCHEMA, by_day, self._journal)
+        self._readings = UpsertTable(
+            self.folder / "readings", READING_SCHEMA, by_day, self._journal
+        )
 
     def sink(self, raw: DataFrame) -> DataStreamWriter:
         return in_increments(raw, self.apply)

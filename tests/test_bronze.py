@@ -65,7 +65,9 @@ def test_the_highest_id_holds_a_name_within_and_across_runs(lake):
 
 def test_one_site_s_file_never_replaces_another_s(lake):
     sites = ["town", "Town", "a/b", "a+b %41"]
-    ingest(lake, *[delivery(n, site, site=site, file_name="same.csv") for n, site in enumerate(sites)])
+    ingest(
+        lake, *[delivery(n, site, site=site, file_name="same.csv") for n, site in enumerate(sites)]
+    )
     assert texts_of(BronzeFiles(lake).located(BronzeFiles(lake).manifest())) == sites
 
 

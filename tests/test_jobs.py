@@ -105,7 +105,9 @@ class TestMedallionRun:
     def test_files_tables_and_streams_of_one_day_all_reach_silver_once(self, lake, tmp_path):
         write_rows(tmp_path / "inbox/0.parquet", FEED_TABLES[SENSOR], [poll(1, site="streamed")])
         land_feeds(lake, {SENSOR: str(tmp_path / "inbox")})
-        land_rows(lake, SENSOR, poll_frame(lake.spark, [poll(2, sensor="t", site="table")]), "table")
+        land_rows(
+            lake, SENSOR, poll_frame(lake.spark, [poll(2, sensor="t", site="table")]), "table"
+        )
         for site in "ab":
             text = f"created_at,sensor_location,aqi,pm25\n{at()},at {site},unreadable,2\n"
             (tmp_path / site).mkdir()

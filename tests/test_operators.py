@@ -99,16 +99,24 @@ class TestSeries:
         blocks = daily.with_blocks(rows).groupBy("key", "_block").count()
         assert len(daily.bursts) == 1 and max(column(blocks, "count")) < 60_000 / 4
         plain = Window.partitionBy("key").orderBy("time")
-        assert_same_table(series.look_back(rows, daily, 5, history), rows.withColumns(history(plain)))
+        assert_same_table(
+            series.look_back(rows, daily, 5, history), rows.withColumns(history(plain))
+        )
 
     @pytest.mark.parametrize("span", SPANS, ids=str)
     def test_gaps_are_filled_as_numpy_fills_them(self, spark, span):
-        rows = readings(spark).where("key = 'busy'").union(frame(spark, SCHEMA, [(0, "x", at(), None)]))
-        filled = series.interpolate(rows, series.Series(("key",), "time", span), ["value"], "filled")
+        rows = readings(spark).where("key = 'busy'").union(
+            frame(spark, SCHEMA, [(0, "x", at(), None)])
+        )
+        filled = series.interpolate(
+            rows, series.Series(("key",), "time", span), ["value"], "filled"
+        )
         *before, _ = records(rows, "key", "time")
         *after, alone = records(filled, "key", "time")
         minutes = np.array([(row["time"] - at()) / timedelta(minutes=1) for row in before])
-        values, found = (np.array([row["value"] for row in side], float) for side in (before, after))
+        values, found = (
+            np.array([row["value"] for row in side], float) for side in (before, after)
+        )
         known = ~np.isnan(values)
         expected = np.interp(minutes, minutes[known], values[known], np.nan, np.nan)
         assert found == pytest.approx(expected, nan_ok=True)

@@ -112,9 +112,13 @@ def test_few_station_rows_lie_at_seams_however_wide_the_shuffles(spark, sample_d
     assert sum(min(size, 2 * FEATURE_DEPTH) for size in sizes) < sum(sizes) / 5
 
 
-def test_gold_reads_the_readings_once_and_ranks_nothing_for_its_summary(cluster, small_data, plan_of):
+def test_gold_reads_the_readings_once_and_ranks_nothing_for_its_summary(
+    cluster, small_data, plan_of
+):
     partials = materialise(hourly_partials(clean_readings(cluster, small_data)), "partials")
-    assert not any(scans(plan_of(s.rows), "sensor_readings") for s in gold.sensor_sections(partials))
+    assert not any(
+        scans(plan_of(s.rows), "sensor_readings") for s in gold.sensor_sections(partials)
+    )
     summary, *_ = gold.station_sections(materialise(clean_hours(cluster, small_data), "hours"))
     assert "Window" not in plan_of(summary.rows)
 

@@ -93,9 +93,13 @@ class TestSheetFiles:
         head = "Report\n\nData/Hora;PM25\n"
         later = delivery(2**63 - 1, f"{head}{START};9\n{at(hours=1)};8", STATION)
         earlier = delivery(-5, f"{head}\n\n{START};1\n{START};2", STATION)
-        rows = cleaning.sheet_export_rows(spark, write_data_dir(tmp_path, landed_files=[later, earlier]))
+        rows = cleaning.sheet_export_rows(
+            spark, write_data_dir(tmp_path, landed_files=[later, earlier])
+        )
         assert column(clean_main_station(rows), "pm25", "measured_at") == [1, 8]
-        assert column(clean_station_pair(rows), "pm25", "station", "measured_at") == [1, 8, None, None]
+        assert column(
+            clean_station_pair(rows), "pm25", "station", "measured_at"
+        ) == [1, 8, None, None]
 
 
 class TestInputsByPath:

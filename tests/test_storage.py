@@ -143,7 +143,9 @@ class TestIncrements:
 
     def test_a_replayed_append_replaces_its_abandoned_attempt(self, spark, table, journal):
         for row_id in (8, 9):
-            staged = table.stage_append(frame(spark, SCHEMA, [(row_id, at(), None)]), ["2024-01-01"])
+            staged = table.stage_append(
+                frame(spark, SCHEMA, [(row_id, at(), None)]), ["2024-01-01"]
+            )
         journal.commit("second", [staged])
         assert column(table.read(), "id", "id") == [1, 2, 3, 9]
 

@@ -84,7 +84,9 @@ def test_a_run_carries_across_batches_and_alerts_once(lake, tmp_path):
 
 
 def test_a_batch_leaves_the_state_of_other_sensors_alone(lake, tmp_path):
-    batches = [[poll(n, sensor=f"sensor {n}") for n in range(30)], [poll(99, at(hours=1), "sensor 0")]]
+    batches = [
+        [poll(n, sensor=f"sensor {n}") for n in range(30)], [poll(99, at(hours=1), "sensor 0")]
+    ]
     for number, batch in enumerate(batches):
         write_rows(tmp_path / "inbox" / f"{number}.parquet", SENSOR_READINGS, batch)
         FrozenAlerts(lake).drain(str(tmp_path / "inbox"))
