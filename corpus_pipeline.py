@@ -56,7 +56,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, handing on through Parquet in the shared folder."""
+    """Apply the stages to the documents, handing on through Parquet in the shared folder."""
     docs = read_table(spark, sf_dir, "documents")
     *earlier, (last_name, last_stage) = STAGES
     with Workspace(spark, "corpus") as work:
