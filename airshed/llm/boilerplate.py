@@ -1,13 +1,14 @@
 """The main text of web pages, found by what their host repeats.
 
 The token streams of a host's pages are concatenated and their suffixes sorted. Suffixes that agree
-in their first ``min_tokens`` tokens then stand together, and if they come from enough distinct pages
-they are the host's template. Longer repeats are covered by their overlapping beginnings. What is
-covered is removed, and the unique runs are kept.
+in their first ``min_tokens`` tokens then stand together, and if they come from enough distinct
+pages they are the host's template. Longer repeats are covered by their overlapping beginnings. What
+is covered is removed, and the unique runs are kept.
 
 A large host is dealt over shards of bounded size, each with its own suffix array. That loses
 nothing: what is on a share of all pages is on that share of some shard's pages. So the shards
-nominate, every nominee is counted over the whole host, and the result does not depend on the shards.
+nominate, every nominee is counted over the whole host, and the result does not depend on the
+shards.
 """
 
 from __future__ import annotations
@@ -35,10 +36,10 @@ _HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 class Repeats:
     """What counts as a host's template.
 
-    A run of ``min_tokens`` words and tags does if it is on ``min_share`` of the host's pages, and on
-    two at least. Inside a marked article it must be on ``article_share`` of them and on
-    ``article_pages``, because articles quote and copy each other. A block with ``block_share`` of its
-    words covered goes whole, since the rest is a date or name filled in.
+    A run of ``min_tokens`` words and tags does if it is on ``min_share`` of the host's pages, and
+    on two at least. Inside a marked article it must be on ``article_share`` of them and on
+    ``article_pages``, because articles quote and copy each other. A block with ``block_share`` of
+    its words covered goes whole, since the rest is a date or name filled in.
     """
 
     min_tokens: int = 8
@@ -50,7 +51,7 @@ class Repeats:
 
 
 def sort_suffixes(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """The suffix array to ``depth`` tokens, by prefix doubling, and each suffix's rank at that depth.
+    """The suffix array to ``depth`` tokens, by prefix doubling, and each suffix's rank.
 
     ``tokens`` are numbers from 0 up. Suffixes of equal rank share their first ``depth`` tokens.
     """
@@ -91,7 +92,8 @@ class _Shard:
     def occurrences(self, sought: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
         """Where any of the sought prefixes begins, and which one."""
         suffixes = np.flatnonzero(self.fits)
-        which = pc.index_in(self.prefixes(suffixes), sought.combine_chunks()).fill_null(-1).to_numpy()
+        found = pc.index_in(self.prefixes(suffixes), sought.combine_chunks())
+        which = found.fill_null(-1).to_numpy()
         return suffixes[which >= 0], which[which >= 0].astype(np.int64)
 
     def distinct_pages(self, suffixes: np.ndarray, groups: np.ndarray, n_groups: int) -> np.ndarray:
@@ -159,7 +161,8 @@ def _keep_unique_runs(pages: pa.Table, template: pa.Table, repeats: Repeats) ->
 def _tokenised(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for pages in tables_of(batches, 4 * MIB):
         # The extra tag gives even an empty page a stream.
-        tokens, zones = zip(*(tokenise("<hr>" + (html or "")) for html in pages["html"].to_pylist()))
+        sources = ["<hr>" + (html or "") for html in pages["html"].to_pylist()]
+        tokens, zones = zip(*map(tokenise, sources))
         streams = pages.drop_columns("html").append_column("tokens", pa.array(tokens))
         yield from streams.append_column("zones", pa.array(zones)).to_batches()
 

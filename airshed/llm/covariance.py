@@ -120,7 +120,7 @@ def _starts(points: DataFrame, floors: Mapping[str, float]) -> DataFrame:
 def _refit(
     points: DataFrame, estimates: Lookup, floors: Mapping[str, float], reweight: bool
 ) -> DataFrame:
-    """One pass over all rows: sums by band of distance, and from them each group's new estimates."""
+    """One pass over all rows: sums by band of distance, and from them the new estimates."""
     names = list(floors)
     terms = [F.lit(1.0), *map(F.col, names)]
     moments = [F.sum(terms[i] * terms[j]) for i, j in zip(*np.triu_indices(len(terms)))]

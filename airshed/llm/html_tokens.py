@@ -20,8 +20,8 @@ _MAX_LINK_SHARE = 2 / 3
 
 # Tags that do not interrupt a line of text, and tags that have no end tag.
 _INLINE = frozenset(
-    "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q s samp small span"
-    " strike strong sub sup time tt u var wbr".split()
+    "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q s samp small"
+    " span strike strong sub sup time tt u var wbr".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 

@@ -62,7 +62,9 @@ def source_targets(sources: DataFrame, budget: float, max_epochs: float) -> Data
         level, n_capped = max(level, words_left / weight_left), capped
 
 
-def duel(sizes: Sequence[float], masses: Sequence[float], draws: Sequence[float]) -> tuple[list[float], int]:
+def duel(
+    sizes: Sequence[float], masses: Sequence[float], draws: Sequence[float]
+) -> tuple[list[float], int]:
     """Move mass between items until all but one are empty or full; also say which one that is.
 
     The total is kept, and with ``draws`` uniform in [0, 1) so is each item's expected mass.
@@ -117,7 +119,7 @@ def _unit() -> Column:
 def _unit_copies(documents: DataFrame, mix: Mix) -> DataFrame:
     """One row per distinct document, with the ``n_rows`` that hold it and their ``copies``."""
     size = F.zeroifnull(F.regexp_count("text", F.lit(WORD))).cast("long").alias("size")
-    units = documents.select(_unit(), size).groupBy("unit", "size").agg(F.count("*").alias("n_rows"))
+    units = documents.groupBy(_unit(), size).agg(F.count("*").alias("n_rows"))
     units = materialise(units, "document-sizes").withColumns(
         {"source_key": F.to_json(F.array("unit.source")), "words": F.col("size") * F.col("n_rows")}
     )
@@ -153,7 +155,9 @@ def plan_mix(documents: DataFrame, mix: Mix = Mix()) -> DataFrame:
         "row_no", F.explode(F.sequence(F.lit(1), "n_rows"))
     )
     taken = (F.col("size") * F.col("copies")).alias("taken")
-    return rows.select("unit.doc_id", "size", "source_size", "target", taken, "copies", "unit.source")
+    return rows.select(
+        "unit.doc_id", "size", "source_size", "target", taken, "copies", "unit.source"
+    )
 
 
 def apply_mix(documents: DataFrame, mix: Mix = Mix()) -> DataFrame:

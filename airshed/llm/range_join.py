@@ -1,10 +1,10 @@
 """Near-duplicate embeddings by an exact range join: no link is missed and none is invented.
 
-On the unit sphere a cosine threshold is a distance ``eps``. Pivots drawn from each label cut it into
-Voronoi cells, and every vector has its home in the cell of the nearest pivot. If two linked vectors
-have different homes, their distances to the boundary between the two cells add up to at most ``eps``,
-so one of them lies within ``eps / 2`` of it. A vector therefore visits only the cells whose boundary
-is that near, and each cell can then be joined without knowing of any other.
+On the unit sphere a cosine threshold is a distance ``eps``. Pivots drawn from each label cut it
+into Voronoi cells, and every vector has its home in the cell of the nearest pivot. If two linked
+vectors have different homes, their distances to the boundary between the two cells add up to at
+most ``eps``, so one of them lies within ``eps / 2`` of it. A vector therefore visits only the cells
+whose boundary is that near, and each cell can then be joined without knowing of any other.
 
 By the triangle inequality the boundary is at least half the difference of the two pivot distances
 away. That bound rules out most cells; for the rest the distance itself is worked out.
@@ -37,8 +37,9 @@ _FOUND = "node long, root long, n_links long"
 
 
 def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
-    """Doubles, each row scaled by a power of two so that its squares neither overflow nor vanish."""
-    rows = vectors.combine_chunks().flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
+    """Doubles, each row scaled by a power of two lest its squares overflow or vanish."""
+    components = vectors.combine_chunks().flatten().to_numpy()
+    rows = components.astype(np.float64).reshape(len(vectors), -1)
     return np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
 
 
@@ -84,7 +85,8 @@ def _join_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
 
     # Two vectors that visit each other's homes meet twice; they count in the lower cell.
     visits = tile["visits"].combine_chunks()
-    visitor, visited = np.repeat(np.arange(len(tile)), lengths_of(visits)), visits.flatten().to_numpy()
+    visitor = np.repeat(np.arange(len(tile)), lengths_of(visits))
+    visited = visits.flatten().to_numpy()
     lower_cells, column = np.unique(np.minimum(homes[others], cell), return_inverse=True)
     is_relevant = np.isin(visited, lower_cells) & (visited < cell)
     met_before = np.zeros((len(tile), len(lower_cells)), bool)
@@ -121,7 +123,9 @@ def _in_cells(points: DataFrame, eps: float, cell_vectors: int, block_vectors: i
     )
     chunks = sized.select(*points.columns, F.pmod(F.hash("node"), n_chunks).alias("chunk"))
     schema = f"{points.schema.toNullable().toDDL()}, home int, visits array<int>"
-    meetings = chunks.groupBy("space", "chunk").cogroup(pivots.groupBy("pivot_space", "pivot_chunk"))
+    meetings = chunks.groupBy("space", "chunk").cogroup(
+        pivots.groupBy("pivot_space", "pivot_chunk")
+    )
     return meetings.applyInArrow(lambda some, centres: _assign_cells(some, centres, eps), schema)
 
 

@@ -3,7 +3,8 @@
 A 64-bit fingerprint is cut into segments, each the key of a hash table. Two fingerprints within
 ``max_distance`` bits differ in at most ``max_distance // segments`` bits of some segment, so
 probing that small Hamming ball around each key finds every link. Two segments of 32 bits keep the
-buckets nearly empty up to billions of documents, where four exact 16-bit bands would hold 10^5 each.
+buckets nearly empty up to billions of documents, where four exact 16-bit bands would hold 10^5
+each.
 """
 
 from __future__ import annotations
@@ -124,7 +125,9 @@ def _verify(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa
             yield pa.record_batch(list(spanning_links(left[near], right[near])), ["node", "root"])
 
 
-def with_fingerprint_class(rows: DataFrame, max_distance: int = MAX_DISTANCE, **search: int) -> DataFrame:
+def with_fingerprint_class(
+    rows: DataFrame, max_distance: int = MAX_DISTANCE, **search: int
+) -> DataFrame:
     """Add ``root``, the smallest fingerprint that links lead to from a row's ``fingerprint``.
 
     ``rows`` also has ``doc_id`` and is read twice; ``search`` goes to ``fingerprint_links``.

@@ -1,8 +1,8 @@
 """A trigram inverted index, and the Boolean queries that regular expressions put to it.
 
 Every text that a pattern matches must hold certain trigrams: ``api_?key`` needs ``api`` and
-``key``, and either ``pik`` and ``ike`` or ``pi_``, ``i_k`` and ``_ke``. Intersecting the postings of
-these trigrams leaves few texts to run the pattern on (Cox, 2012). Index and queries are in lower
+``key``, and either ``pik`` and ``ike`` or ``pi_``, ``i_k`` and ``_ke``. Intersecting the postings
+of these trigrams leaves few texts to run the pattern on (Cox, 2012). Index and queries are in lower
 case and use ASCII trigrams only, which can admit a text too many but never miss one.
 """
 

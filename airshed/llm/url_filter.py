@@ -50,6 +50,7 @@ FEATURES = (
 # A rare suffix's block rate is drawn towards the overall one by this many imagined URLs.
 _PRIOR_URLS = 20
 _ROWS_PER_TASK = 50_000
+_HOST_PATH_QUERY = r"://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
 
 
 @dataclass(frozen=True)
@@ -72,7 +73,7 @@ class UrlRule:
 
 
 def _url_part(url: str, group: int) -> Column:
-    return F.coalesce(F.regexp_extract(url, r"://([^/?#]*)([^?#]*)(?:\?([^#]*))?", group), F.lit(""))
+    return F.coalesce(F.regexp_extract(url, _HOST_PATH_QUERY, group), F.lit(""))
 
 
 def host_of(url: str) -> Column:
@@ -81,7 +82,7 @@ def host_of(url: str) -> Column:
 
 
 def split_urls(urls: DataFrame) -> DataFrame:
-    """Add ``host``, ``path``, ``query`` and ``suffix``; all are empty without a ``://`` in ``url``."""
+    """Add ``host``, ``path``, ``query`` and ``suffix``; all are empty if ``url`` has no ``://``."""
     parts = {"host": host_of("url"), "path": _url_part("url", 2), "query": _url_part("url", 3)}
     return urls.withColumns(parts).withColumn("suffix", F.substring_index("host", ".", -1))
 
@@ -197,9 +198,10 @@ def train_url_model(
 def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], model: UrlModel) -> DataFrame:
     """For each row of ``page_id`` and ``url``: ``host``, ``path``, ``rule`` and ``verdict``.
 
-    The longest rule that fits decides, and of equally long ones the first. Where none fits, ``rule``
-    is null and the URL is blocked if its ``block_probability`` is above a half. A null or malformed
-    URL has an empty host and path and goes to the model. Null and repeated ids are carried through.
+    The longest rule that fits decides, and of equally long ones the first. Where none fits,
+    ``rule`` is null and the URL is blocked if its ``block_probability`` is above a half. A null or
+    malformed URL has an empty host and path and goes to the model. Null and repeated ids are
+    carried through.
     """
     fitting = [
         F.when(rule.fits(), F.array(F.lit(rule.name), F.lit(rule.verdict)))

@@ -25,6 +25,7 @@ MIN_REVISIT_BYTES = 1000
 FILE_BYTES = 256 * MIB
 TRAINING_BYTES = 4 * MIB
 
+_FILES = "file string, n_records long, n_bytes long"
 _RECORDS = (
     "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long,"
     " url string, payload binary"
@@ -51,8 +52,8 @@ def write_archives(
     """Write a record for each row of ``page_id``, ``url`` and ``html``; return the new manifest.
 
     Among pages with the same payload of at least ``min_revisit_bytes``, the one with the largest id
-    is the response and the others revisit it. Each file has its own dictionary, trained on its first
-    ``TRAINING_BYTES`` of records. ``captured_at`` dates the records; it defaults to now.
+    is the response and the others revisit it. Each file has its own dictionary, trained on its
+    first ``TRAINING_BYTES`` of records. ``captured_at`` dates the records; it defaults to now.
 
     Null html is an empty payload, and a null or empty url is written as ``about:blank``. A page
     without an id revisits one that has an id, if there is one. A repeated row is written again as
@@ -74,7 +75,9 @@ def write_archives(
             yield pa.record_batch(listed)
 
     payload = F.coalesce("html", F.lit("")).cast("binary")
-    digested = pages.select("page_id", "url", payload.alias("payload"), F.sha1(payload).alias("digest"))
+    digested = pages.select(
+        "page_id", "url", payload.alias("payload"), F.sha1(payload).alias("digest")
+    )
     repeated = (
         digested.where(F.length("payload") >= min_revisit_bytes)
         .groupBy("digest")
@@ -86,8 +89,7 @@ def write_archives(
     with Workspace(pages.sparkSession, "warc") as work:
         marked = Lookup.store(repeated, "digest", work.place()).onto(digested, "page_id")
         records = marked.withColumn("refers_to", F.when(~is_original, F.col("original")))
-        files = records.drop("original").mapInArrow(write, "file string, n_records long, n_bytes long")
-        return commit_manifest(files, folder)
+        return commit_manifest(records.drop("original").mapInArrow(write, _FILES), folder)
 
 
 def read_archives(folder: Location) -> DataFrame:
@@ -118,7 +120,7 @@ def read_archives(folder: Location) -> DataFrame:
 
 
 def restore_pages(records: DataFrame) -> DataFrame:
-    """The rows of ``read_archives`` as ``page_id``, ``url`` and ``html``, with revisits resolved."""
+    """The rows of ``read_archives`` as ``page_id``, ``url`` and ``html``, revisits resolved."""
     revisits = records.where(F.col("record_type") == "revisit").drop("payload")
     responses = records.where(F.col("record_type") == "response")
     wanted = revisits.select("payload_digest").distinct()

@@ -74,7 +74,9 @@ def page_record(
     return _record(fields | reference, http_head)
 
 
-def begin_archive(stream: BinaryIO, records: Sequence[bytes], level: int) -> zstandard.ZstdCompressor:
+def begin_archive(
+    stream: BinaryIO, records: Sequence[bytes], level: int
+) -> zstandard.ZstdCompressor:
     """Train a dictionary on some records, write its frame, and return a compressor that uses it."""
     # The trainer refuses very few samples, so a tiny archive offers its records repeatedly.
     samples = list(records) * -(-_LEAST_SAMPLES // len(records))
@@ -114,7 +116,8 @@ def read_pages(stream: BinaryIO) -> Iterator[dict[str, Any]]:
         payload_bytes, payload = int(_read_fields(block)["content-length"]), block.read()
         digest = base64.b32decode(fields["warc-payload-digest"].removeprefix("sha1:"))
         is_response = fields["warc-type"] == "response"
-        if is_response and (len(payload), hashlib.sha1(payload).digest()) != (payload_bytes, digest):
+        is_intact = len(payload) == payload_bytes and hashlib.sha1(payload).digest() == digest
+        if is_response and not is_intact:
             raise ValueError(f"the payload of {fields['warc-record-id']} is damaged")
         page_id, refers_to = fields.get("page-id"), fields.get("refers-to-page-id")
         yield {

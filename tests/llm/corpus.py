@@ -22,7 +22,9 @@ CLASHING = (
     " root row row_key size spans start unit weight word"
 ).split()
 
-ODD_TEXTS = [None, "", " \t\r\n", "one", "Two WORDS", "é\u00a0ß 𝄞 İ\u2028\0 x\x0by\x0cz", "a" * 20_000]
+ODD_TEXTS = [
+    None, "", " \t\r\n", "one", "Two WORDS", "é\u00a0ß 𝄞 İ\u2028\0 x\x0by\x0cz", "a" * 20_000
+]
 
 
 def prose(seed: object, n_words: int = 120) -> str:
@@ -30,7 +32,9 @@ def prose(seed: object, n_words: int = 120) -> str:
     dice = random.Random(str(seed))
     syllables = "ba ce di fo gu la me ni po ru sa te vi wo zu an en in on".split()
     words = ["".join(dice.choices(syllables, k=dice.randint(1, 4))) for _ in range(n_words)]
-    return "\n".join(" ".join(words[at : at + 15]).capitalize() + "." for at in range(0, n_words, 15))
+    return "\n".join(
+        " ".join(words[at : at + 15]).capitalize() + "." for at in range(0, n_words, 15)
+    )
 
 
 def with_clashes(rows: DataFrame) -> DataFrame:
@@ -38,7 +42,7 @@ def with_clashes(rows: DataFrame) -> DataFrame:
 
 
 def document_frame(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
-    """From ``(doc_id, text)`` or ``(doc_id, text, lang, source)``, with extra columns that clash."""
+    """From ``(doc_id, text)`` or ``(doc_id, text, lang, source)``, with clashing extras."""
     filled = [(*row, "en", "web")[:4] + (row[1] and len(row[1]) or 0,) for row in rows]
     return with_clashes(frame(spark, DOCUMENTS, filled))
 

@@ -64,7 +64,11 @@ def test_what_a_host_repeats_goes_however_it_is_sharded(spark, shard_bytes):
     site += [("http://other.example/", f"<p>{legal}", legal)] * 2
     site += [("http://copies.example/", f"<article>{legal} {n}", f"{legal} {n}") for n in range(9)]
     site += [(None, f"<p>{legal}<p>{n}", f"{legal} {n}") for n in range(3)]
-    site += [("http://long.example/", prose(1, 100_000), prose(1, 100_000)), ("", None, ""), ("x", "", "")]
+    site += [
+        ("http://long.example/", prose(1, 100_000), prose(1, 100_000)),
+        ("", None, ""),
+        ("x", "", ""),
+    ]
 
     pages = page_frame(spark, [(n, url, page) for n, (url, page, _) in enumerate(site)])
     found = extract_main_text(pages, Repeats(shard_bytes=shard_bytes))
@@ -76,7 +80,9 @@ def test_the_sample_s_articles_come_out_whole(spark, sample_data):
     articles = [re.search("(?s)<article>(.*)</article>", page["html"])[1] for page in pages]
     expected = [flat(html.unescape(re.sub("<[^>]*>", " ", article))) for article in articles]
     found = records(queries.page_main_text(spark, sample_data), "page_id")
-    assert [(row["text"], row["n_chars"]) for row in found] == [(text, len(text)) for text in expected]
+    assert [
+        (row["text"], row["n_chars"]) for row in found
+    ] == [(text, len(text)) for text in expected]
 
 
 @pytest.mark.parametrize("rows", [[], [(None, None, None)] * 2])

@@ -31,13 +31,21 @@ def test_a_lookup_is_broadcast_only_within_its_bound(spark, lake, max_bytes, is_
     table = frame(spark, "key long, value string", [(1, "one"), (2, "two")])
     lookup = Lookup.store(table, "key", lake.root, max_bytes)
     joined = lookup.onto(spark.range(4).withColumn("key", F.col("id") % 2), "id")
-    assert (lookup.is_small, column(joined, "value", "id")) == (is_small, [None, "one", None, "one"])
+    assert (
+        lookup.is_small, column(joined, "value", "id")
+    ) == (is_small, [None, "one", None, "one"])
 
 
 def test_chains_stars_and_loops_reach_their_smallest_node(spark):
     dice = random.Random(1)
     chain = dice.sample(range(24), 24)
-    links = [*zip(chain, chain[1:]), *[(99, leaf) for leaf in range(60, 99)], (50, 50), (51, 52), (52, 51)]
+    links = [
+        *zip(chain, chain[1:]),
+        *[(99, leaf) for leaf in range(60, 99)],
+        (50, 50),
+        (51, 52),
+        (52, 51),
+    ]
     labels = smallest_reachable(100, lambda a, b: (a, b) in links or (b, a) in links)
     expected = {node: root for node, root in enumerate(labels) if node != root}
     assert dict(connected_components(frame(spark, "a long, b long", links)).collect()) == expected

@@ -20,7 +20,9 @@ LONG = (100, prose("long", 20_000), None, "a")
 LEAKY = (101, prose("leaky") + " password = notreal123", "en", "a")
 NAMELESS = (None, prose("nameless"), "en", "a")
 COPIES = [CLEAN[0], (200, CLEAN[1][1], "en", "a"), (201, LONG[1] + " more", None, "b")]
-JUNK = [(300 + n, text, "en", "a") for n, text in enumerate([*ODD_TEXTS, prose(0).replace(" ", "$$ ")])]
+JUNK = [
+    (300 + n, text, "en", "a") for n, text in enumerate([*ODD_TEXTS, prose(0).replace(" ", "$$ ")])
+]
 
 
 @pytest.fixture(scope="module")

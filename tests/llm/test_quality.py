@@ -57,7 +57,9 @@ def verdicts(spark, corpus) -> list[dict]:
 
 
 def rejected(corpus: list[tuple], verdicts: list[dict], *group: str | None) -> list[str]:
-    return [row[1] for row, found in zip(corpus, verdicts) if row[2:] == group and not found["kept"]]
+    return [
+        row[1] for row, found in zip(corpus, verdicts) if row[2:] == group and not found["kept"]
+    ]
 
 
 def test_counts_and_base_rules_follow_their_definition(corpus, verdicts):
@@ -89,7 +91,9 @@ def test_small_groups_fall_back_on_their_language_and_then_on_the_base_rules(cor
 def test_the_estimate_recovers_a_correlated_normal_law_under_contamination(spark):
     dice = np.random.default_rng(0)
     law = np.array([[4.0, 1.8], [1.8, 1.0]])
-    values = np.vstack([dice.multivariate_normal([1, 2], law, 7000), dice.normal([4, -6], 1, (3000, 2))])
+    values = np.vstack(
+        [dice.multivariate_normal([1, 2], law, 7000), dice.normal([4, -6], 1, (3000, 2))]
+    )
     rows = [("g", number, *pair) for number, pair in enumerate(values.tolist())]
     points = frame(spark, "group string, row_key long, x double, y double", rows)
     (found,) = records(covariance.robust_estimates(points, {"x": 0.01, "y": 0.01}).rows)

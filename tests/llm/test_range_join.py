@@ -34,7 +34,9 @@ def test_links_and_groups_equal_those_of_all_pairs(spark, cell_vectors, block_ve
 
 def test_the_threshold_is_included_and_repeated_rows_link(spark):
     axis, at_threshold, just_below = [1, 0, 0, 0], [49, 9, 3, 3], [49, -9, -3, -3.01]
-    rows = [(5, axis, 0), (5, axis, 0), (None, at_threshold, 0), (7, just_below, 0), (None, axis, 1)]
+    rows = [
+        (5, axis, 0), (5, axis, 0), (None, at_threshold, 0), (7, just_below, 0), (None, axis, 1)
+    ]
     found = embedding_groups(frame(spark, EMBEDDINGS, rows)).collect()
     expected = [(5, 2, 5, True)] * 2 + [(None, 2, 5, False), (7, 0, 7, True), (None, 0, None, True)]
     assert Counter(map(tuple, found)) == Counter(expected)

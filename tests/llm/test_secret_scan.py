@@ -20,7 +20,9 @@ from tests.helpers import column, frame, records
 from tests.llm.corpus import ODD_TEXTS, document_frame, plan_of, prose
 
 # The base rules as plain patterns whose short matches are dropped afterwards.
-PLAIN_RULES = (BASE_RULES[0], Rule("access", "AKIA[A-Z0-9]+", 0, 20), Rule("hex", "[0-9a-f]+", 0, 24))
+PLAIN_RULES = (
+    BASE_RULES[0], Rule("access", "AKIA[A-Z0-9]+", 0, 20), Rule("hex", "[0-9a-f]+", 0, 24)
+)
 
 FAKES = [
     "AKIA" + "X" * 16,
@@ -33,7 +35,9 @@ FAKES = [
     "db://user:made-up@host.example",
     "\n".join(["-----BEGIN PRIVATE KEY-----", "xxxx", "-----END PRIVATE KEY-----"]),
 ]
-SCRAPS = [*FAKES, "Token", "API_KEY", "apikey", "paſſword", "passwd", "=", ": ", '"', " ", " ", "\n"]
+SCRAPS = [
+    *FAKES, "Token", "API_KEY", "apikey", "paſſword", "passwd", "=", ": ", '"', " ", " ", "\n"
+]
 SCRAPS += ["token: ", "secret='", "abc", "0123456789ab", "AKIA", "Q" * 15, "é", "𝄞", "İ"]
 
 
@@ -67,7 +71,9 @@ def test_spans_and_digests_equal_those_of_a_full_scan(spark, texts, tmp_path):
 
     document_frame(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
     found = records(queries.secret_spans(spark, tmp_path), "doc_id")
-    assert {span[2] for text in texts for span in plain_spans(text)} == {rule.kind for rule in RULES}
+    assert {
+        span[2] for text in texts for span in plain_spans(text)
+    } == {rule.kind for rule in RULES}
     for text, row in zip(texts, found, strict=True):
         base = plain_spans(text, PLAIN_RULES)
         assert row["spans"] == described(plain_spans(text))
@@ -90,7 +96,9 @@ def test_masking_hides_exactly_the_spans(spark, texts):
 
 
 def test_null_and_repeated_ids_keep_their_own_spans(spark, capsys):
-    rows = [(None, "token=abcdef"), (None, "plain"), (1, "token=abcdef"), (1, "token=abcdef"), (1, "")]
+    rows = [
+        (None, "token=abcdef"), (None, "plain"), (1, "token=abcdef"), (1, "token=abcdef"), (1, "")
+    ]
     found = secret_scan.find_secrets(document_frame(spark, rows))
     assert sorted(len(row.spans) for row in found.collect()) == [0, 0, 1, 1, 1]
     assert not re.search("Python|Pandas|Arrow", plan_of(found, capsys))
@@ -98,18 +106,25 @@ def test_null_and_repeated_ids_keep_their_own_spans(spark, capsys):
 
 
 def test_the_index_passes_over_texts_that_cannot_match(spark):
-    texts = frame(spark, "key long, text string", enumerate([prose(1), "my Api_Key", "api key", None]))
+    texts = frame(
+        spark, "key long, text string", enumerate([prose(1), "my Api_Key", "api key", None])
+    )
     sought = {"assign": trigram_query(BASE_RULES[0].pattern)}
     assert search_postings(trigram_postings(texts), sought).collect() == [(1, ["assign"])]
 
 
 def test_only_patterns_without_a_mandatory_trigram_scan_everything():
     assert [rule.kind for rule in RULES if trigram_query(rule.pattern) == ANY_TEXT] == ["hex"]
-    assert {trigram_query(pattern) for pattern in ("ab", "abc|d", "(abc)?", "a.c", "[^a]bc")} == {ANY_TEXT}
+    assert {
+        trigram_query(pattern) for pattern in ("ab", "abc|d", "(abc)?", "a.c", "[^a]bc")
+    } == {ANY_TEXT}
 
 
 @settings(max_examples=150, deadline=None, database=None)
-@given(st.data(), st.sampled_from(["ab(cd|e+f)?gh", "x(abc)+y|q[rs]t", "a[^b]cde{2,}f", r"(?i)foo\b.bar"]))
+@given(
+    st.data(),
+    st.sampled_from(["ab(cd|e+f)?gh", "x(abc)+y|q[rs]t", "a[^b]cde{2,}f", r"(?i)foo\b.bar"]),
+)
 def test_every_match_satisfies_its_query(data, pattern):
     text = data.draw(st.from_regex(re.compile(pattern, re.ASCII)))
     assert satisfies(text, trigram_query(pattern))

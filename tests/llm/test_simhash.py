@@ -31,12 +31,16 @@ def test_groups_equal_those_of_all_pairs(spark):
     labels = smallest_reachable(len(texts), lambda a, b: (prints[a] ^ prints[b]).bit_count() <= 3)
     assert len(set(labels)) < len(set(prints))
 
-    found = records(simhash.near_duplicate_groups(document_frame(spark, enumerate(texts))), "doc_id")
+    found = records(
+        simhash.near_duplicate_groups(document_frame(spark, enumerate(texts))), "doc_id"
+    )
     assert [row["fingerprint"] % 2**64 for row in found] == prints
     assert [row["component_id"] for row in found] == labels
 
 
-@pytest.mark.parametrize(("distance", "segments", "bucket_size"), [(3, 2, 1024), (3, 2, 3), (6, 3, 5)])
+@pytest.mark.parametrize(
+    ("distance", "segments", "bucket_size"), [(3, 2, 1024), (3, 2, 3), (6, 3, 5)]
+)
 def test_the_index_misses_no_link_and_invents_none(spark, distance, segments, bucket_size):
     dice = random.Random(distance)
     prints = {0, 1, 2**63, 2**64 - 1}

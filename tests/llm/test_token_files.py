@@ -23,10 +23,16 @@ TEXTS += [prose(n, 40) for n in range(60)]
 
 
 @pytest.mark.parametrize(
-    ("name", "end_id", "word_by_word"), [(WORD_TOKENIZER, 1, True), ("byte_bpe_50k.json", 70_000, False)]
+    ("name", "end_id", "word_by_word"), [
+        (WORD_TOKENIZER, 1, True), ("byte_bpe_50k.json", 70_000, False)
+    ]
 )
 def test_the_files_hold_every_document_in_order(spark, lake, name, end_id, word_by_word):
-    rows = [(None, "no id"), *[(7 * n - 20, text) for n, text in enumerate(TEXTS)], *[(999, "twice")] * 2]
+    rows = [
+        (None, "no id"),
+        *[(7 * n - 20, text) for n, text in enumerate(TEXTS)],
+        *[(999, "twice")] * 2,
+    ]
     documents = document_frame(spark, rows[::-1])
     files = write_token_files(documents, lake.root, tokenizer_file(name), end_id, word_by_word, 300)
 
@@ -35,11 +41,17 @@ def test_the_files_hold_every_document_in_order(spark, lake, name, end_id, word_
     found = records(read_token_files(lake.root), "start")
     assert [row["doc_id"] for row in found] == [doc_id for doc_id, _ in rows]
     assert [np.frombuffer(row["ids"], "<u4").tolist() for row in found] == expected
-    assert [row["start"] + row["n_tokens"] for row in found] == list(np.cumsum([*map(len, expected)]))
+    assert [
+        row["start"] + row["n_tokens"] for row in found
+    ] == list(np.cumsum([*map(len, expected)]))
 
-    joined = b"".join(Path(lake.root.path, file).read_bytes() for file in column(files, "file", "start"))
+    joined = b"".join(
+        Path(lake.root.path, file).read_bytes() for file in column(files, "file", "start")
+    )
     plain = zstandard.ZstdDecompressor().stream_reader(joined, read_across_frames=True).readall()
-    assert np.array_equal(np.frombuffer(plain, "<u2" if end_id == 1 else "<u4"), np.concatenate(expected))
+    assert np.array_equal(
+        np.frombuffer(plain, "<u2" if end_id == 1 else "<u4"), np.concatenate(expected)
+    )
 
 
 def test_only_requested_frames_are_read_and_stray_files_are_ignored(spark, lake):
@@ -67,5 +79,7 @@ def test_the_checksum_catches_damage_that_still_decompresses(tmp_path):
 
 
 def test_an_empty_table_gives_no_file(spark, lake):
-    files = write_token_files(document_frame(spark, []), lake.root, tokenizer_file(WORD_TOKENIZER), 1)
+    files = write_token_files(
+        document_frame(spark, []), lake.root, tokenizer_file(WORD_TOKENIZER), 1
+    )
     assert files.collect() == read_token_files(lake.root).collect() == []

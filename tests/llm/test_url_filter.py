@@ -54,9 +54,13 @@ def model(spark) -> UrlModel:
 
 
 def test_the_longest_rule_decides(spark, model, capsys):
-    pages = page_frame(spark, [(n, url, None) for n, url in enumerate(CASES)] + [(None, None, None)] * 2)
+    pages = page_frame(
+        spark, [(n, url, None) for n, url in enumerate(CASES)] + [(None, None, None)] * 2
+    )
     judged = url_filter.judge_urls(pages, URL_RULES, model)
-    for row, expected in zip(records(judged, "page_id"), [*CASES.values(), *[CASES[None]] * 2], strict=True):
+    for row, expected in zip(
+        records(judged, "page_id"), [*CASES.values(), *[CASES[None]] * 2], strict=True
+    ):
         assert (row["host"], row["path"], row["rule"], row["verdict"])[: len(expected)] == expected
         assert row["verdict"] in (ALLOW, BLOCK)
     assert not re.search("Python|Pandas|Arrow|UDF", plan_of(judged, capsys))
@@ -79,7 +83,10 @@ def test_the_expression_gives_the_trees_own_probability(spark, model):
 def test_features_of_one_url(spark, model):
     url = frame(spark, "url string", [("http://a1-b.a1-b/x/y/?p=1&q",)])
     (row,) = records(model.with_features(url_filter.split_urls(url)))
-    counts = [row[name] for name in ("length", "host_depth", "path_depth", "n_parameters", "n_host_hyphens")]
+    counts = [
+        row[name]
+        for name in ("length", "host_depth", "path_depth", "n_parameters", "n_host_hyphens")
+    ]
     assert counts == [27, 2, 2, 2, 2]
     assert (row["digit_ratio"], row["host_entropy"]) == pytest.approx((3 / 27, 2.281), abs=1e-3)
     assert (row["suffix_share"], row["suffix_block_rate"]) == (0, model.block_rate)
@@ -89,4 +96,6 @@ def test_features_of_one_url(spark, model):
 def test_without_any_bad_example_only_rules_block(spark, urls):
     pages = page_frame(spark, [(1, url, None) for url in urls])
     untrained = url_filter.train_url_model(url_filter.label_by_terms(pages))
-    assert column(url_filter.judge_urls(pages, URL_RULES, untrained), "verdict") == [ALLOW] * len(urls)
+    assert column(
+        url_filter.judge_urls(pages, URL_RULES, untrained), "verdict"
+    ) == [ALLOW] * len(urls)

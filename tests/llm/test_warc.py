@@ -21,14 +21,18 @@ URLS = ["https://a.example/", None, "https://a.example/ é\r\nWARC-Type: revisit
 
 def test_pages_come_back_whole_and_as_the_statement_describes_them(spark, lake):
     rows = [(n - 3, URLS[n % 3], html) for n, html in enumerate(PAYLOADS * 3)]
-    pages = page_frame(spark, [*rows, rows[-3], rows[7], (None, None, "é" * 500), (None, "", "alone")])
+    pages = page_frame(
+        spark, [*rows, rows[-3], rows[7], (None, None, "é" * 500), (None, "", "alone")]
+    )
     warc.write_archives(pages, lake.root, file_bytes=2000)
     stored = warc.read_archives(lake.root)
 
     expected = run_sql(queries.sql_of("warc_round_trip"), pages=pages.toArrow())
     assert_same_table(stored.drop("url", "payload"), expected)
     assert "revisit" in expected["record_type"].to_pylist()
-    assert Counter((row.page_id, row.html) for row in warc.restore_pages(stored).collect()) == Counter(
+    assert Counter(
+        (row.page_id, row.html) for row in warc.restore_pages(stored).collect()
+    ) == Counter(
         (row.page_id, row.html or "") for row in pages.collect()
     )
 
