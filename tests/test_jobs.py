@@ -206,7 +206,11 @@ class TestStandAloneCleaner:
         status, report = airshed("clean", "--out", tmp_path, *inputs)
         assert (status, len(report[SENSOR]["steps"]), len(report[STATION]["steps"])) == (0, 10, 5)
         assert report["cross_check"]["peak_concordant"] is not None
-        assert json.loads((tmp_path / "cleaning_report.json").read_text()) == report
+        written = json.loads((tmp_path / "cleaning_report.json").read_text())
+        clips, gaps = written.pop("station_clip_report"), written.pop("station_null_profile")
+        assert written == report
+        assert all(len(clip["limits"]) == 2 for site in clips.values() for clip in site)
+        assert all(len(site) == 6 for site in gaps.values())
         for feed in (SENSOR, STATION):
             assert spark.read.parquet(report[feed]["output"]).count() == report[feed]["n_clean"]
 
