@@ -57,7 +57,7 @@ def test_what_a_host_repeats_goes_however_it_is_sharded(spark, shard_bytes):
     for n in range(100):
         # The notice is on exactly the share of pages that makes a template, the quote on one less.
         body = f"{prose(n, 20)} {quote if n < 39 else ''} end{n}"
-        page = f"<div>{notice if n >= 60 else ''} start{n} {body}</div><div>{legal} visitor{n}</div>"
+        page = f"<div>{notice * (n >= 60)} start{n} {body}</div><div>{legal} visitor{n}</div>"
         site.append((f"http://Plain.example/{n}", page, f"start{n} {body}"))
         article = f"<article><p>start{n} {body}<p>{notice if n % 2 else ''}<p>{legal}</article>"
         site.append((f"http://marked.example/{n}", article, f"start{n} {body} {notice * (n % 2)}"))
