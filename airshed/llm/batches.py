@@ -41,6 +41,8 @@ def tables_of(batches: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[pa.Ta
             if size >= n_bytes:
                 yield pa.Table.from_batches(held)
                 held, size = [], 0
+                # Arrow's allocator would keep what the last table's work freed, beside NumPy's.
+                pa.default_memory_pool().release_unused()
     if held:
         yield pa.Table.from_batches(held)
 

@@ -42,6 +42,9 @@ LATTICE_WORD_BYTES = 256
 
 _ID_LISTS = pa.list_(pa.int32())
 
+# A word's edges take some hundred times its bytes, so even a small corpus needs many tasks.
+_TASKS_PER_CORE = 12
+
 
 @dataclass(frozen=True)
 class _WordCutter:
@@ -61,12 +64,11 @@ class _WordCutter:
     def index(self, parts: list[pa.Table]) -> tuple[pa.Array, list[pa.ListArray]]:
         """A block's distinct words, the empty one first, and each part's texts as their numbers."""
         cut = [self._cut(part["text"].to_pylist()) for part in parts]
-        numbered = pa.concat_arrays([pa.array([""]), *(texts.flatten() for texts in cut)])
-        numbered = numbered.dictionary_encode()
-        firsts = 1 + offsets_of([len(texts.values) for texts in cut])
-        return numbered.dictionary, [
-            as_lists(numbered.indices[first:], texts.offsets) for first, texts in zip(firsts, cut)
-        ]
+        empty_word = pa.array([""]).dictionary_encode()
+        chunks = pa.chunked_array([empty_word, *(texts.values for texts in cut)])
+        first, *numbered = chunks.unify_dictionaries().chunks
+        lists = [as_lists(words.indices, texts.offsets) for words, texts in zip(numbered, cut)]
+        return first.dictionary, lists
 
     def _cut(self, texts: list[str | None]) -> pa.ListArray:
         normal = [self.model.normalize(t or "").replace(SPACE_MARK, " ").encode() for t in texts]
@@ -77,7 +79,7 @@ class _WordCutter:
         starts_word[text_offsets] = True
         offsets = np.flatnonzero(starts_word).astype(np.int32)
         words = pa.StringArray.from_buffers(len(offsets) - 1, *map(pa.py_buffer, (offsets, data)))
-        return as_lists(words, np.searchsorted(offsets, text_offsets))
+        return as_lists(words.dictionary_encode(), np.searchsorted(offsets, text_offsets))
 
 
 def _parts(block: pa.Table) -> list[pa.Table]:
@@ -103,7 +105,10 @@ def _answer(requests: pa.Table, lexicon: pa.Table) -> pa.Table:
 
 
 def encode_pieces(documents: DataFrame, model_file: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """For each row of ``doc_id`` and ``text``: both, and the ``piece_ids`` of the whole text.
+    """For each row of ``doc_id`` and ``text``: ``doc_id`` and the whole text's ``piece_ids``.
+
+    ``round_trip`` says whether decoding them gives the text again; it does not where the model
+    normalises, or the text holds U+2581, which comes back as a space.
 
     The ids are those that the model's own encoder gives, except that a model without byte pieces
     gets one unknown id for each unknown character. A null or empty text has none. Null and repeated
@@ -113,8 +118,8 @@ def encode_pieces(documents: DataFrame, model_file: str, block_bytes: int = BLOC
     spark = documents.sparkSession
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
     table = read_piece_table(model)
-    cutter = _WordCutter.of(model, table)
-    n_buckets = shuffle_partitions(spark)
+    cutter, decoder = _WordCutter.of(model, table), _Decoder(model)
+    n_buckets = max(shuffle_partitions(spark), _TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
     place = Location.scratch(spark, "text-blocks")
     blocks = TaskFolder(arrow_uri(place))
 
@@ -145,7 +150,10 @@ def encode_pieces(documents: DataFrame, model_file: str, block_bytes: int = BLOC
             entries = pa.concat_arrays([entries, walked])
         entries = entries.take(entry_of)
         for part, numbered in zip(parts, numbered_parts):
-            yield from part.append_column("piece_ids", spell_out(entries, numbered)).to_batches()
+            ids = spell_out(entries, numbered)
+            round_trip = pc.equal(pa.array(decoder.decode(ids)), part["text"].fill_null(""))
+            encoded = {"doc_id": part["doc_id"], "piece_ids": ids, "round_trip": round_trip}
+            yield from pa.table(encoded).to_batches()
 
     def requests() -> DataFrame:
         return read_manifest(place).repartitionById(n_buckets, "bucket")
@@ -156,7 +164,7 @@ def encode_pieces(documents: DataFrame, model_file: str, block_bytes: int = BLOC
     lexicon = segment_words(words.where(F.col("word") != "").distinct(), table)
     answers = requests().groupBy("bucket").cogroup(lexicon.groupBy("bucket"))
     answers = answers.applyInArrow(_answer, "file string, bucket int, ids array<array<int>>")
-    schema = texts.withColumn("piece_ids", F.lit(None).cast("array<int>")).schema
+    schema = f"{texts.drop('text').schema.toDDL()}, piece_ids array<int>, round_trip boolean"
     return answers.groupBy("file").applyInArrow(spell, schema)
 
 
@@ -164,37 +172,44 @@ def decode_pieces(piece_ids: str | Column, model_file: str) -> Column:
     """The text that a list of ids spells, as the model's own decoder gives it.
 
     A null list gives null, a null or foreign id counts as unknown, and a byte that is no part of a
-    character becomes U+FFFD. A literal U+2581 in an encoded text comes back as a space.
+    character becomes U+FFFD.
     """
-    model = sentencepiece.SentencePieceProcessor(model_file=model_file)
-    n_pieces, unknown_id = model.get_piece_size(), model.unk_id()
-    surfaces = [_surface(model, piece_id) for piece_id in range(n_pieces)]
-    is_silent = np.array([not surface for surface in surfaces])
-    # At the start of a text, a piece loses the space that normalising put there.
-    opening = [
-        surface if model.is_byte(piece_id) else model.decode([piece_id]).encode()
-        for piece_id, surface in enumerate(surfaces)
-    ]
-    spellings = pa.array(surfaces + opening, pa.binary())
-
-    def spell(lists: pa.ListArray) -> list[str]:
-        ids = lists.flatten().fill_null(unknown_id).to_numpy()
-        ids = np.where((ids < 0) | (ids >= n_pieces), unknown_id, ids)
-        offsets = offsets_of(lengths_of(lists))
-        spoken = np.flatnonzero(~is_silent[ids])
-        firsts = np.searchsorted(spoken, offsets)
-        ids[spoken[np.unique(firsts[firsts < len(spoken)])]] += n_pieces
-        joined = pc.binary_join(as_lists(spellings.take(ids), offsets), b"")
-        return [_as_text(data) for data in joined.to_pylist()]
+    decoder = _Decoder(sentencepiece.SentencePieceProcessor(model_file=model_file))
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
-        texts = [text for rows in stretches(lengths_of(lists), MIB) for text in spell(lists[rows])]
+        slices = stretches(lengths_of(lists), MIB)
+        texts = [text for rows in slices for text in decoder.decode(lists[rows])]
         return pa.array(texts, pa.string(), mask=lists.is_null().to_numpy(zero_copy_only=False))
 
     return decode(piece_ids)
 
 
+class _Decoder:
+    """Looks up the bytes of all pieces at once, and joins them per list."""
+
+    def __init__(self, model: sentencepiece.SentencePieceProcessor) -> None:
+        self._n_pieces, self._unknown_id = model.get_piece_size(), model.unk_id()
+        surfaces = [_surface(model, piece_id) for piece_id in range(self._n_pieces)]
+        # At the start of a text, a piece loses the space that normalising put there.
+        openings = [
+            surface if model.is_byte(piece_id) else model.decode([piece_id]).encode()
+            for piece_id, surface in enumerate(surfaces)
+        ]
+        self._is_spoken = np.array([bool(surface) for surface in surfaces])
+        self._spellings = pa.array(surfaces + openings, pa.binary())
+
+    def decode(self, lists: pa.ListArray) -> list[str]:
+        ids = lists.flatten().fill_null(self._unknown_id).to_numpy()
+        ids = np.where((ids < 0) | (ids >= self._n_pieces), self._unknown_id, ids)
+        offsets = offsets_of(lengths_of(lists))
+        spoken = np.flatnonzero(self._is_spoken[ids])
+        firsts = np.searchsorted(spoken, offsets)
+        ids[spoken[np.unique(firsts[firsts < len(spoken)])]] += self._n_pieces
+        joined = pc.binary_join(as_lists(self._spellings.take(ids), offsets), b"")
+        return [_as_text(data) for data in joined.to_pylist()]
+
+
 def _surface(model: sentencepiece.SentencePieceProcessor, piece_id: int) -> bytes:
     if model.is_byte(piece_id):
         return bytes.fromhex(model.id_to_piece(piece_id)[3:5])

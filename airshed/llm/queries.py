@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from airshed.llm import boilerplate, mixing, quality, range_join, secret_scan, simhash, url_filter
 from airshed.llm.files import tokenizer_file
-from airshed.llm.piece_coding import decode_pieces, encode_pieces
+from airshed.llm.piece_coding import encode_pieces
 from airshed.llm.token_files import read_token_files, write_token_files
 from airshed.llm.url_filter import ALLOW, BLOCK, UrlRule
 from airshed.llm.warc import read_archives, write_archives
@@ -38,7 +38,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def sql_of(name: str) -> str:
-    """The DuckDB statement that says what a query, or the exact part of one, returns."""
+    """The DuckDB statement that says what a query returns."""
     return (resources.files(__package__) / "sql" / f"{name}.sql").read_text("utf-8")
 
 
@@ -71,15 +71,9 @@ def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_and_verify(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``piece_ids``, ``n_pieces`` and ``round_trip``; a null text counts as empty."""
-    model_file = tokenizer_file(PIECE_MODEL)
-    decoded = decode_pieces("piece_ids", model_file)
-    return encode_pieces(documents, model_file).select(
-        "doc_id",
-        "piece_ids",
-        F.size("piece_ids").cast("long").alias("n_pieces"),
-        (decoded == F.coalesce("text", F.lit(""))).alias("round_trip"),
-    )
+    """``doc_id``, ``piece_ids``, ``round_trip`` and ``n_pieces``; a null text counts as empty."""
+    encoded = encode_pieces(documents, tokenizer_file(PIECE_MODEL))
+    return encoded.withColumn("n_pieces", F.size("piece_ids").cast("long"))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
