@@ -74,7 +74,7 @@ def statuses(report: dict) -> list[str]:
 
 
 def counts(report: dict) -> list[tuple]:
-    return [(stage["n_sensor"], stage["n_station"]) for stage in report["stages"]]
+    return [(stage.get("n_sensor"), stage.get("n_station")) for stage in report["stages"]]
 
 
 class TestMedallionRun:
