@@ -28,7 +28,7 @@ TASK_TEXT_BYTES = 256 * MIB
 
 _FILES = "task int, part int, file string, first_doc_id long, last_doc_id long, n_tokens long"
 _ID_LISTS = pa.list_(pa.int32())
-_REMEMBERED_WORDS = 2_000_000
+_REMEMBERED_WORDS = 1_500_000
 _WORDS_PER_CALL = 256
 
 
@@ -56,18 +56,22 @@ class _WordEncoder(_TextEncoder):
         if len(self._words) > _REMEMBERED_WORDS:
             self._words, self._ids = self._words[:0], self._ids[:0]
         words = pc.ascii_split_whitespace(texts)
-        n_known = len(self._words)
-        numbered = pa.concat_arrays([self._words, words.flatten()]).dictionary_encode()
-        self._words = numbered.dictionary
-        new = [
-            self._encode_words(self._words[first : first + _WORDS_PER_CALL].to_pylist())
-            for first in range(n_known, len(self._words), _WORDS_PER_CALL)
-        ]
-        self._ids = pa.concat_arrays([self._ids, *new])
-        return spell_out(self._ids, as_lists(numbered.indices[n_known:], words.offsets))
-
-    def _encode_words(self, words: list[str]) -> pa.ListArray:
-        encoded = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        numbered = words.flatten().dictionary_encode()
+        # Probing the few present words with the many known ones keeps the hash table small.
+        place = pc.index_in(self._words, numbered.dictionary).fill_null(-1).to_numpy()
+        entry_of = np.full(len(numbered.dictionary), -1)
+        entry_of[place[place >= 0]] = np.flatnonzero(place >= 0)
+        new = numbered.dictionary.filter(entry_of < 0)
+        entry_of[entry_of < 0] = len(self._words) + np.arange(len(new))
+
+        calls = (new[first : first + _WORDS_PER_CALL] for first in range(0, len(new), _WORDS_PER_CALL))
+        self._ids = pa.concat_arrays([self._ids, *map(self._encode_words, calls)])
+        self._words = pa.concat_arrays([self._words, new])
+        return spell_out(self._ids.take(entry_of), as_lists(numbered.indices, words.offsets))
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        encode = self._tokenizer.encode
+        encoded = encode(words.to_pylist(), is_pretokenized=True, add_special_tokens=False)
         lengths = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(words))
         return as_lists(np.array(encoded.ids, np.int32), offsets_of(lengths))
 
@@ -97,7 +101,7 @@ def write_token_files(
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, np.ndarray]]:
         encoder = None
-        for rows in tables_of(batches, 16 * MIB):
+        for rows in tables_of(batches, 4 * MIB):
             encoder = encoder or (_WordEncoder if word_by_word else _TextEncoder)(definition)
             lists = encoder.encode(rows["text"].combine_chunks())
             each = np.split(lists.values.to_numpy(), lists.offsets.to_numpy()[1:-1])
