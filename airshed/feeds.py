@@ -13,8 +13,8 @@ FEEDS = (SENSOR, STATION)
 
 # Community sensors are polled every minute or so; official stations report once an hour.
 SENSOR_SERIES = Series(("sensor_location",), "created_at", timedelta(days=1))
-STATION_SERIES = Series(("site",), "measured_at", timedelta(days=28))
-STATION_PAIR_SERIES = Series(("site", "station"), "measured_at", timedelta(days=28))
+STATION_SERIES = Series(("site",), "measured_at", timedelta(weeks=12))
+STATION_PAIR_SERIES = Series(("site", "station"), "measured_at", timedelta(weeks=12))
 
 SENSOR_REQUIRED = ["aqi", "pm25", "sensor_location", "created_at"]
 SENSOR_OPTIONAL = ["aqi_category", "temperature", "humidity", "wind_speed"]

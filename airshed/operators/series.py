@@ -28,11 +28,11 @@ MICROSECOND = timedelta(microseconds=1)
 
 # Ids are unique, so those that differ only in their last 22 bits are at most four million. The
 # seams of such blocks meet in wider ones, which are no fuller however far apart the ids lie.
-_ARRIVAL_BLOCKS = {"_near_ids": 22, "_far_ids": 40}
+_ARRIVAL_BLOCK_BITS = (22, 40)
 
 # One instant in this many may begin a block, and a span with that many such instants is crowded.
-BLOCK_ROWS = 2048
-_CROWDED_FROM = 8
+BLOCK_ROWS = 1024
+_CROWDED_FROM = 16
 
 # These bound the broadcast cuts to 8 MB. They change no result: a span that is left whole holds at
 # most about 1/4096 of all rows, and the blocks of the largest bursts merely grow.
@@ -58,8 +58,10 @@ class Series:
         """The series with its ``bursts``: the crowded spans of ``rows``, and where to cut them.
 
         Instants are drawn by their hash. That filter reaches the scan, so this reads the series'
-        own columns once and shuffles almost nothing.
+        own columns once and shuffles almost nothing. A series is measured only once.
         """
+        if self.bursts is not None:
+            return self
         lot = F.xxhash64(*self.instant)
         drawn = rows.select(self.instant).where(lot % BLOCK_ROWS == 0).distinct()
         in_span = ["_block", *self.keys]
@@ -76,7 +78,7 @@ class Series:
 
     def with_blocks(self, rows: DataFrame) -> DataFrame:
         """Add ``_block``, the moment at which each row's block begins."""
-        bursts = self.measured_on(rows).bursts if self.bursts is None else self.bursts
+        bursts = self.measured_on(rows).bursts
         spanned = self._with_spans(rows)
         if not bursts:
             return spanned
@@ -115,18 +117,20 @@ def look_back(
     Instants must be unique within a series unless ``arrival`` names a unique id that orders the
     copies. Unless there are known to be ``few_copies`` of an instant, they are cut into blocks too.
     """
-    blocked, cuts = series.with_blocks(rows), [["_block"]]
+    series = series.measured_on(rows)
     order = [series.time, arrival] if arrival else [series.time]
-    if arrival and not few_copies:
-        ranges = {name: F.shiftright(arrival, bits) for name, bits in _ARRIVAL_BLOCKS.items()}
-        blocked = blocked.withColumns(ranges)
-        cuts = [[series.time, name] for name in ranges] + cuts
+    levels = [*_ARRIVAL_BLOCK_BITS, None] if arrival and not few_copies else [None]
 
     is_open, is_head, is_tail = F.col("_open"), F.col("_head"), F.col("_tail")
-    seams = blocked.withColumn("_open", F.lit(True))
+    seams = rows.withColumn("_open", F.lit(True))
     settled = []
-    for cut in cuts:
-        window = Window.partitionBy(*cut, *series.keys).orderBy(*order)
+    for id_bits in levels:
+        if id_bits:
+            seams = seams.withColumn("_block", F.shiftright(arrival, id_bits))
+        else:
+            seams = series.with_blocks(seams)
+        within = series.instant if id_bits else series.keys
+        window = Window.partitionBy("_block", *within).orderBy(*order)
         worked = seams.withColumns(
             {
                 **columns(window),
@@ -134,14 +138,14 @@ def look_back(
                 "_tail": F.lead(series.time, depth).over(window).isNull(),
             }
         )
-        settled.append(worked.where(is_open & ~is_head).drop("_head", "_tail"))
+        settled.append(worked.where(is_open & ~is_head).drop("_block", "_head", "_tail"))
         seams = worked.where(is_head | is_tail).select(
-            *blocked.columns, (is_open & is_head).alias("_open")
+            *rows.columns, (is_open & is_head).alias("_open")
         )
 
     whole = Window.partitionBy(*series.keys).orderBy(*order)
     settled.append(seams.withColumns(dict(columns(whole))).where(is_open))
-    return reduce(DataFrame.unionByName, settled).drop("_open", "_block", *_ARRIVAL_BLOCKS)
+    return reduce(DataFrame.unionByName, settled).drop("_open")
 
 
 def look_back_in_time(
@@ -247,8 +251,10 @@ def interpolate(rows: DataFrame, series: Series, values: Sequence[str], filled:
     A row finds its neighbours within its block, or else among the first and last known values of
     the other blocks, which are all that is put together per series.
     """
-    in_block = ["_block", *series.keys]
-    blocked = series.with_blocks(rows).withColumn("_micros", elapsed_micros(series.time))
+    # A struct is never null, so Catalyst adds no filter that would set the two readers apart.
+    places = {"_place": F.struct("_block", *series.keys), "_micros": elapsed_micros(series.time)}
+    blocked = series.with_blocks(rows).withColumns(places)
+    own_series = [f"_place.{key}" for key in series.keys]
     known = {
         name: F.when(F.col(name).isNotNull(), F.struct("_micros", F.col(name).alias("value")))
         for name in values
@@ -263,8 +269,8 @@ def interpolate(rows: DataFrame, series: Series, values: Sequence[str], filled:
         for name, point in known.items():
             label = f"{side}_{name}"
             edges.append(closest(point).alias(label))
-            beyond[label] = closest(label).over(passed(series.keys, direction("_block")))
-            within = closest(point).over(passed(in_block, direction("_micros")))
+            beyond[label] = closest(label).over(passed(own_series, direction("_place._block")))
+            within = closest(point).over(passed(["_place"], direction("_micros")))
             nearest[label] = F.coalesce(within, label)
 
     def on_the_line(name: str) -> Column:
@@ -272,12 +278,12 @@ def interpolate(rows: DataFrame, series: Series, values: Sequence[str], filled:
         share = (F.col("_micros") - before["_micros"]) / (after["_micros"] - before["_micros"])
         return before["value"] + (after["value"] - before["value"]) * share
 
-    others = blocked.groupBy(in_block).agg(*edges).withColumns(beyond)
+    others = blocked.groupBy("_place").agg(*edges).withColumns(beyond)
     was_filled = [
         F.when(F.col(name).isNull() & on_the_line(name).isNotNull(), name) for name in values
     ]
     return (
-        blocked.join(others, in_block, "left")
+        blocked.join(others, "_place")
         .withColumns(nearest)
         .withColumn(filled, F.array_compact(F.array(*was_filled)))
         .withColumns({name: F.coalesce(name, on_the_line(name)) for name in values})
