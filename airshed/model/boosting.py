@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airshed.feeds import STATION_LIMITS
 from airshed.model.features import TARGET, features_in, sides, split_in_time
 from airshed.operators.frames import local_frame
 from airshed.operators.ranking import SEED
@@ -71,15 +72,30 @@ def fit(train: DataFrame, boosting: Boosting = STANDARD, n_rows: int = 0) -> Pip
         seed=boosting.seed,
         maxBins=boosting.bins,
     )
-    assembler = VectorAssembler(inputCols=features_in(train), outputCol="features")
+    encoder = _encoder(features_in(train), boosting.bins)
     placed = train.repartition(tasks, *key).sortWithinPartitions(*key)
-    examples = assembler.transform(placed).select("features", TARGET).checkpoint()
-    return PipelineModel([assembler, trees.fit(examples)])
+    examples = encoder.transform(placed).select("features", TARGET).checkpoint()
+    return PipelineModel([encoder, trees.fit(examples)])
+
+
+def _encoder(features: Sequence[str], bins: int) -> PipelineModel:
+    """Put the features into a vector, on a logarithmic grid that needs no more than ``bins`` bins.
+
+    MLlib's own bins hold equal numbers of rows. A few readings at the instrument's limit would then
+    share a bin with all the smoky hours, and spoil the predictions for these.
+    """
+    steps = int((bins - 1) / math.log1p(STATION_LIMITS[TARGET][1]))
+    grids = {
+        f"{name}_bin": f"rint(sign({name}) * log1p(abs({name})) * {steps})" for name in features
+    }
+    columns = ", ".join(f"{grid} AS {name}" for name, grid in grids.items())
+    on_grid = SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__")
+    return PipelineModel([on_grid, VectorAssembler(inputCols=list(grids), outputCol="features")])
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Add ``pm25_pred`` to rows that have all the features."""
-    return model.transform(rows).drop("features")
+    return model.transform(rows).select(*rows.columns, PREDICTION)
 
 
 def predict_later_hours(frame: DataFrame, boosting: Boosting = STANDARD) -> DataFrame:
@@ -116,12 +132,12 @@ def importances(model: PipelineModel, train: DataFrame) -> dict[str, float]:
     MLlib's own figure adds up the gains of all trees alike, although every tree after the first
     takes only a small step towards its gain. Here a tree counts by the error it really removed.
     """
-    assembler, trees = model.stages
-    errors = trees.evaluateEachIteration(assembler.transform(train), "squared")
+    encoder, trees = model.stages
+    errors = trees.evaluateEachIteration(encoder.transform(train), "squared")
     removed = -np.diff([train.agg(F.var_pop(TARGET)).first()[0], *errors])
     by_tree = np.array([tree.featureImportances.toArray() for tree in trees.trees])
     by_feature = removed.clip(min=0) @ by_tree
-    return dict(zip(assembler.getInputCols(), (by_feature / (by_feature.sum() or 1)).tolist()))
+    return dict(zip(features_in(train), (by_feature / (by_feature.sum() or 1)).tolist()))
 
 
 def feature_label(feature: str) -> str:

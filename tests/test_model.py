@@ -66,9 +66,9 @@ def few_trees():
     """Has the named queries stop after a few trees, once they have asked for the full model."""
     fit = boosting.fit
 
-    def fit_few(train: DataFrame, size: Boosting):
+    def fit_few(train: DataFrame, size: Boosting, n_rows: int = 0):
         assert (size.trees, size.depth, size.learning_rate, size.seed) == (200, 6, 0.05, 42)
-        return fit(train, FEW_TREES)
+        return fit(train, FEW_TREES, n_rows)
 
     with mock.patch.object(boosting, "fit", fit_few):
         yield
