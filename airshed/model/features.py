@@ -13,7 +13,7 @@ from airshed.functions.rolling import last_rows
 from airshed.operators.distribution import rank_values, value_at, value_counts
 from airshed.operators.joins import with_series_mean
 from airshed.operators.ranking import SEED
-from airshed.operators.series import WindowColumns, look_back
+from airshed.operators.series import Series, WindowColumns, look_back
 
 # The columns of a clean station hour that the features are made from.
 MEASURED = ["site", "measured_at", "pm25", "rain", "no2", "co"]
@@ -58,13 +58,13 @@ def _measured(hours: DataFrame) -> DataFrame:
     return hours.select([name for name in MEASURED if name in hours.columns or name not in GASES])
 
 
-def _complete_rows(measured: DataFrame, particles: WindowColumns) -> DataFrame:
+def _complete_rows(measured: DataFrame, series: Series, particles: WindowColumns) -> DataFrame:
     """The rows that have the target and all features; ``particles`` gives the three of pm25."""
 
     def history(window: WindowSpec) -> dict[str, Column]:
         return {**particles(window), "rain_acc6": F.sum("rain").over(last_rows(window, _DEPTH + 1))}
 
-    frame = look_back(measured, STATION_SERIES, _DEPTH, history).withColumns(
+    frame = look_back(measured, series, _DEPTH, history).withColumns(
         time_features(F.hour("measured_at"), F.month("measured_at"))
     )
     needed = [name for name in (TARGET, "pm25_roll3", "rain_acc6", *GASES) if name in frame.columns]
@@ -85,8 +85,9 @@ def feature_frame(hours: DataFrame) -> DataFrame:
             "pm25_roll3": F.avg("pm25").over(last_rows(window, 3)),
         }
 
-    with_mean = with_series_mean(_measured(hours), STATION_SERIES, "pm25", "site_mean")
-    return _complete_rows(with_mean, particles)
+    series = STATION_SERIES.measured_on(hours)
+    with_mean = with_series_mean(_measured(hours), series, "pm25", "site_mean")
+    return _complete_rows(with_mean, series, particles)
 
 
 def past_only_frame(hours: DataFrame) -> DataFrame:
@@ -104,7 +105,7 @@ def past_only_frame(hours: DataFrame) -> DataFrame:
             "pm25_roll3": F.coalesce(F.avg("pm25").over(window.rowsBetween(-3, -1)), recent),
         }
 
-    return _complete_rows(_measured(hours), particles)
+    return _complete_rows(_measured(hours), STATION_SERIES, particles)
 
 
 def features_in(frame: DataFrame) -> list[str]:

@@ -57,8 +57,8 @@ class Series:
     def measured_on(self, rows: DataFrame) -> Series:
         """The series with its ``bursts``: the crowded spans of ``rows``, and where to cut them.
 
-        Instants are drawn by their hash. That filter reaches the scan, so this reads the series'
-        own columns once and shuffles almost nothing. A series is measured only once.
+        Instants are drawn by their hash before any shuffle, so this reads the series' own columns
+        once and shuffles almost nothing. A series is measured only once.
         """
         if self.bursts is not None:
             return self

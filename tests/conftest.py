@@ -22,11 +22,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
-        # The tests plan far more than they compute, so generated code is kept and shared.
+        # The tests plan far more than they compute.
         "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-        "spark.sql.artifact.isolation.enabled": "false",
-        "spark.sql.codegen.cache.maxEntries": "5000",
-        "spark.sql.codegen.useIdInClassName": "false",
         "spark.sql.ui.explainMode": "simple",
     }
     session = build_session("local[*]", settings)
