@@ -27,12 +27,12 @@ class TaskFolder:
 
     uri: str
 
-    def create(self, suffix: str) -> tuple[str, pa.NativeFile]:
+    def create(self, suffix: str, prefix: str = "") -> tuple[str, pa.NativeFile]:
         """A new file's name, and the stream to write it with."""
         system, folder = fs.FileSystem.from_uri(self.uri)
         if system.type_name in ("local", "hdfs"):
             system.create_dir(folder)
-        name = uuid.uuid4().hex + suffix
+        name = prefix + uuid.uuid4().hex + suffix
         return name, system.open_output_stream(f"{folder}/{name}", None, buffer_size=1 << 20)
 
     def open(self, name: str) -> pa.NativeFile:

@@ -1,14 +1,14 @@
 """Each operator on its whole table, as a function of ``(spark, data_dir)``.
 
-The folder holds ``documents``, ``pages`` and ``embeddings`` as ``<table>.parquet``. Files are written
-to new places in the session's shared folder. Vocabularies are taken from ``TOKENIZER_DIR``.
+The folder holds ``documents``, ``pages`` and ``embeddings`` as ``<table>.parquet``. Files are
+written to new places in the session's shared folder. Vocabularies are taken from ``TOKENIZER_DIR``.
 """
 
 from __future__ import annotations
 
 from importlib import resources
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.llm import boilerplate, mixing, quality, range_join, secret_scan, simhash, url_filter
@@ -98,14 +98,13 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets: counts and a digest for the base rules, and the spans of all."""
     found = secret_scan.find_secrets(read_table(spark, data_dir, "documents"))
     base = F.filter("spans", lambda span: span.rule < len(secret_scan.BASE_RULES))
-    kinds = F.col("spans.kind")
-    counts = [
-        (F.size(kinds) - F.size(F.array_remove(kinds, rule.kind))).cast("long").alias(f"n_{rule.kind}")
-        for rule in secret_scan.BASE_RULES
-    ]
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span.kind == kind)).cast("long")
+
     return found.select(
         "doc_id",
-        *counts,
+        *[count(rule.kind).alias(f"n_{rule.kind}") for rule in secret_scan.BASE_RULES],
         F.sha2(secret_scan.describe_spans(base), 256).alias("base_sha256"),
         secret_scan.describe_spans(F.col("spans")).alias("spans"),
     )

@@ -26,7 +26,7 @@ from airshed.storage.tables import Workspace
 FILE_TOKENS = 1 << 26
 TASK_TEXT_BYTES = 256 * MIB
 
-_FILES = "task int, part int, file string, first_doc_id long, last_doc_id long, n_tokens long"
+_FILES = "file string, first_doc_id long, last_doc_id long, n_tokens long"
 _ID_LISTS = pa.list_(pa.int32())
 _REMEMBERED_WORDS = 1_500_000
 _WORDS_PER_CALL = 256
@@ -64,7 +64,9 @@ class _WordEncoder(_TextEncoder):
         new = numbered.dictionary.filter(entry_of < 0)
         entry_of[entry_of < 0] = len(self._words) + np.arange(len(new))
 
-        calls = (new[first : first + _WORDS_PER_CALL] for first in range(0, len(new), _WORDS_PER_CALL))
+        calls = (
+            new[first : first + _WORDS_PER_CALL] for first in range(0, len(new), _WORDS_PER_CALL)
+        )
         self._ids = pa.concat_arrays([self._ids, *map(self._encode_words, calls)])
         self._words = pa.concat_arrays([self._words, new])
         return spell_out(self._ids.take(entry_of), as_lists(numbered.indices, words.offsets))
@@ -87,9 +89,10 @@ def write_token_files(
     """Encode every whole ``text``, append ``end_id``, and write the ids by ascending ``doc_id``.
 
     Returns the folder's new manifest: each ``file``, its range of documents, its ``n_tokens`` and
-    the ``start`` of its first id in the corpus. Ids take two bytes if they all fit, else four. A
-    null or empty text is the end id alone, a null ``doc_id`` comes first, rows with the same id
-    are all written, in the order of their texts' hashes, and an empty table gives no file.
+    the ``start`` of its first id in the corpus; the names sort in that order. Ids take two bytes if
+    they all fit, else four. A null or empty text is the end id alone, a null ``doc_id`` comes
+    first, rows with the same id are all written, in the order of their texts' hashes, and an empty
+    table gives no file.
 
     ``word_by_word`` is several times faster and gives the same ids if the tokenizer ends its tokens
     at white space and drops it. It must not be set for any other, such as byte-level BPE.
@@ -108,18 +111,17 @@ def write_token_files(
             yield from zip(rows["doc_id"].to_pylist(), (np.append(ids, end_id) for ids in each))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending = encoded(batches)
+        pending, task = encoded(batches), TaskContext.get().partitionId()
         for part, first in enumerate(pending):
-            file, stream = target.create(".ids.zst")
+            file, stream = target.create(".ids.zst", f"{task:07}-{part:05}-")
             writer = SeekableWriter(stream, id_bytes)
             writer.add(*first)
             while writer.n_tokens < file_tokens and (following := next(pending, None)):
                 writer.add(*following)
             writer.close()
-            place = [pa.array([n], pa.int32()) for n in (TaskContext.get().partitionId(), part)]
             figures = (writer.doc_ids[0], writer.doc_ids[-1], writer.n_tokens)
-            columns = [*place, [file], *(pa.array([n], pa.int64()) for n in figures)]
-            yield pa.record_batch(columns, [column.split()[0] for column in _FILES.split(",")])
+            columns = [[file], *(pa.array([figure], pa.int64()) for figure in figures)]
+            yield pa.record_batch(columns, ["file", "first_doc_id", "last_doc_id", "n_tokens"])
 
     spark = documents.sparkSession
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
@@ -128,10 +130,10 @@ def write_token_files(
     n_tasks = max(spark.sparkContext.defaultParallelism, math.ceil(n_bytes / TASK_TEXT_BYTES))
     order = ["doc_id", F.xxhash64("text")]
     ordered = texts.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order)
+    files = ordered.mapInArrow(write, _FILES)
     with Workspace(spark, "token-files") as work:
-        files = work.keep(ordered.mapInArrow(write, _FILES))
-        placed = with_total_before(files, [F.col("task"), F.col("part")], F.col("n_tokens"), "start")
-        return commit_manifest(placed.drop("task", "part"), folder)
+        placed = with_total_before(work.keep(files), [F.col("file")], F.col("n_tokens"), "start")
+        return commit_manifest(placed, folder)
 
 
 def read_token_files(folder: Location, doc_ids: Collection[int] | None = None) -> DataFrame:
