@@ -23,7 +23,7 @@ from airshed.queries import catalogue
 from airshed.session import build_session
 from airshed.sources.inputs import DEFAULT_SITE, read_feeds
 from airshed.sources.tables import QUALITY_RULES, RIDE_SCENARIOS
-from airshed.storage.lake import Lake, Location
+from airshed.storage.lake import Lake, Location, whole_job
 from airshed.storage.tables import FORMATS, MissingTableError
 from airshed.streaming.job import StreamJob
 from airshed.streaming.landing import BronzeLanding, ScreenedReadings, UniqueReadings
@@ -211,8 +211,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one job, print its report as JSON and return the exit status."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    spark = build_session(args.master)
     try:
-        report = args.run(build_session(args.master), args)
+        with whole_job(spark):
+            report = args.run(spark, args)
     except (FileExistsError, MissingColumnsError, MissingTableError, NoModelError) as problem:
         log.error("%s", problem)
         return 1

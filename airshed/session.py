@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -66,6 +67,7 @@ def side_by_side(spark: SparkSession, jobs: Mapping[str, Callable[[], T]]) -> di
     """Submit independent Spark jobs together, so that one fills the cores another leaves idle."""
     with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
         running = {
-            name: pool.submit(inheritable_thread_target(spark)(job)) for name, job in jobs.items()
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(job))
+            for name, job in jobs.items()
         }
         return {name: future.result() for name, future in running.items()}

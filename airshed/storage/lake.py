@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
-from contextlib import closing
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from typing import Any
@@ -14,6 +15,8 @@ from pyspark.sql import SparkSession
 
 from airshed.session import shared_folder
 
+_enclosing_folder: ContextVar[str | None] = ContextVar("enclosing_folder", default=None)
+
 
 def timestamp() -> str:
     """The present moment, as reports and run records write it."""
@@ -34,8 +37,9 @@ class Location:
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> Location:
-        """A new place in the session's shared folder."""
-        return cls(spark, f"{shared_folder(spark)}/airshed/{label}-{new_run_id()}")
+        """A new place in the session's shared folder, inside any running ``whole_job``."""
+        parent = _enclosing_folder.get() or f"{shared_folder(spark)}/airshed"
+        return cls(spark, f"{parent}/{label}-{new_run_id()}")
 
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
@@ -130,6 +134,21 @@ class ScratchFolder:
         self.location._file_system().delete(self.location._hadoop_path(), True)
 
 
+@contextmanager
+def whole_job(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of the block, every scratch place that was taken inside it.
+
+    That includes the tables behind returned DataFrames, so results must be stored by then.
+    """
+    folder = ScratchFolder(spark, "job")
+    outside = _enclosing_folder.set(folder.location.path)
+    try:
+        yield
+    finally:
+        _enclosing_folder.reset(outside)
+        folder.remove()
+
+
 class Lake:
     """The folders that the jobs hand data on through.
 

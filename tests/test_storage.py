@@ -14,7 +14,7 @@ from pyspark.errors import PySparkException
 from airshed.session import SHARED_FOLDER_SETTING, shared_folder, side_by_side
 from airshed.storage import documents, increments, tables
 from airshed.storage.increments import Journal, Partitioning, UpsertTable
-from airshed.storage.lake import Location
+from airshed.storage.lake import Location, whole_job
 from tests.helpers import assert_same_table, at, column, frame
 
 SCHEMA = "id bigint, time timestamp_ntz, text string"
@@ -57,6 +57,14 @@ class TestTables:
             raise OSError
         assert not own.location.exists() and other.count() == 2
 
+    def test_a_whole_job_also_removes_what_its_threads_stored(self, spark):
+        scratch = Location.scratch(spark, "any").parent
+        before = scratch.names()
+        with whole_job(spark):
+            done = side_by_side(spark, {"one": lambda: tables.materialise(spark.range(2), "label")})
+            assert done["one"].count() == 2
+        assert scratch.names() == before
+
     def test_an_unfinished_table_counts_as_absent(self, spark, lake):
         spark.range(1).write.parquet((lake.silver / "t.parquet").path)
         with pytest.raises(tables.MissingTableError, match="neither as Parquet nor as CSV"):
