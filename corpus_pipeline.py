@@ -15,7 +15,8 @@ from airshed.llm.quality import drop_low_quality
 from airshed.llm.queries import encode_and_verify, read_table
 from airshed.llm.secret_scan import mask_secrets
 from airshed.llm.simhash import drop_near_duplicates
-from airshed.storage.tables import Workspace, materialise
+from airshed.storage.lake import Location, whole_job
+from airshed.storage.tables import Workspace, write_table
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -56,10 +57,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents, handing on through Parquet in the shared folder."""
+    """Apply the stages, handing on through Parquet in the shared folder; only the result stays."""
     docs = read_table(spark, sf_dir, "documents")
-    *earlier, (last_name, last_stage) = STAGES
-    with Workspace(spark, "corpus") as work:
-        for _, stage in earlier:
-            docs = work.keep(stage(spark, docs, sf_dir))
-        return materialise(last_stage(spark, docs, sf_dir), last_name)
+    result = Location.scratch(spark, "corpus")
+    with Workspace(spark, "stages") as work:
+        places = [*(work.place() for _ in STAGES[1:]), result]
+        for (_, stage), place in zip(STAGES, places):
+            with whole_job(spark):
+                docs = write_table(stage(spark, docs, sf_dir), place).rows
+    return docs
