@@ -10,6 +10,7 @@ import sentencepiece
 import corpus_pipeline
 from airshed.llm.files import tokenizer_file
 from airshed.llm.queries import PIECE_MODEL
+from airshed.storage.lake import Location
 from airshed.storage.tables import materialise
 from tests.helpers import records
 from tests.llm.corpus import ODD_TEXTS, document_frame, prose
@@ -60,6 +61,9 @@ def test_the_mix_repeats_documents_and_each_repeat_is_encoded(outputs):
         assert encoded["piece_ids"] == model.encode(document["text"]) and encoded["round_trip"]
 
 
-def test_an_empty_table_passes_through_every_stage(spark, tmp_path):
+def test_an_empty_table_passes_through_every_stage_and_only_the_result_stays(spark, tmp_path):
     document_frame(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
+    scratch = Location.scratch(spark, "any").parent
+    n_before = len(scratch.names())
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    assert len(scratch.names()) == n_before + 1
