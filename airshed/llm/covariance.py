@@ -14,8 +14,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import add
+from itertools import combinations_with_replacement
 from statistics import NormalDist
 
 import numpy as np
@@ -54,13 +53,12 @@ def _consistency(share: float, degrees: int) -> float:
 
 def squared_distance(features: Sequence[str]) -> Column:
     """The squared Mahalanobis distance of a row that has ``centre`` and ``whitening`` joined."""
-    size = len(features)
-    offsets = [F.col(name) - F.col("centre")[index] for index, name in enumerate(features)]
+    offsets = [f"(`{name}` - centre[{index}])" for index, name in enumerate(features)]
     whitened = (
-        reduce(add, [F.col("whitening")[row * size + at] * offsets[at] for at in range(row + 1)])
-        for row in range(size)
+        " + ".join(f"whitening[{row * len(offsets) + at}] * {offsets[at]}" for at in range(row + 1))
+        for row in range(len(offsets))
     )
-    return reduce(add, [F.pow(value, 2) for value in whitened])
+    return F.expr(" + ".join(f"pow({value}, 2)" for value in whitened))
 
 
 def robust_estimates(
@@ -122,14 +120,14 @@ def _refit(
 ) -> DataFrame:
     """One pass over all rows: sums by band of distance, and from them the new estimates."""
     names = list(floors)
-    terms = [F.lit(1.0), *map(F.col, names)]
-    moments = [F.sum(terms[i] * terms[j]) for i, j in zip(*np.triu_indices(len(terms)))]
+    pairs = combinations_with_replacement(["1D", *(f"`{name}`" for name in names)], 2)
+    moments = ", ".join(f"sum({one} * {other})" for one, other in pairs)
     band = F.floor(F.log2(F.greatest(squared_distance(names), F.lit(2**-8))) * _BANDS_PER_DOUBLING)
     bands = (
         estimates.onto(points, "row_key")
         .select("group", *names, F.inline("estimates"))
         .groupBy("group", "start", "log_determinant", band.alias("band"))
-        .agg(F.array(*moments).alias("moments"))
+        .agg(F.expr(f"array({moments})").alias("moments"))
     )
     floor_matrix = np.diag(np.square(list(floors.values())))
 
