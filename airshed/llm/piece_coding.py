@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -100,11 +101,26 @@ def _is_long(words: pa.Array) -> pa.Array:
 def _answer(requests: pa.Table, lexicon: pa.Table) -> pa.Table:
     asked = pc.split_pattern(requests["words"].combine_chunks(), SPACE_MARK)
     found = pc.index_in(asked.flatten(), lexicon["word"].combine_chunks())
-    ids = as_lists(lexicon["ids"].combine_chunks().take(found), asked.offsets)
-    return requests.select(["file", "bucket"]).append_column("ids", ids)
+    ids = lexicon["ids"].combine_chunks().take(found)
+    packed = [_pack(ids[first:last]) for first, last in pairwise(asked.offsets.to_pylist())]
+    return requests.select(["file", "bucket"]).append_column("ids", pa.array(packed))
 
 
-def encode_pieces(documents: DataFrame, model_file: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def _pack(lists: pa.ListArray) -> bytes:
+    """Short lists take twice as much room as nested arrays in a shuffled row."""
+    numbers = np.concatenate([[len(lists)], lengths_of(lists), lists.flatten().to_numpy()])
+    return zstandard.compress(numbers.astype("<i4").tobytes())
+
+
+def _unpack(packed: bytes) -> pa.ListArray:
+    numbers = np.frombuffer(zstandard.decompress(packed), "<i4")
+    lengths, values = np.split(numbers[1:], numbers[:1])
+    return as_lists(values, offsets_of(lengths))
+
+
+def encode_pieces(
+    documents: DataFrame, model_file: str, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """For each row of ``doc_id`` and ``text``: ``doc_id`` and the whole text's ``piece_ids``.
 
     ``round_trip`` says whether decoding them gives the text again; it does not where the model
@@ -119,7 +135,9 @@ def encode_pieces(documents: DataFrame, model_file: str, block_bytes: int = BLOC
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
     table = read_piece_table(model)
     cutter, decoder = _WordCutter.of(model, table), _Decoder(model)
-    n_buckets = max(shuffle_partitions(spark), _TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    n_buckets = max(
+        shuffle_partitions(spark), _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    )
     place = Location.scratch(spark, "text-blocks")
     blocks = TaskFolder(arrow_uri(place))
 
@@ -141,7 +159,7 @@ def encode_pieces(documents: DataFrame, model_file: str, block_bytes: int = BLOC
         with blocks.open(answered["file"][0].as_py()) as stream:
             parts = _parts(pa.ipc.open_stream(stream).read_all())
         words, numbered_parts = cutter.index(parts)
-        entries = answered["ids"].combine_chunks().flatten().cast(_ID_LISTS)
+        entries = pa.concat_arrays([_unpack(packed) for packed in answered["ids"].to_pylist()])
         entry_of = np.argsort(_by_bucket(words, n_buckets)[0])
         if len(long := np.flatnonzero(_is_long(words))):
             walk = read_piece_table(model).best_path
@@ -163,7 +181,7 @@ def encode_pieces(documents: DataFrame, model_file: str, block_bytes: int = BLOC
     words = requests().select("bucket", F.explode(F.split("words", SPACE_MARK)).alias("word"))
     lexicon = segment_words(words.where(F.col("word") != "").distinct(), table)
     answers = requests().groupBy("bucket").cogroup(lexicon.groupBy("bucket"))
-    answers = answers.applyInArrow(_answer, "file string, bucket int, ids array<array<int>>")
+    answers = answers.applyInArrow(_answer, "file string, bucket int, ids binary")
     schema = f"{texts.drop('text').schema.toDDL()}, piece_ids array<int>, round_trip boolean"
     return answers.groupBy("file").applyInArrow(spell, schema)
 
