@@ -7,6 +7,7 @@ import math
 import pytest
 
 from airshed.operators.expectations import Expectation, check, tally
+from airshed.operators.frames import conform
 from airshed.plans import quality
 from airshed.queries import jobs
 from airshed.queries.inputs import light_hours, light_readings
@@ -77,9 +78,9 @@ def test_no_rules_give_no_results(spark):
     assert check(spark, {}, []).count() == 0
 
 
-def test_an_endless_table_of_rules_is_refused(spark):
-    with pytest.raises(ValueError, match="at most"):
-        quality.read_rules(spark.range(quality.MAX_RULES + 1))
+def test_a_long_table_of_rules_is_read_whole(spark):
+    rules = conform(spark.range(12_000).toDF("rule_id"), QUALITY_RULES.schema)
+    assert [rule.rule_id for rule in quality.read_rules(rules)] == list(range(12_000))
 
 
 def test_the_table_of_rules_observes_what_pandas_does(spark, small_data):
