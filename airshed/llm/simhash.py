@@ -164,7 +164,8 @@ def drop_near_duplicates(
     The row with the smallest ``doc_id`` stays, null last. Of rows with the same id and text, one
     stays; rows that share only their id are different documents.
     """
-    identity = F.struct("doc_id", F.xxhash64("text").alias("content")).alias("identity")
+    # With a struct for a key, the join would not reuse the window's shuffle of the texts.
+    identity = F.concat_ws("/", "doc_id", F.xxhash64("text")).alias("identity")
     prints = documents.select(
         "doc_id", identity, fingerprint("text", shingle_words).alias("fingerprint")
     )
@@ -174,4 +175,4 @@ def drop_near_duplicates(
         keepers = materialise(firsts.select("identity"), "keepers")
     wrapped = documents.select(identity, F.struct("*").alias("row"))
     once = first_per_key(wrapped, ["identity"], F.xxhash64("row"))
-    return once.join(keepers, "identity", "left_semi").select("row.*")
+    return once.join(keepers, "identity").select("row.*")

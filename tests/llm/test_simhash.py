@@ -10,9 +10,10 @@ import pytest
 import xxhash
 
 from airshed.llm import simhash
+from airshed.llm.queries import read_table
 from airshed.storage.tables import Workspace
 from tests.helpers import frame, records
-from tests.llm.corpus import ODD_TEXTS, document_frame, prose, smallest_reachable
+from tests.llm.corpus import ODD_TEXTS, document_frame, plan_of, prose, smallest_reachable
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -69,5 +70,12 @@ def test_exactly_one_row_of_each_group_stays(spark):
     )
 
 
+def test_the_texts_are_shuffled_once(spark, small_data, capsys):
+    cluster = spark.newSession()
+    cluster.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    kept = simhash.drop_near_duplicates(read_table(cluster, small_data, "documents"))
+    assert plan_of(kept, capsys).count("Exchange") == 2
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert simhash.near_duplicate_groups(document_frame(spark, [])).collect() == []
