@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.feeds import SENSOR_SERIES
@@ -18,7 +18,7 @@ from airshed.functions.statistics import MEAN_NOISE, correlation, highest_by, lo
 from airshed.operators.distribution import QUARTILES, describe, value_counts
 from airshed.operators.frames import fill_axis
 from airshed.operators.joins import salted_join
-from airshed.operators.series import MICROSECOND, look_back_in_time
+from airshed.operators.series import Until, look_back_in_time
 
 # The means shown beside the air-quality index, and the reading behind each.
 SIDE_MEANS = {"pm25_mean": "pm25", "temp_mean": "temperature", "rh_mean": "humidity"}
@@ -261,22 +261,25 @@ def clock_window_features(readings: DataFrame) -> DataFrame:
     Spark adds up a sliding frame anew for every row, which is quadratic for a sensor that polls
     fast. A difference of two running totals gives the same sum in linear time.
     """
-
-    def features(window: WindowSpec) -> dict[str, Column]:
-        def until(hours_ago: int) -> WindowSpec:
-            return window.rangeBetween(Window.unboundedPreceding, -hours_ago * _HOUR // MICROSECOND)
-
-        def during(total: Column, hours: int) -> Column:
-            return total.over(until(0)) - F.coalesce(total.over(until(hours)), F.lit(0))
-
-        is_recent = F.max("created_at").over(until(1)) > F.col("created_at") - F.lit(2 * _HOUR)
-        return {
-            "n_values_3h": during(F.count("aqi"), 3),
-            "aqi_mean_3h": F.try_divide(during(F.sum("aqi"), 3), during(F.count("aqi"), 3)),
-            "aqi_mean_6h": F.try_divide(during(F.sum("aqi"), 6), during(F.count("aqi"), 6)),
-            "aqi_1h_ago": F.when(is_recent, F.last("aqi").over(until(1))),
-        }
-
-    series = readings.select("sensor_location", "created_at", "aqi")
-    featured = look_back_in_time(series, SENSOR_SERIES, 6 * _HOUR, features)
-    return featured.withColumn("aqi_change_1h", F.col("aqi") - F.col("aqi_1h_ago"))
+    aqi, time = F.col("aqi"), F.col("created_at")
+    summed = {"sum": aqi, "n": aqi.isNotNull().cast("bigint")}
+    totals = {
+        f"{name}_{hours}": Until(F.sum, value, hours * _HOUR)
+        for name, value in summed.items()
+        for hours in (0, 3, 6)
+    }
+    totals["latest"] = Until(F.max, F.struct(time, aqi), _HOUR)
+
+    def during(name: str, hours: int) -> Column:
+        return F.col(f"{name}_0") - F.zeroifnull(f"{name}_{hours}")
+
+    series = readings.select("sensor_location", time, aqi)
+    hour_ago = F.when(F.col("latest.created_at") > time - F.lit(2 * _HOUR), F.col("latest.aqi"))
+    return look_back_in_time(series, SENSOR_SERIES, totals).select(
+        *series.columns,
+        during("n", 3).alias("n_values_3h"),
+        F.try_divide(during("sum", 3), during("n", 3)).alias("aqi_mean_3h"),
+        F.try_divide(during("sum", 6), during("n", 6)).alias("aqi_mean_6h"),
+        hour_ago.alias("aqi_1h_ago"),
+        (aqi - hour_ago).alias("aqi_change_1h"),
+    )

@@ -13,6 +13,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import timedelta
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from airshed.operators.ranking import first_per_key, top_per_key
 WindowColumns = Callable[[WindowSpec], Mapping[str, Column]]
 
 MICROSECOND = timedelta(microseconds=1)
+NO_LAG = timedelta(0)
 
 # Ids are unique, so those that differ only in their last 22 bits are at most four million. The
 # seams of such blocks meet in wider ones, which are no fuller however far apart the ids lie.
@@ -54,21 +56,28 @@ class Series:
         """The columns that identify one reading of one series."""
         return [self.time, *self.keys]
 
-    def measured_on(self, rows: DataFrame) -> Series:
+    def measured_on(self, rows: DataFrame, lags: Sequence[timedelta] = (NO_LAG,)) -> Series:
         """The series with its ``bursts``: the crowded spans of ``rows``, and where to cut them.
 
         Instants are drawn by their hash before any shuffle, so this reads the series' own columns
-        once and shuffles almost nothing. A series is measured only once.
+        once and shuffles almost nothing. A row crowds the moments that lie ``lags`` after it. A
+        series is measured only once.
         """
         if self.bursts is not None:
             return self
         lot = F.xxhash64(*self.instant)
-        drawn = rows.select(self.instant).where(lot % BLOCK_ROWS == 0).distinct()
+        drawn = (
+            rows.select(self.instant)
+            .where(lot % BLOCK_ROWS == 0)
+            .distinct()
+            .withColumn("_moment", F.explode(F.array(*map(self._moment, lags))))
+            .withColumn("_block", self._span_start())
+        )
         in_span = ["_block", *self.keys]
         crowded = (
-            top_per_key(self._with_spans(drawn), in_span, [lot], _MAX_CUTS_PER_SPAN)
+            top_per_key(drawn, in_span, [lot], _MAX_CUTS_PER_SPAN)
             .groupBy(in_span)
-            .agg(F.collect_list(elapsed_micros(self.time)).alias("_cuts"), F.max(lot).alias("last"))
+            .agg(F.collect_list("_moment").alias("_cuts"), F.max(lot).alias("last"))
             .where(F.size("_cuts") >= _CROWDED_FROM)
             .select(F.xxhash64(*in_span).alias("_span"), "_cuts", "last")
         )
@@ -76,28 +85,33 @@ class Series:
         largest = crowded.orderBy(F.size("_cuts").desc(), "last").take(_MAX_CROWDED_SPANS)
         return replace(self, bursts=[span.asDict() for span in largest])
 
-    def with_blocks(self, rows: DataFrame) -> DataFrame:
-        """Add ``_block``, the moment at which each row's block begins."""
+    def with_blocks(self, rows: DataFrame, lag: timedelta = NO_LAG) -> DataFrame:
+        """Add ``_block``, the start of the block that holds each row's time plus ``lag``."""
         bursts = self.measured_on(rows).bursts
-        spanned = self._with_spans(rows)
-        if not bursts:
-            return spanned
-        cuts = local_frame(rows.sparkSession, "_span bigint, _cuts array<bigint>", bursts)
-        last_cut = F.array_max(F.filter("_cuts", lambda cut: cut <= F.col("_micros")))
-        return (
-            spanned.withColumn("_span", F.xxhash64("_block", *self.keys))
-            .join(F.broadcast(cuts), "_span", "left")
-            .withColumn("_micros", elapsed_micros(self.time))
-            .select(*rows.columns, F.greatest(last_cut, "_block").alias("_block"))
-        )
+        timed, start = rows.withColumn("_moment", self._moment(lag)), self._span_start()
+        if bursts:
+            cuts = local_frame(rows.sparkSession, "_span bigint, _cuts array<bigint>", bursts)
+            spanned = timed.withColumn("_span", F.xxhash64(start, *self.keys))
+            timed = spanned.join(F.broadcast(cuts), "_span", "left")
+            passed = F.filter("_cuts", lambda cut: cut <= F.col("_moment"))
+            start = F.greatest(F.array_max(passed), start)
+        return timed.select(*rows.columns, start.alias("_block"))
+
+    def _moment(self, lag: timedelta) -> Column:
+        micros = elapsed_micros(self.time)
+        return micros + lag // MICROSECOND if lag else micros
+
+    def _span_start(self) -> Column:
+        micros = F.lit(self.span // MICROSECOND)
+        return F.call_function("div", F.col("_moment"), micros) * micros
 
-    def _with_spans(self, rows: DataFrame) -> DataFrame:
-        number = _block_number(elapsed_micros(self.time), self.span)
-        return rows.withColumn("_block", number * (self.span // MICROSECOND))
 
+class Until(NamedTuple):
+    """The sum, minimum or maximum of ``value`` over all rows at least ``lag`` before a row."""
 
-def _block_number(micros: Column, span: timedelta) -> Column:
-    return F.call_function("div", micros, F.lit(span // MICROSECOND))
+    total: Callable[[str], Column]
+    value: Column
+    lag: timedelta = NO_LAG
 
 
 def look_back(
@@ -148,25 +162,45 @@ def look_back(
     return reduce(DataFrame.unionByName, settled).drop("_open")
 
 
-def look_back_in_time(
-    rows: DataFrame, series: Series, reach: timedelta, columns: WindowColumns
-) -> DataFrame:
-    """Add window columns that read at most ``reach`` into the past.
+def look_back_in_time(rows: DataFrame, series: Series, totals: Mapping[str, Until]) -> DataFrame:
+    """Add running totals of each row's series, as they stood a fixed time before the row.
 
-    The window is ordered by ``elapsed_micros``, so range frames count microseconds. Rows within
-    ``reach`` of the end of a block are lent to the next block and dropped there afterwards.
+    A row is lent to each block in which it starts to count, and all earlier blocks reach a block
+    as one row of totals. Blocks are cut at a burst and again at each lag after it, so none of
+    them gets a whole burst, as its own rows or as lent ones.
     """
-    span = max(series.span, reach)
-    own = _block_number(F.col("_micros"), span)
-    reached = _block_number(F.col("_micros") + reach // MICROSECOND, span)
-    window = Window.partitionBy("_block", *series.keys).orderBy("_micros")
-    return (
-        rows.withColumn("_micros", elapsed_micros(series.time))
-        .withColumn("_block", F.explode(F.sequence(own, reached)))
-        .withColumns(dict(columns(window)))
-        .where(F.col("_block") == own)
-        .drop("_micros", "_block")
+    lags = sorted({NO_LAG, *(until.lag for until in totals.values())})
+    series = series.measured_on(rows, lags)
+    due = {lag: f"_due{number}" for number, lag in enumerate(lags)}
+    placed = rows
+    for lag in lags:
+        placed = series.with_blocks(placed, lag).withColumnRenamed("_block", due[lag])
+
+    def counts_here(lag: timedelta) -> Column:
+        return F.col("_block") == F.col(due[lag])
+
+    lent = placed.withColumn("_block", F.explode(F.array_distinct(F.array(*due.values())))).select(
+        *rows.columns,
+        "_block",
+        elapsed_micros(series.time).alias("_micros"),
+        counts_here(NO_LAG).alias("_is_own"),
+        *[F.when(counts_here(lag), value).alias(name) for name, (_, value, lag) in totals.items()],
     )
+    in_block, start = ["_block", *series.keys], Window.unboundedPreceding
+    earlier_blocks = Window.partitionBy(*series.keys).orderBy("_block").rowsBetween(start, -1)
+    carried = (
+        lent.groupBy(in_block)
+        .agg(*[until.total(name).alias(name) for name, until in totals.items()])
+        .withColumns({name: totals[name].total(name).over(earlier_blocks) for name in totals})
+        .withColumn("_micros", F.col("_block") - lags[-1] // MICROSECOND)
+    )
+    in_time = Window.partitionBy(in_block).orderBy("_micros")
+    running = {
+        name: total(name).over(in_time.rangeBetween(start, -lag // MICROSECOND))
+        for name, (total, _, lag) in totals.items()
+    }
+    worked = lent.unionByName(carried, allowMissingColumns=True).withColumns(running)
+    return worked.where("_is_own").select(*rows.columns, *totals)
 
 
 def constant_runs(rows: DataFrame, series: Series, value: str, min_rows: int) -> DataFrame:

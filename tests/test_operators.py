@@ -51,16 +51,34 @@ class TestSeries:
 
     @pytest.mark.parametrize("span", SPANS, ids=str)
     def test_look_back_in_time_equals_the_plain_window(self, spark, span):
-        reach = timedelta(minutes=60)
-
-        def recent(window: WindowSpec) -> dict[str, Column]:
-            last_hour = window.rangeBetween(-reach // series.MICROSECOND, 0)
-            return {"total": F.sum("value").over(last_hour)}
-
-        rows = readings(spark)
-        found = series.look_back_in_time(rows, series.Series(("key",), "time", span), reach, recent)
+        self.assert_totals_equal_the_plain_window(readings(spark), span)
+
+    def test_look_back_in_time_is_exact_in_and_after_a_burst(self, spark):
+        seconds = "IF(id < 40000, 80000 + id div 2 + id % 2 / 2, (id - 40000) * 97 + 0.25)"
+        rows = spark.range(42_000).selectExpr(
+            "'only' AS key",
+            f"TIMESTAMP_NTZ '2024-01-01 00:00:00' + {seconds} * INTERVAL '1' SECOND AS time",
+            "NULLIF(id % 7, 0) * id AS value",
+        )
+        assert series.Series(("key",), "time").measured_on(rows).bursts
+        self.assert_totals_equal_the_plain_window(rows, timedelta(days=1))
+
+    @staticmethod
+    def assert_totals_equal_the_plain_window(rows, span):
+        totals = {
+            "so_far": series.Until(F.sum, F.col("value")),
+            "an_hour_ago": series.Until(F.sum, F.col("value"), timedelta(hours=1)),
+            "old_record": series.Until(F.max, F.col("value"), timedelta(hours=5)),
+        }
         plain = Window.partitionBy("key").orderBy(elapsed_micros("time"))
-        assert_same_table(found, rows.withColumns(recent(plain)))
+        expected = {
+            name: total(value).over(
+                plain.rangeBetween(Window.unboundedPreceding, -lag // series.MICROSECOND)
+            )
+            for name, (total, value, lag) in totals.items()
+        }
+        found = series.look_back_in_time(rows, series.Series(("key",), "time", span), totals)
+        assert_same_table(found, rows.withColumns(expected))
 
     @pytest.mark.parametrize("span", SPANS, ids=str)
     def test_runs_are_stitched_across_blocks(self, spark, span):

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.analytics.sensors import hourly_partials
+from airshed.analytics.sensors import clock_window_features, hourly_partials
 from airshed.analytics.views import bands_of_choices
 from airshed.cleaning.sensors import add_sensor_features
 from airshed.cleaning.stations import FEATURE_DEPTH, clean_station_pair
@@ -94,13 +94,14 @@ def test_copies_are_dropped_before_the_shuffle(cluster, small_data, plan_of):
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan)
 
 
+@pytest.mark.parametrize("features", [add_sensor_features, clock_window_features])
 @pytest.mark.parametrize("seconds_apart", ["60", "0.1", "0.000001"])
-def test_a_single_sensor_is_spread_over_all_tasks(cluster, seconds_apart):
+def test_a_single_sensor_is_spread_over_all_tasks(cluster, seconds_apart, features):
     time = F.expr(f"TIMESTAMP_NTZ '2024-01-01 00:00:00' + id * INTERVAL '{seconds_apart}' SECOND")
     readings = cluster.range(200_000).withColumns(
         {"sensor_location": F.lit("only"), "created_at": time, "aqi": F.lit(1.0)}
     )
-    per_task = add_sensor_features(readings).groupBy(F.spark_partition_id()).count()
+    per_task = features(readings).groupBy(F.spark_partition_id()).count()
     assert max(column(per_task, "count")) < 200_000 / 4
 
 
