@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 MARKUP, FURNITURE, UNMARKED, ARTICLE = range(4)
 
 # Zones that become one of the above once the whole page is known.
-_MAIN, _HEADLINE = 4, 5
+_MAIN, _HEADLINE, _FORM = 4, 5, 6
 
 _MAX_LINK_SHARE = 2 / 3
 
@@ -31,10 +31,11 @@ _FURNITURE_TAGS = frozenset(
     " video".split()
 )
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment"
-    " comments complementary consent contentinfo cookie cookies dialog footer header masthead menu"
-    " modal nav navbar navigation newsletter notice pagination popup promo related replies share"
-    " sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
+    "ad ads advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs"
+    " comment comments complementary consent contentinfo cookie cookies copyright dialog footer"
+    " gdpr header masthead menu modal nav navbar navigation newsletter notice pagination popup"
+    " promo related replies reply share sharing sidebar sidenav signup social sponsor sponsored"
+    " submenu subnav subscribe toolbar topbar topnav widget".split()
 )
 _PAGE_TAGS = frozenset(["html", "body"])
 # A class such as "has-sidebar" describes the layout, not the element.
@@ -137,6 +138,9 @@ def _zone(tag: str, attributes: str, outer: int) -> int:
             marks |= set() if words & _LAYOUT_WORDS else words & _FURNITURE_WORDS
         if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
             return FURNITURE
+    # Some frameworks put the whole page, with its article, into one form.
+    if marks == {"form"} and outer != ARTICLE:
+        return _FORM
     # An article's own header holds its headline.
     if marks - ({"header"} if outer == ARTICLE else set()):
         return FURNITURE
@@ -151,7 +155,8 @@ def _settle(zones: bytes) -> bytes:
         becomes = [FURNITURE, FURNITURE, ARTICLE]
     else:
         becomes = [FURNITURE if _MAIN in zones else UNMARKED, UNMARKED, UNMARKED]
-    return zones.translate(bytes.maketrans(bytes([UNMARKED, _MAIN, _HEADLINE]), bytes(becomes)))
+    undecided = bytes([UNMARKED, _MAIN, _HEADLINE, _FORM])
+    return zones.translate(bytes.maketrans(undecided, bytes([*becomes, FURNITURE])))
 
 
 def tokenise(page: str) -> tuple[str, bytes]:

@@ -24,6 +24,8 @@ PAGES = {
     "<main><p>a<span hidden>b</span> c<aside>d</aside><div id=userComments><p>e</main>": "a c",
     "<body class=sidebar><div class='has-sidebar shadow'>a<p class=notice>no<p>b": "a b",
     "<form><main><h1>Title</h1>teaser<article>body</article></main></form>": "Title body",
+    "<form>Search<div><article>body<form>Reply</form></article></div>Send</form>": "body",
+    "<div id=topbar>Log in</div><p>text<div class=reply>no</div><p class=copyright>2024": "text",
     "top<div role=main><p>text<p>Read: <a>another long headline</a></div>": "text",
     "<div>" * 5000 + "deep" + "</span>" * 5000 + "<a " * 5000: "deep",
 }
