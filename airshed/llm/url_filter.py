@@ -61,6 +61,12 @@ class UrlRule:
     host: str
     path: str = "/"
 
+    @classmethod
+    def parse(cls, verdict: str, name: str) -> UrlRule:
+        """The rule of a ``name``; a bare host stands for all its paths."""
+        host, _, path = name.partition("/")
+        return cls(verdict, host.lower(), f"/{path}")
+
     @property
     def name(self) -> str:
         """The host and path, as in ``example.org/es/``."""
