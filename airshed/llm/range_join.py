@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from airshed.llm.batches import as_lists, lengths_of, offsets_of
 from airshed.llm.components import connected_components, spanning_links
-from airshed.llm.grouping import with_group_totals
+from airshed.llm.grouping import Lookup, with_group_totals
 from airshed.operators.joins import salted_join
 from airshed.storage.tables import Workspace, materialise
 
@@ -109,10 +109,13 @@ def _join_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
     return found.filter(gains > 0)
 
 
-def _in_cells(points: DataFrame, eps: float, cell_vectors: int, block_vectors: int) -> DataFrame:
+def _in_cells(
+    points: DataFrame, work: Workspace, eps: float, cell_vectors: int, block_vectors: int
+) -> DataFrame:
     """Let chunks of each space's vectors meet the space's pivots, which are never broadcast."""
     lot = F.xxhash64("node")
-    sized = with_group_totals(points, ["space"], "node", n=F.count("*"), first_lot=F.min(lot))
+    spaces = points.groupBy("space").agg(F.count("*").alias("n"), F.min(lot).alias("first_lot"))
+    sized = Lookup.store(spaces, "space", work.place()).onto(points, "node")
     spacing = F.greatest(F.lit(cell_vectors), F.ceil(F.col("n") / MAX_PIVOTS))
     n_chunks = F.ceil(F.col("n") / F.greatest(F.lit(block_vectors), F.col("n") / spacing))
     pivots = sized.where((F.pmod(lot, spacing) == 0) | (lot == F.col("first_lot"))).select(
@@ -129,7 +132,7 @@ def _in_cells(points: DataFrame, eps: float, cell_vectors: int, block_vectors: i
     return meetings.applyInArrow(lambda some, centres: _assign_cells(some, centres, eps), schema)
 
 
-def _in_tiles(placed: DataFrame, block_vectors: int) -> DataFrame:
+def _in_tiles(placed: DataFrame, work: Workspace, block_vectors: int) -> DataFrame:
     """Cut each cell's residents and visitors into blocks, and copy them to the pairs of blocks.
 
     An ordinary cell has one block of residents. A crowd of near copies, which no pivot can split,
@@ -138,13 +141,12 @@ def _in_tiles(placed: DataFrame, block_vectors: int) -> DataFrame:
     cells = F.explode(F.array_append("visits", F.col("home"))).alias("cell")
     at_home = F.col("cell") == F.col("home")
     copies = placed.select("*", cells).withColumn("visits", F.when(at_home, F.col("visits")))
-    sized = with_group_totals(
-        copies,
-        ["space", "cell"],
-        "node",
-        n_resident=F.ceil(F.count_if(at_home) / block_vectors),
-        n_visiting=F.ceil(F.count_if(~at_home) / block_vectors),
+    keyed = copies.withColumn("cell_key", F.concat_ws("/", "space", "cell"))
+    blocks = keyed.groupBy("cell_key").agg(
+        F.ceil(F.count_if(at_home) / block_vectors).alias("n_resident"),
+        F.ceil(F.count_if(~at_home) / block_vectors).alias("n_visiting"),
     )
+    sized = Lookup.store(blocks, "cell_key", work.place()).onto(keyed, "node")
     n_resident, n_visiting, lot = F.col("n_resident"), F.col("n_visiting"), F.hash("cell", "node")
     block = F.when(at_home, F.pmod(lot, n_resident)).otherwise(n_resident + F.pmod(lot, n_visiting))
     n_partners = n_resident + F.when(at_home, n_visiting).otherwise(0)
@@ -166,6 +168,28 @@ def _is_comparable(vector: Column) -> Column:
     return is_finite & F.exists(vector, lambda x: x != 0)
 
 
+def _numbered(embeddings: DataFrame) -> DataFrame:
+    """Each row's number and id and, if it can link, its ``space``, ``vector`` and their digest."""
+    takes_part = F.col("label").isNotNull() & _is_comparable(F.col("embedding"))
+    space = F.to_json(F.struct("label", F.size("embedding")))
+    return embeddings.select(
+        F.monotonically_increasing_id().alias("row_no"),
+        "vec_id",
+        F.when(takes_part, space).alias("space"),
+        F.when(takes_part, F.col("embedding")).alias("vector"),
+    ).withColumn("digest", F.unhex(F.sha2(F.concat("space", F.to_json("vector")), 256)))
+
+
+def _distinct_points(rows: DataFrame) -> DataFrame:
+    """One ``node`` for each digest, with the number of rows that it stands for as ``weight``."""
+    copies = rows.where(F.col("digest").isNotNull()).groupBy("digest", "space")
+    return copies.agg(
+        F.any_value("vector").alias("vector"),
+        F.min("row_no").alias("node"),
+        F.count("*").alias("weight"),
+    )
+
+
 def embedding_groups(
     embeddings: DataFrame,
     min_cosine: float = MIN_COSINE,
@@ -184,36 +208,24 @@ def embedding_groups(
     links like any other, and names a group only if no other id is in it.
     """
     eps = math.sqrt(max(0.0, 2 - 2 * min_cosine))
-    takes_part = F.col("label").isNotNull() & _is_comparable(F.col("embedding"))
-    space = F.to_json(F.struct("label", F.size("embedding")))
-    numbered = embeddings.select(
-        F.monotonically_increasing_id().alias("row_no"),
-        "vec_id",
-        F.when(takes_part, space).alias("space"),
-        F.when(takes_part, F.col("embedding")).alias("vector"),
-    )
     with Workspace(embeddings.sparkSession, "range-join") as work:
-        rows = with_group_totals(
-            work.keep(numbered),
-            ["space", "vector"],
-            "row_no",
-            node=F.min("row_no"),
-            weight=F.count("*"),
-        )
-        rows = work.keep(rows)
-        points = rows.where(F.col("node") == F.col("row_no")).drop("row_no", "vec_id")
-        placed = work.keep(_in_cells(points, eps, cell_vectors, block_vectors))
-        tiles = _in_tiles(placed, block_vectors).groupBy("space", "cell", "lower", "upper")
+        rows = work.keep(_numbered(embeddings))
+        points = work.keep(_distinct_points(rows))
+        placed = work.keep(_in_cells(points.drop("digest"), work, eps, cell_vectors, block_vectors))
+        tiles = _in_tiles(placed, work, block_vectors).groupBy("space", "cell", "lower", "upper")
         found = work.keep(tiles.applyInArrow(lambda tile: _join_tile(tile, min_cosine), _FOUND))
-        degrees = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-        linked = degrees.join(connected_components(found.select("node", "root")), "node", "left")
-
-        own = rows.select("row_no", "vec_id", F.coalesce("node", "row_no").alias("node"), "weight")
-        classed = salted_join(own, linked, ["node"], "row_no", "left").select(
+        linked = (
+            points.select("digest", "node", "weight")
+            .join(found.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
+            .withColumn("n_links", F.zeroifnull("n_links") + F.col("weight") - 1)
+            .where(F.col("n_links") > 0)
+            .join(connected_components(found.select("node", "root")), "node", "left")
+        )
+        classed = salted_join(rows, linked, ["digest"], "row_no", "left").select(
             "row_no",
             "vec_id",
-            (F.zeroifnull("n_links") + F.zeroifnull(F.col("weight") - 1)).alias("n_links"),
-            F.coalesce("root", "node").alias("root"),
+            F.zeroifnull("n_links").alias("n_links"),
+            F.coalesce("root", "node", "row_no").alias("root"),
         )
         classed = materialise(classed, "vector-classes")
     named = with_group_totals(classed, ["root"], "row_no", component_id=F.min("vec_id"))

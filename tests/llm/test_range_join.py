@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pytest
 
 from airshed.llm import queries
+from airshed.llm.grouping import Lookup
 from airshed.llm.range_join import embedding_groups
 from tests.helpers import assert_same_table, frame
 from tests.llm.corpus import run_sql, with_clashes
@@ -42,5 +44,13 @@ def test_the_threshold_is_included_and_repeated_rows_link(spark):
     assert Counter(map(tuple, found)) == Counter(expected)
 
 
+def test_the_result_is_the_same_when_no_table_is_small_enough_to_broadcast(spark, monkeypatch):
+    vectors = np.random.default_rng(5).integers(-2, 3, (300, 3)).astype(float).tolist()
+    embeddings = frame(spark, EMBEDDINGS, [(n, vector, n % 2) for n, vector in enumerate(vectors)])
+    expected = run_sql(queries.sql_of("embedding_near_duplicates"), embeddings=embeddings.toArrow())
+    monkeypatch.setattr(Lookup, "store", partial(Lookup.store, max_bytes=0))
+    assert_same_table(embedding_groups(embeddings, cell_vectors=8), expected)
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert embedding_groups(frame(spark, EMBEDDINGS, [])).collect() == []
