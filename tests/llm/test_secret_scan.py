@@ -41,9 +41,11 @@ SCRAPS = [
 SCRAPS += ["token: ", "secret='", "abc", "0123456789ab", "AKIA", "Q" * 15, "é", "𝄞", "İ"]
 
 
-def plain_spans(text: str | None, rules=PLAIN_RULES + FORMAT_RULES) -> list[tuple]:
+def plain_spans(
+    text: str | None, rules=PLAIN_RULES + FORMAT_RULES, whole=("assign",)
+) -> list[tuple]:
     found = [
-        (match.start(rule.group), number, rule.kind, match.end(rule.group))
+        (match.start(0 if rule.kind in whole else rule.group), number, rule.kind, match.end())
         for number, rule in enumerate(rules)
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
         if len(match[rule.group]) >= rule.min_length
@@ -84,7 +86,7 @@ def test_spans_and_digests_equal_those_of_a_full_scan(spark, texts, tmp_path):
 def test_masking_hides_exactly_the_spans(spark, texts):
     def masked(text: str | None) -> str | None:
         pieces, done = [], 0
-        for start, _, _, end in plain_spans(text):
+        for start, _, _, end in plain_spans(text, whole=()):
             pieces += [text[done:start], "#"] if start >= done else []
             done = max(done, end)
         return text and "".join(pieces) + text[done:]
@@ -95,6 +97,13 @@ def test_masking_hides_exactly_the_spans(spark, texts):
     assert column(found, "text", "doc_id") == list(map(masked, texts))
 
 
+def test_an_assignment_spans_its_name_but_only_its_value_is_masked(spark):
+    documents = document_frame(spark, [(1, f'𝄞 Token = "{"f" * 24}" secret=short')])
+    spans = secret_scan.find_secrets(documents).first().spans
+    assert [(s.kind, s.start, s.end) for s in spans] == [("assign", 2, 35), ("hex", 11, 35)]
+    assert secret_scan.mask_secrets(documents).first().text == '𝄞 Token = "[SECRET]" secret=short'
+
+
 def test_null_and_repeated_ids_keep_their_own_spans(spark, capsys):
     rows = [
         (None, "token=abcdef"), (None, "plain"), (1, "token=abcdef"), (1, "token=abcdef"), (1, "")
