@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import itertools
 import json
 from datetime import datetime
@@ -36,6 +37,14 @@ class TestTables:
         stored = tables.load_table(lake.silver / "t", "parquet")
         assert (stored.format, stored.rows.collect()) == ("csv", [(1, None, None)])
 
+    def test_csv_is_compressed_text_with_a_header(self, spark, lake, tmp_path):
+        rows = spark.range(0, 5000, 1, 1).selectExpr("id", "'Praça da Estação Central' AS place")
+        tables.write_table(rows, lake.silver / "t", "csv")
+        (file,) = tmp_path.rglob("part-*.csv.gz")
+        text = gzip.decompress(file.read_bytes()).decode()
+        assert text.splitlines()[:2] == ['"id","place"', '"0","Praça da Estação Central"']
+        assert file.stat().st_size < len(text) / 5
+
     def test_writing_again_replaces_all_partitions(self, spark, lake):
         for row_id in (1, 2):
             rows = frame(spark, SCHEMA, [(row_id, None, None)])
