@@ -99,7 +99,8 @@ def _flag_all_copies(sheets: DataFrame) -> DataFrame:
         }
 
     copies = stack_stations(sheets, ["pm25"])
-    return look_back(copies, STATION_PAIR_SERIES, FROZEN_ROWS - 1, flags, arrival="sheet_row_id")
+    series = STATION_PAIR_SERIES.measured_on(copies, row_id="sheet_row_id")
+    return look_back(copies, series, FROZEN_ROWS - 1, flags, "sheet_row_id", series.few_copies)
 
 
 def account_for_sheets(sheets: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from airshed.cleaning.accounting import account_for_sheets
 from airshed.cleaning.stations import clean_station_pair
 from tests.helpers import at, column, sheet_frame, sheet_row
 
@@ -19,3 +20,12 @@ def test_the_wide_rows_are_shuffled_by_block_alone(sheets, capsys):
     hours.explain()
     assert "hashpartitioning(measured_at" not in capsys.readouterr().out
     assert column(hours.where("station = 'a'"), "sensor_frozen", "measured_at") == [0] * 4 + [1] * 2
+
+
+def test_a_few_copies_are_not_cut_into_blocks_of_their_own(sheets, capsys):
+    steps = account_for_sheets(sheets)
+    steps.explain()
+    assert "sheet_row_id" not in "".join(
+        line for line in capsys.readouterr().out.splitlines() if "shiftright" in line
+    )
+    assert column(steps.where("step = 'duplicate'"), "removed") == [4]
