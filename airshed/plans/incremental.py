@@ -19,15 +19,16 @@ from airshed.cleaning.sensors import (
     FEATURE_DEPTH,
     READING_SCHEMA,
     add_sensor_features,
+    polled_days,
     screen_polls,
 )
 from airshed.cleaning.stations import screen_main_station
 from airshed.feeds import SENSOR_SERIES, STATION_SERIES
-from airshed.functions.calendar import local_time
+from airshed.functions.calendar import calendar_columns, local_time
 from airshed.functions.numeric import holds
 from airshed.operators.frames import local_frame
 from airshed.operators.ranking import first_per_key
-from airshed.operators.series import Series
+from airshed.operators.series import Series, first_copies
 from airshed.session import side_by_side
 from airshed.storage.increments import Journal, Partitioning, Staged, UpsertTable
 from airshed.storage.lake import Lake, Location
@@ -109,7 +110,11 @@ class SensorSilver(IncrementalTable):
         schema = add_sensor_features(local_frame(lake.spark, READING_SCHEMA)).schema
         self.journal = Journal(folder)
         self.table = UpsertTable(
-            folder / "readings", schema, Partitioning.by_day("created_at"), self.journal
+            folder / "readings",
+            schema,
+            Partitioning.by_day("created_at"),
+            self.journal,
+            derived=calendar_columns("created_at"),
         )
         self._index = UpsertTable(
             folder / "days",
@@ -120,13 +125,13 @@ class SensorSilver(IncrementalTable):
 
     def _stage(self, raw: DataFrame, work: Workspace) -> list[Staged]:
         arrivals = screen_polls(raw).withColumn("rewritten", F.lit(True))
-        days = work.keep(self._affected_days(_dated(arrivals)))
+        days = work.keep(self._affected_days(polled_days(raw)))
         by_date = days.groupBy(F.col("reading_date").cast("string")).agg(F.bool_or("rewritten"))
         dates = dict(by_date.collect())
         changing = {date for date, is_rewritten in dates.items() if is_rewritten}
 
         nearby = _dated(self.table.read(dates)).join(days, self._DAY).select(arrivals.columns)
-        readings = first_per_key(nearby.unionByName(arrivals), SENSOR_SERIES.instant, "reading_id")
+        readings = first_copies(nearby.unionByName(arrivals), SENSOR_SERIES, "reading_id")
         repaired = add_sensor_features(readings).where("rewritten").drop("rewritten")
         bystanders = (
             _dated(self.table.read(changing))

@@ -78,3 +78,10 @@ def test_an_hourly_delivery_rewrites_only_its_day(spark, lake):
     table.apply("hour", poll_frame(spark, [poll(100, at(hours=100))]))
     (rewritten,) = set(table.read().inputFiles()) - files
     assert "=2024-01-05/" in rewritten
+
+
+def test_calendar_columns_are_added_as_the_table_is_written(spark, lake):
+    silver = refine(SENSOR, poll_frame(spark, [poll(1, at(hours=7))]))
+    table = SensorSilver(lake).table
+    staged = table.stage(silver.drop("year", "hour", "season", "hour_sin"), ["2024-01-01"])
+    assert_same_table(table.read_staged(staged), silver)
