@@ -13,7 +13,7 @@ from airshed.plans.training import held_out, run_backtest, train_model
 from airshed.queries.inputs import clean_hours
 from airshed.sources.tables import RIDE_SCENARIOS
 from airshed.storage.lake import Lake
-from airshed.storage.tables import materialise
+from airshed.storage.tables import Workspace, materialise
 
 _SPLIT_COLUMNS = ["site", "measured_at", "pm25", "split"]
 _RUN_SCHEMA = (
@@ -90,7 +90,9 @@ def scenario_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pm25_temporal_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prediction for every later hour by boosted trees that know only the earlier ones."""
-    return boosting.predict_later_hours(model_feature_frame(spark, data_dir))
+    with Workspace(spark, "holdout") as work:
+        hours = work.keep(features.measured_columns(clean_hours(spark, data_dir)))
+        return boosting.predict_later_hours(features.feature_frame(hours))
 
 
 def pm25_prediction_preview(spark: SparkSession, data_dir: str) -> DataFrame:
