@@ -14,6 +14,7 @@ from tests.helpers import write_data_dir
 
 QUERIES = [
     model.pm25_prediction_preview,
+    model.gold_model_train,
 ]
 
 
