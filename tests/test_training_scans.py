@@ -15,6 +15,7 @@ from tests.helpers import write_data_dir
 QUERIES = [
     model.pm25_prediction_preview,
     model.gold_model_train,
+    model.leak_free_model_train,
 ]
 
 
