@@ -16,6 +16,7 @@ QUERIES = [
     model.pm25_prediction_preview,
     model.gold_model_train,
     model.leak_free_model_train,
+    model.pm25_temporal_holdout,
 ]
 
 
